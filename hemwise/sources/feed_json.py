@@ -45,7 +45,10 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """
     # Every field is read as text, so that one ill-typed value cannot spoil its whole file.
     as_text = ", ".join(f"{name} string" for name in [*FIELD_NAMES.values(), _FILE_TEXT])
-    records = spark.read.json(path, as_text, multiLine=True, columnNameOfCorruptRecord=_FILE_TEXT)
+    # Unless it is told the encoding, Spark seeks back into the file for the text of every number.
+    records = spark.read.json(
+        path, as_text, multiLine=True, encoding="UTF-8", columnNameOfCorruptRecord=_FILE_TEXT
+    )
     return records.select(
         *(
             F.col(FIELD_NAMES[column.name]).try_cast(column.dataType).alias(column.name)
