@@ -24,6 +24,7 @@ MAX_SAMPLE_POINTS = 500_000
 _SAMPLE_POINTS_PER_CELL = 64
 _POINT = "id bigint, label string, group string, point array<double>, owner string"
 _QUERY = f"{_POINT}, excluded_id bigint, reach double"
+_CELL = "cell bigint"
 _MATCHES = "matches array<struct<distance: double, id: bigint, label: string>>"
 
 # Tasks receive the search code with their closures, so executors need not have the package.
@@ -60,14 +61,15 @@ def nearest(queries: DataFrame, count: int, candidates: DataFrame | None = None)
     queries are matched with queries of another id. A match is a ``(distance, id, label)`` with the
     Euclidean distance, and matches come in that order.
     """
-    excluded_id = F.lit(None).cast("bigint")
-    if candidates is None:
+    is_self_join = candidates is None
+    if is_self_join:
         queries = candidates = materialize(queries)
-        excluded_id = F.col("id")
+    excluded_id = F.col("id") if is_self_join else F.lit(None).cast("bigint")
     queries = _owned(queries).withColumns({"excluded_id": excluded_id, "reach": F.lit(math.inf)})
     candidates, counted = materialize_with(_owned(_thinned(candidates, count)), rows=F.count("*"))
     if counted["rows"] > CELL_POINTS:
-        return _nearest_by_cells(materialize(queries), candidates, count, counted["rows"])
+        stored = queries if is_self_join else materialize(queries)
+        return _nearest_by_cells(stored, candidates, count, counted["rows"])
     shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
     answered = _map_tables(
         queries, lambda rows: point_search.search(rows, shared.value, count), _QUERY, _MATCHES
@@ -98,21 +100,20 @@ def _nearest_by_cells(
 ) -> DataFrame:
     share = min(1.0, _SAMPLE_POINTS_PER_CELL / CELL_POINTS, MAX_SAMPLE_POINTS / candidate_rows)
     sample = candidates.sample(share, seed=0).toArrow()
-    context = queries.sparkSession.sparkContext
-    tree = point_search.KdTree(point_search.coordinates(sample), _SAMPLE_POINTS_PER_CELL)
-    cells = context.broadcast(tree)
+    # The tree travels in closures: the plain pickle of a broadcast would need this package.
+    cells = point_search.KdTree(point_search.coordinates(sample), _SAMPLE_POINTS_PER_CELL)
 
     def home(rows: pa.Table) -> pa.Table:
-        return point_search.in_home_cells(rows, cells.value)
+        return point_search.in_home_cells(rows, cells)
 
-    placed = materialize(_map_tables(candidates, home, _POINT, "cell bigint"))
-    guides = context.broadcast((_sole_owners(placed), sample))
+    placed = materialize(_map_tables(candidates, home, _POINT, _CELL))
+    guides = queries.sparkSession.sparkContext.broadcast((_sole_owners(placed), sample))
 
     def further(rows: pa.Table) -> pa.Table:
-        return point_search.in_further_cells(rows, cells.value, *guides.value, count)
+        return point_search.in_further_cells(rows, cells, *guides.value, count)
 
-    at_home = materialize(_visit(_map_tables(queries, home, _QUERY, "cell bigint"), placed, count))
-    away = _visit(_map_tables(at_home.drop("matches"), further, _QUERY, "cell bigint"), placed, count)
+    at_home = materialize(_visit(_map_tables(queries, home, _QUERY, _CELL), placed, count))
+    away = _visit(_map_tables(at_home.drop("matches"), further, _QUERY, _CELL), placed, count)
     best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, count)
     return at_home.unionByName(away).groupBy("id", "label").agg(best.alias("matches"))
 
