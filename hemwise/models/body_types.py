@@ -1,20 +1,22 @@
 """Clusters of users' bodies: body types, and the chest sizes that suit the population."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemwise.fitting.bodies import fully_measured
 from hemwise.functions.measures import add_up
+from hemwise.operators.breaks import cluster_values
 from hemwise.operators.joins import lookup
-from hemwise.operators.kmeans import Centres, lloyd, with_cluster
-from hemwise.schemas import BODY_MEASURES, GENDERS
+from hemwise.operators.kmeans import Centres, Cluster, lloyd, with_cluster
+from hemwise.schemas import BODY_MEASURES
 from hemwise.sources.scratch import materialize
 from hemwise.sources.tables import small_table
 
 START_SIZES_CM = (85.0, 90.0, 95.0, 100.0, 105.0, 110.0)
-PLAUSIBLE_CHEST_CM = (60, 150)
+PLAUSIBLE_CHEST_CM = (60.0, 150.0)
 UNSETTLED_SHARE = 0.02
 
 _WAIST = BODY_MEASURES.index("waist")
@@ -32,45 +34,26 @@ def cluster_shapes(bodies: DataFrame, count: int = 4) -> tuple[DataFrame, DataFr
             "user_id",
             F.col("gender").alias("group"),
             F.array(*(F.col(measure) / total for measure in BODY_MEASURES)).alias("point"),
-            F.lit(1).alias("weight"),
         )
     )
-    clusters = lloyd(points, _waist_groups(points, count), tolerance=UNSETTLED_SHARE, refill=True)
-    types = [
-        (gender, index, number, members[index].weight, *members[index].mean)
-        for gender, members in clusters.items()
-        for number, (_, index) in enumerate(
-            sorted((each.mean[_WAIST], at) for at, each in enumerate(members) if each.weight), 1
-        )
-    ]
-    shares = ", ".join(f"{measure} double" for measure in BODY_MEASURES)
-    centres = small_table(
-        bodies.sparkSession,
-        types,
-        f"gender string, index int, cluster_no int, user_count bigint, {shares}",
-    )
-    dividing = {gender: [each.centre for each in members] for gender, members in clusters.items()}
-    users = with_cluster(points, dividing, "cluster").select(
+    clusters = lloyd(points, _waist_groups(points, count), UNSETTLED_SHARE)
+    centres = {gender: [each.centre for each in members] for gender, members in clusters.items()}
+    users = with_cluster(points, centres, "cluster").select(
         "user_id", F.col("group").alias("gender"), "cluster.index"
     )
-    typed = lookup(users, centres, ["gender", "index"]).select("user_id", "gender", "cluster_no")
-    return typed, centres.drop("index")
+    types = _numbered_types(bodies.sparkSession, clusters)
+    typed = lookup(users, types, ["gender", "index"]).select("user_id", "gender", "cluster_no")
+    return typed, types.drop("index")
 
 
 def design_size_breaks(bodies: DataFrame, start_cm: Sequence[float] = START_SIZES_CM) -> DataFrame:
     """Per gender, the chest sizes moved to the mean of their nearest users until none moves."""
-    chests = materialize(
-        bodies.where(F.col("chest").between(*PLAUSIBLE_CHEST_CM))
-        .groupBy("gender", "chest")
-        .agg(F.count("*").alias("weight"))
-        .select(F.col("gender").alias("group"), F.array("chest").alias("point"), "weight")
-    )
-    clusters = lloyd(chests, {gender: [[size] for size in start_cm] for gender in GENDERS})
+    plausible = bodies.where(F.col("chest").between(*PLAUSIBLE_CHEST_CM))
+    chests = plausible.select(F.col("gender").alias("group"), F.col("chest").alias("value"))
     sizes = [
-        (gender, number, size.mean[0], size.weight)
-        for gender, members in clusters.items()
-        if any(size.weight for size in members)
-        for number, size in enumerate(members, 1)
+        (gender, number, *size)
+        for gender, breaks in cluster_values(chests, start_cm, PLAUSIBLE_CHEST_CM).items()
+        for number, size in enumerate(breaks, 1)
     ]
     schema = "gender string, size_no int, chest_cm double, user_count bigint"
     return small_table(bodies.sparkSession, sizes, schema)
@@ -84,7 +67,20 @@ def _waist_groups(points: DataFrame, count: int) -> Centres:
     )
     part = F.size(F.filter("cuts", lambda cut: cut < waist)).alias("part")
     mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(BODY_MEASURES))))
-    means: dict[str, list] = {}
-    for group, _, at in sorted(lookup(points, cuts, ["group"]).groupBy("group", part).agg(mean).collect()):
-        means.setdefault(group, []).append(at)
-    return {group: (centres * count)[:count] for group, centres in means.items()}
+    groups = lookup(points, cuts, ["group"]).groupBy("group", part).agg(mean)
+    means = defaultdict(list)
+    for gender, _, centre in sorted(groups.collect()):
+        means[gender].append(centre)
+    return {gender: (centres * count)[:count] for gender, centres in means.items()}
+
+
+def _numbered_types(spark: SparkSession, clusters: Mapping[str, Sequence[Cluster]]) -> DataFrame:
+    """The clusters that hold users, each with its ``index`` and its number by waist share."""
+    types = []
+    for gender, members in clusters.items():
+        by_waist = sorted((each.mean[_WAIST], at) for at, each in enumerate(members) if each.size)
+        for number, (_, index) in enumerate(by_waist, 1):
+            types.append((gender, index, number, members[index].size, *members[index].mean))
+    shares = ", ".join(f"{measure} double" for measure in BODY_MEASURES)
+    schema = f"gender string, index int, cluster_no int, user_count bigint, {shares}"
+    return small_table(spark, types, schema)

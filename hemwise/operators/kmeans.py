@@ -9,20 +9,23 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hemwise.functions.measures import add_up
-
-Centres = Mapping[str, Sequence[Sequence[float]]]
+Point = Sequence[float]
+Centres = Mapping[str, Sequence[Point]]
 
 
 class Cluster(NamedTuple):
-    """The points that are nearest to ``centre``: their total ``weight`` and their ``mean``."""
+    """The points that are nearest to ``centre``.
+
+    ``outlier`` is the one farthest from it, or None unless the cluster holds different points.
+    """
 
-    centre: Sequence[float]
-    weight: int
-    mean: Sequence[float]
+    centre: Point
+    size: int
+    mean: Point
+    outlier: Point | None
 
 
 def with_cluster(points: DataFrame, centres: Centres, name: str) -> DataFrame:
@@ -30,101 +33,82 @@ def with_cluster(points: DataFrame, centres: Centres, name: str) -> DataFrame:
 
     Ties go to the lower index. The struct also holds the ``squared`` distance.
     """
-    some = next(iter(centres.values()), [[0.0]])
-    # Passed as one value, the centres leave the generated code the same from pass to pass.
-    own = F.from_json(F.lit(json.dumps(centres)), "map<string,array<array<double>>>")[F.col("group")]
+    count, axes = _dimensions(centres)
 
-    def option(index: int) -> Column:
-        gaps = (F.col("point")[axis] - F.col(name)[index][axis] for axis in range(len(some[0])))
-        return F.struct(add_up(gap * gap for gap in gaps).alias("squared"), F.lit(index).alias("index"))
+    def option(index: int) -> str:
+        squares = (f"pow(point[{axis}] - {name}[{index}][{axis}], 2)" for axis in range(axes))
+        return f"struct({' + '.join(squares)} AS squared, {index} AS index)"
 
-    nearest = F.array_min(F.array(*map(option, range(len(some)))))
-    return points.withColumn(name, own).withColumn(name, nearest)
+    # Passed as one value, the centres leave the generated code the same from pass to pass.
+    by_group = F.from_json(F.lit(json.dumps(centres)), "map<string,array<array<double>>>")
+    nearest = F.expr(f"array_min(array({', '.join(map(option, range(count)))}))")
+    return points.withColumn(name, by_group[F.col("group")]).withColumn(name, nearest)
 
 
 def lloyd(
-    points: DataFrame,
-    start: Centres,
-    *,
-    max_passes: int = 100,
-    tolerance: float = 0.0,
-    refill: bool = False,
+    points: DataFrame, start: Centres, unsettled_share: float, max_passes: int = 100
 ) -> dict[str, list[Cluster]]:
-    """Cluster a stored table of ``group``, ``point`` and ``weight``.
+    """Cluster a stored table of ``group`` and ``point``.
 
-    It ends when, in every group, at most the share ``tolerance`` of the weight is nearer to another
-    cluster's mean than to its own. An empty cluster stays where it is; with ``refill`` it moves to
-    the worst-served point instead, as long as some cluster holds different points.
+    It ends when, in every group, at most ``unsettled_share`` of the points are nearer to another
+    cluster's mean than to their own. An empty cluster takes over the outlier of another, as long as
+    some cluster holds different points.
     """
-    clusters = {group: [Cluster(at, 0, at) for at in centres] for group, centres in start.items()}
-    centres = start
-    for done in range(max_passes):
+    clusters, _ = _assign(points, start, start)
+    for _ in range(max_passes):
         former = {group: [each.centre for each in clusters[group]] for group in clusters}
-        moves = _moves(points, former, centres, refill)
-        if done and centres == _means(clusters) and _few_moved(moves, tolerance):
+        means = {group: [each.mean for each in clusters[group]] for group in clusters}
+        centres = {group: _next_centres(clusters[group]) for group in clusters}
+        following, moved_share = _assign(points, former, centres)
+        if centres == means and moved_share <= unsettled_share:
             break
-        clusters = {
-            group: [_cluster(moves, group, index, at) for index, at in enumerate(centres[group])]
-            for group in centres
-        }
-        centres = _refilled(clusters, moves) if refill else _means(clusters)
+        clusters = following
     return clusters
 
 
-def _moves(points: DataFrame, former: Centres, centres: Centres, with_extremes: bool) -> list[Row]:
-    """The points' sums for each pair of a former and a present cluster."""
-    axes = range(len(next(iter(centres.values()), [[0.0]])[0]))
-    point, weight = F.col("point"), F.col("weight")
-    extremes = [
-        F.min(point).alias("lowest"),
-        F.max(point).alias("highest"),
-        F.max(F.struct("now.squared", point)).alias("farthest"),
-    ]
-    return (
+def _dimensions(centres: Centres) -> tuple[int, int]:
+    """The number of centres per group, and of their coordinates."""
+    some = next(iter(centres.values()), [[0.0]])
+    return len(some), len(some[0])
+
+
+def _assign(
+    points: DataFrame, former: Centres, centres: Centres
+) -> tuple[dict[str, list[Cluster]], float]:
+    """The clusters around ``centres``, and the largest share of a group that changed cluster."""
+    sums = ", ".join(f"sum(point[{axis}])" for axis in range(_dimensions(centres)[1]))
+    fingerprint = F.xxhash64("point")
+    totals = (
         with_cluster(with_cluster(points, former, "before"), centres, "now")
-        .groupBy("group", F.col("before.index").alias("source"), F.col("now.index").alias("target"))
+        .groupBy("group", F.col("now.index").alias("cluster"))
         .agg(
-            F.sum(weight).alias("weight"),
-            F.array(*(F.sum(point[axis] * weight) for axis in axes)).alias("sums"),
-            *(extremes if with_extremes else []),
+            F.count("*").alias("size"),
+            F.expr("count_if(before.index != now.index)").alias("moved"),
+            F.expr(f"array({sums})").alias("sums"),
+            (F.min(fingerprint) < F.max(fingerprint)).alias("is_mixed"),
+            F.max(F.struct("now.squared", "point"))["point"].alias("farthest"),
         )
         .collect()
     )
-
-
-def _few_moved(moves: Sequence[Row], tolerance: float) -> bool:
-    moved, total = Counter(), Counter()
-    for move in moves:
-        total[move.group] += move.weight
-        moved[move.group] += move.weight * (move.source != move.target)
-    return all(moved[group] <= tolerance * total[group] for group in total)
-
-
-def _into(moves: Sequence[Row], group: str, index: int) -> list[Row]:
-    return [move for move in moves if (move.group, move.target) == (group, index)]
-
-
-def _cluster(moves: Sequence[Row], group: str, index: int, centre: Sequence[float]) -> Cluster:
-    own = _into(moves, group, index)
-    weight = sum(move.weight for move in own)
-    mean = [sum(axis) / weight for axis in zip(*(move.sums for move in own))]
-    return Cluster(centre, weight, mean or centre)
-
-
-def _means(clusters: Mapping[str, Sequence[Cluster]]) -> dict[str, list]:
-    return {group: [each.mean for each in clusters[group]] for group in clusters}
-
-
-def _refilled(clusters: Mapping[str, Sequence[Cluster]], moves: Sequence[Row]) -> Centres:
-    """The means, with one empty cluster per group moved to a point that can be split off."""
-    centres = _means(clusters)
-    for group, members in clusters.items():
-        empty = [index for index, each in enumerate(members) if not each.weight]
-        spare = []
-        for index in range(len(members)):
-            own = _into(moves, group, index)
-            if own and min(move.lowest for move in own) < max(move.highest for move in own):
-                spare += [move.farthest for move in own]
-        if empty and spare:
-            centres[group][empty[0]] = max(spare).point
+    clusters = {group: [Cluster(at, 0, at, None) for at in centres[group]] for group in centres}
+    sizes, moved = Counter(), Counter()
+    for total in totals:
+        clusters[total.group][total.cluster] = _cluster(centres[total.group][total.cluster], total)
+        sizes[total.group] += total.size
+        moved[total.group] += total.moved
+    return clusters, max((moved[group] / sizes[group] for group in sizes), default=0.0)
+
+
+def _cluster(centre: Point, total: Row) -> Cluster:
+    mean = [axis / total.size for axis in total.sums]
+    return Cluster(centre, total.size, mean, total.farthest if total.is_mixed else None)
+
+
+def _next_centres(clusters: Sequence[Cluster]) -> list[Point]:
+    """The means, with one empty cluster moved to the outlier of the largest that can be split."""
+    centres = [each.mean for each in clusters]
+    empty = [index for index, each in enumerate(clusters) if not each.size]
+    mixed = [each for each in clusters if each.outlier]
+    if empty and mixed:
+        centres[empty[0]] = max(mixed, key=lambda each: each.size).outlier
     return centres
