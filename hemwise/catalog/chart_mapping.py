@@ -1,4 +1,4 @@
-"""Size charts as feed rows: the shops' own measurement names mapped onto the standard columns.
+"""Size charts in standard terms: the shops' own measurement names mapped onto the known measures.
 
 A name is a body part, optionally followed by how it was taken and by the unit, as in ``가슴단면``,
 ``Waist`` or ``엉덩이 (cm)``. Case, white space and Unicode form do not matter. Where a name does
@@ -6,7 +6,7 @@ not say whether it is a flat width or a girth, the size of the value tells.
 """
 
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from hemwise.catalog.charts import centimetres, chart_entries
 from hemwise.functions import strict_json
 from hemwise.functions.measures import is_measured
 from hemwise.functions.text import WHITE_SPACE_PATTERN
-from hemwise.schemas import FEED_MEASURES
+from hemwise.schemas import FEED_MEASURES, GARMENT_MEASURES, LIMB_MEASURES
 
 # What shops call each body part, and the words that mark a flat width or a girth.
 PART_NAMES = {
@@ -25,37 +25,39 @@ PART_NAMES = {
     "pelvis": ("골반", "pelvis"),
     "hip": ("엉덩이", "힙", "hip"),
     "thigh": ("허벅지", "thigh"),
+    "arm": ("소매", "소매길이", "sleeve"),
+    "leg": ("다리", "다리길이", "인심", "inseam"),
+    "calf": ("종아리", "calf"),
 }
 WIDTH_WORDS = ("단면", "너비", "넓이", "폭", "width")
 GIRTH_WORDS = ("둘레", "round", "girth", "circumference")
 COLOR_KEY = "색상"
-# The centimetres from which an unmarked value is too large for an adult's flat width.
-SMALLEST_GIRTH = {"shoulder": 65, "chest": 75, "waist": 60, "pelvis": 68, "hip": 72, "thigh": 43}
+# The centimetres from which an unmarked value is too large for an adult's flat width. Unmarked
+# values of the other parts are lengths.
+SMALLEST_GIRTH = {
+    "shoulder": 65,
+    "chest": 75,
+    "waist": 60,
+    "pelvis": 68,
+    "hip": 72,
+    "thigh": 43,
+    "calf": 28,
+}
 
 # A listing id is the chart id followed by this many bits for the entry.
 _ENTRY_BITS = 20
 
 
 def charts_as_feed(charts: DataFrame) -> DataFrame:
-    """A feed row for every chart entry with a mappable measure. Each chart is one product.
+    """A feed row for every chart entry with a measure of the feed. Each chart is one product.
 
     Unmapped columns hold ``0``, the feed's "not measured". Of two cells for one column the first
     wins. The rows can go through everything that takes the shop feed.
     """
-    readings = F.filter(
-        F.transform(F.map_entries("cells"), _reading),
-        lambda reading: reading["part"].isNotNull() & is_measured(reading["cm"]),
-    )
-    entry = F.struct(
-        "size_label",
-        strict_json.string_value(F.col("cells")[COLOR_KEY]).alias("color"),
-        F.transform(readings, _feed_cell).alias("mapped"),
-    )
-    # Filters do not move below a generator, so the one that follows cannot repeat the mapping.
-    entries = chart_entries(charts).select(
-        *charts.drop("size_detail").columns, "entry_no", F.inline(F.array(entry))
-    )
-    return entries.where(F.size("mapped") > 0).select(
+    values = {column: _value(column) for column in FEED_MEASURES}
+    values |= {"shoulder_width": _as_width("shoulder"), "pelvis_round": _as_girth("pelvis")}
+    entries = _mapped_entries(charts).withColumns(values).dropna(how="all", subset=FEED_MEASURES)
+    return entries.select(
         F.shiftleft("chart_id", _ENTRY_BITS).bitwiseOR(F.col("entry_no")).alias("listing_id"),
         F.col("chart_id").alias("product_id"),
         F.col("title").alias("product_name"),
@@ -64,59 +66,91 @@ def charts_as_feed(charts: DataFrame) -> DataFrame:
         "size_label",
         "brand",
         "color",
-        *(_first_value(column).alias(column) for column in FEED_MEASURES),
+        *(F.ifnull(F.col(name).cast("string"), F.lit("0")).alias(name) for name in FEED_MEASURES),
         F.col("crawled_at").alias("fetched_at"),
     )
 
 
+def chart_garments(charts: DataFrame) -> DataFrame:
+    """Every chart entry with a known measure, as a garment's six measures and its three limbs."""
+    values = {part: _as_girth(part) for part in GARMENT_MEASURES + LIMB_MEASURES}
+    values |= {"shoulder": _as_width("shoulder")}
+    values |= {part: _value(f"{part}_length") for part in PART_NAMES if part not in SMALLEST_GIRTH}
+    return (
+        _mapped_entries(charts)
+        .withColumns(values)
+        .dropna(how="all", subset=list(values))
+        .fillna(0.0, subset=list(values))
+        .select("chart_id", "entry_no", "gender", "size_label", *values)
+    )
+
+
 def describe_keys(keys: DataFrame) -> DataFrame:
     """Add the ``body_part`` that each ``measure_key`` is read as, and how it is ``taken``."""
-    part, is_girth = _body_part(F.col("measure_key")), _says_girth(F.col("measure_key"))
-    taken = F.when(is_girth, "girth").when(~is_girth, "width").otherwise("by_value")
-    return keys.withColumns({"body_part": part, "taken": F.when(part.isNotNull(), taken)})
+    key, part = F.col("measure_key"), F.col("body_part")
+    unmarked = F.when(part.isin(*SMALLEST_GIRTH), "by_value").otherwise("length")
+    taken = F.when(part.isNotNull(), F.coalesce(_stated_way(key), unmarked))
+    return keys.withColumn("body_part", _body_part(key)).withColumn("taken", taken)
 
 
-def _any_of(words: Iterable[str]) -> str:
+def _mapped_entries(charts: DataFrame) -> DataFrame:
+    """The chart entries with their usable cells in ``mapped``, each a ``column`` and ``cm``."""
+
+    def with_part(cell: Column) -> Column:
+        return cell.withField("part", _body_part(cell["key"]))
+
+    def with_column(cell: Column) -> Column:
+        cm, smallest = centimetres(cell["value"]), _look_up(SMALLEST_GIRTH, cell["part"])
+        unmarked = F.when(smallest.isNull(), "length").when(cm < smallest, "width")
+        way = F.coalesce(_stated_way(cell["key"]), unmarked.otherwise("round"))
+        return F.struct(F.concat_ws("_", cell["part"], way).alias("column"), cm.alias("cm"))
+
+    cells = F.transform(F.map_entries("cells"), with_part)
+    known = F.transform(F.filter(cells, lambda cell: cell["part"].isNotNull()), with_column)
+    entry = F.struct(
+        "size_label",
+        strict_json.string_value(F.col("cells")[COLOR_KEY]).alias("color"),
+        F.filter(known, lambda cell: is_measured(cell["cm"])).alias("mapped"),
+    )
+    # Filters do not move below a generator, so those that follow cannot repeat the mapping.
+    return chart_entries(charts).select(
+        *charts.drop("size_detail").columns, "entry_no", F.inline(F.array(entry))
+    )
+
+
+def _spellings(words: Iterable[str]) -> list[str]:
     forms = (unicodedata.normalize(form, word) for word in words for form in ("NFC", "NFD"))
-    return f"(?i:{'|'.join(dict.fromkeys(forms))})"
+    return list(dict.fromkeys(forms))
+
+
+def _any_of(words: Iterable[str]) -> str:
+    return f"(?i:{'|'.join(_spellings(words))})"
+
+
+def _look_up(table: Mapping, key: Column) -> Column:
+    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[key]
 
 
 def _body_part(key: Column) -> Column:
+    parts = {name: part for part, names in PART_NAMES.items() for name in _spellings(names)}
     gap = f"[_{WHITE_SPACE_PATTERN}]*+"
     ending = rf"{gap}{_any_of(WIDTH_WORDS + GIRTH_WORDS)}?{gap}(?i:\(cm\)|cm)?{gap}\z"
-    return F.coalesce(
-        *(
-            F.when(key.rlike(rf"\A{gap}{_any_of(names)}{ending}"), part)
-            for part, names in PART_NAMES.items()
-        )
-    )
+    return _look_up(parts, F.lower(F.regexp_extract(key, rf"\A{gap}({_any_of(parts)}){ending}", 1)))
 
 
-def _says_girth(key: Column) -> Column:
-    """True for a girth, false for a flat width, and null where the name does not tell."""
-    return F.when(key.rlike(_any_of(GIRTH_WORDS)), True).when(key.rlike(_any_of(WIDTH_WORDS)), False)
+def _stated_way(key: Column) -> Column:
+    """How a name says that its value was taken; null where it does not tell."""
+    says_girth, says_width = (key.rlike(_any_of(words)) for words in (GIRTH_WORDS, WIDTH_WORDS))
+    return F.when(says_girth, "round").when(says_width, "width")
 
 
-def _reading(cell: Column) -> Column:
-    return F.struct(
-        cell["key"].alias("key"),
-        _body_part(cell["key"]).alias("part"),
-        centimetres(cell["value"]).alias("cm"),
-    )
+def _value(column: str) -> Column:
+    return F.get("mapped.cm", (F.array_position("mapped.column", column) - 1).cast("int"))
 
 
-def _feed_cell(reading: Column) -> Column:
-    """The feed column and value of a reading. The feed has no shoulder girth or pelvis width."""
-    part, cm = reading["part"], reading["cm"]
-    smallest = F.map_from_arrays(F.lit(list(SMALLEST_GIRTH)), F.lit(list(SMALLEST_GIRTH.values())))
-    is_girth = F.coalesce(_says_girth(reading["key"]), cm >= smallest[part])
-    as_girth = (part == "pelvis") | (is_girth & (part != "shoulder"))
-    return F.struct(
-        F.concat(part, F.when(as_girth, "_round").otherwise("_width")).alias("column"),
-        F.when(is_girth == as_girth, cm).when(as_girth, cm * 2).otherwise(cm / 2).alias("cm"),
-    )
+def _as_width(part: str) -> Column:
+    return F.coalesce(_value(f"{part}_width"), _value(f"{part}_round") / 2)
 
 
-def _first_value(column: str) -> Column:
-    value = F.get("mapped.cm", (F.array_position("mapped.column", column) - 1).cast("int"))
-    return F.coalesce(value.cast("string"), F.lit("0"))
+def _as_girth(part: str) -> Column:
+    return F.coalesce(_value(f"{part}_width") * 2, _value(f"{part}_round"))

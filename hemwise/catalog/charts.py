@@ -18,7 +18,7 @@ CALF_GIRTH_KEY = "종아리둘레"
 
 def first_entry_keys(json_column: Column | str) -> Column:
     """The keys of the object that a strict JSON array starts with; null for any other text."""
-    first = F.get(strict_json.elements(strict_json.parse(json_column)), 0)
+    first = F.get(strict_json.parse_array(json_column), 0)
     return F.map_keys(strict_json.members(first))
 
 
@@ -29,7 +29,7 @@ def key_inventory(charts: DataFrame, json_column: str = "size_detail") -> DataFr
 
 def chart_entries(charts: DataFrame) -> DataFrame:
     """One row per object of a chart, with its ``entry_no``, ``size_label`` and map of ``cells``."""
-    elements = F.posexplode(strict_json.elements(strict_json.parse("size_detail")))
+    elements = F.posexplode(strict_json.parse_array("size_detail"))
     return (
         charts.select("*", elements.alias("place", "entry"))
         .where(strict_json.is_object(F.col("entry")))
@@ -58,7 +58,7 @@ def chart_measures(charts: DataFrame) -> DataFrame:
 def key_coverage(charts: DataFrame) -> DataFrame:
     """Per key: the charts that have it, those that have it in their first entry, and the brands."""
     entry_keys = F.transform(
-        strict_json.elements(strict_json.parse("size_detail")),
+        strict_json.parse_array("size_detail"),
         lambda entry: F.map_keys(strict_json.members(entry)),
     )
     used = F.array_distinct(F.flatten(F.array_compact("entry_keys")))

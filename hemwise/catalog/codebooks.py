@@ -42,11 +42,13 @@ def material_book(spark: SparkSession) -> DataFrame:
     )
 
 
-def number_shapes(shapes: DataFrame, first: int = 1) -> DataFrame:
-    """Give distinct shapes a running ``line_no`` and ``measure_code``, in ascending order."""
-    return numbered(shapes, BODY_MEASURES, "line_no", first).withColumn(
-        "measure_code", zero_padded("line_no")
-    )
+def number_shapes(shapes: DataFrame, first: int = 1, after: Sequence[str] = ()) -> DataFrame:
+    """Give distinct shapes a running ``line_no`` and ``measure_code``.
+
+    They are numbered in ascending order of the columns ``after``, then of their ratios.
+    """
+    in_order = numbered(shapes, [*after, *BODY_MEASURES], "line_no", first)
+    return in_order.withColumn("measure_code", zero_padded("line_no"))
 
 
 def shape_book(products: DataFrame) -> DataFrame:
@@ -106,7 +108,8 @@ def roll_up_groups(products: DataFrame) -> DataFrame:
             F.count_distinct("material_code").alias("materials"),
             (len(GROUP_FIELDS) - F.bit_count(F.grouping_id())).alias("depth"),
         )
-        .select("depth", _joined(GROUP_FIELDS).alias("code_prefix"), "products", "brands", "materials")
+        .withColumn("code_prefix", _joined(GROUP_FIELDS))
+        .select("depth", "code_prefix", "products", "brands", "materials")
     )
 
 

@@ -61,8 +61,9 @@ def crawl_products(crawl: DataFrame) -> DataFrame:
 
     Each column is an aggregate of its own, so a query pays only for those that it uses.
     """
-    products = crawl_girths(crawl).groupBy("product_key").agg(
-        *_first_line(),
+    lines = crawl_girths(crawl)
+    products = lines.groupBy("product_key").agg(
+        *(F.min_by(name, "line_id").alias(name) for name in PRODUCT_TEXT + BODY_MEASURES),
         F.count("*").cast("int").alias("size_count"),
         F.count_distinct("size_label").cast("int").alias("distinct_sizes"),
     )
@@ -78,13 +79,17 @@ def assemble_crawl_products(crawl: DataFrame) -> DataFrame:
     """
 
     def chained(rows: DataFrame, *keys: Column | str) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("line_id", "sizes")))
+        in_order = F.sort_array(F.collect_list(F.struct("line.line_id", "sizes")))
         sizes = F.flatten(in_order["sizes"]).alias("sizes")
-        return rows.groupBy(*keys).agg(F.min("line_id").alias("line_id"), *_first_line(), sizes)
+        return rows.groupBy(*keys).agg(F.min_by("line", "line.line_id").alias("line"), sizes)
 
-    lines = crawl_girths(crawl).withColumn("sizes", F.array("size_label"))
-    stretches = chained(lines, "product_key", F.expr(f"line_id div {STRETCH_LINES}"))
-    products = as_shapes(chained(stretches, "product_key"))
+    lines = crawl_girths(crawl).select(
+        "product_key",
+        F.struct("line_id", *PRODUCT_TEXT, *BODY_MEASURES).alias("line"),
+        F.array("size_label").alias("sizes"),
+    )
+    stretches = chained(lines, "product_key", F.expr(f"line.line_id div {STRETCH_LINES}"))
+    products = as_shapes(chained(stretches, "product_key").select("product_key", "sizes", "line.*"))
     return products.select("product_key", *PRODUCT_TEXT, "sizes", *BODY_MEASURES)
 
 
@@ -102,7 +107,3 @@ def _tests() -> dict[str, Column]:
         "missing_measure": all_of(map(is_finite, measures)),
         "zero_sum": add_up(measures) != 0,
     }
-
-
-def _first_line() -> list[Column]:
-    return [F.min_by(name, "line_id").alias(name) for name in PRODUCT_TEXT + BODY_MEASURES]

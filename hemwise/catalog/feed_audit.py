@@ -34,14 +34,19 @@ def audit_measures(feed: DataFrame) -> DataFrame:
 
 def variant_conflicts(pulls: DataFrame) -> DataFrame:
     """The measures on which normalized pulls of one product size disagree."""
+    key = [*GARMENT_KEY, "measure"]
+    values = measured_values(pulls, [*GARMENT_KEY, "listing_id"], GARMENT_MEASURES)
+    # One row per distinct value and one per distinct listing, with the other column null.
+    distinct = values.groupingSets(
+        [[*key, "value"], [*key, "listing_id"]], *key, "value", "listing_id"
+    ).count()
     return (
-        measured_values(pulls, [*GARMENT_KEY, "listing_id"], GARMENT_MEASURES)
-        .groupBy(*GARMENT_KEY, "measure")
+        distinct.groupBy(*key)
         .agg(
             F.min("value").alias("low_cm"),
             F.max("value").alias("high_cm"),
-            F.count_distinct("value").alias("distinct_values"),
-            F.count_distinct("listing_id").alias("listings"),
+            F.count("value").alias("distinct_values"),
+            F.count("listing_id").alias("listings"),
         )
         .where(F.col("distinct_values") > 1)
     )

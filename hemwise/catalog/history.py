@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemwise.catalog.feed import (
-    GARMENT_KEY,
-    PRODUCT_TEXT,
-    PULL_KEY,
-    gather_sizes,
-    normalize_feed,
-    product_columns,
-)
+from hemwise.catalog.feed import GARMENT_KEY, PULL_KEY, garment_entry, gather_sizes, normalize_feed
 from hemwise.operators.running import (
     find_hot_keys,
     max_before,
@@ -61,22 +54,20 @@ def fold_listings(states: DataFrame) -> DataFrame:
 
 def as_product_states(feed: DataFrame) -> DataFrame:
     """Usable feed rows in the form that :func:`fold_products` reduces."""
-    garment = F.struct(*PULL_KEY, "size_label", *GARMENT_MEASURES, *PRODUCT_TEXT)
     return normalize_feed(feed).select(
         "product_id",
-        F.array(garment).alias("garments"),
+        F.array(garment_entry()).alias("garments"),
         F.col("fetched_at").alias("last_fetched_at"),
     )
 
 
 def fold_products(states: DataFrame) -> DataFrame:
-    """Assembled products that can be merged again: ``garments`` keeps each size's winning pull."""
+    """One row per product, whose ``garments`` keeps each size's winning pull for later merges."""
     latest = F.max("last_fetched_at").alias("last_fetched_at")
-    winner = F.min(F.struct(*PULL_KEY, *GARMENT_MEASURES, *PRODUCT_TEXT)).alias("winner")
     garments = (
-        states.select("product_id", "last_fetched_at", F.inline_outer("garments"))
-        .groupBy(*GARMENT_KEY)
-        .agg(winner, latest)
-        .select(*GARMENT_KEY, "winner.*", "last_fetched_at")
+        states.select("product_id", "last_fetched_at", F.explode_outer("garments").alias("garment"))
+        .groupBy("product_id", "garment.size_label")
+        .agg(F.min("garment").alias("winner"), latest)
+        .select("product_id", "winner.*", "last_fetched_at")
     )
-    return gather_sizes(garments, latest).select(*product_columns(), "last_fetched_at", "garments")
+    return gather_sizes(garments, latest)

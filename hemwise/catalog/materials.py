@@ -98,5 +98,5 @@ def _with_layers(products: DataFrame) -> DataFrame:
             F.coalesce(parts, F.array()).alias("parts"),
         )
 
-    entries = F.map_entries(strict_json.members(strict_json.parse("material")))
+    entries = F.map_entries(strict_json.parse_object("material"))
     return products.withColumn("layers", F.transform(F.filter(entries, is_present), layer))

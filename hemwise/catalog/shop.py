@@ -38,7 +38,7 @@ def _link_problems(cloths: DataFrame, targets: DataFrame, kind: str) -> DataFram
     linked, targets = cloths.where(F.col(key).isNotNull()), targets.select(key)
 
     def report(rows: DataFrame, problem: str, row_id: str) -> DataFrame:
-        return rows.select(F.lit(f"{problem}_{kind}").alias("problem"), F.col(row_id).alias("row_id"))
+        return rows.select(F.lit(f"{problem}_{kind}"), row_id).toDF("problem", "row_id")
 
     missing = cloths.where(F.col(key).isNull())
     unknown = lookup(linked, targets, [key], "left_anti")

@@ -11,10 +11,17 @@ from hemwise.operators.joins import lookup
 from hemwise.operators.quantiles import quantiles
 from hemwise.operators.ranking import first_rows
 from hemwise.operators.reshape import by_measure, measured_values
-from hemwise.schemas import GARMENT_MEASURES
+from hemwise.schemas import CM_PER_INCH, GARMENT_MEASURES
 
 PEER_KEY = ("category", "gender", "size_label")
 LETTER_SIZES = ("XS", "S", "M", "L", "XL", "XXL", "3XL")
+# The usual ways of entering a measure wrongly, each with the factor that undoes it.
+MISTAKES = {
+    "millimetres": 0.1,
+    "inches": CM_PER_INCH,
+    "girth_as_width": 0.5,
+    "width_as_girth": 2.0,
+}
 
 
 def standard_sizes(garments: DataFrame, measures: Sequence[str] = GARMENT_MEASURES) -> DataFrame:
@@ -32,15 +39,38 @@ def outliers(
     min_spread_cm: float = 2.0,
     min_garments: int = 5,
 ) -> DataFrame:
-    """The values that lie more than ``spreads`` interquartile ranges outside their quartiles."""
-    value = F.col("value")
+    """The values that lie more than ``spreads`` interquartile ranges outside their quartiles.
+
+    ``low_cm`` and ``high_cm`` are the limits within which a value would have passed.
+    """
     margin = F.greatest(F.col("q3_cm") - F.col("q1_cm"), F.lit(min_spread_cm)) * spreads
+    limits = standards.where(F.col("garments") >= min_garments).withColumns(
+        {"low_cm": F.col("q1_cm") - margin, "high_cm": F.col("q3_cm") + margin}
+    )
     values = measured_values(garments, ["product_id", *PEER_KEY], GARMENT_MEASURES)
-    trusted = standards.where(F.col("garments") >= min_garments)
     return (
-        lookup(values, trusted, [*PEER_KEY, "measure"])
-        .where((value < F.col("q1_cm") - margin) | (value > F.col("q3_cm") + margin))
-        .select(*GARMENT_KEY, "measure", value.alias("value_cm"), "median_cm")
+        lookup(values.withColumnRenamed("value", "value_cm"), limits, [*PEER_KEY, "measure"])
+        .where(~_is_usual(F.col("value_cm")))
+        .select(*GARMENT_KEY, "measure", "value_cm", "median_cm", "low_cm", "high_cm")
+    )
+
+
+def explain_outliers(outlying: DataFrame) -> DataFrame:
+    """The likeliest ``mistake`` behind each of the :func:`outliers`, and the ``repaired_cm``.
+
+    Of the :data:`MISTAKES` whose undoing gives a usual value, it is the one that lands nearest to
+    the median. Both columns are null where none does.
+    """
+
+    def undone(mistake: str, factor: float) -> Column:
+        cm = F.col("value_cm") * factor
+        gap = F.abs(cm - F.col("median_cm")).alias("gap")
+        repair = F.struct(gap, F.lit(mistake).alias("mistake"), cm.alias("repaired_cm"))
+        return F.when(_is_usual(cm), repair)
+
+    best = F.least(*(undone(mistake, factor) for mistake, factor in MISTAKES.items()))
+    return outlying.withColumn("best", best).select(
+        *GARMENT_KEY, "measure", "value_cm", "best.mistake", "best.repaired_cm"
     )
 
 
@@ -102,5 +132,9 @@ def convert_letter_sizes(standards: DataFrame) -> DataFrame:
     )
 
 
+def _is_usual(value: Column) -> Column:
+    return value.between(F.col("low_cm"), F.col("high_cm"))
+
+
 def _is_numeric_size() -> Column:
     return F.col("size_label").rlike(r"\A[0-9]{1,3}\z")

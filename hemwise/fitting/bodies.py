@@ -9,7 +9,7 @@ from hemwise.functions.measures import all_of, band, is_measured
 from hemwise.operators.joins import lookup
 from hemwise.operators.ranking import first_rows
 from hemwise.operators.reshape import measured_values
-from hemwise.operators.running import sum_before, with_running
+from hemwise.operators.running import store_with_hot_keys, sum_before, with_running
 from hemwise.schemas import BODY_MEASURES, GENDERS, USER_MEASURES
 from hemwise.sources.scratch import materialize
 
@@ -101,10 +101,12 @@ def chest_coverage(
         for ease, side in ((max_ease_cm, -1), (min_ease_cm, 1))
     ]
     ranges = sized.select(*key).distinct().select(*key, F.inline(F.array(*ends)))
-    axis = materialize(ranges.unionByName(users, allowMissingColumns=True))
+    marks = ranges.unionByName(users, allowMissingColumns=True)
+    axis, hot_keys = store_with_hot_keys(marks, ["gender"])
+    below = {"below": sum_before(F.col("users"))}
     audiences = axis.groupBy("gender").agg(F.sum("users").alias("audience"))
     counts = (
-        with_running(axis, ["gender"], ["at", "side"], {"below": sum_before(F.col("users"))})
+        with_running(axis, ["gender"], ["at", "side"], below, hot_keys)
         .where(F.col("side") != 0)
         .groupBy(*key)
         .agg(F.sum(F.col("side") * F.col("below")).alias("fitting_users"))

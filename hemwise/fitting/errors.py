@@ -3,11 +3,12 @@
 An error is 0 where the garment lacks the measure, and otherwise null where the wearer does.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemwise.catalog.chart_mapping import chart_garments
 from hemwise.catalog.charts import chart_limbs
 from hemwise.catalog.crawl import crawl_girths
 from hemwise.catalog.feed import GARMENT_KEY, PULL_KEY, product_sizes
@@ -15,7 +16,7 @@ from hemwise.fitting.wearers import SIZE_COLUMNS, SIZE_KEY, wearers_by_size
 from hemwise.functions.measures import fit_error, on_body_scale
 from hemwise.functions.text import initial
 from hemwise.operators.joins import join_panel
-from hemwise.schemas import BODY_MEASURES, GARMENT_MEASURES, LIMB_MEASURES
+from hemwise.schemas import BODY_MEASURES, GARMENT_MEASURES, GENDERS, LIMB_MEASURES
 
 
 def compared_values(garment: Mapping[str, Column] | Column) -> dict[str, Column]:
@@ -47,7 +48,9 @@ def product_fit_errors(
     )
 
 
-def mean_fit_errors(pulls: DataFrame, wearers: DataFrame, size_column: str = "top_size") -> DataFrame:
+def mean_fit_errors(
+    pulls: DataFrame, wearers: DataFrame, size_column: str = "top_size"
+) -> DataFrame:
     """The six errors of each normalized pull, averaged over the wearers of its sex and size.
 
     The mean error is the error against the mean body, so each pull meets a single row. That needs
@@ -82,6 +85,16 @@ def limb_fit_errors(charts: DataFrame, wearers: DataFrame) -> DataFrame:
     )
 
 
+def chart_fit_errors(charts: DataFrame, wearers: DataFrame) -> DataFrame:
+    """All nine errors of each chart entry, whatever the shop calls its measures."""
+    entries = chart_garments(charts.where(F.col("gender").isin(*GENDERS)))
+    entries = entries.withColumn("sex", initial("gender"))
+    values = _own_values() | {measure: F.col(measure) for measure in LIMB_MEASURES}
+    return join_panel(entries, wearers_by_size(wearers, SIZE_COLUMNS), SIZE_KEY).select(
+        "chart_id", "entry_no", "wearer_id", "size_label", *_errors(values)
+    )
+
+
 def _own_values() -> dict[str, Column]:
     return compared_values({measure: F.col(measure) for measure in GARMENT_MEASURES})
 

@@ -29,7 +29,9 @@ def with_garment(requests: DataFrame, garments: DataFrame) -> DataFrame:
     return lookup(requests, bought, BOUGHT_KEY)
 
 
-def measured_purchases(requests: DataFrame, user_sizes: DataFrame, garments: DataFrame) -> DataFrame:
+def measured_purchases(
+    requests: DataFrame, user_sizes: DataFrame, garments: DataFrame
+) -> DataFrame:
     """Each purchase that has a ``garment`` and a ``body``, with the five errors between them."""
     bought = requests.dropna(subset=["user_id", *BOUGHT_KEY])
     known_buyers = with_body(bought, user_sizes).where(F.col("body").isNotNull())

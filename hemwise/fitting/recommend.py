@@ -1,11 +1,12 @@
 """Size recommendations from measures alone, which need no purchase history."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.fitting.purchases import with_garment
 from hemwise.fitting.requests import is_fitting_purchase, with_body
-from hemwise.functions.measures import best_size, mean_of_known, measured, on_body_scale
+from hemwise.functions.measures import measured, on_body_scale
+from hemwise.functions.size_choice import best_size, known_measures, scored_sizes, size_offer
 from hemwise.operators.joins import lookup
 from hemwise.operators.reshape import by_measure
 from hemwise.schemas import BODY_MEASURES
@@ -19,14 +20,14 @@ def size_offers(garments: DataFrame, profile: DataFrame) -> DataFrame:
     """Per product, the body that each of its sizes is cut for: its measures less the usual ease."""
     kind = ["category", "gender"]
     ease = by_measure(profile, kind, F.col("mean_ease"), BODY_MEASURES, "ease")
-    cut_for = (
-        (on_body_scale(measure, measured(F.col(measure))) - F.col(f"ease.{measure}")).alias(measure)
+    cut_for = {
+        measure: on_body_scale(measure, measured(F.col(measure))) - F.col(f"ease.{measure}")
         for measure in BODY_MEASURES
-    )
+    }
     return (
         lookup(garments.dropna(subset=["product_id", "size_label"]), ease, kind, "left")
         .groupBy("product_id")
-        .agg(F.collect_list(F.struct("size_label", *cut_for)).alias("offers"))
+        .agg(F.collect_list(size_offer(F.col("size_label"), cut_for)).alias("offers"))
     )
 
 
@@ -36,11 +37,7 @@ def recommend_sizes(requests: DataFrame, user_sizes: DataFrame, offers: DataFram
     ``score`` is that miss in centimetres. A request without an answer has the reason in
     ``outcome``: ``no_body``, ``no_product`` or ``no_measure``.
     """
-
-    def scored(offer: Column) -> Column:
-        misses = [F.abs(offer[measure] - F.col(f"body.{measure}")) for measure in BODY_MEASURES]
-        return F.struct(offer["size_label"].alias("size_label"), mean_of_known(misses).alias("score"))
-
+    body = {measure: F.col(f"body.{measure}") for measure in BODY_MEASURES}
     outcome = (
         F.when(F.col("body").isNull(), "no_body")
         .when(F.col("offers").isNull(), "no_product")
@@ -49,7 +46,8 @@ def recommend_sizes(requests: DataFrame, user_sizes: DataFrame, offers: DataFram
     )
     return (
         lookup(with_body(requests, user_sizes), offers, ["product_id"], "left")
-        .withColumn("scored", F.transform("offers", scored))
+        .withColumn("known", known_measures(list(body.values())))
+        .withColumn("scored", scored_sizes(F.col("offers"), body, F.col("known"), mean=True))
         .withColumn("best", best_size(F.col("scored")))
         .select(*requests.columns, outcome.alias("outcome"), "best.size_label", "best.score")
     )

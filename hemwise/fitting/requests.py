@@ -31,7 +31,9 @@ def with_body(requests: DataFrame, user_sizes: DataFrame) -> DataFrame:
         F.lit(False).alias("is_request"),
         F.struct("measured_at", "measure_id", body.alias("body")).alias("entry"),
     )
-    asked = requests.distinct().withColumns({"at": F.col("requested_at"), "is_request": F.lit(True)})
+    asked = requests.distinct().select(
+        "*", F.col("requested_at").alias("at"), F.lit(True).alias("is_request")
+    )
     timeline = with_running(
         asked.unionByName(entries, allowMissingColumns=True),
         user,
@@ -54,9 +56,8 @@ def purchase_histories(requests: DataFrame) -> DataFrame:
     )
     for key, name in (("user_id", "user_fits"), ("product_id", "product_fits")):
         fits = sum_before(F.when(F.col(key).isNotNull(), F.col("counts")))
-        timeline = with_running(
-            timeline, [key], ["requested_at", "counts"], {name: fits}, find_hot_keys(requests, [key])
-        )
+        hot_keys = find_hot_keys(requests, [key])
+        timeline = with_running(timeline, [key], ["requested_at", "counts"], {name: fits}, hot_keys)
     is_cold = (F.least("user_fits", "product_fits") == 0).alias("is_cold")
     asked = timeline.where(F.col("counts") == 0)
     return asked.select("request_id", "user_fits", "product_fits", is_cold)

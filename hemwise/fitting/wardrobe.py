@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hemwise.catalog.feed import GARMENT_KEY, size_entries
 from hemwise.fitting.errors import compared_values
 from hemwise.fitting.wearers import stated_size
-from hemwise.functions.measures import best_size, is_measured, measured, sum_of_known
+from hemwise.functions.measures import is_measured, measured
+from hemwise.functions.size_choice import best_size, known_measures, scored_sizes, size_offer
 from hemwise.functions.text import initial
 from hemwise.operators.joins import join_panel
 from hemwise.operators.ranking import top_rows
@@ -18,32 +19,28 @@ _CELLS_PER_LOG_UNIT = 25
 
 
 def best_sizes(products: DataFrame, wearers: DataFrame) -> DataFrame:
-    """For each product and wearer of its sex, the size with the least total absolute error.
-
-    The choice is made within the row that holds the product's sizes, so nothing is shuffled.
-    """
+    """For each product and wearer of its sex, the size with the least total absolute error."""
 
     def as_offer(entry: Column) -> Column:
-        values = (measured(value).alias(name) for name, value in compared_values(entry).items())
-        return F.struct(entry["size_label"].alias("size_label"), *values)
-
-    def scored(offer: Column) -> Column:
-        errors = [F.abs(offer[name] - F.col(name)) for name in GARMENT_MEASURES]
-        return F.struct(offer["size_label"].alias("size_label"), sum_of_known(errors).alias("score"))
+        values = {name: measured(value) for name, value in compared_values(entry).items()}
+        return size_offer(entry["size_label"], values)
 
     labelled = F.filter(size_entries(), lambda entry: entry["size_label"].isNotNull())
     offers = products.select(
-        "product_id", initial("gender").alias("sex"), F.transform(labelled, as_offer).alias("offers")
+        "product_id",
+        initial("gender").alias("sex"),
+        F.transform(labelled, as_offer).alias("offers"),
     )
+    body = {name: F.col(name) for name in GARMENT_MEASURES}
     panel = wearers.select(
         "wearer_id",
         "sex",
         stated_size("top_size").alias("top_size"),
-        *(measured(F.col(name)).alias(name) for name in GARMENT_MEASURES),
-    )
+        *(measured(value).alias(name) for name, value in body.items()),
+    ).withColumn("known", known_measures(list(body.values())))
     return (
         join_panel(offers, panel, ["sex"])
-        .withColumn("scored", F.transform("offers", scored))
+        .withColumn("scored", scored_sizes(F.col("offers"), body, F.col("known"), mean=False))
         .withColumn("best", F.explode(F.array_compact(F.array(best_size(F.col("scored"))))))
         .select(
             "product_id",

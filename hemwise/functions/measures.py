@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from hemwise.functions.text import WHITE_SPACE_PATTERN, trim
 
-SCORE_TOLERANCE = 1e-9
-
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _NUMBER = (
     rf"\A{WHITE_SPACE_PATTERN}*+[+-]?(?:{_DECIMAL}|(?i:nan|infinity|inf)){WHITE_SPACE_PATTERN}*+\z"
@@ -33,18 +31,6 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return add_up(F.when(condition, 1).otherwise(0) for condition in conditions)
 
 
-def sum_of_known(values: Sequence[Column]) -> Column:
-    """The sum of the values that are not null; null if all are."""
-    total = add_up(F.coalesce(value, F.lit(0.0)) for value in values)
-    return F.when(F.coalesce(*values).isNotNull(), total)
-
-
-def mean_of_known(values: Sequence[Column]) -> Column:
-    """The mean of the values that are not null; null if all are."""
-    total = add_up(F.coalesce(value, F.lit(0.0)) for value in values)
-    return F.try_divide(total, count_true(value.isNotNull() for value in values))
-
-
 def is_numeric(text: Column) -> Column:
     """Whether text is a signed ASCII decimal, NaN or infinity, padded or not. Never null.
 
@@ -110,18 +96,3 @@ def snap_to_zero(value: Column, tolerance: float) -> Column:
 def doubled_except(number: Column, excluded: int) -> Column:
     """Twice an integer, widened so that it cannot overflow; null for the excluded value."""
     return F.when(number != excluded, number.cast("bigint") * 2)
-
-
-def best_size(scored: Column) -> Column:
-    """The lowest-scoring element of an array of ``(size_label, score)``; null without a score.
-
-    Scores within :data:`SCORE_TOLERANCE` of the lowest tie, and the lowest label wins, so that the
-    order of floating-point additions cannot change the choice.
-    """
-    limit = F.array_min(scored["score"]) + SCORE_TOLERANCE
-    tied = F.zip_with(
-        scored,
-        F.array_repeat(limit, F.size(scored)),
-        lambda size, highest: F.when(size["score"] <= highest, size),
-    )
-    return F.array_min(tied)

@@ -1,9 +1,9 @@
 """Strict reading of free-form JSON held in text columns, built on ``from_json``.
 
 ``from_json`` alone accepts single quotes, ignores whatever follows the first value and hands out
-the number ``5`` and the string ``"5"`` alike. :func:`parse` closes these gaps and returns a *node*:
-a text column whose first character tells the value's kind, or null for JSON null and invalid
-input. The other functions take nodes apart.
+the number ``5`` and the string ``"5"`` alike. :func:`parse_array` and :func:`parse_object` close
+these gaps. The values within their results are *nodes*: text whose first character tells the kind
+of value, or null for JSON null. The other functions take nodes apart.
 """
 
 from collections.abc import Callable
@@ -14,22 +14,21 @@ from pyspark.sql import functions as F
 from hemwise.functions.text import trim
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _STRING_MARK = "s"
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+# Everything up to the opening quote of the next string that is not a key, then that string's rest.
+_NEXT_STRING_VALUE = rf'(?s)\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+")({_STRING_BODY}")'
 _PLAIN_DECIMAL = r"\A[0-9]++(?:\.[0-9]++)?\z"
 
 
-def parse(text: Column | str) -> Column:
-    """The node of a text that is valid JSON from its first to its last character."""
-    # A mark inside every string literal survives decoding and tells strings from other values.
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    # The parser finds the text's own hash in second place only if the text is exactly one value.
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]"))
-    return _once(
-        F.from_json(wrapped, "array<string>", _STRICT),
-        lambda pair: F.when(F.get(pair, 1) == seal, F.get(pair, 0)),
-    )
+def parse_array(text: Column | str) -> Column:
+    """The nodes of a text that is a JSON array from its first to its last character, else null."""
+    return _whole_text_as("array<string>", text)
+
+
+def parse_object(text: Column | str) -> Column:
+    """The :func:`members` of a text that is a JSON object from its first to its last character."""
+    return members(_whole_text_as("string", text))
 
 
 def is_object(node: Column) -> Column:
@@ -37,18 +36,9 @@ def is_object(node: Column) -> Column:
     return F.substring(node, 1, 1).eqNullSafe("{")
 
 
-def elements(node: Column) -> Column:
-    """The nodes of an array; null for any other node."""
-    return F.from_json(node, "array<string>")
-
-
 def members(node: Column) -> Column:
     """An object as a map from key to node; null for any other node. A repeated key's last wins."""
-    entries = F.transform(
-        F.map_entries(F.from_json(node, "map<string,string>")),
-        lambda entry: F.struct(_unmarked(entry["key"]).alias("key"), entry["value"].alias("value")),
-    )
-    return F.map_from_entries(_once(entries, _last_of_each_key))
+    return _once(F.from_json(node, "map<string,string>"), _last_of_each_key)
 
 
 def string_value(node: Column) -> Column:
@@ -71,16 +61,31 @@ def quantity(node: Column, *, padded: bool = False) -> Column:
     return F.when(node.startswith(_STRING_MARK), written).otherwise(node).try_cast("double")
 
 
+def _whole_text_as(data_type: str, text: Column | str) -> Column:
+    # A mark inside every string value survives decoding and tells strings from other values.
+    marked = F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_STRING_MARK}$2")
+    # The parser finds the text's own hash in second place only if the text is exactly one value.
+    seal = F.array(F.xxhash64(text)).cast("string")
+    wrapped = F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]"))
+    return _once(
+        F.from_json(wrapped, f"array<{data_type}>", _STRICT),
+        lambda pair: F.when(F.get(pair, 1).cast("string") == seal, F.get(pair, 0)),
+    )
+
+
 def _unmarked(node: Column) -> Column:
     return F.substr(node, F.lit(len(_STRING_MARK) + 1))
 
 
-def _last_of_each_key(entries: Column) -> Column:
-    keys, count = entries["key"], F.size(entries)
+def _last_of_each_key(parsed: Column) -> Column:
+    """``from_json`` keeps every occurrence of a key in the maps that it builds."""
+    keys, count = F.map_keys(parsed), F.size(parsed)
     last = F.filter(
-        entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, count), entry["key"])
+        F.map_entries(parsed),
+        lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, count), entry["key"]),
     )
-    return F.when(F.size(F.array_distinct(keys)) == count, entries).otherwise(last)
+    has_repeats = F.size(F.array_distinct(keys)) < count
+    return F.when(has_repeats, F.map_from_entries(last)).otherwise(parsed)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

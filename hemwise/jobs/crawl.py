@@ -65,7 +65,8 @@ def group_codes(spark: SparkSession, crawl_csv: str, model_path: str, output: st
 
 def label_catalog(spark: SparkSession, crawl_csv: str, labels_csv: str, output: str) -> DataFrame:
     """Publish the four code books in full, and ``catalog``, which shows them side by side."""
-    products = materialize(crawl_products(_crawl(spark, crawl_csv)).select("gender", *BODY_MEASURES))
+    products = crawl_products(_crawl(spark, crawl_csv))
+    products = materialize(products.select("gender", *BODY_MEASURES))
     books = {
         "category_labels": codebooks.category_book(read_csv(spark, labels_csv, CATEGORY_LABELS)),
         "gender_labels": codebooks.gender_book(products),

@@ -1,26 +1,31 @@
 """Jobs that start from, or end in, the JSON garment feed."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemwise.catalog.feed import (
-    assemble_products,
-    merge_colors,
-    normalize_usable,
-    select_products,
-    validate_feed,
-)
+from hemwise.catalog.feed import assemble_products, merge_colors, screen_feed, select_products
 from hemwise.catalog.shop import shop_feed
 from hemwise.fitting.errors import product_fit_errors
 from hemwise.schemas import CLOTH_INFOS, CLOTH_SIZES, CLOTHS, GARMENT_FEED, T_SHIRTS, WEARERS
 from hemwise.sources.csv_files import read_csv
 from hemwise.sources.feed_json import UNREADABLE_FILE, read_feed_files, write_feed_files
-from hemwise.sources.outputs import ACCEPTED, publish
+from hemwise.sources.outputs import ACCEPTED, REJECTED, current_run, publish
 from hemwise.sources.tables import read_parquet
 
 
+class FitStages(NamedTuple):
+    """The tables of one run of :func:`fit_errors`, in the order in which they are made."""
+
+    rejected: DataFrame
+    normalized: DataFrame
+    garments: DataFrame
+    products: DataFrame
+    fit_errors: DataFrame
+
+
 def ingest_feed(spark: SparkSession, feed_json: str, output: str) -> DataFrame:
     """Load JSON feed files into a typed table.
 
@@ -45,20 +50,28 @@ def fit_errors(
 ) -> DataFrame:
     """Compute the fit error of the chosen products against every known wearer of their sizes.
 
-    Besides ``fit_errors`` it publishes each stage on the way: ``feed``, sorted into accepted and
-    rejected rows, ``normalized``, ``garments`` and ``products``.
+    Unusable feed rows and unreadable files are set aside. Every stage on the way is published too,
+    and :func:`fit_stages` reads them.
     """
     with publish(spark, output) as run:
-        records = validate_feed(read_feed_files(spark, feed_json))
-        feed = run.write_sorted_out("feed", records, F.col("outcome") == "ok")
-        pulls = run.write("normalized", normalize_usable(feed.where(F.col("status") == ACCEPTED)))
-        garments = run.write("garments", merge_colors(pulls))
+        records = screen_feed(read_feed_files(spark, feed_json))
+        pulls = run.write_sorted_out("pulls", records, F.col("outcome") == "ok")
+        garments = run.write("garments", merge_colors(_normalized(pulls)))
         products = run.write("products", assemble_products(garments))
         chosen = select_products(products, categories, genders)
         errors = product_fit_errors(chosen, read_csv(spark, wearers_csv, WEARERS), sex, size_column)
         return run.write("fit_errors", errors.drop("category"))
 
 
+def fit_stages(spark: SparkSession, output: str) -> FitStages:
+    """What the last complete run of :func:`fit_errors` published under ``output``."""
+    run = current_run(spark, output)
+    pulls = run.read("pulls")
+    rejected = pulls.where(F.col("status") == REJECTED).select("outcome", "bad_column", "record")
+    later_stages = map(run.read, ("garments", "products", "fit_errors"))
+    return FitStages(rejected, _normalized(pulls), *later_stages)
+
+
 def export_feed(
     spark: SparkSession, cloths: str, cloth_infos: str, cloth_sizes: str, output: str
 ) -> DataFrame:
@@ -71,3 +84,8 @@ def export_feed(
     with publish(spark, output) as run:
         write_feed_files(feed, run.path("feed"))
         return read_feed_files(spark, run.path("feed")).select(feed.columns)
+
+
+def _normalized(pulls: DataFrame) -> DataFrame:
+    accepted = pulls.where(F.col("status") == ACCEPTED)
+    return accepted.drop("outcome", "bad_column", "record", "status")

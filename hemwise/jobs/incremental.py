@@ -4,8 +4,9 @@ A month is known by its name and its number of rows. A rerun therefore skips the
 merged already, and takes a month up again if late rows have been added to it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,24 @@ from pyspark.sql.types import StructType
 from hemwise.catalog import history
 from hemwise.catalog.codebooks import number_shapes
 from hemwise.catalog.crawl import as_shapes, crawl_girths
+from hemwise.catalog.feed import product_columns
 from hemwise.schemas import BODY_MEASURES, GARMENT_FEED, RAW_GARMENTS
-from hemwise.sources.batch_table import BatchTable
+from hemwise.sources.batch_table import BatchTable, Fold
+from hemwise.sources.scratch import materialize
 from hemwise.sources.tables import read_parquet
 
-_Step = Callable[[DataFrame], DataFrame]
+
+class _Month(NamedTuple):
+    """A month of input, and when the first and the last file that hold its rows were written."""
+
+    first_day: date
+    rows: int
+    first_written: int
+    last_written: int
+
+    @property
+    def batch_id(self) -> str:
+        return f"{self.first_day:%Y-%m}-{self.rows}"
 
 
 def upsert_listings(spark: SparkSession, feed: str, output: str) -> DataFrame:
@@ -29,39 +43,67 @@ def upsert_listings(spark: SparkSession, feed: str, output: str) -> DataFrame:
 def merge_products(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Keep the assembled products current without going back to earlier months of the feed."""
     products = _merge_feed(spark, feed, output, history.as_product_states, history.fold_products)
-    return products.drop("garments")
+    return products.select(*product_columns(), "last_fetched_at")
 
 
 def extend_shape_book(spark: SparkSession, crawl: str, output: str) -> DataFrame:
-    """Give the shapes that each month's crawl brings the next free codes. Codes never change."""
+    """Give the shapes that each month's crawl brings the next free codes. Codes never change.
+
+    The pending months are scanned together, and their new codes are appended month by month.
+    """
     ratios = ", ".join(f"{measure} double" for measure in BODY_MEASURES)
     schema = StructType.fromDDL(f"measure_code string, {ratios}, first_month date")
     book = BatchTable(spark, output, schema)
     lines = read_parquet(spark, crawl, RAW_GARMENTS)
-    for batch_id, month, in_month in _pending_months(lines, "crawled_at", book):
-        shapes = as_shapes(crawl_girths(lines.where(in_month))).select(*BODY_MEASURES)
-        known = book.read()
-        new = shapes.dropna().distinct().join(known, list(BODY_MEASURES), "left_anti")
-        coded = number_shapes(new, first=known.count() + 1)
-        book.merge(batch_id, coded.withColumn("first_month", F.lit(month)))
+    if months := _pending_months(lines, "crawled_at", book):
+        codes = materialize(_new_codes(_rows_of(lines, "crawled_at", months), book.read()))
+        for month in months:
+            book.merge(month.batch_id, codes.where(F.col("first_month") == month.first_day))
     return book.read()
 
 
-def _merge_feed(spark: SparkSession, feed: str, output: str, prepare: _Step, fold: _Step) -> DataFrame:
+def _new_codes(lines: DataFrame, known: DataFrame) -> DataFrame:
+    new_shapes = (
+        as_shapes(crawl_girths(lines))
+        .groupBy(*BODY_MEASURES)
+        .agg(F.min(F.trunc("crawled_at", "month")).alias("first_month"))
+        .where(F.col("shoulder").isNotNull())
+        .join(known, list(BODY_MEASURES), "left_anti")
+    )
+    return number_shapes(new_shapes, first=known.count() + 1, after=["first_month"])
+
+
+def _merge_feed(
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    fold: Fold,
+) -> DataFrame:
     pulls = read_parquet(spark, feed, GARMENT_FEED)
     table = BatchTable(spark, output, fold(prepare(pulls)).schema, fold)
-    for batch_id, _, in_month in _pending_months(pulls, "fetched_at", table):
-        table.merge(batch_id, prepare(pulls.where(in_month)))
+    for month in _pending_months(pulls, "fetched_at", table):
+        table.merge(month.batch_id, prepare(_rows_of(pulls, "fetched_at", [month])))
     table.compact()
     return table.read()
 
 
-def _pending_months(
-    rows: DataFrame, time_column: str, table: BatchTable
-) -> Iterator[tuple[str, date, Column]]:
-    """The batch id, first day and scan filter of each month that is not merged, oldest first."""
-    time, merged = F.col(time_column), table.batches()
-    for month, count in sorted(rows.groupBy(F.trunc(time, "month")).count().collect()):
-        if (batch_id := f"{month:%Y-%m}-{count}") not in merged:
-            start, end = (F.add_months(F.lit(month), n).cast("timestamp_ntz") for n in (0, 1))
-            yield batch_id, month, (time >= start) & (time < end)
+def _pending_months(rows: DataFrame, time_column: str, table: BatchTable) -> list[_Month]:
+    """The months that are not merged, oldest first. Only the time column is read to find them."""
+    inventory = rows.groupBy(F.trunc(time_column, "month")).agg(
+        F.count("*"), F.min(_written_at()), F.max(_written_at())
+    )
+    months, merged = sorted(map(_Month._make, inventory.collect())), table.batches()
+    return [month for month in months if month.batch_id not in merged]
+
+
+def _rows_of(rows: DataFrame, time_column: str, months: Sequence[_Month]) -> DataFrame:
+    """The rows of some months. Files written before or after all of theirs are not opened."""
+    first = min(month.first_written for month in months)
+    last = max(month.last_written for month in months)
+    in_months = F.trunc(time_column, "month").isin([month.first_day for month in months])
+    return rows.where(_written_at().between(first, last) & in_months)
+
+
+def _written_at() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")

@@ -1,12 +1,13 @@
 """The classifier that gives a product title a category: naive Bayes over hashed word counts."""
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from hemwise.sources.scratch import materialize_with
 FEATURES = 10_000
 
 _MODEL_NAME = "category_model"
+_log = logging.getLogger(__name__)
 
 
 def term_vectors(titles: DataFrame) -> DataFrame:
@@ -38,10 +40,9 @@ def labelled(titles: DataFrame) -> DataFrame:
 
 def train(titles: DataFrame) -> PipelineModel:
     """Fit the classifier. It is a plain MLlib pipeline, and it knows its label ids."""
-    label_ids = [row.label_id for row in labelled(titles).select("label_id").distinct().collect()]
-    if not label_ids:
-        raise ValueError("There are no labelled titles to learn from.")
-    return _fit(labelled(titles), sorted(label_ids))
+    examples = labelled(titles)
+    label_ids = sorted(row.label_id for row in examples.select("label_id").distinct().collect())
+    return _fit(examples, label_ids)
 
 
 def save(model: PipelineModel, spark: SparkSession, model_path: str) -> None:
@@ -83,10 +84,9 @@ def cross_validate(titles: DataFrame, folds: int = 5) -> DataFrame:
     seen = rows.select("fold_no", "label_id").distinct().collect()
 
     def predictions(fold: int) -> DataFrame:
-        held_out = rows.where(fold_no == fold)
-        if label_ids := sorted({row.label_id for row in seen if row.fold_no != fold}):
-            return with_predicted_label(held_out, _fit(rows.where(fold_no != fold), label_ids))
-        return held_out.withColumn("predicted_label", F.lit(None).cast("bigint"))
+        label_ids = sorted({row.label_id for row in seen if row.fold_no != fold})
+        model = _fit(rows.where(fold_no != fold), label_ids)
+        return with_predicted_label(rows.where(fold_no == fold), model)
 
     with ThreadPoolExecutor(folds) as pool:
         parts = pool.map(inheritable_thread_target(titles.sparkSession)(predictions), range(folds))
@@ -94,10 +94,9 @@ def cross_validate(titles: DataFrame, folds: int = 5) -> DataFrame:
 
 
 def _featurizers() -> list[Transformer]:
+    gap = f"{WHITE_SPACE_PATTERN}+"
     return [
-        RegexTokenizer(
-            inputCol="title", outputCol="tokens", pattern=f"{WHITE_SPACE_PATTERN}+", toLowercase=False
-        ),
+        RegexTokenizer(inputCol="title", outputCol="tokens", pattern=gap, toLowercase=False),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES),
     ]
 
@@ -105,15 +104,20 @@ def _featurizers() -> list[Transformer]:
 def _fit(titles: DataFrame, label_ids: list[int]) -> PipelineModel:
     """Classes are numbered in the order of ``label_ids``, and a tie goes to the first."""
     featurizers = _featurizers()
+    if not label_ids:
+        _log.warning("There are no labelled titles to learn from; the model will predict null.")
+        nothing = SQLTransformer(statement="SELECT *, string(NULL) AS predicted FROM __THIS__")
+        return PipelineModel([*featurizers, nothing])
     class_no = F.array_position(F.lit(label_ids), F.col("label_id")) - 1
-    examples = PipelineModel(featurizers).transform(titles).select("features", class_no.alias("label"))
-    bayes = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(examples)
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=[*map(str, label_ids)])
-    return PipelineModel([*featurizers, bayes, names])
+    examples = PipelineModel(featurizers).transform(titles).withColumn("label", class_no)
+    bayes = NaiveBayes(smoothing=1.0, rawPredictionCol="", probabilityCol="").fit(examples)
+    names = IndexToString(inputCol="prediction", outputCol="predicted")
+    return PipelineModel([*featurizers, bayes, names.setLabels([*map(str, label_ids)])])
 
 
 def _scored(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    given = F.col("_given_title")
-    blanked = rows.withColumns({"_given_title": F.col("title"), "title": F.ifnull("title", F.lit(""))})
+    """The tokenizer cannot take null, so a null title goes through the model as a blank one."""
+    given = F.col("_given")
+    blanked = rows.withColumns({"_given": F.col("title"), "title": F.ifnull("title", F.lit(""))})
     label = F.when(given.isNotNull(), F.col("predicted").cast("bigint"))
     return model.transform(blanked).withColumns({"title": given, "predicted_label": label})

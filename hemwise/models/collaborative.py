@@ -51,10 +51,9 @@ def predict_from_history(history: DataFrame, requests: DataFrame) -> DataFrame:
         .join(products, "product_id", "left")
     )
     offset = F.coalesce("offset", F.lit(0.0))
-    known = lookup(requests, buyers.select("user_id", offset.alias("user_steps")), ["user_id"])
-    known = lookup(
-        known, choices.select("product_id", "choices", offset.alias("product_steps")), ["product_id"]
-    )
+    buyers = buyers.select("user_id", offset.alias("user_steps"))
+    choices = choices.select("product_id", "choices", offset.alias("product_steps"))
+    known = lookup(lookup(requests, buyers, ["user_id"]), choices, ["product_id"])
 
     def costed(choice: Column) -> Column:
         off = F.coalesce(choice["steps"] - F.col("user_steps") - F.col("product_steps"), F.lit(1.0))

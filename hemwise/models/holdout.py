@@ -20,7 +20,7 @@ def confusion_counts(predictions: DataFrame, actual: str, predicted: str) -> Dat
 
 
 def accuracy(predictions: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """Rows, hits and accuracy per actual label, and over all labels in a row whose label is null."""
+    """Rows, hits and accuracy per actual label, and overall in a row whose label is null."""
     hits = F.count_if(F.col(actual) == F.col(predicted)).alias("hits")
     counts = predictions.withColumn("label", F.col(actual)).rollup("label")
     return counts.agg(F.count("*").alias("rows"), hits).withColumn(

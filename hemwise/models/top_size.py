@@ -7,10 +7,12 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemwise.schemas import CM_PER_INCH
 from hemwise.sources.outputs import Run
+from hemwise.sources.tables import small_table
 
 TOP_SIZES = range(80, 120, 5)
-CM_PER_INCH = 2.54
+USUAL_TOP_SIZE = "95"
 # The centimetres between which an adult's measure is believable.
 PLAUSIBLE_CM = {
     "shoulder": (55, 130),
@@ -41,8 +43,12 @@ class TopSizeModel:
 
     @classmethod
     def fit(cls, tops: DataFrame) -> "TopSizeModel":
-        """Learn from the rows of :func:`fitting_tops`."""
-        examples = _with_features(tops).select(
+        """Learn from the rows of :func:`fitting_tops`.
+
+        One unmeasured buyer of the usual size is added as a prior, which decides without any rows.
+        """
+        prior = small_table(tops.sparkSession, [(USUAL_TOP_SIZE,)], "bought_size string")
+        examples = _with_features(tops.unionByName(prior, allowMissingColumns=True)).select(
             "features", F.col("bought_size").try_cast("double").alias("label")
         )
         return cls(LinearRegression(solver="normal", regParam=0.01).fit(examples))
@@ -65,7 +71,7 @@ class TopSizeModel:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """Each measure in centimetres, also if entered in inches or millimetres, or a flag for a gap."""
+    """Each measure in centimetres, also if given in inches or millimetres, or a flag for a gap."""
     inputs = {"is_male": F.col("gender").eqNullSafe("male")}
     for measure, bounds in PLAUSIBLE_CM.items():
         readings = (F.col(f"body.{measure}") * factor for factor in (1, CM_PER_INCH, 0.1))

@@ -12,6 +12,7 @@ from hemwise.operators.joins import lookup
 from hemwise.schemas import VERDICTS
 from hemwise.sources.outputs import Run
 from hemwise.sources.scratch import materialize
+from hemwise.sources.tables import small_table
 
 # The errors that decide a verdict, in the order in which one stands in for another.
 _DECISIVE = ("chest_error", "waist_error", "hip_error")
@@ -29,15 +30,18 @@ class VerdictModel:
 
     @classmethod
     def fit(cls, purchases: DataFrame) -> "VerdictModel":
-        """Learn from purchases whose verdict is one of the three."""
+        """Learn from purchases whose verdict is one of the three.
+
+        One unmeasured purchase that fitted is added as a prior, which decides without any rows.
+        """
         medians = F.struct(*(F.percentile_approx(name, 0.5).alias(name) for name in ERROR_COLUMNS))
         fitting = purchases.where(F.col("verdict") == "fit")
         usual = materialize(fitting.groupBy("category").agg(medians.alias("usual")))
         classes = {"ml_attr": {"type": "nominal", "vals": list(VERDICTS)}}
         label = F.array_position(F.lit(list(VERDICTS)), F.col("verdict")) - 1.0
-        examples = _with_features(purchases, usual).select(
-            "features", label.alias("label", metadata=classes)
-        )
+        prior = small_table(purchases.sparkSession, [("fit",)], "verdict string")
+        examples = _with_features(purchases.unionByName(prior, allowMissingColumns=True), usual)
+        examples = examples.select("features", label.alias("label", metadata=classes))
         tree = DecisionTreeClassifier(maxDepth=4, maxBins=64, minInstancesPerNode=20, seed=0)
         return cls(usual, tree.fit(examples))
 

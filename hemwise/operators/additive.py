@@ -1,8 +1,8 @@
 """Ridge regression of a value on two categorical keys, each with any number of levels.
 
-The model is ``y = left offset + right offset``. Given the right offsets, the left ones have a closed
-form. Substituting it leaves a symmetric system in the right offsets alone, which is solved by
-preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989): each step is one
+The model is ``y = left offset + right offset``. Given the right offsets, the left ones have a
+closed form. Substituting it leaves a symmetric system in the right offsets alone, which is solved
+by preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989): each step is one
 Spark job. All vectors are tables, so neither side has to fit in memory.
 """
 
@@ -39,7 +39,8 @@ def additive_offsets(
     cells = cells.withColumn("y", F.col("y") - n * (totals["mean"] or 0.0))
 
     def shrunk_by_left(values: DataFrame, **sums: Column) -> DataFrame:
-        shrunk = ((F.sum(each) / (F.sum(n) + left.penalty)).alias(name) for name, each in sums.items())
+        weight = F.sum(n) + left.penalty
+        shrunk = ((F.sum(each) / weight).alias(name) for name, each in sums.items())
         return values.groupBy(*left.keys).agg(F.sum(n).alias("rows"), *shrunk)
 
     def coupling(state: DataFrame) -> DataFrame:

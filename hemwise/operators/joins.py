@@ -21,9 +21,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     key. Joining on the key's hash as well gives the join a partitioning of its own, so that a hot
     key can always be split.
     """
-    route = F.hash(*on)
-    joined = rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [*on, _ROUTE], how)
-    return joined.drop(_ROUTE)
+    rows, table = (side.withColumn(_ROUTE, F.hash(*on)) for side in (rows, table))
+    return rows.join(table, [*on, _ROUTE], how).drop(_ROUTE)
 
 
 def join_panel(rows: DataFrame, panel: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -9,8 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemwise.operators.running import sum_after, sum_before, with_running
-from hemwise.sources.scratch import materialize
+from hemwise.operators.running import store_with_hot_keys, sum_after, sum_before, with_running
 
 
 def quantiles(
@@ -28,9 +27,10 @@ def quantiles(
     interpolated linearly, or gives the lower value without ``interpolate``.
     """
     times = F.count("*") if weight is None else F.sum(weight)
-    histogram = materialize(rows.groupBy(*keys, "value").agg(times.alias("times")))
+    counts = rows.groupBy(*keys, "value").agg(times.alias("times"))
+    histogram, hot_keys = store_with_hot_keys(counts, keys)
     around = {"below": sum_before(F.col("times")), "above": sum_after(F.col("times"))}
-    placed = with_running(histogram, keys, ["value"], around).withColumn(
+    placed = with_running(histogram, keys, ["value"], around, hot_keys).withColumn(
         "count", F.col("below") + F.col("times") + F.col("above")
     )
 

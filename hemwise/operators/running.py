@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemwise.operators.joins import lookup
-from hemwise.sources.scratch import materialize
+from hemwise.sources.scratch import materialize, materialize_with
 
 HOT_KEY_ROWS = 200_000
 KEY_BUCKETS = 16_384
@@ -64,20 +64,24 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {bucket: count for bucket, count in counts.items() if count > limit}
 
 
+def store_with_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[int, int]]:
+    """A stored copy of rows that are costly to compute twice, and its :func:`find_hot_keys`."""
+    stored, counted = materialize_with(rows, rows=F.count("*"))
+    return stored, find_hot_keys(stored, keys) if counted["rows"] > HOT_KEY_ROWS else {}
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     columns: Mapping[str, Running],
-    hot_keys: Mapping[int, int] | None = None,
+    hot_keys: Mapping[int, int],
 ) -> DataFrame:
     """Add running aggregates, taken per group of ``keys`` in ascending ``order``.
 
-    ``hot_keys`` affects only how the work is divided. Pass :func:`find_hot_keys` of a stored table
-    with the same keys where ``rows`` is costly to compute twice.
+    ``hot_keys`` affects only how the work is divided, so it may be :func:`find_hot_keys` of any
+    table that is cheap to scan and has about the same keys.
     """
-    if hot_keys is None:
-        hot_keys = find_hot_keys(rows, keys)
     if not hot_keys:
         return _scan(rows, keys, order, columns)
     # The id lets slices end amid equal rows. Storing it keeps it the same when a task is retried.
@@ -90,8 +94,8 @@ def with_running(
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number all rows in ascending ``order`` without gaps, in slices if there are many."""
-    place = sum_before(F.lit(1))
-    counted = with_running(materialize(rows), [], order, {name: place})
+    stored, hot_keys = store_with_hot_keys(rows, [])
+    counted = with_running(stored, [], order, {name: sum_before(F.lit(1))}, hot_keys)
     return counted.withColumn(name, F.col(name) + first)
 
 

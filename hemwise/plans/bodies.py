@@ -40,7 +40,8 @@ def size_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_wearer_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first top size for every user, by the vote of the five most similar known wearers."""
-    return lookalikes.vote_top_size(_bodies(spark, data_dir), read_table(spark, data_dir, "wearers"))
+    wearers = read_table(spark, data_dir, "wearers")
+    return lookalikes.vote_top_size(_bodies(spark, data_dir), wearers)
 
 
 def similar_bodies(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hemwise.catalog import chart_mapping, charts
-from hemwise.fitting.errors import limb_fit_errors
+from hemwise.fitting.errors import chart_fit_errors, limb_fit_errors
 from hemwise.sources.tables import read_table
 
 
@@ -33,5 +33,10 @@ def limb_fit_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return limb_fit_errors(_charts(spark, data_dir), read_table(spark, data_dir, "wearers"))
 
 
+def chart_fit_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six body errors and three limb errors of the charts' sizes against the known wearers."""
+    return chart_fit_errors(_charts(spark, data_dir), read_table(spark, data_dir, "wearers"))
+
+
 def _charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "size_charts")

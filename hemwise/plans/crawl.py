@@ -13,7 +13,7 @@ from hemwise.sources.tables import read_table, table_path
 
 
 def crawl_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Whether each crawled row is usable. The rows are stored whole, accepted and rejected apart."""
+    """Whether each crawled row is usable. Rows are stored whole, accepted and rejected apart."""
     with publish(spark, output) as run:
         rows = crawl.validate_crawl(_crawl(spark, data_dir))
         stored = run.write_sorted_out("crawl", rows, F.col("outcome") == "ok")
@@ -86,7 +86,9 @@ def measure_labels(spark: SparkSession, data_dir: str, output: str | None = None
     return publish_table(labels, output, "measure_labels")
 
 
-def measure_labels_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def measure_labels_append(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The shape codes of all crawled rows, extended month by month in a stored table."""
     source = table_path(data_dir, "raw_garments")
     return extend_shape_book(spark, source, output_folder(spark, output))
@@ -116,6 +118,7 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_stated_codes(
     spark: SparkSession, data_dir: str, products: DataFrame, *kept: str
 ) -> DataFrame:
-    products = materialize(products.select(*kept, "category", "gender", "size_count", *BODY_MEASURES))
+    columns = [*kept, "category", "gender", "size_count", *BODY_MEASURES]
+    products = materialize(products.select(columns))
     labelled = codebooks.with_stated_label(products, read_table(spark, data_dir, "category_labels"))
     return codebooks.with_group_code(labelled, codebooks.shape_book(products))

@@ -32,10 +32,11 @@ CRAWL_GIRTHS_SQL = f"SELECT * EXCLUDE (crawled_at) FROM ({_GIRTHS})"
 
 SHAPE_RATIOS_SQL = f"SELECT line_id, product_key, gender, size_label, {RATIOS} FROM ({_SHAPES})"
 
+_FIRST = "first(@ ORDER BY line_id) AS @"
+
 CRAWL_PRODUCTS_SQL = f"""
-SELECT product_key,
-       {each("first(@ ORDER BY line_id) AS @", ("brand", "category", "title", "gender", "material"))},
-       list(size_label ORDER BY line_id) AS sizes, {each("first(@ ORDER BY line_id) AS @", FIVE)}
+SELECT product_key, {each(_FIRST, ("brand", "category", "title", "gender", "material"))},
+       list(size_label ORDER BY line_id) AS sizes, {each(_FIRST, FIVE)}
 FROM ({_SHAPES}) GROUP BY product_key
 """
 
@@ -51,7 +52,8 @@ WHERE gender = 'female' AND shoulder BETWEEN 0.2 AND 0.33
 """
 
 MALE_LINES_SQL = """
-SELECT line_id, product_key, brand, title, gender, size_label FROM raw_garments WHERE gender = 'male'
+SELECT line_id, product_key, brand, title, gender, size_label
+FROM raw_garments WHERE gender = 'male'
 """
 
 DOUBLED_SIZES_SQL = "SELECT p_partkey, 2 * nullif(p_size, 3)::BIGINT AS doubled FROM part"
@@ -126,8 +128,8 @@ ON stated = {trimmed("category")}
 
 GROUP_ROLLUP_SQL = f"""
 SELECT depth::INT AS depth,
-       coalesce(array_to_string(string_split(replace(group_code, '--', '-~'), '-')[:depth], '-'), '')
-           .replace('~', '-') AS code_prefix,
+       concat_ws('-', if(depth > 0, gender_code, NULL), if(depth > 1, label_id, NULL),
+                 if(depth > 2, measure_code, NULL), if(depth > 3, size_count, NULL)) AS code_prefix,
        count(*) AS products, count(DISTINCT {trimmed("brand")}) AS brands,
        count(DISTINCT material_code) AS materials
 FROM ({STATED_GROUP_CODES_SQL}) g

@@ -92,8 +92,12 @@ def standard_size_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures far from what their category and size usually have."""
-    garments = _stored_measures(spark, data_dir)
-    return standards.outliers(garments, standards.standard_sizes(garments))
+    return _outliers(spark, data_dir).drop("low_cm", "high_cm")
+
+
+def measure_unit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlying measures with the entry mistake that explains each, and the corrected value."""
+    return standards.explain_outliers(_outliers(spark, data_dir))
 
 
 def missing_measure_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +156,11 @@ def _garments(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_garments(_feed(spark, data_dir))
 
 
+def _outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    garments = _stored_measures(spark, data_dir)
+    return standards.outliers(garments, standards.standard_sizes(garments))
+
+
 def _stored_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The garments' measures, for queries that would otherwise clean the feed more than once."""
     columns = ["product_id", *standards.PEER_KEY, *GARMENT_MEASURES]

@@ -8,6 +8,7 @@ _NUMERIC = (
     r"'(?i)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)'), false)"
 )
 _NUMBER = f"(try_cast({trimmed('@')} AS DOUBLE) + 0::DOUBLE)"
+_TEXTS = ("brand", "gender", "category", "size_label", "product_name")
 _GIRTH = "if(@_width <> 0, 2 * @_width, @_round) AS @"
 
 SHOP_FEED_SQL = f"""
@@ -63,7 +64,7 @@ GROUP BY ALL
 
 NORMALIZED_FEED_SQL = f"""
 SELECT listing_id, fetched_at, product_id,
-       {each(f"{trimmed('@')} AS @", ("brand", "gender", "category", "size_label", "product_name"))},
+       {each(f"{trimmed('@')} AS @", _TEXTS)},
        shoulder_width AS shoulder, {each(_GIRTH, ("chest", "waist"))},
        pelvis_round AS pelvis, {each(_GIRTH, ("hip", "thigh"))}
 FROM (
@@ -115,12 +116,25 @@ FROM ({_GARMENT_VALUES}) WHERE category IS NOT NULL AND size_label IS NOT NULL
 GROUP BY ALL
 """
 
-OUTLIERS_SQL = f"""
-SELECT product_id, size_label, measure, cm AS value_cm, median_cm
+_OUTLIERS = f"""
+SELECT product_id, size_label, measure, cm AS value_cm, median_cm,
+       q1_cm - 3 * spread AS low_cm, q3_cm + 3 * spread AS high_cm
 FROM ({_GARMENT_VALUES})
 JOIN (SELECT *, greatest(q3_cm - q1_cm, 2) AS spread FROM ({STANDARD_SIZES_SQL}))
 USING (category, gender, size_label, measure)
-WHERE garments >= 5 AND cm NOT BETWEEN q1_cm - 3 * spread AND q3_cm + 3 * spread
+WHERE garments >= 5 AND cm NOT BETWEEN low_cm AND high_cm
+"""
+
+OUTLIERS_SQL = f"SELECT * EXCLUDE (low_cm, high_cm) FROM ({_OUTLIERS})"
+
+UNIT_REPAIRS_SQL = f"""
+SELECT product_id, size_label, measure, value_cm, mistake, value_cm * factor AS repaired_cm
+FROM ({_OUTLIERS})
+LEFT JOIN (VALUES ('millimetres', 0.1::DOUBLE), ('inches', 2.54), ('girth_as_width', 0.5),
+                  ('width_as_girth', 2)) mistakes(mistake, factor)
+ON value_cm * factor BETWEEN low_cm AND high_cm
+QUALIFY row_number() OVER (PARTITION BY product_id, size_label, measure
+                           ORDER BY abs(repaired_cm - median_cm), mistake) = 1
 """
 
 _PEER_MEDIAN = f"""
@@ -170,7 +184,8 @@ reached AS (
     FROM links
     UNION
     SELECT reached.here, links.there FROM reached JOIN links ON links.here = reached.there)
-SELECT here AS product_id, min(there) AS family_id, count(*) AS family_size FROM reached GROUP BY ALL
+SELECT here AS product_id, min(there) AS family_id, count(*) AS family_size
+FROM reached GROUP BY ALL
 """
 
 CURRENT_LISTINGS_SQL = """

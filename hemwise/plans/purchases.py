@@ -8,8 +8,8 @@ from hemwise.fitting import recommend
 from hemwise.fitting.ease import learn_ease
 from hemwise.fitting.purchases import ERROR_COLUMNS, measured_purchases, verdict_bands
 from hemwise.fitting.requests import purchase_histories
-from hemwise.jobs.learning import predict_sizes
-from hemwise.models import collaborative, holdout, looseness
+from hemwise.jobs.learning import predict_sizes, store_offers
+from hemwise.models import collaborative, holdout, hybrid, looseness
 from hemwise.models.top_size import TopSizeModel, fitting_tops
 from hemwise.models.verdict import VerdictModel
 from hemwise.schemas import VERDICTS
@@ -89,6 +89,16 @@ def collaborative_size_predict(
         return _evaluated(run, predictions, "bought_size", "predicted_size")
 
 
+def open_request_sizes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A size for every request without a purchase: by history if possible, else by measures."""
+    requests, user_sizes, garments = _inputs(spark, data_dir)
+    unbought = requests.where(F.col("bought_size").isNull())
+    history = collaborative.fitting_purchases(requests)
+    with publish(spark, output) as run:
+        offers = store_offers(run, garments, read_table(spark, data_dir, "wearers"))
+        return run.write("answers", hybrid.answer_requests(unbought, history, user_sizes, offers))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         read_table(spark, data_dir, "fit_requests"),
@@ -102,7 +112,8 @@ def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(purchases: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
-    return holdout.split_by_time(materialize(purchases.select("request_id", "requested_at", *columns)))
+    stored = materialize(purchases.select("request_id", "requested_at", *columns))
+    return holdout.split_by_time(stored)
 
 
 def _evaluated(run: Run, predictions: DataFrame, actual: str, predicted: str) -> DataFrame:

@@ -12,7 +12,9 @@ from hemwise.sources.tables import read_table, stream_table
 from hemwise.streaming import charts, feed, users
 
 
-def stream_garment_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_garment_dedup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """One current garment per product and size of the arriving feed."""
     pulls = stream_table(spark, data_dir, "garment_feed")
     return feed.current_garments(pulls, output_folder(spark, output)).catch_up()
@@ -44,7 +46,9 @@ def stream_size_keys(spark: SparkSession, data_dir: str, output: str | None = No
     return charts.current_keys(pages, output_folder(spark, output)).catch_up()
 
 
-def stream_size_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_size_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A recommended size for every arriving request. The ease is learned anew at each start."""
     output = output_folder(spark, output)
     garments = feed_garments(read_table(spark, data_dir, "garment_feed"))
@@ -55,7 +59,9 @@ def stream_size_requests(spark: SparkSession, data_dir: str, output: str | None
     return users.size_answers(requests, user_sizes, offers, output).catch_up()
 
 
-def stream_misfit_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_misfit_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The products that most buyers of a four-week period found small, or found large."""
     requests = stream_table(spark, data_dir, "fit_requests")
     return users.misfit_alerts(requests, output_folder(spark, output)).catch_up()

@@ -57,5 +57,6 @@ def _saved_model(spark: SparkSession, data_dir: str, model_path: str | None) ->
     """The classifier under ``model_path``; without one, it is first trained on the study titles."""
     if model_path is None:
         model_path = scratch_path(spark, "model")
-        category.save(category.train(read_table(spark, data_dir, "study_titles")), spark, model_path)
+        model = category.train(read_table(spark, data_dir, "study_titles"))
+        category.save(model, spark, model_path)
     return category.load(spark, model_path)

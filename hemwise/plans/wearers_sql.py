@@ -19,11 +19,12 @@ FROM ({PRODUCT_SIZES_SQL}) g JOIN wearers w ON size_label = {worn("bottom_size")
 WHERE category IN ('청바지', '슬랙스', '스커트') AND gender = 'female' AND sex = 'f'
 """
 
+_EASE = f"if({usable('g.@')} AND {usable('w.@')}, {scaled('g.@')} - w.@, NULL)"
+
 EASE_PAIRS_SQL = f"""
 FROM (
-    SELECT product_id, size_label, brand, category, gender, unnest([{each("'@'", FIVE)}]) AS measure,
-           unnest([{each(f"if({usable('g.@')} AND {usable('w.@')}, {scaled('g.@')} - w.@, NULL)", FIVE)}])
-               AS ease
+    SELECT product_id, size_label, brand, category, gender,
+           unnest([{each("'@'", FIVE)}]) AS measure, unnest([{each(_EASE, FIVE)}]) AS ease
     FROM ({GARMENTS_SQL}) g
     JOIN (SELECT *, {worn("top_size")} AS top, {worn("bottom_size")} AS bottom FROM wearers) w
     ON sex = gender[1] AND size_label IN (top, bottom))

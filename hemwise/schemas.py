@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 GENDERS = ("male", "female")
 VERDICTS = ("small", "fit", "large")
 T_SHIRTS = "티셔츠"
+CM_PER_INCH = 2.54
 
 BODY_MEASURES = ("shoulder", "chest", "waist", "hip", "thigh")
 GARMENT_MEASURES = ("shoulder", "chest", "waist", "pelvis", "hip", "thigh")

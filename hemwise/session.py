@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 # Applied only where the cluster's own configuration does not say otherwise.
 RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Accepted and rejected rows are written side by side instead of being sorted apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams accept rows however late, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,7 +22,9 @@ _STARTUP_SETTINGS = {
 }
 
 
-def get_session(app_name: str = "hemwise", settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    app_name: str = "hemwise", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The session on the master that ``spark-submit`` or ``settings`` name."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()

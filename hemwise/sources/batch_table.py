@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from hemwise.sources.folders import list_names, touch
 from hemwise.sources.tables import small_table
 
+Fold = Callable[[DataFrame], DataFrame]
+
 _WHOLE, _CHANGES = "whole", "changes"
 
 
@@ -37,7 +39,7 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: StructType
-    fold: Callable[[DataFrame], DataFrame] | None = None
+    fold: Fold | None = None
     max_pending: int = 16
 
     def batches(self) -> set[str]:
@@ -63,7 +65,9 @@ class BatchTable:
         if not folders:
             return small_table(self.spark, [], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return self.fold(rows).select(self.schema.names) if self.fold and folders[1:] else rows
+        if self.fold and len(folders) > 1:
+            return self.fold(rows).select(self.schema.names)
+        return rows
 
     def _commits(self) -> list[_Commit]:
         names = list_names(self.spark, f"{self.path}/commits")

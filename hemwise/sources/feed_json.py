@@ -3,12 +3,15 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemwise.schemas import GARMENT_FEED
 
 UNREADABLE_FILE = "unreadable_file"
+# A file is parsed whole by one task, so it must stay small enough for that task's memory.
+FILE_BYTES = 16 * 2**20
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
 
 # The JSON field name of each feed column.
@@ -65,15 +68,28 @@ def write_feed_files(feed: DataFrame, path: str) -> None:
     write_json_arrays(feed, record, path)
 
 
-def write_json_arrays(rows: DataFrame, record: Column, path: str) -> None:
+def write_json_arrays(
+    rows: DataFrame, record: Column, path: str, file_bytes: int = FILE_BYTES
+) -> None:
     """Write the JSON text ``record`` of each row into files that hold one array each.
 
-    Every Arrow batch becomes a file, which bounds the files' size without a shuffle.
+    Each task starts a new file once it has gathered ``file_bytes``, so nothing is shuffled.
     """
 
+    def as_file(pieces: list[bytes]) -> pa.RecordBatch:
+        text = b"[" + b",\n".join(pieces) + b"]"
+        return pa.record_batch({"value": pa.array([text], pa.string())})
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"value": ["[" + ",\n".join(batch["record"].to_pylist()) + "]"]})
+        pieces = []
+        for batch in filter(len, batches):
+            records = pa.ListArray.from_arrays([0, len(batch)], batch["record"].cast(pa.binary()))
+            pieces.append(pc.binary_join(records, b",\n")[0].as_py())
+            if sum(map(len, pieces)) >= file_bytes:
+                yield as_file(pieces)
+                pieces = []
+        if pieces:
+            yield as_file(pieces)
 
     files = rows.select(record.alias("record")).mapInArrow(pack, "value string")
     files.write.option("maxRecordsPerFile", 1).text(path)

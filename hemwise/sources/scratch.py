@@ -1,6 +1,5 @@
 """Intermediate tables on shared storage, where they outlive any executor."""
 
-import re
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,6 +38,6 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if re.fullmatch(r"local(\[.*\])?", context.master):
+    if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")

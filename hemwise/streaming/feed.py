@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.catalog.feed import (
+    GARMENT_KEY,
     PULL_KEY,
     merge_colors,
     normalize_feed,
@@ -13,9 +14,9 @@ from hemwise.catalog.feed import (
     validate_feed,
 )
 from hemwise.fitting.errors import mean_fit_errors
-from hemwise.schemas import T_SHIRTS
+from hemwise.schemas import GARMENT_MEASURES, T_SHIRTS
 from hemwise.sources.batch_table import BatchTable
-from hemwise.streaming.job import StreamJob, appending, merging, per_batch
+from hemwise.streaming.job import StreamJob, first_deliveries, merging, per_batch
 
 
 def current_garments(feed: DataFrame, output: str) -> StreamJob:
@@ -44,26 +45,20 @@ def listing_scores(
     genders: Sequence[str] = ("male",),
 ) -> StreamJob:
     """Score each chosen pull once, by its mean fit errors over the known wearers of its size."""
-    pulls = select_products(normalize_feed(feed), categories, genders)
-    return appending(mean_fit_errors(pulls, wearers).dropDuplicates(list(PULL_KEY)), output)
+    chosen = select_products(normalize_feed(feed), categories, genders)
+    pulls = first_deliveries(chosen.select(*PULL_KEY, *GARMENT_KEY, "gender", *GARMENT_MEASURES))
+    return merging(mean_fit_errors(pulls, wearers), output)
 
 
 def daily_quality(feed: DataFrame, output: str) -> StreamJob:
     """Keep the numbers of ``deliveries`` and of distinct ``pulls`` per day and outcome."""
-    key, counts = ["fetch_date", "outcome"], ["deliveries", "pulls"]
     rows = validate_feed(feed).select(*PULL_KEY, "outcome")
     deliveries = rows.withColumns({"deliveries": F.lit(1), "pulls": F.lit(0)})
-    pulls = rows.dropDuplicates(list(PULL_KEY)).withColumns(
-        {"deliveries": F.lit(0), "pulls": F.lit(1)}
-    )
-    totals = (
-        deliveries.unionByName(pulls)
-        .withColumn("fetch_date", F.col("fetched_at").cast("date"))
-        .groupBy(*key)
-        .agg(*(F.sum(name).alias(name) for name in counts))
-    )
+    pulls = first_deliveries(rows).withColumns({"deliveries": F.lit(0), "pulls": F.lit(1)})
+    counted = deliveries.union(pulls).withColumn("fetch_date", F.col("fetched_at").cast("date"))
 
-    def newest(versions: DataFrame) -> DataFrame:
-        return versions.groupBy(*key).agg(*(F.max(name).alias(name) for name in counts))
+    def per_day(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("deliveries", "pulls"))
+        return counts.groupBy("fetch_date", "outcome").agg(*sums)
 
-    return merging(totals, output, newest)
+    return merging(counted, output, per_day)

@@ -1,17 +1,18 @@
-"""The two ways in which a stream ends in a stored table.
+"""The ways in which a stream ends in a stored table.
 
-Both keep the table and the stream's checkpoint under one output folder. A job that is started
-again on that folder resumes where it stopped, and no row is lost or repeated. No job here sets a
-watermark, because rows count however late they come.
+The table and the stream's checkpoint lie under one output folder. A job that is started again on
+that folder resumes where it stopped, and no row is lost or repeated. No job here sets a watermark,
+because rows count however late they come.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hemwise.sources.batch_table import BatchTable
+from hemwise.sources.batch_table import BatchTable, Fold
 from hemwise.sources.tables import read_parquet
 
 
@@ -32,16 +33,34 @@ class StreamJob:
         return self.read()
 
 
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch in which it first arrives.
+
+    A stream's ``dropDuplicates`` shuffles every copy of a row to the same task. An aggregation
+    merges the copies first. It emits a row whenever a copy arrives, and the row is new if all its
+    copies carry the time of one micro-batch, which Spark keeps the same when it repeats a batch.
+    The result can end in :func:`merging` or :func:`per_batch`.
+    """
+    return (
+        rows.withColumn("_arrival", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_arrival") == F.max("_arrival")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def appending(rows: DataFrame, output: str) -> StreamJob:
-    """Append a stream to Parquet files through Spark's own file sink."""
+    """Append a stream without state to Parquet files through Spark's own file sink."""
     path = f"{output}/table"
     writer = _checkpointed(rows, output).format("parquet").option("path", path)
     return StreamJob(writer, lambda: read_parquet(rows.sparkSession, path, rows.schema))
 
 
-def merging(rows: DataFrame, output: str, fold: Callable[[DataFrame], DataFrame]) -> StreamJob:
-    """Merge each micro-batch into a table that ``fold`` keeps at one row per key."""
-    table = BatchTable(rows.sparkSession, f"{output}/table", rows.schema, fold)
+def merging(rows: DataFrame, output: str, fold: Fold | None = None) -> StreamJob:
+    """Merge each micro-batch into a table that ``fold`` keeps at one row per key, or add to it."""
+    schema = fold(rows).schema if fold else rows.schema
+    table = BatchTable(rows.sparkSession, f"{output}/table", schema, fold)
     return per_batch(rows, output, table, table.merge)
 
 

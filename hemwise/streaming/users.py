@@ -6,12 +6,11 @@ from pyspark.sql.types import StructType
 
 from hemwise.fitting.bodies import adults
 from hemwise.fitting.recommend import QUESTION_COLUMNS, recommend_sizes
-from hemwise.operators.ranking import first_rows
 from hemwise.schemas import USER_MEASURES, VERDICTS
 from hemwise.sources.batch_table import BatchTable
 from hemwise.sources.scratch import scratch_folder
 from hemwise.sources.tables import read_parquet
-from hemwise.streaming.job import StreamJob, merging, per_batch
+from hemwise.streaming.job import StreamJob, first_deliveries, merging, per_batch
 
 # Windows are counted from 1 January 1970, a Thursday.
 _TO_MONDAY = "4 days"
@@ -32,7 +31,8 @@ def latest_bodies(user_sizes: DataFrame, users: DataFrame, output: str) -> Strea
         folded = per_user(entries.withColumn("entries", F.lit(1)))
         return folded.join(adults(users), "user_id").select("user_id", *body, "entries")
 
-    table = BatchTable(users.sparkSession, f"{output}/table", of_adults(user_sizes).schema, per_user)
+    schema = of_adults(user_sizes).schema
+    table = BatchTable(users.sparkSession, f"{output}/table", schema, per_user)
     return per_batch(
         user_sizes, output, table, lambda batch_id, batch: table.merge(batch_id, of_adults(batch))
     )
@@ -43,7 +43,7 @@ def size_answers(
 ) -> StreamJob:
     """Answer each request once, from the stored ``offers`` and the body at the time of asking."""
     spark = requests.sparkSession
-    questions = requests.select(*QUESTION_COLUMNS).dropDuplicates(["request_id"])
+    questions = first_deliveries(requests.select(*QUESTION_COLUMNS))
     answer = StructType.fromDDL("outcome string, size_label string, score double")
     table = BatchTable(spark, f"{output}/table", StructType([*questions.schema, *answer]))
 
@@ -62,28 +62,30 @@ def misfit_alerts(
 ) -> StreamJob:
     """Keep the products and periods in which most buyers said small, or most said large.
 
-    A period starts every Monday. When later verdicts undo an alert, its stored row loses its
-    ``direction`` and is no longer read.
+    A period starts every Monday. The table holds the tally of every product and period, and those
+    with a ``direction`` are read as alerts, so later verdicts can raise an alert or undo it.
     """
-    verdict, key = F.col("verdict"), ["product_id", "period_start"]
+    verdict, key, misfits = F.col("verdict"), ["product_id", "period_start"], ("small", "large")
+    rated = requests.where(F.col("product_id").isNotNull() & verdict.isin(*VERDICTS))
     period = F.window("requested_at", f"{period_weeks} weeks", "1 week", _TO_MONDAY)
-    counts = (
-        requests.where(F.col("product_id").isNotNull() & verdict.isin(*VERDICTS))
-        .select("request_id", "product_id", "verdict", "requested_at")
-        .dropDuplicates(["request_id"])
-        .groupBy("product_id", period)
-        .agg(
-            F.count("*").alias("verdicts"),
-            *(F.count_if(verdict == misfit).alias(misfit) for misfit in ("small", "large")),
-        )
-    )
-    majorities = (F.when(F.col(each) * 2 > F.col("verdicts"), each) for each in ("small", "large"))
-    tallies = counts.where(F.col("verdicts") >= min_verdicts).select(
+    votes = first_deliveries(rated.select("request_id", "product_id", "verdict", "requested_at"))
+    tallies = votes.select(
         "product_id",
-        F.col("window.start").cast("date").alias("period_start"),
-        F.coalesce(*majorities).alias("direction"),
-        F.greatest("small", "large").alias("misfits"),
-        "verdicts",
+        period["start"].cast("date").alias("period_start"),
+        *((verdict == misfit).cast("int").alias(misfit) for misfit in misfits),
+        F.lit(1).alias("verdicts"),
     )
-    job = merging(tallies, output, lambda rows: first_rows(rows, key, [F.desc("verdicts")]))
-    return StreamJob(job.writer, lambda: job.read().where(F.col("direction").isNotNull()))
+
+    def per_period(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in (*misfits, "verdicts"))
+        majorities = (F.when(F.col(each) * 2 > F.col("verdicts"), each) for each in misfits)
+        direction = F.when(F.col("verdicts") >= min_verdicts, F.coalesce(*majorities))
+        return rows.groupBy(*key).agg(*sums).withColumn("direction", direction)
+
+    job = merging(tallies, output, per_period)
+
+    def alerts() -> DataFrame:
+        raised = job.read().where(F.col("direction").isNotNull())
+        return raised.select(*key, "direction", F.greatest(*misfits).alias("misfits"), "verdicts")
+
+    return StreamJob(job.writer, alerts)
