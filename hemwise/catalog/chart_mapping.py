@@ -6,7 +6,7 @@ not say whether it is a flat width or a girth, the size of the value tells.
 """
 
 import unicodedata
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hemwise.catalog.charts import centimetres, chart_entries
 from hemwise.functions import strict_json
 from hemwise.functions.measures import is_measured
-from hemwise.functions.text import WHITE_SPACE_PATTERN
+from hemwise.functions.text import WHITE_SPACE_PATTERN, literal_map
 from hemwise.schemas import FEED_MEASURES, GARMENT_MEASURES, LIMB_MEASURES
 
 # What shops call each body part, and the words that mark a flat width or a girth.
@@ -100,7 +100,7 @@ def _mapped_entries(charts: DataFrame) -> DataFrame:
         return cell.withField("part", _body_part(cell["key"]))
 
     def with_column(cell: Column) -> Column:
-        cm, smallest = centimetres(cell["value"]), _look_up(SMALLEST_GIRTH, cell["part"])
+        cm, smallest = centimetres(cell["value"]), literal_map(SMALLEST_GIRTH)[cell["part"]]
         unmarked = F.when(smallest.isNull(), "length").when(cm < smallest, "width")
         way = F.coalesce(_stated_way(cell["key"]), unmarked.otherwise("round"))
         return F.struct(F.concat_ws("_", cell["part"], way).alias("column"), cm.alias("cm"))
@@ -127,15 +127,12 @@ def _any_of(words: Iterable[str]) -> str:
     return f"(?i:{'|'.join(_spellings(words))})"
 
 
-def _look_up(table: Mapping, key: Column) -> Column:
-    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[key]
-
-
 def _body_part(key: Column) -> Column:
     parts = {name: part for part, names in PART_NAMES.items() for name in _spellings(names)}
     gap = f"[_{WHITE_SPACE_PATTERN}]*+"
     ending = rf"{gap}{_any_of(WIDTH_WORDS + GIRTH_WORDS)}?{gap}(?i:\(cm\)|cm)?{gap}\z"
-    return _look_up(parts, F.lower(F.regexp_extract(key, rf"\A{gap}({_any_of(parts)}){ending}", 1)))
+    name = F.regexp_extract(key, rf"\A{gap}({_any_of(parts)}){ending}", 1)
+    return literal_map(parts)[F.lower(name)]
 
 
 def _stated_way(key: Column) -> Column:

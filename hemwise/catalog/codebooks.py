@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemwise.catalog.materials import MATERIALS
+from hemwise.catalog.materials import MATERIAL_CODES
 from hemwise.functions.text import initial, trim, zero_padded
 from hemwise.operators.joins import lookup
 from hemwise.operators.running import numbered
 from hemwise.schemas import BODY_MEASURES
+from hemwise.sources.tables import small_table
 
 OTHER_GENDER = "etc"
 GROUP_FIELDS = ("gender_code", "label_id", "measure_code", "size_count")
@@ -26,7 +27,7 @@ def category_book(category_labels: DataFrame) -> DataFrame:
 
 def gender_book(products: DataFrame) -> DataFrame:
     """The products' genders, of which validation leaves two at most, and one for all others."""
-    other = products.sparkSession.range(1).select(F.lit(OTHER_GENDER).alias("gender"))
+    other = small_table(products.sparkSession, [(OTHER_GENDER,)], "gender string")
     line_no = F.row_number().over(Window.orderBy("gender")).alias("line_no")
     genders = products.select("gender").union(other).distinct()
     return genders.select(line_no, "gender", initial("gender").alias("gender_code"))
@@ -34,12 +35,8 @@ def gender_book(products: DataFrame) -> DataFrame:
 
 def material_book(spark: SparkSession) -> DataFrame:
     """The known materials with their two-digit codes."""
-    names = spark.range(1).select(F.posexplode(F.lit(list(MATERIALS))).alias("code", "name"))
-    return names.select(
-        (F.col("code") + 1).alias("line_no"),
-        F.col("name").alias("material_name"),
-        zero_padded("code", 2).alias("material_code"),
-    )
+    lines = [(number, *entry) for number, entry in enumerate(MATERIAL_CODES.items(), 1)]
+    return small_table(spark, lines, "line_no int, material_name string, material_code string")
 
 
 def number_shapes(shapes: DataFrame, first: int = 1, after: Sequence[str] = ()) -> DataFrame:

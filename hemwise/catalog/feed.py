@@ -45,22 +45,30 @@ def usable_pulls(feed: DataFrame) -> DataFrame:
 
 def normalize_feed(feed: DataFrame) -> DataFrame:
     """The usable rows with trimmed text and six numeric measures, flat widths made girths."""
-    measures = (value.alias(name) for name, value in _measures().items())
-    return usable_pulls(feed).select(*_description(), *measures)
+    return normalize_usable(usable_pulls(feed))
 
 
-def screen_feed(feed: DataFrame) -> DataFrame:
-    """Every row normalized and with its ``outcome``, for input that is costly to read twice.
+def normalize_usable(pulls: DataFrame) -> DataFrame:
+    """:func:`normalize_feed` for rows that are already known to be usable."""
 
-    A rejected row has no measures; ``record`` holds it whole, as JSON.
-    """
-    is_usable = F.col("outcome") == "ok"
-    return validate_feed(feed).select(
-        *_description(),
-        *(F.when(is_usable, value).alias(name) for name, value in _measures().items()),
-        "outcome",
-        "bad_column",
-        F.when(~is_usable, F.to_json(F.struct(*feed.columns))).alias("record"),
+    def number(name: str) -> Column:
+        return to_number(F.col(name))
+
+    def around(part: str) -> Column:
+        return girth(number(f"{part}_width"), number(f"{part}_round")).alias(part)
+
+    return pulls.select(
+        *PULL_KEY,
+        "product_id",
+        trim("brand").alias("brand"),
+        "gender",
+        *(trim(name).alias(name) for name in ("category", "size_label", "product_name")),
+        number("shoulder_width").alias("shoulder"),
+        around("chest"),
+        around("waist"),
+        number("pelvis_round").alias("pelvis"),
+        around("hip"),
+        around("thigh"),
     )
 
 
@@ -142,24 +150,6 @@ def first_garments(garments: DataFrame, count: int = 20) -> DataFrame:
     return first.select(line_no, *GARMENT_KEY, "product_name", *GARMENT_MEASURES)
 
 
-def _description() -> list[Column | str]:
-    """The columns of a normalized row that come before its measures."""
-    texts = (trim(name).alias(name) for name in ("category", "size_label", "product_name"))
-    return [*PULL_KEY, "product_id", trim("brand").alias("brand"), "gender", *texts]
-
-
-def _measures() -> dict[str, Column]:
-    number = {name: to_number(F.col(name)) for name in FEED_MEASURES}
-    as_given = {"shoulder": number["shoulder_width"], "pelvis": number["pelvis_round"]}
-
-    def value(part: str) -> Column:
-        if part in as_given:
-            return as_given[part]
-        return girth(number[f"{part}_width"], number[f"{part}_round"])
-
-    return {part: value(part) for part in GARMENT_MEASURES}
-
-
 def _has_name() -> Column:
     return F.col("product_name").isNotNull()
 

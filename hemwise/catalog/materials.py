@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.functions import strict_json
-from hemwise.functions.text import trim, zero_padded
+from hemwise.functions.text import literal_map, trim
 
 # The JSON keys of the shell and the lining.
 LAYERS = ("겉감", "안감")
@@ -23,6 +23,7 @@ MATERIALS = (
     "마/린넨",
     "앙고라",
 )
+MATERIAL_CODES = {name: f"{code:02d}" for code, name in enumerate(MATERIALS)}
 CODED_MATERIALS = 3
 TOTAL_TOLERANCE = 0.01
 
@@ -33,14 +34,14 @@ def with_material_code(products: DataFrame) -> DataFrame:
     Unknown names and unreadable percents are skipped, and a material in both layers ranks by its
     larger percent. The code is null unless ``material`` is a JSON object.
     """
+    codes = literal_map(MATERIAL_CODES)
 
     def ranked(part: Column) -> Column:
-        code = F.array_position(F.lit(list(MATERIALS)), part["name"]) - 1
-        entry = F.struct((-part["percent"]).alias("rank"), zero_padded(code, 2).alias("code"))
-        return F.when((code >= 0) & part["percent"].isNotNull(), entry)
+        entry = F.struct((-part["percent"]).alias("rank"), codes[part["name"]].alias("code"))
+        return F.when(part["percent"].isNotNull(), entry)
 
-    parts = F.sort_array(F.array_compact(F.transform(F.flatten("layers.parts"), ranked)))
-    main = F.slice(F.array_distinct(parts["code"]), 1, CODED_MATERIALS)
+    parts = F.sort_array(F.transform(F.flatten("layers.parts"), ranked))
+    main = F.slice(F.array_compact(F.array_distinct(parts["code"])), 1, CODED_MATERIALS)
     code = F.concat(F.array_size("layers").cast("string"), F.array_join(main, ""))
     return _with_layers(products).select(*products.columns, code.alias("material_code"))
 

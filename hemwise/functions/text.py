@@ -1,5 +1,7 @@
 """Expressions over Korean and Latin catalogue text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def zero_padded(number: Column | str, width: int = 3) -> Column:
     return F.when(F.isnotnull(number), F.format_string(f"%0{width}d", number))
 
 
+def literal_map(table: Mapping[str, object]) -> Column:
+    """A short word list with a value for each word. Looking up any other text gives null."""
+    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+
+
 def last_two_words(text: Column | str) -> Column:
     """The last two pieces between single spaces, empty ones included; null without a space."""
     return F.when(F.contains(text, F.lit(" ")), F.substring_index(text, " ", -2))

@@ -6,7 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemwise.catalog.feed import assemble_products, merge_colors, screen_feed, select_products
+from hemwise.catalog.feed import (
+    assemble_products,
+    merge_colors,
+    normalize_usable,
+    select_products,
+    validate_feed,
+)
 from hemwise.catalog.shop import shop_feed
 from hemwise.fitting.errors import product_fit_errors
 from hemwise.schemas import CLOTH_INFOS, CLOTH_SIZES, CLOTHS, GARMENT_FEED, T_SHIRTS, WEARERS
@@ -50,13 +56,13 @@ def fit_errors(
 ) -> DataFrame:
     """Compute the fit error of the chosen products against every known wearer of their sizes.
 
-    Unusable feed rows and unreadable files are set aside. Every stage on the way is published too,
-    and :func:`fit_stages` reads them.
+    Unusable feed rows and unreadable files are set aside. :func:`fit_stages` reads them, and
+    every stage on the way.
     """
     with publish(spark, output) as run:
-        records = screen_feed(read_feed_files(spark, feed_json))
-        pulls = run.write_sorted_out("pulls", records, F.col("outcome") == "ok")
-        garments = run.write("garments", merge_colors(_normalized(pulls)))
+        records = validate_feed(read_feed_files(spark, feed_json))
+        feed = run.write_sorted_out("feed", records, F.col("outcome") == "ok")
+        garments = run.write("garments", merge_colors(_normalized(feed)))
         products = run.write("products", assemble_products(garments))
         chosen = select_products(products, categories, genders)
         errors = product_fit_errors(chosen, read_csv(spark, wearers_csv, WEARERS), sex, size_column)
@@ -66,10 +72,10 @@ def fit_errors(
 def fit_stages(spark: SparkSession, output: str) -> FitStages:
     """What the last complete run of :func:`fit_errors` published under ``output``."""
     run = current_run(spark, output)
-    pulls = run.read("pulls")
-    rejected = pulls.where(F.col("status") == REJECTED).select("outcome", "bad_column", "record")
+    feed = run.read("feed")
+    rejected = feed.where(F.col("status") == REJECTED).drop("status")
     later_stages = map(run.read, ("garments", "products", "fit_errors"))
-    return FitStages(rejected, _normalized(pulls), *later_stages)
+    return FitStages(rejected, _normalized(feed), *later_stages)
 
 
 def export_feed(
@@ -86,6 +92,5 @@ def export_feed(
         return read_feed_files(spark, run.path("feed")).select(feed.columns)
 
 
-def _normalized(pulls: DataFrame) -> DataFrame:
-    accepted = pulls.where(F.col("status") == ACCEPTED)
-    return accepted.drop("outcome", "bad_column", "record", "status")
+def _normalized(sorted_out: DataFrame) -> DataFrame:
+    return normalize_usable(sorted_out.where(F.col("status") == ACCEPTED))

@@ -101,7 +101,9 @@ def _rows_of(rows: DataFrame, time_column: str, months: Sequence[_Month]) -> Dat
     """The rows of some months. Files written before or after all of theirs are not opened."""
     first = min(month.first_written for month in months)
     last = max(month.last_written for month in months)
-    in_months = F.trunc(time_column, "month").isin([month.first_day for month in months])
+    # Passed as one value, the months leave the generated code the same from batch to batch.
+    first_days = F.lit([month.first_day for month in months])
+    in_months = F.array_contains(first_days, F.trunc(time_column, "month"))
     return rows.where(_written_at().between(first, last) & in_months)
 
 

@@ -1,7 +1,7 @@
 """Clusters of users' bodies: body types, and the chest sizes that suit the population."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from hemwise.fitting.bodies import fully_measured
 from hemwise.functions.measures import add_up
 from hemwise.operators.breaks import cluster_values
 from hemwise.operators.joins import lookup
-from hemwise.operators.kmeans import Centres, Cluster, lloyd, with_cluster
+from hemwise.operators.kmeans import Centres, Clusters, centres_of, lloyd, with_cluster
 from hemwise.schemas import BODY_MEASURES
 from hemwise.sources.scratch import materialize
 from hemwise.sources.tables import small_table
@@ -37,8 +37,7 @@ def cluster_shapes(bodies: DataFrame, count: int = 4) -> tuple[DataFrame, DataFr
         )
     )
     clusters = lloyd(points, _waist_groups(points, count), UNSETTLED_SHARE)
-    centres = {gender: [each.centre for each in members] for gender, members in clusters.items()}
-    users = with_cluster(points, centres, "cluster").select(
+    users = with_cluster(points, centres_of(clusters), "cluster").select(
         "user_id", F.col("group").alias("gender"), "cluster.index"
     )
     types = _numbered_types(bodies.sparkSession, clusters)
@@ -74,7 +73,7 @@ def _waist_groups(points: DataFrame, count: int) -> Centres:
     return {gender: (centres * count)[:count] for gender, centres in means.items()}
 
 
-def _numbered_types(spark: SparkSession, clusters: Mapping[str, Sequence[Cluster]]) -> DataFrame:
+def _numbered_types(spark: SparkSession, clusters: Clusters) -> DataFrame:
     """The clusters that hold users, each with its ``index`` and its number by waist share."""
     types = []
     for gender, members in clusters.items():

@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Point = Sequence[float]
@@ -17,15 +17,14 @@ Centres = Mapping[str, Sequence[Point]]
 
 
 class Cluster(NamedTuple):
-    """The points that are nearest to ``centre``.
-
-    ``outlier`` is the one farthest from it, or None unless the cluster holds different points.
-    """
+    """The points that are nearest to ``centre``: their number and their ``mean``."""
 
     centre: Point
     size: int
     mean: Point
-    outlier: Point | None
+
+
+Clusters = dict[str, list[Cluster]]
 
 
 def with_cluster(points: DataFrame, centres: Centres, name: str) -> DataFrame:
@@ -47,68 +46,71 @@ def with_cluster(points: DataFrame, centres: Centres, name: str) -> DataFrame:
 
 def lloyd(
     points: DataFrame, start: Centres, unsettled_share: float, max_passes: int = 100
-) -> dict[str, list[Cluster]]:
+) -> Clusters:
     """Cluster a stored table of ``group`` and ``point``.
 
     It ends when, in every group, at most ``unsettled_share`` of the points are nearer to another
-    cluster's mean than to their own. An empty cluster takes over the outlier of another, as long as
+    cluster's mean than to their own. An empty cluster moves to the worst-served point, as long as
     some cluster holds different points.
     """
     clusters, _ = _assign(points, start, start)
     for _ in range(max_passes):
-        former = {group: [each.centre for each in clusters[group]] for group in clusters}
-        means = {group: [each.mean for each in clusters[group]] for group in clusters}
-        centres = {group: _next_centres(clusters[group]) for group in clusters}
-        following, moved_share = _assign(points, former, centres)
-        if centres == means and moved_share <= unsettled_share:
+        centres = _refilled_means(points, clusters)
+        following, moved_share = _assign(points, centres_of(clusters), centres)
+        if centres == _means(clusters) and moved_share <= unsettled_share:
             break
         clusters = following
     return clusters
 
 
+def centres_of(clusters: Clusters) -> Centres:
+    """The centres from which :func:`with_cluster` forms these clusters."""
+    return {group: [each.centre for each in members] for group, members in clusters.items()}
+
+
+def _means(clusters: Clusters) -> dict[str, list[Point]]:
+    return {group: [each.mean for each in members] for group, members in clusters.items()}
+
+
 def _dimensions(centres: Centres) -> tuple[int, int]:
     """The number of centres per group, and of their coordinates."""
     some = next(iter(centres.values()), [[0.0]])
     return len(some), len(some[0])
 
 
-def _assign(
-    points: DataFrame, former: Centres, centres: Centres
-) -> tuple[dict[str, list[Cluster]], float]:
+def _assign(points: DataFrame, former: Centres, centres: Centres) -> tuple[Clusters, float]:
     """The clusters around ``centres``, and the largest share of a group that changed cluster."""
-    sums = ", ".join(f"sum(point[{axis}])" for axis in range(_dimensions(centres)[1]))
-    fingerprint = F.xxhash64("point")
+    mean = ", ".join(f"avg(point[{axis}])" for axis in range(_dimensions(centres)[1]))
     totals = (
         with_cluster(with_cluster(points, former, "before"), centres, "now")
-        .groupBy("group", F.col("now.index").alias("cluster"))
-        .agg(
-            F.count("*").alias("size"),
-            F.expr("count_if(before.index != now.index)").alias("moved"),
-            F.expr(f"array({sums})").alias("sums"),
-            (F.min(fingerprint) < F.max(fingerprint)).alias("is_mixed"),
-            F.max(F.struct("now.squared", "point"))["point"].alias("farthest"),
-        )
-        .collect()
+        .groupBy("group", "now.index")
+        .agg(F.count("*"), F.expr("count_if(before.index != now.index)"), F.expr(f"array({mean})"))
     )
-    clusters = {group: [Cluster(at, 0, at, None) for at in centres[group]] for group in centres}
+    clusters = {group: [Cluster(at, 0, at) for at in centres[group]] for group in centres}
     sizes, moved = Counter(), Counter()
-    for total in totals:
-        clusters[total.group][total.cluster] = _cluster(centres[total.group][total.cluster], total)
-        sizes[total.group] += total.size
-        moved[total.group] += total.moved
+    for group, index, size, newcomers, at in totals.collect():
+        clusters[group][index] = Cluster(centres[group][index], size, at)
+        sizes[group] += size
+        moved[group] += newcomers
     return clusters, max((moved[group] / sizes[group] for group in sizes), default=0.0)
 
 
-def _cluster(centre: Point, total: Row) -> Cluster:
-    mean = [axis / total.size for axis in total.sums]
-    return Cluster(centre, total.size, mean, total.farthest if total.is_mixed else None)
-
-
-def _next_centres(clusters: Sequence[Cluster]) -> list[Point]:
-    """The means, with one empty cluster moved to the outlier of the largest that can be split."""
-    centres = [each.mean for each in clusters]
-    empty = [index for index, each in enumerate(clusters) if not each.size]
-    mixed = [each for each in clusters if each.outlier]
-    if empty and mixed:
-        centres[empty[0]] = max(mixed, key=lambda each: each.size).outlier
+def _refilled_means(points: DataFrame, clusters: Clusters) -> Centres:
+    """The means, with one empty cluster per group moved to a point that can be split off."""
+    centres = _means(clusters)
+    sizes = {group: [each.size for each in members] for group, members in clusters.items()}
+    if needy := [group for group in sizes if 0 in sizes[group]]:
+        outliers = (
+            with_cluster(points.where(F.col("group").isin(needy)), centres_of(clusters), "own")
+            .groupBy("group", "own.index")
+            .agg(
+                (F.min("point") < F.max("point")).alias("is_mixed"),
+                F.max(F.struct("own.squared", "point")).alias("farthest"),
+            )
+            .where("is_mixed")
+            .groupBy("group")
+            .agg(F.max("farthest")["point"])
+        )
+        for group, point in outliers.collect():
+            centres[group][sizes[group].index(0)] = point
     return centres
