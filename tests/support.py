@@ -1,8 +1,10 @@
-"""Building small tables, and comparing results with expected rows or with DuckDB's."""
+"""Comparing results with expected rows or with DuckDB's."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,8 @@ from hemwise.schemas import TABLES
 
 TOLERANCE = 1e-7
 
+Rows = DataFrame | Iterable[Sequence]
+
 
 def sample_tables(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.001``."""
@@ -30,6 +34,18 @@ def sql_result(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of :func:`sql_result`."""
+    return sql_result(statement, data_dir)[1]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain("formatted")`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
     """The DataFrame has the columns and, in any order, the rows of the statement."""
     columns, rows = sql_result(statement, data_dir)
@@ -37,15 +53,15 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(actual, rows)
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """Both sides hold the same rows in any order, with floats equal up to rounding noise."""
     actual, expected = _in_order(actual), _in_order(expected)
-    for found, wanted in zip(actual, expected):
+    for found, wanted in zip(actual, expected, strict=False):
         assert _is_close(found, wanted), f"{found} is not {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+def _in_order(rows: Rows) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=_sort_key)
 
