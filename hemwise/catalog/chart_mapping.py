@@ -6,7 +6,7 @@ not say whether it is a flat width or a girth, the size of the value tells.
 """
 
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from hemwise.catalog.charts import centimetres, chart_entries
 from hemwise.functions import strict_json
 from hemwise.functions.measures import is_measured
 from hemwise.functions.text import WHITE_SPACE_PATTERN, literal_map
+from hemwise.operators.reshape import select_once
 from hemwise.schemas import FEED_MEASURES, GARMENT_MEASURES, LIMB_MEASURES
 
 # What shops call each body part, and the words that mark a flat width or a girth.
@@ -56,8 +57,7 @@ def charts_as_feed(charts: DataFrame) -> DataFrame:
     """
     values = {column: _value(column) for column in FEED_MEASURES}
     values |= {"shoulder_width": _as_width("shoulder"), "pelvis_round": _as_girth("pelvis")}
-    entries = _mapped_entries(charts).withColumns(values).dropna(how="all", subset=FEED_MEASURES)
-    return entries.select(
+    return _mapped_entries(charts, values).select(
         F.shiftleft("chart_id", _ENTRY_BITS).bitwiseOR(F.col("entry_no")).alias("listing_id"),
         F.col("chart_id").alias("product_id"),
         F.col("title").alias("product_name"),
@@ -76,13 +76,8 @@ def chart_garments(charts: DataFrame) -> DataFrame:
     values = {part: _as_girth(part) for part in GARMENT_MEASURES + LIMB_MEASURES}
     values |= {"shoulder": _as_width("shoulder")}
     values |= {part: _value(f"{part}_length") for part in PART_NAMES if part not in SMALLEST_GIRTH}
-    return (
-        _mapped_entries(charts)
-        .withColumns(values)
-        .dropna(how="all", subset=list(values))
-        .fillna(0.0, subset=list(values))
-        .select("chart_id", "entry_no", "gender", "size_label", *values)
-    )
+    entries = _mapped_entries(charts, values).fillna(0.0, subset=list(values))
+    return entries.select("chart_id", "entry_no", "gender", "size_label", *values)
 
 
 def describe_keys(keys: DataFrame) -> DataFrame:
@@ -93,8 +88,8 @@ def describe_keys(keys: DataFrame) -> DataFrame:
     return keys.withColumn("body_part", _body_part(key)).withColumn("taken", taken)
 
 
-def _mapped_entries(charts: DataFrame) -> DataFrame:
-    """The chart entries with their usable cells in ``mapped``, each a ``column`` and ``cm``."""
+def _mapped_entries(charts: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """The chart entries with ``values`` read by :func:`_value`, unless all of them are null."""
 
     def with_part(cell: Column) -> Column:
         return cell.withField("part", _body_part(cell["key"]))
@@ -107,15 +102,17 @@ def _mapped_entries(charts: DataFrame) -> DataFrame:
 
     cells = F.transform(F.map_entries("cells"), with_part)
     known = F.transform(F.filter(cells, lambda cell: cell["part"].isNotNull()), with_column)
-    entry = F.struct(
-        "size_label",
-        strict_json.string_value(F.col("cells")[COLOR_KEY]).alias("color"),
-        F.filter(known, lambda cell: is_measured(cell["cm"])).alias("mapped"),
-    )
-    # Filters do not move below a generator, so those that follow cannot repeat the mapping.
-    return chart_entries(charts).select(
-        *charts.drop("size_detail").columns, "entry_no", F.inline(F.array(entry))
+    usable = F.filter(known, lambda cell: is_measured(cell["cm"]))
+    entries = select_once(
+        chart_entries(charts).withColumn("usable", usable),
+        [*charts.drop("size_detail").columns, "entry_no"],
+        size_label=F.col("size_label"),
+        color=strict_json.string_value(F.col("cells")[COLOR_KEY]),
+        columns=F.col("usable.column"),
+        # Positions count from 1, and that of a missing column is 0.
+        cms=F.array_prepend("usable.cm", None),
     )
+    return select_once(entries, entries.columns, **values).dropna(how="all", subset=list(values))
 
 
 def _spellings(words: Iterable[str]) -> list[str]:
@@ -142,7 +139,7 @@ def _stated_way(key: Column) -> Column:
 
 
 def _value(column: str) -> Column:
-    return F.get("mapped.cm", (F.array_position("mapped.column", column) - 1).cast("int"))
+    return F.col("cms")[F.array_position("columns", column)]
 
 
 def _as_width(part: str) -> Column:

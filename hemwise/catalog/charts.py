@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hemwise.functions import strict_json
 from hemwise.functions.measures import girth
 from hemwise.functions.text import trim
+from hemwise.operators.reshape import select_once
 from hemwise.schemas import GENDERS
 
 # The chart keys of the size label, sleeve length, leg length, calf width and calf girth.
@@ -81,15 +82,12 @@ def chart_limbs(charts: DataFrame) -> DataFrame:
     def value(key: str) -> Column:
         return F.coalesce(centimetres(F.col("cells")[key]), F.lit(0.0))
 
-    limbs = F.struct(
-        "size_label",
-        value(ARM_KEY).alias("arm"),
-        value(LEG_KEY).alias("leg"),
-        girth(value(CALF_WIDTH_KEY), value(CALF_GIRTH_KEY)).alias("calf"),
-    )
-    # Filters do not move below a generator, so those that follow cannot repeat the parsing.
-    return (
-        chart_entries(charts.where(F.col("gender").isin(*GENDERS)))
-        .select("chart_id", "entry_no", "gender", F.inline(F.array(limbs)))
-        .where((F.col("arm") != 0) | (F.col("leg") != 0) | (F.col("calf") != 0))
+    limbs = select_once(
+        chart_entries(charts.where(F.col("gender").isin(*GENDERS))),
+        ["chart_id", "entry_no", "gender"],
+        size_label=F.col("size_label"),
+        arm=value(ARM_KEY),
+        leg=value(LEG_KEY),
+        calf=girth(value(CALF_WIDTH_KEY), value(CALF_GIRTH_KEY)),
     )
+    return limbs.where((F.col("arm") != 0) | (F.col("leg") != 0) | (F.col("calf") != 0))

@@ -17,9 +17,9 @@ from hemwise.catalog.codebooks import number_shapes
 from hemwise.catalog.crawl import as_shapes, crawl_girths
 from hemwise.catalog.feed import product_columns
 from hemwise.schemas import BODY_MEASURES, GARMENT_FEED, RAW_GARMENTS
-from hemwise.sources.batch_table import BatchTable, Fold
+from hemwise.sources.batch_table import BatchTable
 from hemwise.sources.scratch import materialize
-from hemwise.sources.tables import read_parquet
+from hemwise.sources.tables import read_parquet, small_table
 
 
 class _Month(NamedTuple):
@@ -35,14 +35,33 @@ class _Month(NamedTuple):
         return f"{self.first_day:%Y-%m}-{self.rows}"
 
 
+def listing_table(spark: SparkSession, output: str) -> BatchTable:
+    """The table that :func:`upsert_listings` keeps. It can be read while the job runs."""
+    states = history.as_listing_states(small_table(spark, [], GARMENT_FEED))
+    return BatchTable(spark, output, states.schema, history.fold_listings)
+
+
+def product_table(spark: SparkSession, output: str) -> BatchTable:
+    """The table that :func:`merge_products` keeps, with each product's sizes in ``garments``."""
+    states = history.as_product_states(small_table(spark, [], GARMENT_FEED))
+    return BatchTable(spark, output, states.schema, history.fold_products)
+
+
+def shape_table(spark: SparkSession, output: str) -> BatchTable:
+    """The table that :func:`extend_shape_book` keeps."""
+    ratios = ", ".join(f"{measure} double" for measure in BODY_MEASURES)
+    schema = StructType.fromDDL(f"measure_code string, {ratios}, first_month date")
+    return BatchTable(spark, output, schema)
+
+
 def upsert_listings(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Keep the latest pull of every listing, with the time at which it was first seen."""
-    return _merge_feed(spark, feed, output, history.as_listing_states, history.fold_listings)
+    return _merge_feed(feed, listing_table(spark, output), history.as_listing_states)
 
 
 def merge_products(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Keep the assembled products current without going back to earlier months of the feed."""
-    products = _merge_feed(spark, feed, output, history.as_product_states, history.fold_products)
+    products = _merge_feed(feed, product_table(spark, output), history.as_product_states)
     return products.select(*product_columns(), "last_fetched_at")
 
 
@@ -51,9 +70,7 @@ def extend_shape_book(spark: SparkSession, crawl: str, output: str) -> DataFrame
 
     The pending months are scanned together, and their new codes are appended month by month.
     """
-    ratios = ", ".join(f"{measure} double" for measure in BODY_MEASURES)
-    schema = StructType.fromDDL(f"measure_code string, {ratios}, first_month date")
-    book = BatchTable(spark, output, schema)
+    book = shape_table(spark, output)
     lines = read_parquet(spark, crawl, RAW_GARMENTS)
     if months := _pending_months(lines, "crawled_at", book):
         codes = materialize(_new_codes(_rows_of(lines, "crawled_at", months), book.read()))
@@ -74,14 +91,9 @@ def _new_codes(lines: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _merge_feed(
-    spark: SparkSession,
-    feed: str,
-    output: str,
-    prepare: Callable[[DataFrame], DataFrame],
-    fold: Fold,
+    feed: str, table: BatchTable, prepare: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    pulls = read_parquet(spark, feed, GARMENT_FEED)
-    table = BatchTable(spark, output, fold(prepare(pulls)).schema, fold)
+    pulls = read_parquet(table.spark, feed, GARMENT_FEED)
     for month in _pending_months(pulls, "fetched_at", table):
         table.merge(month.batch_id, prepare(_rows_of(pulls, "fetched_at", [month])))
     table.compact()

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemwise.fitting.bodies import fully_measured
-from hemwise.functions.measures import add_up
+from hemwise.functions.measures import add_up, count_true
 from hemwise.operators.breaks import cluster_values
 from hemwise.operators.joins import lookup
-from hemwise.operators.kmeans import Centres, Clusters, centres_of, lloyd, with_cluster
+from hemwise.operators.kmeans import Centres, Clusters, GroupedKMeans
 from hemwise.schemas import BODY_MEASURES
 from hemwise.sources.scratch import materialize
 from hemwise.sources.tables import small_table
@@ -29,20 +29,13 @@ def cluster_shapes(bodies: DataFrame, count: int = 4) -> tuple[DataFrame, DataFr
     groups by that share, so it can only improve on them.
     """
     total = add_up(F.col(measure) for measure in BODY_MEASURES)
-    points = materialize(
-        fully_measured(bodies).select(
-            "user_id",
-            F.col("gender").alias("group"),
-            F.array(*(F.col(measure) / total for measure in BODY_MEASURES)).alias("point"),
-        )
-    )
-    clusters = lloyd(points, _waist_groups(points, count), UNSETTLED_SHARE)
-    users = with_cluster(points, centres_of(clusters), "cluster").select(
-        "user_id", F.col("group").alias("gender"), "cluster.index"
-    )
+    shares = ((F.col(measure) / total).alias(measure) for measure in BODY_MEASURES)
+    points = materialize(fully_measured(bodies).select("user_id", "gender", *shares))
+    kmeans = GroupedKMeans("gender", BODY_MEASURES, UNSETTLED_SHARE)
+    clusters = kmeans.fit(points, _waist_groups(points, count))
     types = _numbered_types(bodies.sparkSession, clusters)
-    typed = lookup(users, types, ["gender", "index"]).select("user_id", "gender", "cluster_no")
-    return typed, types.drop("index")
+    typed = lookup(kmeans.predict(points, clusters), types, ["gender", "index"])
+    return typed.select("user_id", "gender", "cluster_no"), types.drop("index")
 
 
 def design_size_breaks(bodies: DataFrame, start_cm: Sequence[float] = START_SIZES_CM) -> DataFrame:
@@ -60,16 +53,14 @@ def design_size_breaks(bodies: DataFrame, start_cm: Sequence[float] = START_SIZE
 
 def _waist_groups(points: DataFrame, count: int) -> Centres:
     """The means of ``count`` equally large groups by waist share; repeated if there are fewer."""
-    waist = F.col("point")[_WAIST]
-    cuts = points.groupBy("group").agg(
-        F.percentile_approx(waist, [part / count for part in range(1, count)]).alias("cuts")
+    cuts = points.groupBy("gender").agg(
+        F.percentile_approx("waist", [part / count for part in range(1, count)]).alias("cuts")
     )
-    part = F.size(F.filter("cuts", lambda cut: cut < waist)).alias("part")
-    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(BODY_MEASURES))))
-    groups = lookup(points, cuts, ["group"]).groupBy("group", part).agg(mean)
+    part = count_true(F.col("cuts")[at] < F.col("waist") for at in range(count - 1))
+    groups = lookup(points, cuts, ["gender"]).groupBy("gender", part).avg(*BODY_MEASURES)
     means = defaultdict(list)
-    for gender, _, centre in sorted(groups.collect()):
-        means[gender].append(centre)
+    for gender, _, *centre in sorted(groups.collect()):
+        means[gender].append(tuple(centre))
     return {gender: (centres * count)[:count] for gender, centres in means.items()}
 
 
@@ -81,5 +72,5 @@ def _numbered_types(spark: SparkSession, clusters: Clusters) -> DataFrame:
         for number, (_, index) in enumerate(by_waist, 1):
             types.append((gender, index, number, members[index].size, *members[index].mean))
     shares = ", ".join(f"{measure} double" for measure in BODY_MEASURES)
-    schema = f"gender string, index int, cluster_no int, user_count bigint, {shares}"
+    schema = f"gender string, index bigint, cluster_no int, user_count bigint, {shares}"
     return small_table(spark, types, schema)

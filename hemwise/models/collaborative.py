@@ -23,6 +23,8 @@ TOLERANCE_STEPS = 0.05
 # What buying a size e times as often is worth, against the square of the steps that it is off.
 POPULARITY_WEIGHT = 0.1
 
+_SIZE_NUMBER = r"(?<![0-9])[0-9]{2,3}(?![0-9])"
+
 
 def fitting_purchases(requests: DataFrame) -> DataFrame:
     """Each purchase by a known user of a known product that fitted, once."""
@@ -38,8 +40,8 @@ def predict_from_history(history: DataFrame, requests: DataFrame) -> DataFrame:
     placed = materialize(_with_steps(history))
     users, products = additive_offsets(
         placed.where(F.col("y").isNotNull()),
-        Side(["user_id"], USER_PENALTY),
-        Side(["product_id"], PRODUCT_PENALTY),
+        Side("user_id", USER_PENALTY),
+        Side("product_id", PRODUCT_PENALTY),
         TOLERANCE_STEPS,
     )
     buyers = placed.select("user_id").distinct().join(users, "user_id", "left")
@@ -64,27 +66,33 @@ def predict_from_history(history: DataFrame, requests: DataFrame) -> DataFrame:
     return known.select(*requests.columns, best.alias("predicted_size"))
 
 
-def _rung(label: Column) -> Column:
-    """The ``ladder`` of a size label and its ``step`` on it. In ``M(95)`` the number counts."""
-    number = F.regexp_extract(label, r"(?<![0-9])[0-9]{2,3}(?![0-9])", 0).try_cast("int")
-    letter = F.array_position(F.lit(list(LETTER_SIZES)), F.upper(trim(label)))
+def _with_steps(history: DataFrame) -> DataFrame:
+    """Each purchase with ``y``, its steps above the average purchase on its size's ladder."""
+    sizes = materialize(_with_rungs(history.groupBy("bought_size").count()))
+    average = F.sum(F.col("step") * F.col("count")) / F.sum("count")
+    averages = sizes.groupBy("ladder").agg(average.alias("average"))
+    steps = lookup(sizes, averages, ["ladder"]).select(
+        "bought_size", (F.col("step") - F.col("average")).alias("y")
+    )
+    purchases = history.select("user_id", "product_id", "bought_size")
+    return lookup(purchases, steps, ["bought_size"], "left")
+
+
+def _with_rungs(sizes: DataFrame) -> DataFrame:
+    """Add the ``ladder`` of each bought size and its ``step``. In ``M(95)`` the number counts."""
+    readings = {
+        "number": F.regexp_extract("bought_size", _SIZE_NUMBER, 0).try_cast("int"),
+        "letter": F.array_position(F.lit(list(LETTER_SIZES)), F.upper(trim("bought_size"))),
+    }
+    number, letter = map(F.col, readings)
 
     def on(ladder: str, step: Column) -> Column:
         return F.struct(F.lit(ladder).alias("ladder"), step.cast("double").alias("step"))
 
-    return (
+    rung = (
         F.when(number.between(44, 99) & (number % 11 == 0), on("dress", number / 11))
         .when(number < 60, on("waist", number / 2))
         .when(number.isNotNull(), on("chest", number / 5))
         .when(letter > 0, on("letter", letter))
     )
-
-
-def _with_steps(history: DataFrame) -> DataFrame:
-    rungs = history.withColumn("rung", _rung(F.col("bought_size"))).select(
-        "user_id", "product_id", "bought_size", "rung.*"
-    )
-    averages = rungs.groupBy("ladder").agg(F.avg("step").alias("average"))
-    return lookup(rungs, averages, ["ladder"], "left").select(
-        "user_id", "product_id", "bought_size", (F.col("step") - F.col("average")).alias("y")
-    )
+    return sizes.withColumns(readings).withColumn("rung", rung).select(*sizes.columns, "rung.*")

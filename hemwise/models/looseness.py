@@ -53,8 +53,8 @@ def brand_and_user_offsets(
     )
     users, brands = additive_offsets(
         fitting.withColumn("y", F.col("chest_error")),
-        Side(["user_id"], penalty),
-        Side(["brand"], penalty),
+        Side("user_id", penalty),
+        Side("brand", penalty),
         tolerance_cm,
     )
 

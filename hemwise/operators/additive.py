@@ -2,11 +2,10 @@
 
 The model is ``y = left offset + right offset``. Given the right offsets, the left ones have a
 closed form. Substituting it leaves a symmetric system in the right offsets alone, which is solved
-by preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989): each step is one
-Spark job. All vectors are tables, so neither side has to fit in memory.
+by preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989), where each step
+is one query. All vectors are columns of a table, so neither side has to fit in memory.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +16,9 @@ from hemwise.sources.scratch import materialize, materialize_with
 
 
 class Side(NamedTuple):
-    """The non-null key columns of one side, and the positive weight of its squared offsets."""
+    """The non-null key column of one side, and the positive weight of its squared offsets."""
 
-    keys: Sequence[str]
+    key: str
     penalty: float
 
 
@@ -28,63 +27,95 @@ def additive_offsets(
 ) -> tuple[DataFrame, DataFrame]:
     """The offsets of both sides that explain the column ``y`` around its mean.
 
-    Each table has the side's keys, ``rows`` and ``offset``. Every offset is within ``tolerance`` of
+    Each table has the side's key, ``rows`` and ``offset``. Every offset is within ``tolerance`` of
     the exact minimum. The side with more levels should be the left one.
     """
-    cells, totals = materialize_with(
-        rows.groupBy(*left.keys, *right.keys).agg(F.count("*").alias("n"), F.sum("y").alias("y")),
-        mean=F.try_divide(F.sum("y"), F.sum("n")),
-    )
-    n = F.col("n")
-    cells = cells.withColumn("y", F.col("y") - n * (totals["mean"] or 0.0))
-
-    def shrunk_by_left(values: DataFrame, **sums: Column) -> DataFrame:
-        weight = F.sum(n) + left.penalty
-        shrunk = ((F.sum(each) / weight).alias(name) for name, each in sums.items())
-        return values.groupBy(*left.keys).agg(F.sum(n).alias("rows"), *shrunk)
-
-    def coupling(state: DataFrame) -> DataFrame:
-        """What the right levels' ``z`` do to each other through the left levels they share."""
-        spread = lookup(cells, state.select(*right.keys, "z"), right.keys)
-        felt = lookup(cells, shrunk_by_left(spread, z=n * F.col("z")), left.keys)
-        return felt.groupBy(*right.keys).agg(F.sum(n * F.col("z")).alias("coupling"))
-
-    # The system is diagonally dominant by ``margin``, so residual over margin bounds the error.
-    state = materialize(
-        lookup(cells, shrunk_by_left(cells, offset=F.col("y"), kept=n), left.keys)
-        .groupBy(*right.keys)
-        .agg(
-            F.sum(n).alias("rows"),
-            F.sum(F.col("y") - n * F.col("offset")).alias("residual"),
-            (F.sum(n * (1 - F.col("kept"))) + right.penalty).alias("margin"),
-            *(F.lit(0.0).alias(name) for name in ("offset", "direction", "effect")),
+    system = _System(_centred_cells(rows, left, right), left, right)
+    right_offsets = _solve(system, tolerance, max_steps).select(right.key, "rows", "offset")
+    return system.left_offsets(right_offsets), right_offsets
+
+
+class _System(NamedTuple):
+    """The equations of the right offsets. A cell is a pair of levels, with ``n`` rows and ``y``."""
+
+    cells: DataFrame
+    left: Side
+    right: Side
+
+    def start(self) -> DataFrame:
+        """Each right level's ``residual`` at offset 0 and its ``margin`` of diagonal dominance."""
+        n = F.col("n")
+        left_fit = self._fit_left(self.cells, offset=F.col("y"), kept=n)
+        return (
+            lookup(self.cells, left_fit, [self.left.key])
+            .groupBy(self.right.key)
+            .agg(
+                F.sum(n).alias("rows"),
+                F.sum(F.col("y") - n * F.col("offset")).alias("residual"),
+                (F.sum(n * (1 - F.col("kept"))) + self.right.penalty).alias("margin"),
+            )
+        )
+
+    def with_probe(self, levels: DataFrame) -> DataFrame:
+        """Add ``probe``, the preconditioned residual, and its ``image`` under the system."""
+        probe = F.col("residual") / (F.col("rows") + self.right.penalty)
+        levels, weighted = levels.withColumn("probe", probe), F.col("n") * F.col("probe")
+        probed = lookup(self.cells, levels.select(self.right.key, "probe"), [self.right.key])
+        absorbed = (
+            lookup(self.cells, self._fit_left(probed, probe=weighted), [self.left.key])
+            .groupBy(self.right.key)
+            .agg(F.sum(weighted).alias("absorbed"))
         )
+        image = F.col("residual") - F.col("absorbed")
+        return levels.join(absorbed, self.right.key).withColumn("image", image).drop("absorbed")
+
+    def left_offsets(self, right_offsets: DataFrame) -> DataFrame:
+        """The left offsets that go best with the given right ones."""
+        cells = lookup(self.cells, right_offsets.drop("rows"), [self.right.key])
+        return self._fit_left(cells, offset=F.col("y") - F.col("n") * F.col("offset"))
+
+    def _fit_left(self, cells: DataFrame, **totals: Column) -> DataFrame:
+        """Per left level, the mean per row of each of the cells' totals, shrunk by the penalty."""
+        weight = F.sum("n") + self.left.penalty
+        means = ((F.sum(total) / weight).alias(name) for name, total in totals.items())
+        return cells.groupBy(self.left.key).agg(F.sum("n").alias("rows"), *means)
+
+
+def _centred_cells(rows: DataFrame, left: Side, right: Side) -> DataFrame:
+    cells, observed = materialize_with(
+        rows.groupBy(left.key, right.key).agg(F.count("*").alias("n"), F.sum("y").alias("y")),
+        mean=F.try_divide(F.sum("y"), F.sum("n")),
     )
-    residual, z, image = F.col("residual"), F.col("z"), F.col("residual") - F.col("coupling")
-    energy = step = None
+    return cells.withColumn("y", F.col("y") - F.col("n") * (observed["mean"] or 0.0))
+
+
+def _solve(system: _System, tolerance: float, max_steps: int) -> DataFrame:
+    """Conjugate gradients: ``offset`` moves along ``direction``, whose image is ``effect``."""
+    residual, probe, image = F.col("residual"), F.col("probe"), F.col("image")
+    zeros = dict.fromkeys(["offset", "direction", "effect"], F.lit(0.0))
+    levels = materialize(system.start()).withColumns(zeros)
+    energy = curvature = 0.0
     for _ in range(max_steps):
-        state = state.withColumn("z", residual / (F.col("rows") + right.penalty))
-        state, sums = materialize_with(
-            state.join(coupling(state), list(right.keys)),
-            energy=F.sum(residual * z),
-            curvature=F.sum(image * z),
+        levels, sums = materialize_with(
+            system.with_probe(levels),
+            energy=F.sum(residual * probe),
+            curvature=F.sum(image * probe),
+            # In a diagonally dominant system, no offset is further than this from its solution.
             error=F.max(F.abs(residual) / F.col("margin")),
         )
         if (sums["error"] or 0.0) <= tolerance:
-            solved = state.select(*right.keys, "rows", "offset")
-            explained = lookup(cells, solved.drop("rows"), right.keys)
-            return shrunk_by_left(explained, offset=F.col("y") - n * F.col("offset")), solved
-        turn = sums["energy"] / energy if step else 0.0
-        energy = sums["energy"]
-        step = energy / (sums["curvature"] - (turn * energy / step if step else 0.0))
-        direction, effect = z + turn * F.col("direction"), image + turn * F.col("effect")
-        state = state.select(
-            *right.keys,
-            "rows",
-            "margin",
-            (residual - step * effect).alias("residual"),
-            (F.col("offset") + step * direction).alias("offset"),
-            direction.alias("direction"),
-            effect.alias("effect"),
+            return levels
+        momentum = sums["energy"] / energy if energy else 0.0
+        energy, curvature = sums["energy"], sums["curvature"] - momentum**2 * curvature
+        step = energy / curvature
+        direction = probe + momentum * F.col("direction")
+        effect = image + momentum * F.col("effect")
+        levels = levels.withColumns(
+            {
+                "offset": F.col("offset") + step * direction,
+                "residual": residual - step * effect,
+                "direction": direction,
+                "effect": effect,
+            }
         )
     raise RuntimeError(f"The offsets did not come within {tolerance} in {max_steps} steps.")

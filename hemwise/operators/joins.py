@@ -19,7 +19,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     partitions of hot keys. It does the latter only when both sides come straight from a shuffle and
     no later step reuses the join's partitioning, which is not so next to an aggregation on the same
     key. Joining on the key's hash as well gives the join a partitioning of its own, so that a hot
-    key can always be split.
+    key can always be split. The key columns must have the same types on both sides.
     """
     rows, table = (side.withColumn(_ROUTE, F.hash(*on)) for side in (rows, table))
     return rows.join(table, [*on, _ROUTE], how).drop(_ROUTE)

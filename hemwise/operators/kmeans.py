@@ -1,18 +1,20 @@
 """Lloyd's k-means from given starting centres, for a few groups at once.
 
 MLlib's k-means takes no starting centres and fits one group at a time. Here every pass is a single
-aggregation over all groups, and only its sums per cluster are collected.
+aggregation over all groups, and only its means per cluster are collected.
 """
 
-import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Point = Sequence[float]
+from hemwise.operators.reshape import select_once
+
+Point = tuple[float, ...]
 Centres = Mapping[str, Sequence[Point]]
 
 
@@ -27,90 +29,92 @@ class Cluster(NamedTuple):
 Clusters = dict[str, list[Cluster]]
 
 
-def with_cluster(points: DataFrame, centres: Centres, name: str) -> DataFrame:
-    """Add a struct with the ``index`` of the nearest centre of each point's ``group``.
+@dataclass(frozen=True)
+class GroupedKMeans:
+    """Clusters the rows of each ``group`` by the columns ``axes``, which must be finite.
 
-    Ties go to the lower index. The struct also holds the ``squared`` distance.
+    Fitting ends when, in every group, at most ``unsettled_share`` of the points are nearer to
+    another cluster's mean than to their own. An empty cluster moves to the worst-served point, as
+    long as some cluster holds different points.
     """
-    count, axes = _dimensions(centres)
-
-    def option(index: int) -> str:
-        squares = (f"pow(point[{axis}] - {name}[{index}][{axis}], 2)" for axis in range(axes))
-        return f"struct({' + '.join(squares)} AS squared, {index} AS index)"
-
-    # Passed as one value, the centres leave the generated code the same from pass to pass.
-    by_group = F.from_json(F.lit(json.dumps(centres)), "map<string,array<array<double>>>")
-    nearest = F.expr(f"array_min(array({', '.join(map(option, range(count)))}))")
-    return points.withColumn(name, by_group[F.col("group")]).withColumn(name, nearest)
 
+    group: str
+    axes: Sequence[str]
+    unsettled_share: float
+    max_passes: int = 100
+
+    def fit(self, points: DataFrame, start: Centres) -> Clusters:
+        """The clusters of each group. Every pass scans ``points``, so it should be stored."""
+        clusters, _ = self._assign(points, start, start)
+        for _ in range(self.max_passes):
+            centres = self._refilled_means(points, clusters)
+            following, moved_share = self._assign(points, _centres(clusters), centres)
+            if centres == _means(clusters) and moved_share <= self.unsettled_share:
+                break
+            clusters = following
+        return clusters
+
+    def predict(self, points: DataFrame, clusters: Clusters) -> DataFrame:
+        """Add ``index``, the place of each row's cluster among those of its group."""
+        placed = self._with_nearest(points, _centres(clusters), "nearest")
+        return select_once(placed, points.columns, index=F.col("nearest"))
+
+    def _with_nearest(self, points: DataFrame, centres: Centres, name: str) -> DataFrame:
+        """Add the ``squares`` of the distances from the centres, and the first nearest's index."""
+
+        def square(centre: Point) -> Column:
+            terms = zip(self.axes, centre, strict=True)
+            return F.expr(" + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in terms))
+
+        own_squares = (
+            F.when(F.col(self.group) == group, F.array(*map(square, centres[group])))
+            for group in centres
+        )
+        measured = points.withColumn("squares", F.coalesce(*own_squares, F.lit([0.0])))
+        return measured.withColumn(name, F.array_position("squares", F.array_min("squares")) - 1)
+
+    def _assign(
+        self, points: DataFrame, former: Centres, centres: Centres
+    ) -> tuple[Clusters, float]:
+        """The clusters around ``centres``, and the largest share of a group that changed over."""
+        totals = (
+            self._with_nearest(self._with_nearest(points, former, "before"), centres, "now")
+            .groupBy(self.group, "now")
+            .agg(F.count("*"), F.count_if(F.col("before") != F.col("now")), *map(F.avg, self.axes))
+        )
+        clusters = {group: [Cluster(at, 0, at) for at in centres[group]] for group in centres}
+        sizes, moved = Counter(), Counter()
+        for group, index, size, newcomers, *mean in totals.collect():
+            clusters[group][index] = Cluster(centres[group][index], size, tuple(mean))
+            sizes[group] += size
+            moved[group] += newcomers
+        return clusters, max((moved[group] / sizes[group] for group in sizes), default=0.0)
+
+    def _refilled_means(self, points: DataFrame, clusters: Clusters) -> Centres:
+        """The means, with one empty cluster per group moved to a point that can be split off."""
+        centres, point = _means(clusters), F.struct(*self.axes)
+        sizes = {group: [each.size for each in members] for group, members in clusters.items()}
+        if needy := [group for group in sizes if 0 in sizes[group]]:
+            outliers = (
+                self._with_nearest(points, _centres(clusters), "index")
+                .where(F.col(self.group).isin(needy))
+                .groupBy(self.group, "index")
+                .agg(
+                    (F.min(point) < F.max(point)).alias("is_mixed"),
+                    F.max(F.struct(F.array_min("squares"), *self.axes)).alias("farthest"),
+                )
+                .where("is_mixed")
+                .groupBy(self.group)
+                .agg(F.max("farthest"))
+            )
+            for group, (_, *outlier) in outliers.collect():
+                centres[group][sizes[group].index(0)] = tuple(outlier)
+        return centres
 
-def lloyd(
-    points: DataFrame, start: Centres, unsettled_share: float, max_passes: int = 100
-) -> Clusters:
-    """Cluster a stored table of ``group`` and ``point``.
 
-    It ends when, in every group, at most ``unsettled_share`` of the points are nearer to another
-    cluster's mean than to their own. An empty cluster moves to the worst-served point, as long as
-    some cluster holds different points.
-    """
-    clusters, _ = _assign(points, start, start)
-    for _ in range(max_passes):
-        centres = _refilled_means(points, clusters)
-        following, moved_share = _assign(points, centres_of(clusters), centres)
-        if centres == _means(clusters) and moved_share <= unsettled_share:
-            break
-        clusters = following
-    return clusters
-
-
-def centres_of(clusters: Clusters) -> Centres:
-    """The centres from which :func:`with_cluster` forms these clusters."""
+def _centres(clusters: Clusters) -> Centres:
     return {group: [each.centre for each in members] for group, members in clusters.items()}
 
 
 def _means(clusters: Clusters) -> dict[str, list[Point]]:
     return {group: [each.mean for each in members] for group, members in clusters.items()}
-
-
-def _dimensions(centres: Centres) -> tuple[int, int]:
-    """The number of centres per group, and of their coordinates."""
-    some = next(iter(centres.values()), [[0.0]])
-    return len(some), len(some[0])
-
-
-def _assign(points: DataFrame, former: Centres, centres: Centres) -> tuple[Clusters, float]:
-    """The clusters around ``centres``, and the largest share of a group that changed cluster."""
-    mean = ", ".join(f"avg(point[{axis}])" for axis in range(_dimensions(centres)[1]))
-    totals = (
-        with_cluster(with_cluster(points, former, "before"), centres, "now")
-        .groupBy("group", "now.index")
-        .agg(F.count("*"), F.expr("count_if(before.index != now.index)"), F.expr(f"array({mean})"))
-    )
-    clusters = {group: [Cluster(at, 0, at) for at in centres[group]] for group in centres}
-    sizes, moved = Counter(), Counter()
-    for group, index, size, newcomers, at in totals.collect():
-        clusters[group][index] = Cluster(centres[group][index], size, at)
-        sizes[group] += size
-        moved[group] += newcomers
-    return clusters, max((moved[group] / sizes[group] for group in sizes), default=0.0)
-
-
-def _refilled_means(points: DataFrame, clusters: Clusters) -> Centres:
-    """The means, with one empty cluster per group moved to a point that can be split off."""
-    centres = _means(clusters)
-    sizes = {group: [each.size for each in members] for group, members in clusters.items()}
-    if needy := [group for group in sizes if 0 in sizes[group]]:
-        outliers = (
-            with_cluster(points.where(F.col("group").isin(needy)), centres_of(clusters), "own")
-            .groupBy("group", "own.index")
-            .agg(
-                (F.min("point") < F.max("point")).alias("is_mixed"),
-                F.max(F.struct("own.squared", "point")).alias("farthest"),
-            )
-            .where("is_mixed")
-            .groupBy("group")
-            .agg(F.max("farthest")["point"])
-        )
-        for group, point in outliers.collect():
-            centres[group][sizes[group].index(0)] = point
-    return centres

@@ -21,7 +21,7 @@ CELL_POINTS = 50_000
 CELL_QUERIES = 50_000
 MAX_SAMPLE_POINTS = 500_000
 
-_SAMPLE_POINTS_PER_CELL = 64
+_SAMPLE_POINTS_PER_CELL, _MIN_SAMPLE_POINTS_PER_CELL = 64, 8
 _POINT = "id bigint, label string, group string, point array<double>, owner string"
 _QUERY = f"{_POINT}, excluded_id bigint, reach double"
 _CELL = "cell bigint"
@@ -88,11 +88,13 @@ def _thinned(candidates: DataFrame, count: int) -> DataFrame:
 
     A query rules out at most one id and one owner, so the rest always holds its best matches.
     """
-    needed = count + 1
+    # Led by a hash, the sorts seldom have to compare whole points.
+    place, needed = ["_hash", "group", "point"], count + 1
+    candidates = candidates.withColumn("_hash", F.xxhash64("point"))
     if "owner" in candidates.columns:
-        candidates = rows_of_lowest(candidates, ["group", "point", "owner"], "id", needed)
+        candidates = rows_of_lowest(candidates, [*place, "owner"], "id", needed)
         needed *= 2
-    return rows_of_lowest(candidates, ["group", "point"], "id", needed)
+    return rows_of_lowest(candidates, place, "id", needed).drop("_hash")
 
 
 def _nearest_by_cells(
@@ -100,8 +102,9 @@ def _nearest_by_cells(
 ) -> DataFrame:
     share = min(1.0, _SAMPLE_POINTS_PER_CELL / CELL_POINTS, MAX_SAMPLE_POINTS / candidate_rows)
     sample = candidates.sample(share, seed=0).toArrow()
+    sampled_per_cell = max(_MIN_SAMPLE_POINTS_PER_CELL, math.ceil(share * CELL_POINTS))
     # The tree travels in closures: the plain pickle of a broadcast would need this package.
-    cells = point_search.KdTree(point_search.coordinates(sample), _SAMPLE_POINTS_PER_CELL)
+    cells = point_search.KdTree(point_search.coordinates(sample), sampled_per_cell)
 
     def home(rows: pa.Table) -> pa.Table:
         return point_search.in_home_cells(rows, cells)

@@ -1,4 +1,4 @@
-"""Between one column per measure and one row per measure."""
+"""Projections, and the way between one column per measure and one row per measure."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from hemwise.functions.measures import is_measured
 
 
+def select_once(rows: DataFrame, kept: Sequence[str], **costly: Column) -> DataFrame:
+    """The ``kept`` columns and the ``costly`` ones, which later filters will not compute again.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. It does
+    not do so with the output of a generator.
+    """
+    values = F.struct(*(value.alias(name) for name, value in costly.items()))
+    return rows.select(*kept, F.inline(F.array(values)))
+
+
 def measured_values(
     rows: DataFrame, ids: Sequence[Column | str], measures: Mapping[str, Column] | Sequence[str]
 ) -> DataFrame:

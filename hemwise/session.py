@@ -19,6 +19,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates more classes than the default of 100, and an evicted one is compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

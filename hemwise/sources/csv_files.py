@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hemwise.sources.tables import small_table
+
 RAW_RECORD = "raw_record"
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
@@ -24,8 +26,8 @@ _READING = {**_DIALECT, "multiLine": True, "nullValue": "\ufdd0\ufdd1"}
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-# The kinds of column, each able to hold every value of those before it.
-_KINDS = ["integer", "decimal", "text"]
+# The kinds of column with their types, each able to hold every value of those before it.
+_KINDS = {"integer": "bigint", "decimal": "double", "text": "string"}
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -53,27 +55,39 @@ def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> Data
     return reader.options(**_READING).csv(path)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files with the names and types that :func:`describe_csv` finds in them."""
+    table, columns = read_csv(spark, path), sorted(describe_csv(spark, path).collect())
+    cells = _by_place(table)
+    typed = (cells[column.column_no - 1].try_cast(_KINDS[column.kind]) for column in columns)
+    return cells.select(*typed).toDF(*table.columns)
+
+
 def describe_csv(spark: SparkSession, path: str) -> DataFrame:
     """The name, kind and number of filled cells of each column of CSV files without a schema.
 
     Every cell takes part. Spark's own inference is not used, because it takes size labels such as
     ``55F`` for numbers and would need a second pass for the counts.
     """
-    table = spark.read.options(**_READING).csv(path)
-    names = table.columns
-    by_place = table.toDF(*(f"cell_{at}" for at in range(len(names))))
-    cell = F.col("cell")
+    table = read_csv(spark, path)
+    by_place, cell = _by_place(table), F.col("cell")
     narrowest = F.when(cell.rlike(_INTEGER), 0).when(cell.rlike(_DECIMAL), 1).otherwise(2)
+    kind = F.get(F.lit(list(_KINDS)), F.max(narrowest))
     filled = (
         by_place.select(F.posexplode(F.array(*by_place.columns)).alias("place", "cell"))
         .where(cell != "")
         .groupBy("place")
-        .agg(F.get(F.lit(_KINDS), F.max(narrowest)).alias("kind"), F.count("*").alias("cells"))
+        .agg(kind.alias("kind"), F.count("*").alias("cells"))
     )
-    header = spark.range(1).select(F.posexplode(F.lit(names)).alias("place", "column_name"))
+    header = small_table(spark, list(enumerate(table.columns)), "place int, column_name string")
     return header.join(filled, "place", "left").select(
         (F.col("place") + 1).alias("column_no"),
         "column_name",
         F.coalesce("kind", F.lit("text")).alias("kind"),
         F.coalesce("cells", F.lit(0)).alias("filled_cells"),
     )
+
+
+def _by_place(table: DataFrame) -> DataFrame:
+    """The table under plain column names, since a header can hold dots and backticks."""
+    return table.toDF(*(f"cell_{at}" for at in range(len(table.columns))))

@@ -34,10 +34,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 class TemporaryFolder:
-    """A new, uniquely named folder under ``parent``.
-
-    It is removed when the application ends, or earlier at the end of a ``with`` block.
-    """
+    """A new, uniquely named folder under ``parent``, removed when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent.rstrip('/')}/hemwise-{uuid4().hex}"
@@ -45,9 +42,7 @@ class TemporaryFolder:
         self._store.mkdirs(self._location)
         self._store.deleteOnExit(self._location)
 
-    def __enter__(self) -> str:
-        return self.path
-
-    def __exit__(self, *_) -> None:
+    def remove(self) -> None:
+        """Remove the folder now. Its parent is left alone."""
         self._store.delete(self._location, True)
         self._store.cancelDeleteOnExit(self._location)

@@ -1,21 +1,39 @@
-"""Intermediate tables on shared storage, where they outlive any executor."""
+"""Intermediate tables on shared storage, where they outlive any executor.
+
+They lie under ``spark.checkpoint.dir``, which only a local session may leave unset, and last until
+the application ends, or until the end of the :func:`scratch_scope` that they were made in.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hemwise.sources.folders import TemporaryFolder
 from hemwise.sources.tables import write_table
 
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch scope", default=None)
+
 
-def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    return TemporaryFolder(spark, _shared_folder(spark))
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made within the block when it ends."""
+    folder = _new_folder(spark)
+    entered = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(entered)
+        folder.remove()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in scratch space that lasts as long as the application."""
-    return f"{scratch_folder(spark).path}/{name}"
+    """An unused path in scratch space."""
+    folder = _scope.get() or _new_folder(spark)
+    return f"{folder.path}/{name}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,11 +51,9 @@ def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFram
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return TemporaryFolder(spark, shared or tempfile.gettempdir())

@@ -8,7 +8,7 @@ from hemwise.fitting.bodies import adults
 from hemwise.fitting.recommend import QUESTION_COLUMNS, recommend_sizes
 from hemwise.schemas import USER_MEASURES, VERDICTS
 from hemwise.sources.batch_table import BatchTable
-from hemwise.sources.scratch import scratch_folder
+from hemwise.sources.scratch import scratch_path, scratch_scope
 from hemwise.sources.tables import read_parquet
 from hemwise.streaming.job import StreamJob, first_deliveries, merging, per_batch
 
@@ -49,9 +49,10 @@ def size_answers(
 
     def store(batch_id: str, batch: DataFrame) -> None:
         # A stored copy can be read twice, and with the adaptive execution that streams turn off.
-        with scratch_folder(spark) as folder:
-            batch.write.parquet(f"{folder}/batch")
-            stored = read_parquet(spark, f"{folder}/batch", questions.schema)
+        with scratch_scope(spark):
+            path = scratch_path(spark, "batch")
+            batch.write.parquet(path)
+            stored = read_parquet(spark, path, questions.schema)
             table.merge(batch_id, recommend_sizes(stored, user_sizes, offers))
 
     return per_batch(questions, output, table, store)

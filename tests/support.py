@@ -39,10 +39,10 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     return sql_result(statement, data_dir)[1]
 
 
-def physical_plan(rows: DataFrame) -> str:
-    """The plan as ``explain("formatted")`` prints it."""
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    """The plan as ``explain`` prints it."""
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 

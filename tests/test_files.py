@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hemwise.sources.csv_files import describe_csv, read_csv_checked, write_csv
+from hemwise.sources.csv_files import describe_csv, read_csv_checked, read_csv_inferred, write_csv
 from hemwise.sources.feed_json import (
     UNREADABLE_FILE,
     read_feed_files,
@@ -63,6 +63,9 @@ def test_every_cell_of_every_file_decides_a_column_kind(spark, tmp_path):
             (5, "blank", "text", 0),
         ],
     )
+    typed = read_csv_inferred(spark, str(tmp_path))
+    assert typed.dtypes[:3] == [("id", "bigint"), ("cm.flat", "double"), ("size", "string")]
+    assert_rows(typed.where("id < 0"), [(-2, 52.5, "55F", " ", "")])
 
 
 def test_the_feed_survives_json(spark, odd_dir, tmp_path):

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from hemwise.jobs.incremental import listing_table
 from hemwise.plans import crawl, crawl_sql, feed, feed_sql
 from hemwise.sources.batch_table import BatchTable
 from tests.odd_tables import odd_tables
@@ -54,6 +55,14 @@ def test_late_rows_and_months_out_of_order_are_merged(spark, tmp_path, query):
     assert_matches_sql(merged, STATEMENTS[query], str(tmp_path))
 
 
+def test_the_last_complete_table_stays_readable_after_a_stop(spark, tmp_path, merges):
+    add_file(tmp_path, "garment_feed", [pull(1), pull(1, color="black", fetched_at=day(40))])
+    merges["2024-02"], output = None, str(tmp_path / "output")
+    with pytest.raises(InterruptedError):
+        feed.listing_upsert(spark, str(tmp_path), output)
+    assert_rows(listing_table(spark, output).read().select("color"), [("white",)])
+
+
 def test_a_batch_does_not_open_the_files_of_earlier_months(spark, tmp_path, merges):
     january = add_file(tmp_path, "garment_feed", [pull(1)])
     os.utime(january, (1000, 1000))

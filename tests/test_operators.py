@@ -126,7 +126,7 @@ def test_offsets_equal_the_direct_ridge_solution(spark):
 
     rows = list(zip(user.tolist(), brand.tolist(), y.tolist(), strict=True))
     table = small_table(spark, rows, "user int, brand int, y double")
-    sides = additive_offsets(table, Side(["user"], 0.5), Side(["brand"], 5.0), tolerance=1e-4)
+    sides = additive_offsets(table, Side("user", 0.5), Side("brand", 5.0), tolerance=1e-4)
     found = [row for side in sides for row in sorted(side.collect())]
     assert [row.rows for row in found] == design.sum(axis=0).tolist()
     assert [row.offset for row in found] == pytest.approx(exact, abs=1e-4)

@@ -9,6 +9,9 @@ from hemwise.plans import bodies, charts, crawl, feed, purchases, wearers
 from tests.support import assert_matches_sql, physical_plan
 from tests.test_queries import STATEMENTS
 
+# The JVM leaves longer methods to its interpreter for good.
+JIT_LIMIT_BYTES = 8000
+
 
 def scan_details(rows, name):
     return re.findall(rf"{name}: (.*)", physical_plan(rows))
@@ -39,6 +42,17 @@ def test_charts_are_parsed_once_and_not_shuffled(spark, odd_dir, query):
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [feed.feed_normalize, crawl.shape_ratios, charts.size_key_mapping, charts.chart_fit_error],
+)
+def test_generated_methods_are_short_enough_to_be_compiled(spark, odd_dir, configure, query):
+    # Adaptive plans show their code only once they have run.
+    configure("spark.sql.adaptive.enabled", "false")
+    code = physical_plan(query(spark, odd_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= JIT_LIMIT_BYTES
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hemwise.sources.batch_table import BatchTable
 from hemwise.sources.outputs import current_run, publish, publish_table
-from hemwise.sources.scratch import materialize, materialize_with, scratch_folder
+from hemwise.sources.scratch import materialize, materialize_with, scratch_path, scratch_scope
 from hemwise.sources.tables import small_table
 from tests.support import assert_rows
 
@@ -74,14 +75,18 @@ def test_stored_copies_lie_in_the_shared_folder(spark):
     assert materialize(spark.range(0)).columns == ["id"]
 
 
-def test_a_scratch_folder_removes_only_itself(spark):
-    kept = scratch_folder(spark).path
-    with scratch_folder(spark) as folder:
-        assert Path(folder).is_dir()
-    assert Path(kept).is_dir() and not Path(folder).exists()
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    def stored_file():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch_scope(spark):
+        within = stored_file()
+        assert within.exists()
+    assert before.exists() and stored_file().exists() and not within.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table")
