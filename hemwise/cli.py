@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hemwise.jobs import crawl as crawl_jobs
 from hemwise.jobs import feed as feed_jobs
 from hemwise.jobs import incremental, learning
-from hemwise.plans import bodies, charts, crawl, feed, purchases, streams, titles, wearers
+from hemwise.plans import bodies, charts, crawl, feed, parts, purchases, streams, titles, wearers
 from hemwise.session import get_session, local_settings
 from hemwise.sources.csv_files import describe_csv
 from hemwise.sources.outputs import publish_table
@@ -36,7 +36,7 @@ JOBS = (
 )
 QUERIES = tuple(
     function
-    for module in (feed, crawl, charts, wearers, bodies, purchases, titles, streams)
+    for module in (feed, crawl, charts, wearers, bodies, purchases, titles, streams, parts)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 )

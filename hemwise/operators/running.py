@@ -17,11 +17,11 @@ from hemwise.operators.joins import lookup
 from hemwise.sources.scratch import materialize, materialize_with
 
 HOT_KEY_ROWS = 200_000
-KEY_BUCKETS = 16_384
+MAX_HOT_KEYS = 50_000
 MAX_SLICES = 100_000
 
-# A bucket of ordinary keys does not stray this far above the mean.
-_HOT_FACTOR = 4
+# So many sampled rows tell the size of a key to within about a tenth.
+_SAMPLED_PER_HOT_KEY = 100
 _KEY, _SLICE, _TIE = "_key", "_slice", "_tie"
 
 
@@ -55,13 +55,15 @@ def min_after(value: Column) -> Running:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The number of rows in each hash bucket of keys that is too large for one task.
+    """The estimated rows of the largest keys that are too large for one task, by their hash.
 
-    Counting buckets rather than keys keeps the pass cheap and its result bounded.
+    The estimate comes from a thin sample. A key that it misses merely takes the plain window.
     """
-    counts = dict(rows.groupBy(_bucket(keys)).count().collect())
-    limit = max(HOT_KEY_ROWS, _HOT_FACTOR * sum(counts.values()) / KEY_BUCKETS)
-    return {bucket: count for bucket, count in counts.items() if count > limit}
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
+    estimate = F.ceil(F.count("*") / share).alias("rows")
+    sizes = rows.sample(share, seed=0).groupBy(_key_hash(keys)).agg(estimate)
+    hot = sizes.where(F.col("rows") > HOT_KEY_ROWS)
+    return dict(hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
 
 
 def store_with_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[int, int]]:
@@ -84,12 +86,12 @@ def with_running(
     """
     if not hot_keys:
         return _scan(rows, keys, order, columns)
+    is_hot = _key_hash(keys).isin(list(hot_keys))
     # The id lets slices end amid equal rows. Storing it keeps it the same when a task is retried.
-    rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
-    is_hot = _bucket(keys).isin(list(hot_keys))
+    hot = materialize(rows.where(is_hot).withColumn(_TIE, F.monotonically_increasing_id()))
     slices = min(math.ceil(sum(hot_keys.values()) / HOT_KEY_ROWS), MAX_SLICES)
-    hot = _scan_in_slices(rows.where(is_hot), keys, [*order, _TIE], columns, slices)
-    return _scan(rows.where(~is_hot), keys, order, columns).unionByName(hot).drop(_TIE)
+    hot = _scan_in_slices(hot, keys, [*order, _TIE], columns, slices).drop(_TIE)
+    return _scan(rows.where(~is_hot), keys, order, columns).unionByName(hot)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
@@ -136,8 +138,8 @@ def _scan_in_slices(
     return _scan(started, [_KEY, _SLICE], order, columns, start=F.col).drop(_KEY, _SLICE)
 
 
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(KEY_BUCKETS))
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
 
 
 def _add(left: Column, right: Column) -> Column:

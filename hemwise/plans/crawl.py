@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemwise.catalog import codebooks, crawl, materials
-from hemwise.functions.measures import doubled_except
 from hemwise.jobs.incremental import extend_shape_book
 from hemwise.schemas import BODY_MEASURES
 from hemwise.sources.outputs import output_folder, publish, publish_table
@@ -57,12 +56,6 @@ def crawl_sql_view(spark: SparkSession, data_dir: str, gender: str = "male") ->
     return spark.sql(f"SELECT {columns} FROM cloth WHERE gender = :gender", {"gender": gender})
 
 
-def conditional_double(spark: SparkSession, data_dir: str, excluded: int = 3) -> DataFrame:
-    """Every part's size doubled, with null in place of one excluded size."""
-    doubled = doubled_except(F.col("p_size"), excluded).alias("doubled")
-    return read_table(spark, data_dir, "part").select("p_partkey", doubled)
-
-
 def material_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawled product's number of layers and three main materials as a short code."""
     coded = materials.with_material_code(_products(spark, data_dir))

@@ -56,8 +56,6 @@ SELECT line_id, product_key, brand, title, gender, size_label
 FROM raw_garments WHERE gender = 'male'
 """
 
-DOUBLED_SIZES_SQL = "SELECT p_partkey, 2 * nullif(p_size, 3)::BIGINT AS doubled FROM part"
-
 _LAYERS = f"""
 WITH products AS (SELECT *, {valid_json("material", "OBJECT")} AS root FROM ({CRAWL_PRODUCTS_SQL})),
 layers AS (

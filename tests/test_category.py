@@ -1,9 +1,5 @@
 """The category classifier, compared with naive Bayes over the unhashed words."""
 
-import math
-import re
-from collections import Counter, defaultdict
-
 import pytest
 
 from hemwise.functions.text import WHITE_SPACE
@@ -11,38 +7,10 @@ from hemwise.models import category
 from hemwise.plans import titles
 from hemwise.sources.outputs import current_run
 from hemwise.sources.tables import read_table
+from tests.plain_bayes import LABELLED_SQL, PlainBayes, words
 from tests.rows import table
 from tests.support import assert_rows, sample_tables, sql_rows
 
-LABELLED_SQL = "FROM study_titles WHERE title IS NOT NULL AND label_id IS NOT NULL"
-
-
-def words(title):
-    return re.findall(f"[^{WHITE_SPACE}]+", title)
-
-
-class PlainBayes:
-    def __init__(self, rows):
-        self.titles, self.words = Counter(), defaultdict(Counter)
-        for _, title, label in rows:
-            self.titles[label] += 1
-            self.words[label].update(words(title))
-        self.tokens = {label: counts.total() for label, counts in self.words.items()}
-
-    def log_prior(self, label):
-        return math.log((self.titles[label] + 1) / (self.titles.total() + len(self.titles)))
-
-    def predict(self, title):
-        def score(label):
-            room = self.tokens[label] + category.FEATURES
-            chances = ((self.words[label][word] + 1) / room for word in words(title))
-            return self.log_prior(label) + sum(map(math.log, chances))
-
-        return max(sorted(self.titles), key=score)
-
-    def hits(self, rows):
-        return sum(self.predict(title) == label for _, title, label in rows)
-
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def data_dir(request, odd_dir):

@@ -6,18 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemwise.jobs.incremental import listing_table
-from hemwise.plans import crawl, crawl_sql, feed, feed_sql
+from hemwise.plans import crawl, feed
 from hemwise.sources.batch_table import BatchTable
 from tests.odd_tables import odd_tables
 from tests.rows import add_file, day, line, pull
+from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, assert_rows
 
-STATEMENTS = {
-    feed.listing_upsert: feed_sql.CURRENT_LISTINGS_SQL,
-    feed.product_incremental_merge: feed_sql.MERGED_PRODUCTS_SQL,
-    crawl.measure_labels_append: crawl_sql.MONTHLY_SHAPE_BOOK_SQL,
-}
-
 
 @pytest.fixture
 def merges(monkeypatch):

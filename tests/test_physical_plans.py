@@ -6,8 +6,8 @@ import pytest
 
 from hemwise.operators import joins, running
 from hemwise.plans import bodies, charts, crawl, feed, purchases, wearers
+from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, physical_plan
-from tests.test_queries import STATEMENTS
 
 # The JVM leaves longer methods to its interpreter for good.
 JIT_LIMIT_BYTES = 8000

@@ -2,27 +2,28 @@
 
 import pytest
 
-from hemwise.plans import feed_sql, streams, streams_sql
+from hemwise.plans import streams
 from hemwise.sources.tables import stream_table
 from hemwise.streaming.feed import current_garments, rejected_pulls
 from tests.odd_tables import odd_tables
 from tests.rows import add_file, day, pull, request, write_tables
+from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, assert_rows
 
-STREAMS = {
-    streams.stream_garment_dedup: ("garment_feed", feed_sql.GARMENTS_SQL),
-    streams.stream_fit_error: ("garment_feed", streams_sql.LISTING_SCORES_SQL),
-    streams.stream_feed_quality: ("garment_feed", streams_sql.DAILY_QUALITY_SQL),
-    streams.stream_latest_body: ("user_sizes", streams_sql.LATEST_BODIES_SQL),
-    streams.stream_size_keys: ("size_charts", streams_sql.FIRST_SEEN_KEYS_SQL),
-    streams.stream_size_requests: ("fit_requests", streams_sql.SIZE_ANSWERS_SQL),
-    streams.stream_misfit_alerts: ("fit_requests", streams_sql.MISFIT_ALERTS_SQL),
+SOURCES = {
+    streams.stream_garment_dedup: "garment_feed",
+    streams.stream_fit_error: "garment_feed",
+    streams.stream_feed_quality: "garment_feed",
+    streams.stream_latest_body: "user_sizes",
+    streams.stream_size_keys: "size_charts",
+    streams.stream_size_requests: "fit_requests",
+    streams.stream_misfit_alerts: "fit_requests",
 }
 
 
-@pytest.mark.parametrize("query", STREAMS)
+@pytest.mark.parametrize("query", SOURCES)
 def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, tmp_path, query):
-    (source, statement), tables = STREAMS[query], odd_tables()
+    source, tables = SOURCES[query], odd_tables()
     rows, output = tables.pop(source), tmp_path / "output"
     data_dir = write_tables(tmp_path / "tables", **tables)
     for part in (0, 1):
@@ -32,7 +33,7 @@ def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, tmp_path, quer
     for note in ("1", ".1.crc"):
         (output / "checkpoint" / "commits" / note).unlink()
     add_file(data_dir, source, rows[2::3])
-    assert_matches_sql(query(spark, data_dir, str(output)), statement, data_dir)
+    assert_matches_sql(query(spark, data_dir, str(output)), STATEMENTS[query], data_dir)
 
 
 def test_later_verdicts_undo_an_alert(spark, tmp_path):
