@@ -44,9 +44,10 @@ def vote_top_size(bodies: DataFrame, wearers: DataFrame, voters: int = 5) -> Dat
         votes = F.size(sizes) - F.size(F.array_remove(sizes, size))
         return F.struct(votes.alias("votes"), (-place).alias("nearness"), size.alias("top_size"))
 
-    return matched.withColumn("winner", F.array_max(F.transform(sizes, tally))).select(
+    voted = matched.where(F.size("matches") > 0)
+    return voted.withColumn("winner", F.array_max(F.transform(sizes, tally))).select(
         F.col("id").alias("user_id"),
         "winner.top_size",
         "winner.votes",
         F.get("matches.distance", 0).alias("nearest_cm"),
-    ).where(F.col("nearest_cm").isNotNull())
+    )

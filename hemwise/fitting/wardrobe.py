@@ -11,6 +11,7 @@ from hemwise.functions.size_choice import best_size, known_measures, scored_size
 from hemwise.functions.text import initial
 from hemwise.operators.joins import join_panel
 from hemwise.operators.ranking import top_rows
+from hemwise.operators.reshape import select_once
 from hemwise.schemas import GARMENT_MEASURES
 from hemwise.sources.scratch import materialize
 
@@ -38,17 +39,18 @@ def best_sizes(products: DataFrame, wearers: DataFrame) -> DataFrame:
         stated_size("top_size").alias("top_size"),
         *(measured(value).alias(name) for name, value in body.items()),
     ).withColumn("known", known_measures(list(body.values())))
-    return (
-        join_panel(offers, panel, ["sex"])
-        .withColumn("scored", scored_sizes(F.col("offers"), body, F.col("known"), mean=False))
-        .withColumn("best", F.explode(F.array_compact(F.array(best_size(F.col("scored"))))))
-        .select(
-            "product_id",
-            "wearer_id",
-            "best.size_label",
-            F.col("best.score").alias("total_error"),
-            F.col("best.size_label").eqNullSafe(F.col("top_size")).alias("is_known_size"),
-        )
+    scored = scored_sizes(F.col("offers"), body, F.col("known"), mean=False)
+    chosen = select_once(
+        join_panel(offers, panel, ["sex"]).withColumn("scored", scored),
+        ["product_id", "wearer_id", "top_size"],
+        best=best_size(F.col("scored")),
+    )
+    return chosen.where(F.col("best").isNotNull()).select(
+        "product_id",
+        "wearer_id",
+        "best.size_label",
+        F.col("best.score").alias("total_error"),
+        F.col("best.size_label").eqNullSafe(F.col("top_size")).alias("is_known_size"),
     )
 
 

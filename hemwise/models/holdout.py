@@ -1,16 +1,14 @@
 """Judging a model on the purchases that came after those it learned from."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOLDOUT_START = date(2024, 6, 1)
+CUTOFF = "2024-06-01"
 
 
-def split_by_time(requests: DataFrame, start: date = HOLDOUT_START) -> tuple[DataFrame, DataFrame]:
-    """The requests made before the day ``start``, and the rest."""
-    is_earlier = F.col("requested_at") < F.lit(start.isoformat()).cast("timestamp_ntz")
+def split_by_time(requests: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """The requests made before ``cutoff``, an ISO date or time, and the rest."""
+    is_earlier = F.col("requested_at") < F.lit(cutoff).cast("timestamp_ntz")
     return requests.where(is_earlier), requests.where(~is_earlier)
 
 

@@ -10,7 +10,7 @@ from hemwise.schemas import BODY_MEASURES
 # Larger errors come from measures in the wrong unit.
 MAX_ERROR_CM = 50
 
-_NOISE = 1e-5
+_NOISE, _RELATIVE_NOISE = 1e-5, 1e-14
 
 
 def fit_lines(purchases: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def fit_lines(purchases: DataFrame) -> DataFrame:
         for name in BODY_MEASURES
     )
     x, y = F.col("point.x"), F.col("point.y")
-    unexplained = F.greatest(F.var_pop(y) - F.regr_slope(y, x) * F.covar_pop(y, x), F.lit(0.0))
+    remainder = F.var_pop(y) - F.regr_slope(y, x) * F.covar_pop(y, x)
+    # For points exactly on a line, the difference is only the noise of its two terms.
+    unexplained = F.when(remainder > F.var_pop(y) * _RELATIVE_NOISE, remainder).otherwise(0.0)
     return (
         purchases.where((F.col("verdict") == "fit") & F.col("category").isNotNull())
         .unpivot(["category", "gender"], list(points), "measure", "point")

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.fitting.purchases import ERROR_COLUMNS
@@ -16,6 +16,8 @@ from hemwise.sources.tables import small_table
 
 # The errors that decide a verdict, in the order in which one stands in for another.
 _DECISIVE = ("chest_error", "waist_error", "hip_error")
+# Inputs take fewer values than the tree has bins, so its splits do not hang on the order of rows.
+_STEP_CM, _MAX_STEPS, _TREE_BINS = 0.5, 30, 64
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,9 @@ class VerdictModel:
         prior = small_table(purchases.sparkSession, [("fit",)], "verdict string")
         examples = _with_features(purchases.unionByName(prior, allowMissingColumns=True), usual)
         examples = examples.select("features", label.alias("label", metadata=classes))
-        tree = DecisionTreeClassifier(maxDepth=4, maxBins=64, minInstancesPerNode=20, seed=0)
+        tree = DecisionTreeClassifier(
+            maxDepth=4, maxBins=_TREE_BINS, minInstancesPerNode=20, seed=0
+        )
         return cls(usual, tree.fit(examples))
 
     @classmethod
@@ -66,6 +70,11 @@ def _with_features(purchases: DataFrame, usual_errors: DataFrame) -> DataFrame:
     """An error that is unknown, or whose category is, counts as a usual one."""
     excess = {name: F.col(name) - F.col(f"usual.{name}") for name in ERROR_COLUMNS}
     excess["decisive"] = F.coalesce(*(excess[name] for name in _DECISIVE))
-    inputs = {f"excess_{name}": F.coalesce(value, F.lit(0.0)) for name, value in excess.items()}
+    inputs = {f"excess_{name}": _in_steps(value) for name, value in excess.items()}
     rows = lookup(purchases, usual_errors, ["category"], "left").withColumns(inputs)
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows)
+
+
+def _in_steps(excess: Column) -> Column:
+    steps = F.rint(F.coalesce(excess, F.lit(0.0)) / _STEP_CM) + 0.0
+    return F.least(F.greatest(steps, F.lit(-_MAX_STEPS)), F.lit(_MAX_STEPS))

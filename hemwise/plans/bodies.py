@@ -11,7 +11,10 @@ from hemwise.sources.tables import read_table
 
 
 def adult_body_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All measurements of adult users, with gender and age."""
+    """All measurements of adult users, with gender and age.
+
+    Adults are those from 19 to 59. Every entry is kept as it was made, for studies of body sizes.
+    """
     adults = bodies.adults(read_table(spark, data_dir, "app_users"))
     return bodies.measurements_of(adults, read_table(spark, data_dir, "user_sizes"))
 
@@ -27,13 +30,19 @@ def approx_body_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def body_shape_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The adults in the garments' shape groups, with the number of products cut to each shape."""
+    """The adults in the garments' shape groups, with the number of products cut to each shape.
+
+    Many users against few products mark a gap in the assortment.
+    """
     products = crawl_products(read_table(spark, data_dir, "raw_garments"))
     return bodies.match_shapes(_adult_bodies(spark, data_dir), products)
 
 
 def size_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many adults each garment would fit at the chest."""
+    """How many adults each garment would fit at the chest.
+
+    A garment counts as fitting if it leaves from 4 to 16 cm of room.
+    """
     garments = feed_garments(read_table(spark, data_dir, "garment_feed"))
     return bodies.chest_coverage(garments, _adult_bodies(spark, data_dir))
 
@@ -45,12 +54,18 @@ def nearest_wearer_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_bodies(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """For every user, the users with the most similar bodies."""
+    """For every user, the users with the most similar bodies.
+
+    What these neighbors bought is a guide for a user who has bought nothing yet.
+    """
     return lookalikes.nearest_users(_bodies(spark, data_dir), count)
 
 
 def body_shape_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each adult's body type, one of four per gender. The types' centres are stored."""
+    """Each adult's body type, one of four per gender. The types' centres are stored.
+
+    Types are clusters of unrounded proportions, which part bodies that share a rounded shape.
+    """
     users, centres = body_types.cluster_shapes(_adult_bodies(spark, data_dir))
     with publish(spark, output) as run:
         run.write("centres", centres)
@@ -58,7 +73,10 @@ def body_shape_clusters(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def size_break_design(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six chest sizes per gender, moved to where the adults' bodies are."""
+    """Six chest sizes per gender, moved to where the adults' bodies are.
+
+    Starting from 85 to 110 cm, each size moves to the mean of its nearest users until none moves.
+    """
     return body_types.design_size_breaks(_adult_bodies(spark, data_dir))
 
 

@@ -8,17 +8,26 @@ from hemwise.sources.tables import read_table
 
 
 def size_chart_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per size and measurement of each chart."""
+    """One typed row per size and measurement of each chart.
+
+    ``value_cm`` is null for ranges and words. A chart that is not strict JSON gives no rows.
+    """
     return charts.chart_measures(_charts(spark, data_dir))
 
 
 def size_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How widely each measurement name is used."""
+    """How widely each measurement name is used.
+
+    A name whose ``first_charts`` is 0 is missed by the inventory, which reads first entries only.
+    """
     return charts.key_coverage(_charts(spark, data_dir))
 
 
 def size_key_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size charts as feed rows, with the shops' names mapped onto the standard columns."""
+    """The size charts as feed rows, with the shops' names mapped onto the standard columns.
+
+    This lets crawled charts go through everything that takes the shop feed.
+    """
     return chart_mapping.charts_as_feed(_charts(spark, data_dir))
 
 
@@ -29,7 +38,10 @@ def size_key_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limb_fit_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arm, leg and calf errors of the charts' sizes against the known wearers."""
+    """The arm, leg and calf errors of the charts' sizes against the known wearers.
+
+    Only the standard Korean names are read; ``chart_fit_error`` also maps the shops' own.
+    """
     return limb_fit_errors(_charts(spark, data_dir), read_table(spark, data_dir, "wearers"))
 
 

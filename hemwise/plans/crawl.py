@@ -12,7 +12,11 @@ from hemwise.sources.tables import read_table, table_path
 
 
 def crawl_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Whether each crawled row is usable. Rows are stored whole, accepted and rejected apart."""
+    """Whether each crawled row is usable. Rows are stored whole, accepted and rejected apart.
+
+    A usable row has a title, the gender ``male`` or ``female``, and nine finite measures that do
+    not add up to 0.
+    """
     with publish(spark, output) as run:
         rows = crawl.validate_crawl(_crawl(spark, data_dir))
         stored = run.write_sorted_out("crawl", rows, F.col("outcome") == "ok")
@@ -20,23 +24,35 @@ def crawl_validate(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def crawl_circumferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable crawled row with one shoulder width and four girths."""
+    """Each usable crawled row with one shoulder width and four girths.
+
+    Where a shop gives both a flat width and a girth, twice the width counts.
+    """
     return crawl.crawl_girths(_crawl(spark, data_dir)).drop("crawled_at")
 
 
 def shape_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable crawled row's shape as five rounded proportions."""
+    """Each usable crawled row's shape as five rounded proportions.
+
+    Each is a measure's share of their sum, to one decimal, so all sizes of a cut get one shape.
+    """
     shapes = crawl.as_shapes(crawl.crawl_girths(_crawl(spark, data_dir)))
     return shapes.select("line_id", "product_key", "gender", "size_label", *BODY_MEASURES)
 
 
 def crawl_product_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per crawled product with the list of its sizes."""
+    """One row per crawled product with the list of its sizes.
+
+    Text and shape come from the product's first usable line. Repeated sizes stay in the list.
+    """
     return crawl.assemble_crawl_products(_crawl(spark, data_dir))
 
 
 def product_measure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many measures and how many sizes each crawled product has."""
+    """How many measures and how many sizes each crawled product has.
+
+    They show how much a product offers to base a recommendation on.
+    """
     products = _products(spark, data_dir)
     return products.select("product_key", "measure_count", "size_count", "distinct_sizes")
 
@@ -50,20 +66,29 @@ def female_shoulder_range(
 
 
 def crawl_sql_view(spark: SparkSession, data_dir: str, gender: str = "male") -> DataFrame:
-    """The crawled rows of one gender, selected in SQL from the view ``cloth``."""
+    """The crawled rows of one gender, selected in SQL from the view ``cloth``.
+
+    The view holds the uncleaned crawl and stays in the session for further SQL.
+    """
     crawl.publish_view(_crawl(spark, data_dir), "cloth")
     columns = "line_id, product_key, brand, title, gender, size_label"
     return spark.sql(f"SELECT {columns} FROM cloth WHERE gender = :gender", {"gender": gender})
 
 
 def material_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each crawled product's number of layers and three main materials as a short code."""
+    """Each crawled product's number of layers and three main materials as a short code.
+
+    ``10903`` is one layer, mostly of material 09, then 03. Equal codes suggest a similar stretch.
+    """
     coded = materials.with_material_code(_products(spark, data_dir))
     return coded.select("product_key", "material_code")
 
 
 def material_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each category's shells and linings are made of."""
+    """What each category's shells and linings are made of.
+
+    Materials without a code are listed too, which shows those that deserve one.
+    """
     return materials.material_shares(_products(spark, data_dir))
 
 
@@ -73,7 +98,11 @@ def material_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The distinct product shapes with their running codes."""
+    """The distinct product shapes with their running codes.
+
+    The code is the third field of a group code. It can change when new shapes appear;
+    ``measure_labels_append`` gives codes that do not.
+    """
     book = codebooks.shape_book(_products(spark, data_dir))
     labels = book.select("measure_code", *BODY_MEASURES, "products")
     return publish_table(labels, output, "measure_labels")
@@ -88,13 +117,20 @@ def measure_labels_append(
 
 
 def group_codes_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each crawled product's group code, from the category that it states."""
+    """Each crawled product's group code, from the category that it states.
+
+    Products with one code share gender, category, shape and number of sizes. Where stated
+    categories cannot be trusted, the job ``group_codes`` predicts them from the titles.
+    """
     coded = _with_stated_codes(spark, data_dir, _products(spark, data_dir), "product_key")
     return coded.select("product_key", *codebooks.GROUP_FIELDS, "group_code")
 
 
 def group_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of products, brands and material codes at every level of the group code."""
+    """The numbers of products, brands and material codes at every level of the group code.
+
+    It shows down to which level a group is still large enough to learn from.
+    """
     products = materials.with_material_code(_products(spark, data_dir))
     coded = _with_stated_codes(spark, data_dir, products, "brand", "material_code")
     return codebooks.roll_up_groups(coded)

@@ -19,18 +19,28 @@ _SHOP_TABLES = ("cloths", "cloth_infos", "cloth_sizes")
 def catalog_feed_export_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The feed built from the shop database, published as JSON and read back."""
+    """The feed built from the shop database, published as JSON and read back.
+
+    Every listing is exported as it is stored, also one whose product or size is gone, so that
+    consumers decide for themselves what they can use.
+    """
     paths = (table_path(data_dir, name) for name in _SHOP_TABLES)
     return export_feed(spark, *paths, output_folder(spark, output))
 
 
 def catalog_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The broken and unused links of the shop database."""
+    """The broken and unused links of the shop database.
+
+    These explain the nulls in the exported feed and the products that never reach it.
+    """
     return shop.audit_links(*(read_table(spark, data_dir, name) for name in _SHOP_TABLES))
 
 
 def feed_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Whether each feed row is usable. The rows are stored whole, accepted and rejected apart."""
+    """Whether each feed row is usable. The rows are stored whole, accepted and rejected apart.
+
+    A usable row has a name, the gender ``male`` or ``female``, and a number in all ten measures.
+    """
     with publish(spark, output) as run:
         rows = feed.validate_feed(_feed(spark, data_dir))
         stored = run.write_sorted_out("feed", rows, F.col("outcome") == "ok")
@@ -43,17 +53,27 @@ def feed_measure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable feed rows with trimmed text and six numeric measures."""
+    """The usable feed rows with trimmed text and six numeric measures.
+
+    Shops give a flat width or a girth. Doubling the widths puts all of them on one scale.
+    """
     return feed.normalize_feed(_feed(spark, data_dir))
 
 
 def feed_color_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One garment per product and size, stored in the order of the products."""
+    """One garment per product and size, stored in the order of the products.
+
+    Colour does not change how a garment fits, so the first usable pull of the lowest listing stands
+    for all. Otherwise products in many colours would weigh more in every statistic.
+    """
     return publish_table(_garments(spark, data_dir).orderBy(*feed.GARMENT_KEY), output, "garments")
 
 
 def product_assembly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One row per product with its sizes and six aligned lists of measures."""
+    """One row per product with its sizes and six aligned lists of measures.
+
+    This is the product's size chart: the same place in every list describes the same size.
+    """
     return publish_table(feed.assemble_products(_garments(spark, data_dir)), output, "products")
 
 
@@ -64,7 +84,10 @@ def product_size_lookup(
     genders: Sequence[str] = GENDERS,
     size_label: str = "95",
 ) -> DataFrame:
-    """Where the chosen products list a size, with its shoulder and chest."""
+    """Where the chosen products list a size, with its shoulder and chest.
+
+    ``size_position`` counts from 1, and is 0 for a product that lacks the size.
+    """
     products = feed.assemble_products(_garments(spark, data_dir))
     chosen = feed.select_products(products, categories, genders)
     return feed.find_size(chosen, size_label, ["shoulder", "chest"])
@@ -76,7 +99,10 @@ def garment_preview(spark: SparkSession, data_dir: str, count: int = 20) -> Data
 
 
 def color_variant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product sizes whose colours or pulls disagree in a measure."""
+    """The product sizes whose colours or pulls disagree in a measure.
+
+    The colour merge keeps one row and so would hide these disagreements.
+    """
     return feed_audit.variant_conflicts(feed.normalize_feed(_feed(spark, data_dir)))
 
 
@@ -86,12 +112,19 @@ def approx_brand_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_size_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market's quartiles of each measure per category, gender and size label."""
+    """The market's quartiles of each measure per category, gender and size label.
+
+    It says what a label such as 95 means in practice, and is the yardstick for outliers and gaps.
+    """
     return standards.standard_sizes(_garments(spark, data_dir))
 
 
 def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures far from what their category and size usually have."""
+    """The measures far from what their category and size usually have.
+
+    A value more than three interquartile ranges outside the quartiles is most likely an entry
+    mistake, and would distort the ease that is learned from it.
+    """
     return _outliers(spark, data_dir).drop("low_cm", "high_cm")
 
 
@@ -101,34 +134,52 @@ def measure_unit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_measure_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each garment with its gaps filled by the usual values of its category and size."""
+    """Each garment with its gaps filled by the usual values of its category and size.
+
+    A measure is filled only if at least half of the garment's peers have it.
+    """
     garments = _stored_measures(spark, data_dir)
     return standards.fill_measures(garments, standards.standard_sizes(garments))
 
 
 def size_grading_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each measure grows from one numeric size of a product to the next."""
+    """How each measure grows from one numeric size of a product to the next.
+
+    A step that ``shrinks`` points to sizes that were swapped or mistyped.
+    """
     return standards.grading_steps(_garments(spark, data_dir))
 
 
 def letter_size_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numeric size that each letter size comes closest to at the chest and at the waist."""
+    """The numeric size that each letter size comes closest to at the chest and at the waist.
+
+    With it, garments that are labelled in letters can be offered to people who state a number.
+    """
     usual = standards.standard_sizes(_garments(spark, data_dir), ["chest", "waist"])
     return standards.convert_letter_sizes(usual)
 
 
 def equivalent_garments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each garment, the most similar one of another brand."""
+    """For each garment, the most similar one of another brand.
+
+    Someone who knows their size in one brand can take the match's size in the other.
+    """
     return matching.equivalents(_garments(spark, data_dir))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of product ids that are one garment filed several times."""
+    """The groups of product ids that are one garment filed several times.
+
+    Ids belong together if a chain of shared listings, or of equal brands and names, connects them.
+    """
     return matching.families(_feed(spark, data_dir))
 
 
 def listing_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The current state of every listing, merged month by month into a stored table."""
+    """The current state of every listing, merged month by month into a stored table.
+
+    The latest pull wins even if it is unusable, because the table mirrors what the shop shows.
+    """
     source = table_path(data_dir, "garment_feed")
     return incremental.upsert_listings(spark, source, output_folder(spark, output))
 
@@ -136,14 +187,20 @@ def listing_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 def listing_measure_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each listing's size and measures as validity periods."""
+    """Each listing's size and measures as validity periods.
+
+    They tell what a listing said at any time. The current period has no ``valid_to``.
+    """
     return publish_table(history.listing_versions(_feed(spark, data_dir)), output, "history")
 
 
 def product_incremental_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The assembled products, merged month by month into a stored table."""
+    """The assembled products, merged month by month into a stored table.
+
+    The result equals ``product_assembly``, but a run cleans only the months that have changed.
+    """
     source = table_path(data_dir, "garment_feed")
     return incremental.merge_products(spark, source, output_folder(spark, output))
 

@@ -19,7 +19,11 @@ from hemwise.sources.tables import read_table, table_path
 
 
 def size_prediction_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A recommended size for every request, from measures alone."""
+    """A recommended size for every request, from measures alone.
+
+    It is the size that comes nearest to the user's body plus the usual ease of its category. Since
+    no purchases are needed, it also serves new users and new products.
+    """
     names = ("fit_requests", "user_sizes", "garment_feed", "wearers")
     paths = (table_path(data_dir, name) for name in names)
     return predict_sizes(spark, *paths, output_folder(spark, output))
@@ -35,22 +39,34 @@ def recommendation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cold_start_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which requests lack the purchase history that collaborative filtering needs."""
+    """Which requests lack the purchase history that collaborative filtering needs.
+
+    A request is cold if its user or its product had no fitting purchase before it.
+    """
     return purchase_histories(read_table(spark, data_dir, "fit_requests"))
 
 
 def purchase_fit_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The fit errors of every purchase, against the buyer's measures at that time."""
+    """The fit errors of every purchase, against the buyer's measures at that time.
+
+    With the buyers' verdicts, these are the examples that the fit models learn from.
+    """
     return publish_table(_purchases(spark, data_dir).drop("garment", "body"), output, "purchases")
 
 
 def verdicts_by_ease(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At which fit errors buyers call a garment small, fitting or large, per category."""
+    """At which fit errors buyers call a garment small, fitting or large, per category.
+
+    The bands with the highest ``fit_share`` are the ease that buyers really want.
+    """
     return verdict_bands(_purchases(spark, data_dir))
 
 
 def ease_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The straight lines from buyers' measures to the garment measures that fitted them."""
+    """The straight lines from buyers' measures to the garment measures that fitted them.
+
+    A slope near 1 confirms that one ease serves small and large bodies alike.
+    """
     return publish_table(looseness.fit_lines(_purchases(spark, data_dir)), output, "lines")
 
 
@@ -59,20 +75,30 @@ def brand_user_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return looseness.brand_and_user_offsets(_purchases(spark, data_dir))
 
 
-def fit_verdict_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The verdicts predicted for the held-out purchases by a model of the earlier ones."""
+def fit_verdict_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = holdout.CUTOFF
+) -> DataFrame:
+    """The verdicts predicted for the held-out purchases by a model of the earlier ones.
+
+    The model is a decision tree over the fit errors. Purchases from ``cutoff`` on are held out.
+    """
     rated = _purchases(spark, data_dir).where(F.col("verdict").isin(*VERDICTS))
-    earlier, later = _split(rated, "verdict", "category", *ERROR_COLUMNS)
+    earlier, later = _split(rated, cutoff, "verdict", "category", *ERROR_COLUMNS)
     model = VerdictModel.fit(earlier)
     with publish(spark, output) as run:
         model.save(run)
         return _evaluated(run, model.predict(later), "verdict", "predicted_verdict")
 
 
-def top_size_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The top sizes predicted from the bodies of the held-out buyers."""
+def top_size_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = holdout.CUTOFF
+) -> DataFrame:
+    """The top sizes predicted from the bodies of the held-out buyers.
+
+    The model needs only a body and a gender. Purchases from ``cutoff`` on are held out.
+    """
     tops = fitting_tops(_purchases(spark, data_dir))
-    earlier, later = _split(tops, "bought_size", "gender", "body")
+    earlier, later = _split(tops, cutoff, "bought_size", "gender", "body")
     model = TopSizeModel.fit(earlier)
     with publish(spark, output) as run:
         model.save(run)
@@ -80,11 +106,14 @@ def top_size_model(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def collaborative_size_predict(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = holdout.CUTOFF
 ) -> DataFrame:
-    """The sizes predicted for the held-out fitting purchases from the earlier ones alone."""
+    """The sizes predicted for the held-out fitting purchases from the earlier ones alone.
+
+    No measure is used, so both the user and the product must have been part of a purchase before.
+    """
     purchases = collaborative.fitting_purchases(read_table(spark, data_dir, "fit_requests"))
-    predictions = collaborative.predict_from_history(*holdout.split_by_time(purchases))
+    predictions = collaborative.predict_from_history(*holdout.split_by_time(purchases, cutoff))
     with publish(spark, output) as run:
         return _evaluated(run, predictions, "bought_size", "predicted_size")
 
@@ -111,9 +140,9 @@ def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured_purchases(*_inputs(spark, data_dir))
 
 
-def _split(purchases: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+def _split(purchases: DataFrame, cutoff: str, *columns: str) -> tuple[DataFrame, DataFrame]:
     stored = materialize(purchases.select("request_id", "requested_at", *columns))
-    return holdout.split_by_time(stored)
+    return holdout.split_by_time(stored, cutoff)
 
 
 def _evaluated(run: Run, predictions: DataFrame, actual: str, predicted: str) -> DataFrame:

@@ -15,33 +15,48 @@ from hemwise.streaming import charts, feed, users
 def stream_garment_dedup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """One current garment per product and size of the arriving feed."""
+    """One current garment per product and size of the arriving feed.
+
+    The table ends up equal to ``feed_color_dedup``, in whatever order the rows arrive.
+    """
     pulls = stream_table(spark, data_dir, "garment_feed")
     return feed.current_garments(pulls, output_folder(spark, output)).catch_up()
 
 
 def stream_fit_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The mean fit errors of every arriving men's T-shirt listing."""
+    """The mean fit errors of every arriving men's T-shirt listing.
+
+    Each pull is scored once against the known wearers of its size, however often it is delivered.
+    """
     pulls = stream_table(spark, data_dir, "garment_feed")
     wearers = read_table(spark, data_dir, "wearers")
     return feed.listing_scores(pulls, wearers, output_folder(spark, output)).catch_up()
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The arriving feed's daily numbers of accepted and rejected rows."""
+    """The arriving feed's daily numbers of accepted and rejected rows.
+
+    A jump in one outcome shows the day on which a shop's export broke.
+    """
     pulls = stream_table(spark, data_dir, "garment_feed")
     return feed.daily_quality(pulls, output_folder(spark, output)).catch_up()
 
 
 def stream_latest_body(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every adult's current measures as new entries arrive."""
+    """Every adult's current measures as new entries arrive.
+
+    An entry that arrives late is counted, but does not replace a newer one.
+    """
     entries = stream_table(spark, data_dir, "user_sizes")
     known = read_table(spark, data_dir, "app_users")
     return users.latest_bodies(entries, known, output_folder(spark, output)).catch_up()
 
 
 def stream_size_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The measurement names of the arriving size charts, with where each was first seen."""
+    """The measurement names of the arriving size charts, with where each was first seen.
+
+    A name that is new and already common is one to add to the mapping.
+    """
     pages = stream_table(spark, data_dir, "size_charts")
     return charts.current_keys(pages, output_folder(spark, output)).catch_up()
 
@@ -62,6 +77,9 @@ def stream_size_requests(
 def stream_misfit_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The products that most buyers of a four-week period found small, or found large."""
+    """The products that most buyers of a four-week period found small, or found large.
+
+    An alert takes at least three verdicts, and suggests that the product's measures are wrong.
+    """
     requests = stream_table(spark, data_dir, "fit_requests")
     return users.misfit_alerts(requests, output_folder(spark, output)).catch_up()

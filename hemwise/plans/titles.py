@@ -13,14 +13,20 @@ from hemwise.streaming.charts import chart_categories
 
 
 def title_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled titles as hashed term-frequency vectors."""
+    """The labelled titles as hashed term-frequency vectors.
+
+    These are the classifier's inputs: word counts in 10,000 buckets, without a vocabulary.
+    """
     return category.term_vectors(read_table(spark, data_dir, "study_titles"))
 
 
 def category_cross_validation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Five-fold predictions for the labelled titles. Confusion counts and accuracy are stored."""
+    """Five-fold predictions for the labelled titles. Confusion counts and accuracy are stored.
+
+    Each title is labelled by a model that has not seen it, which gives an honest accuracy.
+    """
     predictions = category.cross_validate(read_table(spark, data_dir, "study_titles"))
     with publish(spark, output) as run:
         stored = run.write("predictions", predictions)
@@ -32,7 +38,10 @@ def category_cross_validation(
 def category_predict(
     spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """A category for every crawled title, and whether the stated category disagrees."""
+    """A category for every crawled title, and whether the stated category disagrees.
+
+    It uses the classifier under ``model_path``, or first trains one on the labelled titles.
+    """
     titled = read_table(spark, data_dir, "raw_garments").where(F.col("title").isNotNull())
     predicted = category.with_predicted_label(titled, _saved_model(spark, data_dir, model_path))
     compared = with_stated_label(predicted, read_table(spark, data_dir, "category_labels")).select(
@@ -47,7 +56,10 @@ def category_predict(
 def stream_category_predict(
     spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """A category for the title of every arriving size chart."""
+    """A category for the title of every arriving size chart.
+
+    It uses the classifier under ``model_path``, or first trains one on the labelled titles.
+    """
     charts = stream_table(spark, data_dir, "size_charts")
     model = _saved_model(spark, data_dir, model_path)
     return chart_categories(charts, model, output_folder(spark, output)).catch_up()

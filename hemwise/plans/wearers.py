@@ -22,29 +22,45 @@ def fit_error_bottoms(
     sex: str = "f",
     size_column: str = "bottom_size",
 ) -> DataFrame:
-    """The fit errors of women's jeans, slacks and skirts against each wearer's bottom size."""
+    """The fit errors of women's jeans, slacks and skirts against each wearer's bottom size.
+
+    An error is the garment's measure minus the wearer's, and 0 where the garment lacks the measure.
+    """
     garments, wearers = _inputs(spark, data_dir)
     chosen = select_products(assemble_products(garments), categories, genders)
     return product_fit_errors(chosen, wearers, sex, size_column).drop("gender")
 
 
 def ease_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """How much larger than the body a fitting garment is, per category, gender and measure."""
+    """How much larger than the body a fitting garment is, per category, gender and measure.
+
+    It is learned from the known wearers and the garments of their sizes, and is all that a
+    recommendation from measures needs.
+    """
     return publish_table(ease.learn_ease(*_inputs(spark, data_dir)), output, "ease_profile")
 
 
 def approx_ease_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual range of the ease per category, gender and measure."""
+    """The usual range of the ease per category, gender and measure.
+
+    Unlike the profile's mean, percentiles are not moved by a few measures in the wrong unit.
+    """
     return ease.ease_percentiles(*_inputs(spark, data_dir))
 
 
 def product_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each product fits the known wearers of its sizes."""
+    """How each product fits the known wearers of its sizes.
+
+    ``tight_pairs`` counts the cases in which the garment is smaller than the wearer.
+    """
     return ease.summarize_product_fit(*_inputs(spark, data_dir))
 
 
 def brand_size_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how much each brand runs large or small compared with its categories."""
+    """By how much each brand runs large or small compared with its categories.
+
+    A positive ``bias_cm`` means more ease than is usual.
+    """
     garments, wearers = _inputs(spark, data_dir)
     garments = materialize(garments.select("brand", *CUT_COLUMNS))
     return ease.brand_bias(garments, wearers, ease.learn_ease(garments, wearers))
@@ -56,14 +72,20 @@ def wearer_best_size(
     categories: Sequence[str] = (T_SHIRTS,),
     genders: Sequence[str] = ("male",),
 ) -> DataFrame:
-    """For every wearer and men's T-shirt, the size with the smallest total fit error."""
+    """For every wearer and men's T-shirt, the size with the smallest total fit error.
+
+    ``is_known_size`` tells whether that is the size which the wearer really takes.
+    """
     garments, wearers = _inputs(spark, data_dir)
     chosen = select_products(assemble_products(garments), categories, genders)
     return wardrobe.best_sizes(chosen, wearers)
 
 
 def wearer_top_garments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Each wearer's closest-fitting garments of every category that are not too tight."""
+    """Each wearer's closest-fitting garments of every category that are not too tight.
+
+    Shoulder and chest decide, whatever the size label says.
+    """
     return wardrobe.closest_garments(*_inputs(spark, data_dir), count)
 
 

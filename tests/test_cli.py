@@ -1,5 +1,8 @@
 """The command line."""
 
+import inspect
+from pathlib import Path
+
 import pytest
 
 from hemwise import cli
@@ -16,6 +19,13 @@ def test_every_command_explains_itself(capsys, kind, commands):
         assert command.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_manual_describes_every_query():
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for query in cli.QUERIES:
+        description = inspect.getdoc(query).replace("``", "`")
+        assert f"### `{query.__name__}`\n\n{description}\n" in manual
+
+
 def test_parameters_become_arguments():
     line = "job fit_errors feed wearers out --genders male female --size-column bottom_size"
     options = cli.parse_arguments(line.split())
