@@ -1,28 +1,35 @@
-"""A size for every request: from purchase history where there is one, else from measures."""
+"""A size for as many requests as possible, from measures and from purchase history together."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.fitting.recommend import QUESTION_COLUMNS, recommend_sizes
 from hemwise.models.collaborative import predict_from_history
-from hemwise.sources.scratch import materialize
+
+METHODS = ("measures", "history")
 
 
 def answer_requests(
-    requests: DataFrame, history: DataFrame, user_sizes: DataFrame, offers: DataFrame
+    requests: DataFrame, history: DataFrame, user_sizes: DataFrame, offers: DataFrame, prefer: str
 ) -> DataFrame:
-    """Each request once, with a ``size_label`` and the ``method`` that gave it.
+    """Each request once, with a ``size_label`` and the ``method`` that gave it, or with nulls.
 
-    The method is ``history`` where both the user and the product have fitting purchases in
-    ``history``, and ``measures`` for a cold start. Only the latter can fail, with the reason in
-    ``outcome``.
+    ``measures`` can answer where the user and the product have been measured, and ``history`` where
+    both have fitting purchases in ``history``. ``prefer`` decides where both can.
     """
+    if prefer not in METHODS:
+        raise ValueError(f"prefer must be one of {METHODS}, not {prefer!r}.")
     questions = requests.select(*QUESTION_COLUMNS)
-    warm = materialize(predict_from_history(history, questions.distinct()))
-    cold = questions.distinct().join(warm, "request_id", "left_anti")
-    by_history = warm.withColumns(
-        {"method": F.lit("history"), "outcome": F.lit("ok"), "size_label": F.col("predicted_size")}
+    by_measures = recommend_sizes(questions, user_sizes, offers)
+    by_history = predict_from_history(history, questions.distinct())
+    both = by_measures.withColumnRenamed("size_label", "measures").join(
+        by_history.select("request_id", F.col("predicted_size").alias("history")),
+        "request_id",
+        "left",
+    )
+    methods = sorted(METHODS, key=lambda method: method != prefer)
+    return both.select(
+        *QUESTION_COLUMNS,
+        F.coalesce(*methods).alias("size_label"),
+        F.coalesce(*(F.when(F.isnotnull(method), method) for method in methods)).alias("method"),
     )
-    by_measures = recommend_sizes(cold, user_sizes, offers).withColumn("method", F.lit("measures"))
-    answer = [*QUESTION_COLUMNS, "method", "outcome", "size_label"]
-    return by_history.select(answer).union(by_measures.select(answer))

@@ -118,14 +118,21 @@ def collaborative_size_predict(
         return _evaluated(run, predictions, "bought_size", "predicted_size")
 
 
-def open_request_sizes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A size for every request without a purchase: by history if possible, else by measures."""
+def open_request_sizes(
+    spark: SparkSession, data_dir: str, output: str | None = None, prefer: str = "measures"
+) -> DataFrame:
+    """A size for every request without a purchase, by measures or by purchase history.
+
+    Each method answers some requests that the other cannot. ``prefer`` names the one that counts
+    where both can: ``measures``, or ``history`` once users have bought enough to make it better.
+    """
     requests, user_sizes, garments = _inputs(spark, data_dir)
     unbought = requests.where(F.col("bought_size").isNull())
     history = collaborative.fitting_purchases(requests)
     with publish(spark, output) as run:
         offers = store_offers(run, garments, read_table(spark, data_dir, "wearers"))
-        return run.write("answers", hybrid.answer_requests(unbought, history, user_sizes, offers))
+        answers = hybrid.answer_requests(unbought, history, user_sizes, offers, prefer)
+        return run.write("answers", answers)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from hemwise.fitting.bodies import adults
 from hemwise.fitting.recommend import QUESTION_COLUMNS, recommend_sizes
+from hemwise.operators.joins import lookup
 from hemwise.schemas import USER_MEASURES, VERDICTS
 from hemwise.sources.batch_table import BatchTable
 from hemwise.sources.scratch import scratch_path, scratch_scope
@@ -53,7 +54,9 @@ def size_answers(
             path = scratch_path(spark, "batch")
             batch.write.parquet(path)
             stored = read_parquet(spark, path, questions.schema)
-            table.merge(batch_id, recommend_sizes(stored, user_sizes, offers))
+            bodies = _asked_about(user_sizes, stored, "user_id")
+            products = _asked_about(offers, stored, "product_id")
+            table.merge(batch_id, recommend_sizes(stored, bodies, products))
 
     return per_batch(questions, output, table, store)
 
@@ -90,3 +93,8 @@ def misfit_alerts(
         return raised.select(*key, "direction", F.greatest(*misfits).alias("misfits"), "verdicts")
 
     return StreamJob(job.writer, alerts)
+
+
+def _asked_about(table: DataFrame, questions: DataFrame, key: str) -> DataFrame:
+    """The rows that a batch refers to. For a small batch, the others are never shuffled."""
+    return lookup(table, questions.select(key).distinct(), [key], "left_semi")

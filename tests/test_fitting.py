@@ -3,6 +3,8 @@
 import json
 import math
 
+import pytest
+
 from hemwise.catalog.feed import assemble_products, feed_garments
 from hemwise.fitting import errors, requests
 from hemwise.plans.purchases import open_request_sizes, size_prediction_job
@@ -102,20 +104,19 @@ def test_the_recommended_size_leaves_the_usual_ease(spark, tmp_path):
     )
 
 
-def test_open_requests_use_history_where_there_is_one(spark, tmp_path):
-    unbought = [request(at, user_id=at, bought_size=None, verdict=None) for at in (1, 2, 3)]
+@pytest.mark.parametrize(("prefer", "size"), [("measures", "95"), ("history", "100")])
+def test_open_requests_are_answered_by_whichever_method_can(spark, tmp_path, prefer, size):
+    bought = [request(10 + at, user_id=at, bought_size="100") for at in (1, 3)]
+    unbought = [request(at, user_id=at, bought_size=None, verdict=None) for at in (1, 2, 3, 4)]
     data_dir = write_tables(
         tmp_path,
         garment_feed=TWO_SIZES,
         wearers=[wearer(1)],
         user_sizes=[entry(1), entry(2, user_id=2)],
-        fit_requests=[request(0, bought_size="100"), *unbought, *unbought],
+        fit_requests=bought + unbought * 2,
     )
+    answers = open_request_sizes(spark, data_dir, prefer=prefer)
     assert_rows(
-        open_request_sizes(spark, data_dir).select("request_id", "method", "outcome", "size_label"),
-        [
-            (1, "history", "ok", "100"),
-            (2, "measures", "ok", "95"),
-            (3, "measures", "no_body", None),
-        ],
+        answers.select("request_id", "size_label", "method"),
+        [(1, size, prefer), (2, "95", "measures"), (3, "100", "history"), (4, None, None)],
     )

@@ -30,7 +30,9 @@ def merges(monkeypatch):
     return seen
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize(
+    "query", [feed.listing_upsert, feed.product_incremental_merge, crawl.measure_labels_append]
+)
 def test_a_stopped_job_resumes_with_the_remaining_months(spark, odd_dir, tmp_path, merges, query):
     merges["2024-02"] = None
     with pytest.raises(InterruptedError):
