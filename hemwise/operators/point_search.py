@@ -127,6 +127,7 @@ def _with_columns(table: pa.Table, **columns) -> pa.Table:
 
 
 def _close_pairs(queries: pa.Table, candidates: pa.Table, count: int, reach: np.ndarray) -> list:
+    """Per leaf, arrays of query rows, candidate rows and distances that hold all best matches."""
     here, there = coordinates(queries), coordinates(candidates)
     groups = _codes(queries["group"], candidates["group"])
     owners = _codes(queries["owner"], candidates["owner"])
@@ -134,7 +135,12 @@ def _close_pairs(queries: pa.Table, candidates: pa.Table, count: int, reach: np.
     tree = KdTree(there, _LEAF_POINTS)
 
     def compare(leaf: int, rows: np.ndarray) -> tuple:
-        members, column = tree.members[leaf], rows[:, None]
+        """The leaf's eligible points within reach of the queries, whose reach shrinks to suit."""
+        members = tree.members[leaf]
+        if np.ptp(owners[1][members]) == 0:
+            # Where one owner fills a whole region, its own queries pass through without comparing.
+            rows = rows[owners[0][rows] != owners[1][members[0]]]
+        column = rows[:, None]
         eligible = (
             (groups[0][column] == groups[1][members])
             & (owners[0][column] != owners[1][members])

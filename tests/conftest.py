@@ -13,8 +13,6 @@ def spark(tmp_path_factory):
     # Started outside the repository, the Python workers lack the package, as on a bare cluster.
     with pytest.MonkeyPatch.context() as patch:
         patch.chdir(tmp_path_factory.mktemp("session"))
-        # The tables are too small to repay the JVM's optimizing compiler.
-        patch.setenv("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
         session = get_session("tests", local_settings(8) | scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
