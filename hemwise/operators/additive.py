@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.operators.joins import lookup
-from hemwise.sources.scratch import materialize, materialize_with
+from hemwise.sources.scratch import LoopState, materialize_with
 
 
 class Side(NamedTuple):
@@ -93,10 +93,11 @@ def _solve(system: _System, tolerance: float, max_steps: int) -> DataFrame:
     """Conjugate gradients: ``offset`` moves along ``direction``, whose image is ``effect``."""
     residual, probe, image = F.col("residual"), F.col("probe"), F.col("image")
     zeros = dict.fromkeys(["offset", "direction", "effect"], F.lit(0.0))
-    levels = materialize(system.start()).withColumns(zeros)
+    state = LoopState()
+    levels = state.advance(system.start()).withColumns(zeros)
     energy = curvature = 0.0
     for _ in range(max_steps):
-        levels, sums = materialize_with(
+        levels, sums = state.advance_with(
             system.with_probe(levels),
             energy=F.sum(residual * probe),
             curvature=F.sum(image * probe),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.operators.joins import lookup
-from hemwise.sources.scratch import materialize
+from hemwise.sources.scratch import LoopState
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+    state = LoopState()
+    links = state.advance(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = state.advance(_small_star(_large_star(links)))
     return links.toDF("node", "root")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_KEYS = 2_000_000
 SALTS = 256
 
 _ROUTE = "_route"
@@ -25,6 +26,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table, [*on, _ROUTE], how).drop(_ROUTE)
 
 
+def lookup_narrow(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup` of wide rows in a stored table that has a few columns of fixed width.
+
+    The table is counted, and if it is small enough to broadcast, the wide rows stay where they are.
+    """
+    if table.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(table), list(on), how)
+    return lookup(rows, table, on, how)
+
+
 def join_panel(rows: DataFrame, panel: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join with a panel of narrow rows on a key with few values, such as sex and size.
 

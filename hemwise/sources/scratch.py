@@ -5,7 +5,7 @@ the application ends, or until the end of the :func:`scratch_scope` that they we
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -46,12 +46,48 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also returning aggregates that are taken while the rows are written."""
+    return _write_with(rows, scratch_path(rows.sparkSession, "table"), aggregates)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return write_table(compute(), path)
+
+
+class LoopState:
+    """The table that a loop carries from pass to pass. Only its latest version is kept."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next version, which may be computed from the previous one, and remove that."""
+        return self.advance_with(rows)[0]
+
+    def advance_with(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """:meth:`advance`, also returning aggregates that are taken while the rows are written."""
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession)
+        stored = _write_with(rows, f"{self._folder.path}/table", aggregates)
+        if previous:
+            previous.remove()
+        return stored
+
+
+def _write_with(
+    rows: DataFrame, path: str, aggregates: dict[str, Column]
+) -> tuple[DataFrame, dict]:
+    if not aggregates:
+        return write_table(rows, path), {}
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return write_table(rows.observe(observation, *named), path), observation.get
 
 
 def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    if enclosing := _scope.get():
+        return TemporaryFolder(spark, enclosing.path)
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared and not context.master.startswith("local"):
