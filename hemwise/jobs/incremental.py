@@ -1,14 +1,13 @@
 """Jobs that bring a stored table up to date, one calendar month of their input at a time.
 
-A month is known by its name and its number of rows. A rerun therefore skips the months that are
-merged already, and takes a month up again if late rows have been added to it.
+A run reads only the files that have arrived since the last complete run, and reads them once. A
+batch is one month of those files and is named after both, so a stopped run resumes with the months
+that are left. If more files have come meanwhile, its months are merged again, which does no harm.
 """
 
-from collections.abc import Callable, Sequence
-from datetime import date
-from typing import NamedTuple
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,23 +17,12 @@ from hemwise.catalog.crawl import as_shapes, crawl_girths
 from hemwise.catalog.feed import product_columns
 from hemwise.schemas import BODY_MEASURES, GARMENT_FEED, RAW_GARMENTS
 from hemwise.sources.batch_table import BatchTable
-from hemwise.sources.scratch import materialize
+from hemwise.sources.deliveries import new_delivery
+from hemwise.sources.folders import list_names
+from hemwise.sources.scratch import scratch_path, scratch_scope
 from hemwise.sources.tables import read_parquet, small_table
 
 
-class _Month(NamedTuple):
-    """A month of input, and when the first and the last file that hold its rows were written."""
-
-    first_day: date
-    rows: int
-    first_written: int
-    last_written: int
-
-    @property
-    def batch_id(self) -> str:
-        return f"{self.first_day:%Y-%m}-{self.rows}"
-
-
 def listing_table(spark: SparkSession, output: str) -> BatchTable:
     """The table that :func:`upsert_listings` keeps. It can be read while the job runs."""
     states = history.as_listing_states(small_table(spark, [], GARMENT_FEED))
@@ -56,68 +44,52 @@ def shape_table(spark: SparkSession, output: str) -> BatchTable:
 
 def upsert_listings(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Keep the latest pull of every listing, with the time at which it was first seen."""
-    return _merge_feed(feed, listing_table(spark, output), history.as_listing_states)
+    listings = listing_table(spark, output)
+    return _catch_up(listings, feed, GARMENT_FEED, history.as_listing_states, "fetched_at")
 
 
 def merge_products(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Keep the assembled products current without going back to earlier months of the feed."""
-    products = _merge_feed(feed, product_table(spark, output), history.as_product_states)
+    table = product_table(spark, output)
+    products = _catch_up(table, feed, GARMENT_FEED, history.as_product_states, "last_fetched_at")
     return products.select(*product_columns(), "last_fetched_at")
 
 
 def extend_shape_book(spark: SparkSession, crawl: str, output: str) -> DataFrame:
-    """Give the shapes that each month's crawl brings the next free codes. Codes never change.
-
-    The pending months are scanned together, and their new codes are appended month by month.
-    """
+    """Give the shapes that each month's crawl brings the next free codes. Codes never change."""
     book = shape_table(spark, output)
-    lines = read_parquet(spark, crawl, RAW_GARMENTS)
-    if months := _pending_months(lines, "crawled_at", book):
-        codes = materialize(_new_codes(_rows_of(lines, "crawled_at", months), book.read()))
-        for month in months:
-            book.merge(month.batch_id, codes.where(F.col("first_month") == month.first_day))
-    return book.read()
-
-
-def _new_codes(lines: DataFrame, known: DataFrame) -> DataFrame:
-    new_shapes = (
-        as_shapes(crawl_girths(lines))
-        .groupBy(*BODY_MEASURES)
-        .agg(F.min(F.trunc("crawled_at", "month")).alias("first_month"))
-        .where(F.col("shoulder").isNotNull())
-        .join(known, list(BODY_MEASURES), "left_anti")
-    )
-    return number_shapes(new_shapes, first=known.count() + 1, after=["first_month"])
-
-
-def _merge_feed(
-    feed: str, table: BatchTable, prepare: Callable[[DataFrame], DataFrame]
+
+    def new_codes(lines: DataFrame) -> DataFrame:
+        known = book.read()
+        new_shapes = (
+            as_shapes(crawl_girths(lines))
+            .groupBy(*BODY_MEASURES)
+            .agg(F.min(F.trunc("crawled_at", "month")).alias("first_month"))
+            .where(F.col("shoulder").isNotNull())
+            .join(known, list(BODY_MEASURES), "left_anti")
+        )
+        return number_shapes(new_shapes, first=known.count() + 1, after=["first_month"])
+
+    return _catch_up(book, crawl, RAW_GARMENTS, new_codes, "first_month")
+
+
+def _catch_up(
+    table: BatchTable,
+    source: str,
+    schema: StructType,
+    changes_of: Callable[[DataFrame], DataFrame],
+    time_column: str,
 ) -> DataFrame:
-    pulls = read_parquet(table.spark, feed, GARMENT_FEED)
-    for month in _pending_months(pulls, "fetched_at", table):
-        table.merge(month.batch_id, prepare(_rows_of(pulls, "fetched_at", [month])))
-    table.compact()
+    """Merge the changes that the source's new files bring, by the month of their time column."""
+    spark = table.spark
+    if delivery := new_delivery(spark, source, f"{table.path}/ledger"):
+        with scratch_scope(spark):
+            changes, staged = changes_of(delivery.read(schema)), scratch_path(spark, "months")
+            month = F.substring(F.col(time_column).cast("string"), 1, len("yyyy-mm"))
+            changes.withColumn("month", month).write.partitionBy("month").parquet(staged)
+            for folder in list_names(spark, staged):
+                if folder.startswith("month="):
+                    batch = read_parquet(spark, f"{staged}/{folder}", changes.schema)
+                    table.merge(f"{folder.removeprefix('month=')}-{delivery.name}", batch)
+        delivery.mark_done()
     return table.read()
-
-
-def _pending_months(rows: DataFrame, time_column: str, table: BatchTable) -> list[_Month]:
-    """The months that are not merged, oldest first. Only the time column is read to find them."""
-    inventory = rows.groupBy(F.trunc(time_column, "month")).agg(
-        F.count("*"), F.min(_written_at()), F.max(_written_at())
-    )
-    months, merged = sorted(map(_Month._make, inventory.collect())), table.batches()
-    return [month for month in months if month.batch_id not in merged]
-
-
-def _rows_of(rows: DataFrame, time_column: str, months: Sequence[_Month]) -> DataFrame:
-    """The rows of some months. Files written before or after all of theirs are not opened."""
-    first = min(month.first_written for month in months)
-    last = max(month.last_written for month in months)
-    # Passed as one value, the months leave the generated code the same from batch to batch.
-    first_days = F.lit([month.first_day for month in months])
-    in_months = F.array_contains(first_days, F.trunc(time_column, "month"))
-    return rows.where(_written_at().between(first, last) & in_months)
-
-
-def _written_at() -> Column:
-    return F.unix_micros("_metadata.file_modification_time")

@@ -13,10 +13,12 @@ from hemwise.sources.tables import small_table
 
 Fold = Callable[[DataFrame], DataFrame]
 
-_WHOLE, _CHANGES = "whole", "changes"
+_CHANGES, _WHOLE, _TAIL = "changes", "whole", "tail"
 
 
 class _Commit(NamedTuple):
+    """``batch`` is a batch's id, or for a rewritten tail the number of folders before it."""
+
     number: str
     kind: str
     folder: str
@@ -30,10 +32,10 @@ class BatchTable:
     ``fold`` reduces rows to one per key, and must give the same result when it is applied to its
     own partial results. Without it, batches are appended.
 
-    A merge writes only the batch's own folded rows, so its cost does not grow with the table, and
-    :meth:`read` folds the pending changes in. After ``max_pending`` batches the table is rewritten
-    whole. Written files count only once an empty file in ``commits/`` names them, so a merge that
-    stops half-way leaves the table as it was.
+    A merge writes only the batch's own folded rows, and :meth:`read` folds all live folders. More
+    than ``max_pending`` folders of as many batches each are rewritten as one, so both the number of
+    folders and the rewrites of a row grow with the logarithm of the batches. Written files count
+    only once an empty file in ``commits/`` names them, so a stopped merge changes nothing.
     """
 
     spark: SparkSession
@@ -48,37 +50,50 @@ class BatchTable:
 
     def merge(self, batch_id: str, rows: DataFrame) -> None:
         """Merge a batch, unless one with this id was merged before."""
-        if batch_id in self.batches():
+        log = self._commits()
+        if any(commit.kind == _CHANGES and commit.batch == batch_id for commit in log):
             return
-        self._commit(_CHANGES, batch_id, self.fold(rows) if self.fold else rows)
-        if self.fold and len(self._live_folders()) > self.max_pending:
-            self.compact()
+        self._commit(log, _CHANGES, batch_id, self.fold(rows) if self.fold else rows)
+        while (sizes := [size for _, size in _live(log)]).count(sizes[-1]) > self.max_pending:
+            self._rewrite(log, sizes.index(sizes[-1]))
 
     def compact(self) -> None:
         """Rewrite the table with all changes folded in, so that reading it is a plain scan."""
-        if len(self._live_folders()) > 1:
-            self._commit(_WHOLE, "all", self.read())
+        if len(_live(log := self._commits())) > 1:
+            self._rewrite(log, 0)
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        folders = self._live_folders()
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        if self.fold and len(folders) > 1:
-            return self.fold(rows).select(self.schema.names)
-        return rows
+        return self._read(self._commits(), 0)
 
     def _commits(self) -> list[_Commit]:
         names = list_names(self.spark, f"{self.path}/commits")
         return [_Commit(*name.split("_", 3)) for name in names]
 
-    def _live_folders(self) -> list[str]:
-        commits = self._commits()
-        start = max((at for at, commit in enumerate(commits) if commit.kind == _WHOLE), default=0)
-        return [f"{self.path}/data/{commit.folder}" for commit in commits[start:]]
+    def _read(self, log: list[_Commit], first: int) -> DataFrame:
+        folders = [f"{self.path}/data/{folder}" for folder, _ in _live(log)[first:]]
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return self.fold(rows).select(self.schema.names) if self.fold and folders[1:] else rows
+
+    def _rewrite(self, log: list[_Commit], first: int) -> None:
+        self._commit(log, _TAIL if first else _WHOLE, str(first), self._read(log, first))
 
-    def _commit(self, kind: str, batch_id: str, rows: DataFrame) -> None:
-        commit = _Commit(f"{len(self._commits()):010d}", kind, uuid4().hex, batch_id)
+    def _commit(self, log: list[_Commit], kind: str, batch: str, rows: DataFrame) -> None:
+        commit = _Commit(f"{len(log):010d}", kind, uuid4().hex, batch)
         rows.select(self.schema.names).write.parquet(f"{self.path}/data/{commit.folder}")
         touch(self.spark, f"{self.path}/commits/{'_'.join(commit)}")
+        log.append(commit)
+
+
+def _live(log: list[_Commit]) -> list[tuple[str, int]]:
+    """The folders that make up the table, oldest first, each with its number of batches."""
+    live = []
+    for commit in log:
+        if commit.kind == _CHANGES:
+            live.append((commit.folder, 1))
+        else:
+            first = int(commit.batch) if commit.kind == _TAIL else 0
+            live[first:] = [(commit.folder, sum(size for _, size in live[first:]))]
+    return live

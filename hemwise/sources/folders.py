@@ -3,6 +3,8 @@
 They go through the session's Hadoop configuration, so they work on every store that Spark reads.
 """
 
+import re
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,6 +29,27 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path names an existing folder."""
+    store, location = _locate(spark, path)
+    return store.isDirectory(location)
+
+
+def as_pattern(path: str) -> str:
+    """The pattern that names just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file, decompressed if its name calls for that."""
+    store, location = _locate(spark, path)
+    compression = spark._jvm.org.apache.hadoop.io.compress
+    codec = compression.CompressionCodecFactory(store.getConf()).getCodec(location)
+    stream = store.open(location)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(size))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists. Having no content, it is never half written."""
     store, location = _locate(spark, path)

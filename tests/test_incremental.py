@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from hemwise.jobs.incremental import listing_table
 from hemwise.plans import crawl, feed
 from hemwise.sources.batch_table import BatchTable
+from hemwise.sources.deliveries import Delivery
 from tests.odd_tables import odd_tables
 from tests.rows import add_file, day, line, pull
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, assert_rows
 
+# For each job: its source, and two January rows that each add a row to its table.
+ADDITIONS = {
+    feed.listing_upsert: ("garment_feed", pull(1), pull(2)),
+    feed.product_incremental_merge: ("garment_feed", pull(1), pull(2, product_id=2)),
+    crawl.measure_labels_append: ("raw_garments", line(1), line(2, shoulder_width=0)),
+}
+
 
 @pytest.fixture
 def merges(monkeypatch):
@@ -23,16 +31,22 @@ def merges(monkeypatch):
         month = batch_id[:7]
         if seen.get(month, rows) is None:
             raise InterruptedError
-        seen[month] = rows
+        if month.startswith("2024-") and batch_id not in table.batches():
+            seen[month] = rows
         merge(table, batch_id, rows)
 
     monkeypatch.setattr(BatchTable, "merge", watched)
     return seen
 
 
-@pytest.mark.parametrize(
-    "query", [feed.listing_upsert, feed.product_incremental_merge, crawl.measure_labels_append]
-)
+def spoil(file):
+    """Corrupt a file on purpose but keep its length and time, so that only reading it fails."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+@pytest.mark.parametrize("query", ADDITIONS)
 def test_a_stopped_job_resumes_with_the_remaining_months(spark, odd_dir, tmp_path, merges, query):
     merges["2024-02"] = None
     with pytest.raises(InterruptedError):
@@ -43,6 +57,36 @@ def test_a_stopped_job_resumes_with_the_remaining_months(spark, odd_dir, tmp_pat
         assert list(merges) == left
 
 
+@pytest.mark.parametrize("query", ADDITIONS)
+def test_a_second_delivery_of_the_same_month_and_size_is_merged(spark, tmp_path, query):
+    source, *rows = ADDITIONS[query]
+    for number, row in enumerate(rows, 1):
+        data_dir = tmp_path / f"delivery {number} of 100%"
+        add_file(data_dir, source, [row]).rename(data_dir / f"{source}.parquet" / "part [1]")
+        assert query(spark, str(data_dir), str(tmp_path / "output")).count() == number
+
+
+@pytest.mark.parametrize("query", ADDITIONS)
+def test_a_late_row_opens_no_old_file_and_a_replay_changes_nothing(spark, tmp_path, query):
+    (source, first, late), output = ADDITIONS[query], str(tmp_path / "output")
+    old_file = add_file(tmp_path, source, [first])
+    query(spark, str(tmp_path), output)
+    spoil(old_file)
+    add_file(tmp_path, source, [late])
+    merged = query(spark, str(tmp_path), output).collect()
+    add_file(tmp_path, source, [first, late])
+    assert len(merged) == 2
+    assert_rows(query(spark, str(tmp_path), output), merged)
+
+
+def test_a_file_that_is_replaced_is_merged_again(spark, tmp_path):
+    for listing_id in (1, 2):
+        file = add_file(tmp_path, "garment_feed", [pull(listing_id)])
+        file.replace(file.with_name("latest.parquet"))
+        merged = feed.listing_upsert(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_rows(merged.select("listing_id"), [(1,), (2,)])
+
+
 @pytest.mark.parametrize("query", [feed.listing_upsert, feed.product_incremental_merge])
 def test_late_rows_and_months_out_of_order_are_merged(spark, tmp_path, query):
     pulls = sorted(odd_tables()["garment_feed"], key=lambda row: row["fetched_at"], reverse=True)
@@ -60,14 +104,17 @@ def test_the_last_complete_table_stays_readable_after_a_stop(spark, tmp_path, me
     assert_rows(listing_table(spark, output).read().select("color"), [("white",)])
 
 
-def test_a_batch_does_not_open_the_files_of_earlier_months(spark, tmp_path, merges):
-    january = add_file(tmp_path, "garment_feed", [pull(1)])
-    os.utime(january, (1000, 1000))
-    add_file(tmp_path, "garment_feed", [pull(2, fetched_at=day(40))])
-    feed.listing_upsert(spark, str(tmp_path))
-    # The file is corrupted on purpose, so that any attempt to read it fails.
-    january.write_bytes(bytes(january.stat().st_size))
-    assert_rows(merges["2024-02"].select("listing_id"), [(2,)])
+def test_a_first_run_decodes_the_feed_once(spark, tmp_path, monkeypatch):
+    add_file(tmp_path, "garment_feed", [pull(at, fetched_at=day(40 * at)) for at in range(3)])
+    decoded, read = spark.sparkContext.accumulator(0), Delivery.read
+
+    def counted(batches):
+        for batch in batches:
+            decoded.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Delivery, "read", lambda *args: read(*args).mapInArrow(counted, args[1]))
+    assert feed.listing_upsert(spark, str(tmp_path)).count() == decoded.value == 3
 
 
 def test_shape_codes_once_given_never_change(spark, tmp_path):

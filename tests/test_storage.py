@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from hemwise.sources.batch_table import BatchTable
 from hemwise.sources.outputs import current_run, publish, publish_table
-from hemwise.sources.scratch import materialize, materialize_with, scratch_path, scratch_scope
+from hemwise.sources.scratch import (
+    LoopState,
+    materialize,
+    materialize_result,
+    materialize_with,
+    scratch_path,
+    scratch_scope,
+)
 from hemwise.sources.tables import small_table
 from tests.support import assert_rows
 
@@ -57,6 +64,15 @@ def test_each_batch_is_merged_once_also_across_compactions(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_an_appended_table_is_compacted_in_tiers(spark, tmp_path):
+    table, folders = BatchTable(spark, str(tmp_path), counts(spark).schema, max_pending=1), []
+    for batch in range(7):
+        table.merge(str(batch), counts(spark, same=batch))
+        folders.append({Path(file).parent for file in table.read().inputFiles()})
+    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2, 3] and folders[3] < folders[6]
+    assert_rows(table.read(), [("same", batch) for batch in range(7)])
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = summing_table(spark, tmp_path)
     table.merge("1", counts(spark, a=1))
@@ -86,6 +102,22 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert before.exists() and stored_file().exists() and not within.exists()
 
 
+def test_loops_and_stored_results_leave_only_their_last_table(spark):
+    def tables():
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).rglob("_SUCCESS")))
+
+    def count_up():
+        state, rows = LoopState(), spark.range(1)
+        for _ in range(3):
+            rows = state.advance(rows.withColumn("id", F.col("id") + 1))
+        return rows
+
+    before = tables()
+    results = count_up(), materialize_result(spark, lambda: materialize(count_up()))
+    assert tables() == before + 2
+    assert [rows.collect() for rows in results] == [[(3,)]] * 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
