@@ -2,7 +2,8 @@
 
 A name is a body part, optionally followed by how it was taken and by the unit, as in ``가슴단면``,
 ``Waist`` or ``엉덩이 (cm)``. Case, white space and Unicode form do not matter. Where a name does
-not say whether it is a flat width or a girth, the size of the value tells.
+not say whether it is a flat width or a girth, the median of its values in the chart tells, so that
+all sizes of a chart are read alike.
 """
 
 import unicodedata
@@ -11,7 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemwise.catalog.charts import centimetres, chart_entries
+from hemwise.catalog.charts import SIZE_KEY, centimetres
 from hemwise.functions import strict_json
 from hemwise.functions.measures import is_measured
 from hemwise.functions.text import WHITE_SPACE_PATTERN, literal_map
@@ -53,12 +54,14 @@ def charts_as_feed(charts: DataFrame) -> DataFrame:
     """A feed row for every chart entry with a measure of the feed. Each chart is one product.
 
     Unmapped columns hold ``0``, the feed's "not measured". Of two cells for one column the first
-    wins. The rows can go through everything that takes the shop feed.
+    wins. The rows, which also have their ``entry_no``, can go through everything that takes the
+    shop feed. ``listing_id`` is made of chart id and entry number, and it is an error to read it
+    if they need more than 44 and 20 bits.
     """
     values = {column: _value(column) for column in FEED_MEASURES}
     values |= {"shoulder_width": _as_width("shoulder"), "pelvis_round": _as_girth("pelvis")}
     return _mapped_entries(charts, values).select(
-        F.shiftleft("chart_id", _ENTRY_BITS).bitwiseOR(F.col("entry_no")).alias("listing_id"),
+        _listing_id().alias("listing_id"),
         F.col("chart_id").alias("product_id"),
         F.col("title").alias("product_name"),
         "gender",
@@ -68,6 +71,7 @@ def charts_as_feed(charts: DataFrame) -> DataFrame:
         "color",
         *(F.ifnull(F.col(name).cast("string"), F.lit("0")).alias(name) for name in FEED_MEASURES),
         F.col("crawled_at").alias("fetched_at"),
+        "entry_no",
     )
 
 
@@ -85,36 +89,83 @@ def describe_keys(keys: DataFrame) -> DataFrame:
     key, part = F.col("measure_key"), F.col("body_part")
     unmarked = F.when(part.isin(*SMALLEST_GIRTH), "by_value").otherwise("length")
     taken = F.when(part.isNotNull(), F.coalesce(_stated_way(key), unmarked))
-    return keys.withColumn("body_part", _body_part(key)).withColumn("taken", taken)
+    named = keys.withColumn("body_part", literal_map(_parts_by_name())[_part_name(key)])
+    return named.withColumn("taken", taken)
+
+
+def _listing_id() -> Column:
+    chart_id, entry_no = F.col("chart_id"), F.col("entry_no")
+    packed = F.shiftleft(chart_id, _ENTRY_BITS).bitwiseOR(entry_no)
+    fits = (F.shiftright(packed, _ENTRY_BITS) == chart_id) & (entry_no < 2**_ENTRY_BITS)
+    complaint = F.format_string("Entry %d of chart %d fits no listing id.", entry_no, chart_id)
+    return F.when(fits, packed).otherwise(F.raise_error(complaint))
 
 
 def _mapped_entries(charts: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """The chart entries with ``values`` read by :func:`_value`, unless all of them are null."""
 
-    def with_part(cell: Column) -> Column:
-        return cell.withField("part", _body_part(cell["key"]))
+    def column_of(cell: Column) -> Column:
+        unmarked = F.when(F.array_contains("girth_names", cell["name"]), "round").otherwise("width")
+        return F.concat_ws("_", cell["part"], F.coalesce(cell["way"], unmarked))
 
-    def with_column(cell: Column) -> Column:
-        cm, smallest = centimetres(cell["value"]), literal_map(SMALLEST_GIRTH)[cell["part"]]
-        unmarked = F.when(smallest.isNull(), "length").when(cm < smallest, "width")
-        way = F.coalesce(_stated_way(cell["key"]), unmarked.otherwise("round"))
-        return F.struct(F.concat_ws("_", cell["part"], way).alias("column"), cm.alias("cm"))
-
-    cells = F.transform(F.map_entries("cells"), with_part)
-    known = F.transform(F.filter(cells, lambda cell: cell["part"].isNotNull()), with_column)
-    usable = F.filter(known, lambda cell: is_measured(cell["cm"]))
+    page = charts.drop("size_detail").columns
+    parsed = charts.select(*page, _known_cells(F.col("size_detail")).alias("entries"))
+    unmarked = F.filter(F.flatten("entries.cells"), lambda cell: cell["way"].isNull())
+    decided = parsed.withColumn("unmarked", unmarked).withColumn("girth_names", _girth_names())
     entries = select_once(
-        chart_entries(charts).withColumn("usable", usable),
-        [*charts.drop("size_detail").columns, "entry_no"],
-        size_label=F.col("size_label"),
-        color=strict_json.string_value(F.col("cells")[COLOR_KEY]),
-        columns=F.col("usable.column"),
+        decided.select(*page, "girth_names", F.posexplode_outer("entries").alias("place", "entry")),
+        page,
+        entry_no=F.col("place") + 1,
+        size_label=F.col("entry.size_label"),
+        color=F.col("entry.color"),
+        columns=F.transform("entry.cells", column_of),
         # Positions count from 1, and that of a missing column is 0.
-        cms=F.array_prepend("usable.cm", None),
+        cms=F.array_prepend("entry.cells.cm", None),
     )
     return select_once(entries, entries.columns, **values).dropna(how="all", subset=list(values))
 
 
+def _known_cells(size_detail: Column) -> Column:
+    """Each entry's label, colour and measured ``cells``, whose ``way`` is null if it is open."""
+    parts = literal_map(_parts_by_name())
+
+    def with_name(cell: Column) -> Column:
+        return cell.withField("name", _part_name(cell["key"]))
+
+    def read(cell: Column) -> Column:
+        part, cm = parts[cell["name"]], centimetres(cell["value"])
+        way = F.coalesce(_stated_way(cell["key"]), F.when(~part.isin(*SMALLEST_GIRTH), "length"))
+        return F.struct(
+            cell["name"].alias("name"), part.alias("part"), way.alias("way"), cm.alias("cm")
+        )
+
+    def describe(members: Column) -> Column:
+        named = F.filter(F.transform(F.map_entries(members), with_name), lambda c: c["name"] != "")
+        cells = F.filter(F.transform(named, read), lambda cell: is_measured(cell["cm"]))
+        return F.struct(
+            strict_json.label_value(members[SIZE_KEY]).alias("size_label"),
+            strict_json.string_value(members[COLOR_KEY]).alias("color"),
+            F.coalesce(cells, F.array()).alias("cells"),
+        )
+
+    objects = F.transform(strict_json.parse_array(size_detail), strict_json.members)
+    return F.transform(objects, describe)
+
+
+def _girth_names() -> Column:
+    """The names under which most of a chart's ``unmarked`` cells are too large for widths."""
+    smallest = literal_map(SMALLEST_GIRTH)
+
+    def is_girth(name: Column) -> Column:
+        def vote(lead: Column, cell: Column) -> Column:
+            for_girth = F.when(cell["cm"] >= smallest[cell["part"]], 1).otherwise(-1)
+            return lead + F.when(cell["name"] == name, for_girth).otherwise(0)
+
+        return F.aggregate("unmarked", F.lit(0), vote) > 0
+
+    return F.filter(F.array_distinct("unmarked.name"), is_girth)
+
+
 def _spellings(words: Iterable[str]) -> list[str]:
     forms = (unicodedata.normalize(form, word) for word in words for form in ("NFC", "NFD"))
     return list(dict.fromkeys(forms))
@@ -124,12 +175,15 @@ def _any_of(words: Iterable[str]) -> str:
     return f"(?i:{'|'.join(_spellings(words))})"
 
 
-def _body_part(key: Column) -> Column:
-    parts = {name: part for part, names in PART_NAMES.items() for name in _spellings(names)}
+def _parts_by_name() -> dict[str, str]:
+    return {name: part for part, names in PART_NAMES.items() for name in _spellings(names)}
+
+
+def _part_name(key: Column) -> Column:
+    """The word of ``PART_NAMES`` that a key is made of, or empty text."""
     gap = f"[_{WHITE_SPACE_PATTERN}]*+"
     ending = rf"{gap}{_any_of(WIDTH_WORDS + GIRTH_WORDS)}?{gap}(?i:\(cm\)|cm)?{gap}\z"
-    name = F.regexp_extract(key, rf"\A{gap}({_any_of(parts)}){ending}", 1)
-    return literal_map(parts)[F.lower(name)]
+    return F.lower(F.regexp_extract(key, rf"\A{gap}({_any_of(_parts_by_name())}){ending}", 1))
 
 
 def _stated_way(key: Column) -> Column:

@@ -7,6 +7,9 @@ import json
 import math
 import unicodedata
 
+import pytest
+from pyspark.errors import PySparkException
+
 from hemwise.catalog import chart_mapping, charts, crawl, feed, history, materials, standards
 from hemwise.sources.tables import small_table
 from tests.rows import chart, day, line, pull, table
@@ -158,6 +161,30 @@ def test_charts_in_any_wording_give_the_same_garment(spark):
     )
 
 
+@pytest.mark.parametrize(
+    ("waists", "girths"),
+    [([58, 62, 66], [58, 62, 66]), ([46.5, 52.5, 58.5, 61.5], [93, 105, 117, 123])],
+)
+def test_a_name_has_one_reading_in_a_chart(spark, waists, girths):
+    entries = [{"사이즈": str(cm), "허리": cm, "가슴": 104, "hip": 50} for cm in waists]
+    pages = table(spark, "size_charts", [chart(1, json.dumps([7, *entries]))])
+    expected = [(104, girth, 100) for girth in girths]
+    as_feed, garments = chart_mapping.charts_as_feed(pages), chart_mapping.chart_garments(pages)
+    assert_rows(feed.normalize_feed(as_feed).select("chest", "waist", "hip"), expected)
+    assert_rows(garments.select("chest", "waist", "hip"), expected)
+    assert_rows(as_feed.select("entry_no", "size_label"), enumerate(map(str, waists), 2))
+
+
+def test_listing_ids_of_charts_cannot_collide(spark):
+    def listing_ids(*chart_ids):
+        pages = table(spark, "size_charts", [chart(at, '[{"가슴": 52}]') for at in chart_ids])
+        return {row.listing_id for row in chart_mapping.charts_as_feed(pages).collect()}
+
+    assert len(listing_ids(1, -1, 2**43 - 1, -(2**43))) == 4
+    with pytest.raises(PySparkException, match=f"chart {2**44 + 1} fits no listing id"):
+        listing_ids(1, 2**44 + 1)
+
+
 def test_the_dictionary_tells_how_a_key_is_read(spark):
     expected = [
         ("허리둘레", "waist", "round"),
