@@ -1,8 +1,9 @@
 """An exact nearest-neighbor join.
 
-Candidates that fit one cell are broadcast. Otherwise a bounded sample of them cuts space into
-cells of about equal load. Each query is first answered within its own cell, which limits how far
-away a better match can be, and then visits only the other cells within that reach.
+A bounded sample of the candidates cuts space into cells of about equal load, at least as many as
+there are cores. Each query is first answered within its own cell, which limits how far away a
+better match can be, and then visits only the other cells within that reach. Only a separate panel
+of candidates that is counted and found small is broadcast instead.
 """
 
 import math
@@ -17,7 +18,8 @@ from hemwise.operators import point_search
 from hemwise.operators.ranking import rows_of_lowest
 from hemwise.sources.scratch import materialize, materialize_with
 
-CELL_POINTS = 50_000
+MAX_PANEL_POINTS = 5_000
+MIN_CELL_POINTS, CELL_POINTS = 1_000, 50_000
 CELL_QUERIES = 50_000
 MAX_SAMPLE_POINTS = 500_000
 
@@ -65,14 +67,15 @@ def nearest(queries: DataFrame, count: int, candidates: DataFrame | None = None)
     if is_self_join:
         queries = candidates = materialize(queries)
     excluded_id = F.col("id") if is_self_join else F.lit(None).cast("bigint")
+    has_owners = "owner" in candidates.columns
     queries = _owned(queries).withColumns({"excluded_id": excluded_id, "reach": F.lit(math.inf)})
     candidates, counted = materialize_with(_owned(_thinned(candidates, count)), rows=F.count("*"))
-    if counted["rows"] > CELL_POINTS:
+    if counted["rows"] > (0 if is_self_join else MAX_PANEL_POINTS):
         stored = queries if is_self_join else materialize(queries)
-        return _nearest_by_cells(stored, candidates, count, counted["rows"])
-    shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
+        return _nearest_by_cells(stored, candidates, count, counted["rows"], has_owners)
+    panel = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
     answered = _map_tables(
-        queries, lambda rows: point_search.search(rows, shared.value, count), _QUERY, _MATCHES
+        queries, lambda rows: point_search.search(rows, panel.value, count), _QUERY, _MATCHES
     )
     return answered.select("id", "label", "matches")
 
@@ -98,11 +101,14 @@ def _thinned(candidates: DataFrame, count: int) -> DataFrame:
 
 
 def _nearest_by_cells(
-    queries: DataFrame, candidates: DataFrame, count: int, candidate_rows: int
+    queries: DataFrame, candidates: DataFrame, count: int, candidate_rows: int, has_owners: bool
 ) -> DataFrame:
-    share = min(1.0, _SAMPLE_POINTS_PER_CELL / CELL_POINTS, MAX_SAMPLE_POINTS / candidate_rows)
-    sample = candidates.sample(share, seed=0).toArrow()
-    sampled_per_cell = max(_MIN_SAMPLE_POINTS_PER_CELL, math.ceil(share * CELL_POINTS))
+    context = queries.sparkSession.sparkContext
+    per_core = candidate_rows / context.defaultParallelism
+    cell_points = min(CELL_POINTS, max(MIN_CELL_POINTS, per_core))
+    share = min(1.0, _SAMPLE_POINTS_PER_CELL / cell_points, MAX_SAMPLE_POINTS / candidate_rows)
+    sample = candidates.sample(share, seed=0).toArrow() or candidates.limit(1).toArrow()
+    sampled_per_cell = max(_MIN_SAMPLE_POINTS_PER_CELL, math.ceil(share * cell_points))
     # The tree travels in closures: the plain pickle of a broadcast would need this package.
     cells = point_search.KdTree(point_search.coordinates(sample), sampled_per_cell)
 
@@ -110,13 +116,17 @@ def _nearest_by_cells(
         return point_search.in_home_cells(rows, cells)
 
     placed = materialize(_map_tables(candidates, home, _POINT, _CELL))
-    guides = queries.sparkSession.sparkContext.broadcast((_sole_owners(placed), sample))
+    guides = context.broadcast((_sole_owners(placed) if has_owners else {}, sample))
 
     def further(rows: pa.Table) -> pa.Table:
         return point_search.in_further_cells(rows, cells, *guides.value, count)
 
-    at_home = materialize(_visit(_map_tables(queries, home, _QUERY, _CELL), placed, count))
-    away = _visit(_map_tables(at_home.drop("matches"), further, _QUERY, _CELL), placed, count)
+    def visit(rows: DataFrame, route: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        tasks = max(len(cells.members), context.defaultParallelism)
+        return _visit(_map_tables(rows, route, _QUERY, _CELL), placed, count, tasks)
+
+    at_home = materialize(visit(queries, home))
+    away = visit(at_home.drop("matches"), further)
     best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, count)
     return at_home.unionByName(away).groupBy("id", "label").agg(best.alias("matches"))
 
@@ -128,7 +138,7 @@ def _sole_owners(placed: DataFrame) -> dict[int, str]:
     return dict(owners.dropna().collect())
 
 
-def _visit(visits: DataFrame, placed: DataFrame, count: int) -> DataFrame:
+def _visit(visits: DataFrame, placed: DataFrame, count: int, tasks: int) -> DataFrame:
     """Search each visited cell. A cell with many visitors is copied, and they are shared out."""
     # One row per cell, and there are no more cells than sampled points.
     loads = F.broadcast(
@@ -140,13 +150,12 @@ def _visit(visits: DataFrame, placed: DataFrame, count: int) -> DataFrame:
     copies = placed.join(loads, "cell").select(
         *placed.columns, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
     )
-    return (
-        visitors.groupBy("cell", "copy")
-        .cogroup(copies.groupBy("cell", "copy"))
-        .applyInArrow(
-            lambda left, right: point_search.search(left.drop_columns("copy"), right, count),
-            f"{_QUERY}, cell bigint, {_MATCHES}",
-        )
+    # Points are small for the work that they take, so adaptive execution would use too few tasks.
+    key = "cell", "copy"
+    left, right = (side.repartition(tasks, *key).groupBy(*key) for side in (visitors, copies))
+    return left.cogroup(right).applyInArrow(
+        lambda asking, found: point_search.search(asking.drop_columns("copy"), found, count),
+        f"{_QUERY}, cell bigint, {_MATCHES}",
     )
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from typing import NamedTuple
 
 import pytest
@@ -12,7 +13,7 @@ from hemwise.plans.feed import equivalent_garments
 from hemwise.plans.feed_sql import GARMENTS_SQL
 from hemwise.schemas import GARMENT_MEASURES
 from hemwise.sources.tables import small_table
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, physical_plan, sql_rows
 
 
 class Point(NamedTuple):
@@ -24,9 +25,10 @@ class Point(NamedTuple):
     y: float
 
 
-@pytest.fixture(params=["broadcast", "cells"], autouse=True)
+@pytest.fixture(params=["few cells", "many cells"], autouse=True)
 def search_strategy(request, monkeypatch):
-    if request.param == "cells":
+    if request.param == "many cells":
+        monkeypatch.setattr(neighbors, "MAX_PANEL_POINTS", 100)
         monkeypatch.setattr(neighbors, "CELL_POINTS", 100)
         monkeypatch.setattr(neighbors, "CELL_QUERIES", 100)
 
@@ -80,6 +82,25 @@ def test_queries_are_matched_with_separate_candidates(spark, points):
     assert_rows(found, brute_force(points, candidates, 5, lambda query, other: True))
 
 
+def test_a_self_join_collects_only_a_sample_and_searches_in_several_tasks(spark, monkeypatch):
+    rows = spark.range(4000).withColumns({"x": F.rand(1), "y": F.rand(2)})
+    collected, to_arrow = [], type(rows).toArrow
+
+    def watched(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(neighbors, "CELL_POINTS", 50_000)
+    monkeypatch.setattr(type(rows), "toArrow", watched)
+    found = neighbors.nearest(neighbors.as_points(rows, "id", [F.lit(0)], ["x", "y"]), 1)
+    assert sum(map(len, collected)) < 400
+    assert re.search(r"hashpartitioning\(cell#\w+, copy#\w+, 8\)", physical_plan(found))
+
+
+def test_a_lone_point_has_no_match(spark, points):
+    assert_rows(neighbors.nearest(as_points(spark, points[:1]), 3), [(0, "S", [])])
+
+
 def test_equivalent_garments_are_the_nearest_comparable_ones(spark, odd_dir):
     columns = ["product_id", "size_label", "brand", "category", "gender", *GARMENT_MEASURES]
     stored = sql_rows(f"SELECT {', '.join(columns)} FROM ({GARMENTS_SQL})", odd_dir)
