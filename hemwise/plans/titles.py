@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hemwise.catalog.codebooks import with_stated_label
 from hemwise.models import category, holdout
-from hemwise.sources.outputs import output_folder, publish, publish_table
+from hemwise.sources.outputs import has_run, output_folder, publish, publish_table
 from hemwise.sources.scratch import scratch_path
 from hemwise.sources.tables import read_table, stream_table
 from hemwise.streaming.charts import chart_categories
@@ -43,7 +43,8 @@ def category_predict(
     It uses the classifier under ``model_path``, or first trains one on the labelled titles.
     """
     titled = read_table(spark, data_dir, "raw_garments").where(F.col("title").isNotNull())
-    predicted = category.with_predicted_label(titled, _saved_model(spark, data_dir, model_path))
+    model = _saved_model(spark, data_dir, model_path, scratch_path(spark, "model"))
+    predicted = category.with_predicted_label(titled, model)
     compared = with_stated_label(predicted, read_table(spark, data_dir, "category_labels")).select(
         "line_id",
         "predicted_label",
@@ -58,17 +59,18 @@ def stream_category_predict(
 ) -> DataFrame:
     """A category for the title of every arriving size chart.
 
-    It uses the classifier under ``model_path``, or first trains one on the labelled titles.
+    It uses the classifier under ``model_path``. Without one, its first start trains one on the
+    labelled titles and keeps it under ``output``, so that a title's label outlasts a restart.
     """
-    charts = stream_table(spark, data_dir, "size_charts")
-    model = _saved_model(spark, data_dir, model_path)
-    return chart_categories(charts, model, output_folder(spark, output)).catch_up()
-
-
-def _saved_model(spark: SparkSession, data_dir: str, model_path: str | None) -> PipelineModel:
-    """The classifier under ``model_path``; without one, it is first trained on the study titles."""
-    if model_path is None:
-        model_path = scratch_path(spark, "model")
-        model = category.train(read_table(spark, data_dir, "study_titles"))
-        category.save(model, spark, model_path)
-    return category.load(spark, model_path)
+    charts, output = stream_table(spark, data_dir, "size_charts"), output_folder(spark, output)
+    model = _saved_model(spark, data_dir, model_path, f"{output}/model")
+    return chart_categories(charts, model, output).catch_up()
+
+
+def _saved_model(
+    spark: SparkSession, data_dir: str, model_path: str | None, own_path: str
+) -> PipelineModel:
+    """The classifier under ``model_path``, or else under ``own_path``, where it is trained once."""
+    if model_path is None and not has_run(spark, own_path):
+        category.save(category.train(read_table(spark, data_dir, "study_titles")), spark, own_path)
+    return category.load(spark, model_path or own_path)

@@ -77,13 +77,21 @@ def publish_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
 
 def current_run(spark: SparkSession, output: str) -> Run:
     """The newest complete run under ``output``."""
-    for _, name in sorted(_runs(spark, output), reverse=True):
-        run = Run(spark, f"{output}/{name}")
-        if is_file(spark, run.path(_COMPLETE)):
-            return run
+    for run in _complete_runs(spark, output):
+        return run
     raise FileNotFoundError(f"No complete run under {output}")
 
 
+def has_run(spark: SparkSession, output: str) -> bool:
+    """Whether there is a complete run under ``output``."""
+    return any(_complete_runs(spark, output))
+
+
+def _complete_runs(spark: SparkSession, output: str) -> Iterator[Run]:
+    runs = (Run(spark, f"{output}/{name}") for _, name in sorted(_runs(spark, output))[::-1])
+    return (run for run in runs if is_file(spark, run.path(_COMPLETE)))
+
+
 def _runs(spark: SparkSession, output: str) -> list[tuple[int, str]]:
     matches = map(_RUN_NAME.fullmatch, list_names(spark, output))
     return [(int(match[1]), match[0]) for match in matches if match]

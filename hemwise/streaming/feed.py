@@ -16,7 +16,7 @@ from hemwise.catalog.feed import (
 from hemwise.fitting.errors import mean_fit_errors
 from hemwise.schemas import GARMENT_MEASURES, T_SHIRTS
 from hemwise.sources.batch_table import BatchTable
-from hemwise.streaming.job import StreamJob, first_deliveries, merging, per_batch
+from hemwise.streaming.job import Deliveries, StreamJob, merging, per_batch
 
 
 def current_garments(feed: DataFrame, output: str) -> StreamJob:
@@ -46,19 +46,25 @@ def listing_scores(
 ) -> StreamJob:
     """Score each chosen pull once, by its mean fit errors over the known wearers of its size."""
     chosen = select_products(normalize_feed(feed), categories, genders)
-    pulls = first_deliveries(chosen.select(*PULL_KEY, *GARMENT_KEY, "gender", *GARMENT_MEASURES))
-    return merging(mean_fit_errors(pulls, wearers), output)
+    needed = chosen.select(*PULL_KEY, *GARMENT_KEY, "gender", *GARMENT_MEASURES)
+    pulls = Deliveries(needed, PULL_KEY)
+
+    def scores(batch: DataFrame) -> DataFrame:
+        return mean_fit_errors(pulls.firsts(batch), wearers)
+
+    return merging(pulls.stream(), output, prepare=scores)
 
 
 def daily_quality(feed: DataFrame, output: str) -> StreamJob:
     """Keep the numbers of ``deliveries`` and of distinct ``pulls`` per day and outcome."""
-    rows = validate_feed(feed).select(*PULL_KEY, "outcome")
-    deliveries = rows.withColumns({"deliveries": F.lit(1), "pulls": F.lit(0)})
-    pulls = first_deliveries(rows).withColumns({"deliveries": F.lit(0), "pulls": F.lit(1)})
-    counted = deliveries.union(pulls).withColumn("fetch_date", F.col("fetched_at").cast("date"))
+    pulls = Deliveries(validate_feed(feed).select(*PULL_KEY, "outcome"), PULL_KEY)
+
+    def counted(batch: DataFrame) -> DataFrame:
+        dated = pulls.distinct(batch).withColumn("fetch_date", F.col("fetched_at").cast("date"))
+        return dated.withColumn("pulls", F.col("is_new").cast("int"))
 
     def per_day(counts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("deliveries", "pulls"))
         return counts.groupBy("fetch_date", "outcome").agg(*sums)
 
-    return merging(counted, output, per_day)
+    return merging(pulls.stream(), output, per_day, counted)

@@ -5,7 +5,7 @@ that folder resumes where it stopped, and no row is lost or repeated. No job her
 because rows count however late they come.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,21 +33,37 @@ class StreamJob:
         return self.read()
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch in which it first arrives.
+@dataclass(frozen=True)
+class Deliveries:
+    """Tells the first delivery of a stream's rows from later copies, which have the same ``key``.
 
     A stream's ``dropDuplicates`` shuffles every copy of a row to the same task. An aggregation
-    merges the copies first. It emits a row whenever a copy arrives, and the row is new if all its
+    merges the copies first. It emits a key whenever a copy arrives, and the key is new if all its
     copies carry the time of one micro-batch, which Spark keeps the same when it repeats a batch.
-    The result can end in :func:`merging` or :func:`per_batch`.
+    Only keys and times are kept as state. The rows pass by it, and meet their keys in the batch.
     """
-    return (
-        rows.withColumn("_arrival", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_arrival") == F.max("_arrival")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    rows: DataFrame
+    key: Sequence[str]
+
+    def stream(self) -> DataFrame:
+        """The rows and the new keys, to end in :func:`merging` or :func:`per_batch`."""
+        arrivals = self.rows.select(*self.key, F.current_timestamp().alias("at")).groupBy(*self.key)
+        keys = arrivals.agg((F.min("at") == F.max("at")).alias("is_new")).where("is_new")
+        return self.rows.unionByName(keys, allowMissingColumns=True)
+
+    def distinct(self, batch: DataFrame) -> DataFrame:
+        """Each row of a batch once, with its number of ``deliveries`` and whether it ``is_new``."""
+        others = self.rows.drop(*self.key).columns
+        return batch.groupBy(*self.key).agg(
+            *(F.any_value(name, ignoreNulls=True).alias(name) for name in others),
+            F.count_if(F.isnull("is_new")).alias("deliveries"),
+            (F.count("is_new") > 0).alias("is_new"),
+        )
+
+    def firsts(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch that no earlier batch had, each once."""
+        return self.distinct(batch).where("is_new").select(self.rows.columns)
 
 
 def appending(rows: DataFrame, output: str) -> StreamJob:
@@ -57,11 +73,16 @@ def appending(rows: DataFrame, output: str) -> StreamJob:
     return StreamJob(writer, lambda: read_parquet(rows.sparkSession, path, rows.schema))
 
 
-def merging(rows: DataFrame, output: str, fold: Fold | None = None) -> StreamJob:
-    """Merge each micro-batch into a table that ``fold`` keeps at one row per key, or add to it."""
-    schema = fold(rows).schema if fold else rows.schema
+def merging(
+    rows: DataFrame,
+    output: str,
+    fold: Fold | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamJob:
+    """Merge each prepared batch into a table that ``fold`` keeps at one row per key, or add it."""
+    schema = (fold(prepare(rows)) if fold else prepare(rows)).schema
     table = BatchTable(rows.sparkSession, f"{output}/table", schema, fold)
-    return per_batch(rows, output, table, table.merge)
+    return per_batch(rows, output, table, lambda name, batch: table.merge(name, prepare(batch)))
 
 
 def per_batch(

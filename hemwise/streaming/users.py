@@ -11,7 +11,7 @@ from hemwise.schemas import USER_MEASURES, VERDICTS
 from hemwise.sources.batch_table import BatchTable
 from hemwise.sources.scratch import scratch_path, scratch_scope
 from hemwise.sources.tables import read_parquet
-from hemwise.streaming.job import StreamJob, first_deliveries, merging, per_batch
+from hemwise.streaming.job import Deliveries, StreamJob, merging, per_batch
 
 # Windows are counted from 1 January 1970, a Thursday.
 _TO_MONDAY = "4 days"
@@ -32,11 +32,7 @@ def latest_bodies(user_sizes: DataFrame, users: DataFrame, output: str) -> Strea
         folded = per_user(entries.withColumn("entries", F.lit(1)))
         return folded.join(adults(users), "user_id").select("user_id", *body, "entries")
 
-    schema = of_adults(user_sizes).schema
-    table = BatchTable(users.sparkSession, f"{output}/table", schema, per_user)
-    return per_batch(
-        user_sizes, output, table, lambda batch_id, batch: table.merge(batch_id, of_adults(batch))
-    )
+    return merging(user_sizes, output, per_user, of_adults)
 
 
 def size_answers(
@@ -44,7 +40,8 @@ def size_answers(
 ) -> StreamJob:
     """Answer each request once, from the stored ``offers`` and the body at the time of asking."""
     spark = requests.sparkSession
-    questions = first_deliveries(requests.select(*QUESTION_COLUMNS))
+    questions = requests.select(*QUESTION_COLUMNS)
+    deliveries = Deliveries(questions, ["request_id"])
     answer = StructType.fromDDL("outcome string, size_label string, score double")
     table = BatchTable(spark, f"{output}/table", StructType([*questions.schema, *answer]))
 
@@ -52,13 +49,13 @@ def size_answers(
         # A stored copy can be read twice, and with the adaptive execution that streams turn off.
         with scratch_scope(spark):
             path = scratch_path(spark, "batch")
-            batch.write.parquet(path)
+            deliveries.firsts(batch).write.parquet(path)
             stored = read_parquet(spark, path, questions.schema)
             bodies = _asked_about(user_sizes, stored, "user_id")
             products = _asked_about(offers, stored, "product_id")
             table.merge(batch_id, recommend_sizes(stored, bodies, products))
 
-    return per_batch(questions, output, table, store)
+    return per_batch(deliveries.stream(), output, table, store)
 
 
 def misfit_alerts(
@@ -72,13 +69,16 @@ def misfit_alerts(
     verdict, key, misfits = F.col("verdict"), ["product_id", "period_start"], ("small", "large")
     rated = requests.where(F.col("product_id").isNotNull() & verdict.isin(*VERDICTS))
     period = F.window("requested_at", f"{period_weeks} weeks", "1 week", _TO_MONDAY)
-    votes = first_deliveries(rated.select("request_id", "product_id", "verdict", "requested_at"))
-    tallies = votes.select(
-        "product_id",
-        period["start"].cast("date").alias("period_start"),
-        *((verdict == misfit).cast("int").alias(misfit) for misfit in misfits),
-        F.lit(1).alias("verdicts"),
-    )
+    votes = rated.select("request_id", "product_id", "verdict", "requested_at")
+    deliveries = Deliveries(votes, ["request_id"])
+
+    def tallies(batch: DataFrame) -> DataFrame:
+        return deliveries.firsts(batch).select(
+            "product_id",
+            period["start"].cast("date").alias("period_start"),
+            *((verdict == misfit).cast("int").alias(misfit) for misfit in misfits),
+            F.lit(1).alias("verdicts"),
+        )
 
     def per_period(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in (*misfits, "verdicts"))
@@ -86,7 +86,7 @@ def misfit_alerts(
         direction = F.when(F.col("verdicts") >= min_verdicts, F.coalesce(*majorities))
         return rows.groupBy(*key).agg(*sums).withColumn("direction", direction)
 
-    job = merging(tallies, output, per_period)
+    job = merging(deliveries.stream(), output, per_period, tallies)
 
     def alerts() -> DataFrame:
         raised = job.read().where(F.col("direction").isNotNull())

@@ -2,11 +2,11 @@
 
 import pytest
 
-from hemwise.plans import streams
+from hemwise.plans import streams, titles
 from hemwise.sources.tables import stream_table
 from hemwise.streaming.feed import current_garments, rejected_pulls
 from tests.odd_tables import odd_tables
-from tests.rows import add_file, day, pull, request, write_tables
+from tests.rows import add_file, chart, day, pull, request, write_tables
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, assert_rows
 
@@ -36,6 +36,22 @@ def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, tmp_path, quer
     assert_matches_sql(query(spark, data_dir, str(output)), STATEMENTS[query], data_dir)
 
 
+def test_a_title_keeps_its_label_across_a_restart_with_other_study_titles(spark, tmp_path):
+    for start, label_id in enumerate((7, 8), 1):
+        study = [{"title": "plain tee", "label_id": label_id}, {"title": "jeans", "label_id": 1}]
+        add_file(tmp_path, "study_titles", study * 10**start)
+        add_file(tmp_path, "size_charts", [chart(start, None, title="plain tee")])
+        labelled = titles.stream_category_predict(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_rows(labelled, [(1, "plain tee", 7), (2, "plain tee", 7)])
+
+
+def test_the_state_holds_keys_and_times_but_no_rows(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", garment_feed=[pull(1), pull(1)])
+    streams.stream_fit_error(spark, data_dir, str(tmp_path / "output"))
+    (state,) = spark.read.format("statestore").load(str(tmp_path / "output/checkpoint")).collect()
+    assert state.key == (1, day(0)) and len(state.value) == 2
+
+
 def test_later_verdicts_undo_an_alert(spark, tmp_path):
     def alerts_after(arrived):
         add_file(tmp_path, "fit_requests", arrived)
