@@ -84,8 +84,10 @@ def proportions(values: Mapping[str, Column]) -> dict[str, Column]:
 
 
 def band(value: Column, width: float) -> Column:
-    """The largest multiple of ``width`` that is not above the value."""
-    return F.floor(value / width) * float(width)
+    """The largest multiple of ``width`` that is not above the value, however large that is."""
+    # Spark's floor would give a bigint, which stops at about 9e18.
+    towards_zero = value - value % float(width)
+    return F.when(towards_zero > value, towards_zero - width).otherwise(towards_zero)
 
 
 def snap_to_zero(value: Column, tolerance: float) -> Column:

@@ -8,6 +8,8 @@ from hemwise.models.collaborative import predict_from_history
 
 METHODS = ("measures", "history")
 
+_LATEST = "9999-12-31"
+
 
 def answer_requests(
     requests: DataFrame, history: DataFrame, user_sizes: DataFrame, offers: DataFrame, prefer: str
@@ -15,12 +17,15 @@ def answer_requests(
     """Each request once, with a ``size_label`` and the ``method`` that gave it, or with nulls.
 
     ``measures`` can answer where the user and the product have been measured, and ``history`` where
-    both have fitting purchases in ``history``. ``prefer`` decides where both can.
+    both have fitting purchases in ``history``. ``prefer`` decides where both can. Both answer as
+    of now, from the user's latest body and all history, however long ago the request was made.
     """
     if prefer not in METHODS:
         raise ValueError(f"prefer must be one of {METHODS}, not {prefer!r}.")
     questions = requests.select(*QUESTION_COLUMNS)
-    by_measures = recommend_sizes(questions, user_sizes, offers)
+    now = {"asked_at": F.col("requested_at"), "requested_at": F.lit(_LATEST).cast("timestamp_ntz")}
+    answered = recommend_sizes(questions.withColumns(now), user_sizes, offers)
+    by_measures = answered.withColumn("requested_at", F.col("asked_at"))
     by_history = predict_from_history(history, questions.distinct())
     both = by_measures.withColumnRenamed("size_label", "measures").join(
         by_history.select("request_id", F.col("predicted_size").alias("history")),

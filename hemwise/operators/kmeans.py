@@ -35,7 +35,7 @@ class GroupedKMeans:
 
     Fitting ends when, in every group, at most ``unsettled_share`` of the points are nearer to
     another cluster's mean than to their own. An empty cluster moves to the worst-served point, as
-    long as some cluster holds different points.
+    long as some cluster holds different points. Not to end within ``max_passes`` is an error.
     """
 
     group: str
@@ -50,9 +50,9 @@ class GroupedKMeans:
             centres = self._refilled_means(points, clusters)
             following, moved_share = self._assign(points, _centres(clusters), centres)
             if centres == _means(clusters) and moved_share <= self.unsettled_share:
-                break
+                return clusters
             clusters = following
-        return clusters
+        raise RuntimeError(f"The clusters did not settle in {self.max_passes} passes.")
 
     def predict(self, points: DataFrame, clusters: Clusters) -> DataFrame:
         """Add ``index``, the place of each row's cluster among those of its group."""

@@ -125,6 +125,7 @@ def open_request_sizes(
 
     Each method answers some requests that the other cannot. ``prefer`` names the one that counts
     where both can: ``measures``, or ``history`` once users have bought enough to make it better.
+    The requests are still open, so both use all that is known now, also what came after them.
     """
     requests, user_sizes, garments = _inputs(spark, data_dir)
     unbought = requests.where(F.col("bought_size").isNull())

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from hemwise.operators import breaks
+from hemwise.operators.kmeans import GroupedKMeans
 from hemwise.plans.bodies import body_shape_clusters, size_break_design
 from hemwise.plans.bodies_sql import ADULT_BODIES_SQL
 from hemwise.schemas import GENDERS
@@ -94,3 +95,10 @@ def test_there_are_as_many_types_as_the_bodies_allow(spark, tmp_path, hips, coun
     )
     types = {row.cluster_no for row in body_shape_clusters(spark, data_dir).collect()}
     assert types == set(range(1, count + 1))
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    points = small_table(spark, [("a", float(x)) for x in range(100)], "kind string, x double")
+    start = {"a": [(0.0,), (1.0,)]}
+    with pytest.raises(RuntimeError, match="did not settle in 2 passes"):
+        GroupedKMeans("kind", ["x"], 0.0, max_passes=2).fit(points, start)
