@@ -1,13 +1,14 @@
 """Reports on what the shops deliver."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.catalog.feed import GARMENT_KEY
-from hemwise.functions.measures import is_finite, is_numeric, to_number
+from hemwise.functions.measures import is_finite, is_numeric, measured, to_number
 from hemwise.functions.text import trim
-from hemwise.operators.reshape import measured_values
+from hemwise.operators.joins import lookup
 from hemwise.schemas import FEED_MEASURES, GARMENT_MEASURES
+from hemwise.sources.scratch import materialize
 
 # 2**13 registers give a standard error of about 1.2%.
 _SKETCH_BITS = 13
@@ -33,23 +34,36 @@ def audit_measures(feed: DataFrame) -> DataFrame:
 
 
 def variant_conflicts(pulls: DataFrame) -> DataFrame:
-    """The measures on which normalized pulls of one product size disagree."""
-    key = [*GARMENT_KEY, "measure"]
-    values = measured_values(pulls, [*GARMENT_KEY, "listing_id"], GARMENT_MEASURES)
+    """The measures on which normalized pulls of one product size disagree.
+
+    One aggregate finds them all. Only their own values are then listed, to be counted.
+    """
+
+    def if_disputed(measure: str) -> Column:
+        return F.when(F.min(measure) < F.max(measure), measure)
+
+    # As a struct, a key with nulls in it joins like any other.
+    garment = F.struct(*GARMENT_KEY).alias("garment")
+    cms = {measure: measured(F.col(measure)).alias(measure) for measure in GARMENT_MEASURES}
+    pulls = materialize(pulls.select(garment, "listing_id", *cms.values()))
+    disputed = F.array_compact(F.array(*map(if_disputed, cms))).alias("disputed")
+    disputes = pulls.groupBy("garment").agg(disputed).where(F.size("disputed") > 0)
+    values = (
+        lookup(pulls, disputes, ["garment"])
+        .withColumn("measure", F.explode("disputed"))
+        .withColumn("value", F.coalesce(*(F.when(F.col("measure") == m, F.col(m)) for m in cms)))
+        .dropna(subset="value")
+    )
     # One row per distinct value and one per distinct listing, with the other column null.
-    distinct = values.groupingSets(
-        [[*key, "value"], [*key, "listing_id"]], *key, "value", "listing_id"
-    ).count()
-    return (
-        distinct.groupBy(*key)
-        .agg(
-            F.min("value").alias("low_cm"),
-            F.max("value").alias("high_cm"),
-            F.count("value").alias("distinct_values"),
-            F.count("listing_id").alias("listings"),
-        )
-        .where(F.col("distinct_values") > 1)
+    key, counted = ["garment", "measure"], ["value", "listing_id"]
+    distinct = values.groupingSets([[*key, name] for name in counted], *key, *counted).count()
+    conflicts = distinct.groupBy(*key).agg(
+        F.min("value").alias("low_cm"),
+        F.max("value").alias("high_cm"),
+        F.count("value").alias("distinct_values"),
+        F.count("listing_id").alias("listings"),
     )
+    return conflicts.select("garment.*", *conflicts.columns[1:])
 
 
 def brand_assortment(feed: DataFrame) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.functions.measures import measured
-from hemwise.operators.running import find_hot_keys, max_before, sum_before, with_running
+from hemwise.operators.running import (
+    find_hot_keys,
+    max_before,
+    store_with_hot_keys,
+    sum_before,
+    with_running,
+)
 from hemwise.schemas import BODY_MEASURES
 
 
@@ -56,7 +62,7 @@ def purchase_histories(requests: DataFrame) -> DataFrame:
     )
     for key, name in (("user_id", "user_fits"), ("product_id", "product_fits")):
         fits = sum_before(F.when(F.col(key).isNotNull(), F.col("counts")))
-        hot_keys = find_hot_keys(requests, [key])
+        timeline, hot_keys = store_with_hot_keys(timeline, [key])
         timeline = with_running(timeline, [key], ["requested_at", "counts"], {name: fits}, hot_keys)
     is_cold = (F.least("user_fits", "product_fits") == 0).alias("is_cold")
     asked = timeline.where(F.col("counts") == 0)

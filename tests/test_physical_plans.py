@@ -6,6 +6,7 @@ import pytest
 
 from hemwise.operators import joins, running
 from hemwise.plans import bodies, charts, crawl, feed, purchases, wearers
+from hemwise.sources import scratch
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, physical_plan
 
@@ -72,3 +73,24 @@ def test_the_paths_for_large_data_give_the_same_rows(spark, odd_dir, configure,
     result = query(spark, odd_dir)
     assert not re.search("Broadcast|Cartesian|SinglePartition", physical_plan(result))
     assert_matches_sql(result, STATEMENTS[query], odd_dir)
+
+
+def test_purchase_histories_drop_copies_and_scan_users_once(spark, odd_dir, monkeypatch):
+    plans, write_table = [], scratch.write_table
+
+    def watched(rows, path):
+        plans.append(physical_plan(rows, "simple"))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(scratch, "write_table", watched)
+    monkeypatch.setattr(running, "HOT_KEY_ROWS", 20)
+    steps = physical_plan(purchases.cold_start_requests(spark, odd_dir), "simple") + "".join(plans)
+    assert "_slice" in steps
+    assert len(re.findall(r"FileScan parquet \[.*bought_size", steps)) == 1
+    assert len(re.findall(r"Window \[.*windowspecdefinition\(user_id", steps)) == 1
+
+
+def test_only_disputed_measures_are_expanded(spark, odd_dir):
+    plan = physical_plan(feed.color_variant_conflicts(spark, odd_dir), "simple")
+    above, below = plan.split("Join")
+    assert "Expand" in above and not re.search("Expand|Generate", below)
