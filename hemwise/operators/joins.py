@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when a key is hot."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_KEYS = 2_000_000
 SALTS = 256
 
-_ROUTE = "_route"
-_SALT = "_salt"
+# Names that no caller's column has.
+_ROUTE, _SALT = (f"_{name}_{uuid4().hex[:8]}" for name in ("route", "salt"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
