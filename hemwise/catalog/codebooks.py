@@ -10,6 +10,7 @@ from hemwise.functions.text import initial, trim, zero_padded
 from hemwise.operators.joins import lookup
 from hemwise.operators.running import numbered
 from hemwise.schemas import BODY_MEASURES
+from hemwise.sources.scratch import materialize
 from hemwise.sources.tables import small_table
 
 OTHER_GENDER = "etc"
@@ -94,6 +95,12 @@ def with_group_code(products: DataFrame, shapes: DataFrame) -> DataFrame:
     )
 
 
+def with_stated_codes(products: DataFrame, category_labels: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns of all products, with group codes from the categories they state."""
+    stored = materialize(products.select(*kept, "category", "gender", "size_count", *BODY_MEASURES))
+    return with_group_code(with_stated_label(stored, category_labels), shape_book(stored))
+
+
 def roll_up_groups(products: DataFrame) -> DataFrame:
     """Products, brands and material codes under every start of the group code."""
     return (

@@ -24,6 +24,11 @@ def usable_lines(crawl: DataFrame) -> DataFrame:
 
 def crawl_girths(crawl: DataFrame) -> DataFrame:
     """The usable rows, with a shoulder width and four girths in place of the nine measures."""
+    return with_girths(usable_lines(crawl))
+
+
+def with_girths(lines: DataFrame) -> DataFrame:
+    """:func:`crawl_girths` without its filter."""
     girths = {
         "shoulder": F.col("shoulder_width"),
         "chest": girth(F.col("breast_side"), F.col("breast_peripheral")),
@@ -32,7 +37,7 @@ def crawl_girths(crawl: DataFrame) -> DataFrame:
             for part in ("waist", "hip", "thigh")
         },
     }
-    return usable_lines(crawl).withColumns(girths).drop(*CRAWL_MEASURES)
+    return lines.withColumns(girths).drop(*CRAWL_MEASURES)
 
 
 def as_shapes(rows: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
     return normalize_usable(usable_pulls(feed))
 
 
-def normalize_usable(pulls: DataFrame) -> DataFrame:
-    """:func:`normalize_feed` for rows that are already known to be usable."""
+def normalize_usable(pulls: DataFrame, *kept: str) -> DataFrame:
+    """:func:`normalize_feed` without its filter, and with some further columns ``kept``."""
 
     def number(name: str) -> Column:
         return to_number(F.col(name))
@@ -69,6 +69,7 @@ def normalize_usable(pulls: DataFrame) -> DataFrame:
         number("pelvis_round").alias("pelvis"),
         around("hip"),
         around("thigh"),
+        *kept,
     )
 
 

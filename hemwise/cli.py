@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hemwise.jobs import crawl as crawl_jobs
 from hemwise.jobs import feed as feed_jobs
 from hemwise.jobs import incremental, learning
+from hemwise.jobs.catalog import merge_catalog
+from hemwise.jobs.wearers import ingest_wearers
 from hemwise.plans import bodies, charts, crawl, feed, parts, purchases, streams, titles, wearers
 from hemwise.session import get_session, local_settings
 from hemwise.sources.csv_files import describe_csv
@@ -21,12 +23,15 @@ JOBS = (
     feed_jobs.fit_errors,
     feed_jobs.export_feed,
     crawl_jobs.ingest_crawl,
+    ingest_wearers,
     describe_csv,
+    merge_catalog,
     crawl_jobs.group_codes,
     crawl_jobs.label_catalog,
     crawl_jobs.title_study,
     crawl_jobs.top_shape_view,
     crawl_jobs.crawl_errors,
+    crawl_jobs.size_guide,
     crawl_jobs.size_key_inventory,
     learning.train_categories,
     learning.predict_sizes,

@@ -1,8 +1,9 @@
 """Ease: how much larger than the body a garment of the fitting size is.
 
 All figures here are over the *pairs* of a garment that has a category, a known wearer of its sex
-and size, and a measure that both have. The pairs themselves are never formed. Within one size every
-garment meets every wearer, so summaries of the two sides determine the result.
+and size, and a measure that both have. Within one size every garment meets every wearer, so means
+and variances follow from summaries of the two sides. Percentiles and counts of tight pairs do not:
+for them, each garment value meets each distinct value that wearers of its size have.
 """
 
 from collections.abc import Sequence
@@ -26,7 +27,7 @@ _PAIR_KEY = (*SIZE_KEY, "measure")
 def learn_ease(garments: DataFrame, wearers: DataFrame) -> DataFrame:
     """The number of pairs and the mean and standard deviation of their ease, per profile key."""
     sizes = (
-        _garment_values(garments)
+        garment_values(garments)
         .groupBy("category", "gender", *_PAIR_KEY)
         .agg(*_moments("garment"))
     )
@@ -54,7 +55,7 @@ def learn_ease(garments: DataFrame, wearers: DataFrame) -> DataFrame:
 def ease_percentiles(garments: DataFrame, wearers: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of the ease per profile key, each an ease that occurs."""
     values = (
-        _garment_values(garments)
+        garment_values(garments)
         .groupBy("category", "gender", *_PAIR_KEY, "value")
         .agg(F.count("*").alias("garments"))
     )
@@ -74,7 +75,7 @@ def summarize_product_fit(garments: DataFrame, wearers: DataFrame) -> DataFrame:
     """Per product and measure: its pairs and sizes, their mean errors, and how many are tight."""
     error, weight = F.col("value") - F.col("wearer_cm"), F.col("wearers")
     return (
-        join_panel(_garment_values(garments, ["product_id"]), _wearer_counts(wearers), _PAIR_KEY)
+        join_panel(garment_values(garments, ["product_id"]), _wearer_counts(wearers), _PAIR_KEY)
         .groupBy("product_id", "measure")
         .agg(
             F.sum(weight).alias("pairs"),
@@ -88,8 +89,8 @@ def summarize_product_fit(garments: DataFrame, wearers: DataFrame) -> DataFrame:
 
 def brand_bias(garments: DataFrame, wearers: DataFrame, profile: DataFrame) -> DataFrame:
     """Per brand and measure, by how much its ease exceeds that of the ``profile`` on average."""
-    branded = _garment_values(garments.where(F.col("brand").isNotNull()), ["brand", "product_id"])
-    paired = join_panel(branded, _wearer_moments(wearers), _PAIR_KEY)
+    branded = garment_values(garments.where(F.col("brand").isNotNull()), ["brand", "product_id"])
+    paired = with_wearer_means(branded, wearers)
     deviation, weight = F.col("value") - F.col("wearer_mean") - F.col("mean_ease"), F.col("wearers")
     return (
         lookup(paired, profile, PROFILE_KEY)
@@ -102,7 +103,8 @@ def brand_bias(garments: DataFrame, wearers: DataFrame, profile: DataFrame) -> D
     )
 
 
-def _garment_values(garments: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
+def garment_values(garments: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
+    """A row per ``measure`` of each garment with a category, its ``value`` on a body's scale."""
     return measured_values(
         garments.where(F.col("category").isNotNull()).withColumn("sex", initial("gender")),
         [*ids, "category", "gender", *SIZE_KEY],
@@ -110,6 +112,11 @@ def _garment_values(garments: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_wearer_means(values: DataFrame, wearers: DataFrame) -> DataFrame:
+    """The :func:`garment_values` that have pairs, with their ``wearers`` and ``wearer_mean``."""
+    return join_panel(values, _wearer_moments(wearers), _PAIR_KEY)
+
+
 def _wearer_values(wearers: DataFrame) -> DataFrame:
     bodies = wearers_by_size(wearers).select(*SIZE_KEY, "body.*")
     return measured_values(bodies, SIZE_KEY, BODY_MEASURES)

@@ -1,7 +1,12 @@
-"""Jobs that start from the crawler's CSV files."""
+"""Jobs that start from the crawler's CSV files.
+
+Unusable lines never stop a job. :func:`ingest_crawl` and :func:`size_guide` store them with their
+reasons. The other jobs pass over the same lines, and so need to read only the columns they use.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from hemwise.catalog import codebooks
 from hemwise.catalog.charts import key_inventory
@@ -12,13 +17,21 @@ from hemwise.catalog.crawl import (
     crawl_products,
     rough_categories,
     top_shapes,
+    validate_crawl,
 )
 from hemwise.catalog.materials import with_material_code
 from hemwise.fitting.errors import crawl_fit_errors
+from hemwise.fitting.size_guide import (
+    MIN_PRODUCTS,
+    fitting_bodies,
+    grouped_garments,
+    learn_group_ease,
+)
 from hemwise.models import category
-from hemwise.schemas import BODY_MEASURES, CATEGORY_LABELS, RAW_GARMENTS, WEARERS
-from hemwise.sources.csv_files import RAW_RECORD, read_csv, read_csv_checked, write_csv
-from hemwise.sources.outputs import publish, publish_table
+from hemwise.schemas import BODY_MEASURES
+from hemwise.sources.csv_files import RAW_RECORD, read_csv, write_csv
+from hemwise.sources.csv_tables import read_csv_table
+from hemwise.sources.outputs import ACCEPTED, publish, publish_table
 from hemwise.sources.scratch import materialize
 
 
@@ -26,11 +39,13 @@ def ingest_crawl(spark: SparkSession, crawl_csv: str, output: str) -> DataFrame:
     """Load crawl files into the typed table ``crawl``, copying malformed records to ``quarantine``.
 
     A malformed record stays in the table too, flagged and with null in its unreadable cells.
+    ``unusable`` has the lines that the other jobs pass over, with their reason in ``outcome``.
     """
-    records = read_csv_checked(spark, crawl_csv, RAW_GARMENTS)
+    records = read_csv_table(spark, crawl_csv, "raw_garments", checked=True)
     with publish(spark, output) as run:
         loaded = run.write("crawl", records.withColumn("malformed", F.isnotnull(RAW_RECORD)))
         run.write("quarantine", loaded.where("malformed"))
+        run.write("unusable", validate_crawl(loaded).where(F.col("outcome") != "ok"))
         return loaded.drop(RAW_RECORD)
 
 
@@ -67,8 +82,9 @@ def label_catalog(spark: SparkSession, crawl_csv: str, labels_csv: str, output:
     """Publish the four code books in full, and ``catalog``, which shows them side by side."""
     products = crawl_products(_crawl(spark, crawl_csv))
     products = materialize(products.select("gender", *BODY_MEASURES))
+    labels = read_csv_table(spark, labels_csv, "category_labels")
     books = {
-        "category_labels": codebooks.category_book(read_csv(spark, labels_csv, CATEGORY_LABELS)),
+        "category_labels": codebooks.category_book(labels),
         "gender_labels": codebooks.gender_book(products),
         "measure_labels": codebooks.shape_book(products),
         "material_labels": codebooks.material_book(spark),
@@ -92,17 +108,43 @@ def top_shape_view(spark: SparkSession, crawl_csv: str, output: str) -> DataFram
 
 def crawl_errors(spark: SparkSession, crawl_csv: str, wearers_csv: str, output: str) -> DataFrame:
     """Compute the fit error of every usable crawled line against the known wearers of its size."""
-    errors = crawl_fit_errors(_crawl(spark, crawl_csv), read_csv(spark, wearers_csv, WEARERS))
-    return publish_table(errors, output, "fit_errors")
+    wearers = read_csv_table(spark, wearers_csv, "wearers")
+    return publish_table(crawl_fit_errors(_crawl(spark, crawl_csv), wearers), output, "fit_errors")
+
+
+def size_guide(
+    spark: SparkSession,
+    crawl_csv: str,
+    labels_csv: str,
+    wearers_csv: str,
+    output: str,
+    min_products: int = MIN_PRODUCTS,
+) -> DataFrame:
+    """State the body that every crawled size fits, also sizes that no known wearer has.
+
+    Besides ``size_guide`` it publishes ``group_ease``, learned for each group with at least
+    ``min_products`` products that wearers can be compared with, and the sorted-out ``crawl``.
+    """
+    labels = read_csv_table(spark, labels_csv, "category_labels")
+    wearers = read_csv_table(spark, wearers_csv, "wearers")
+    lines = validate_crawl(_crawl(spark, crawl_csv))
+    with publish(spark, output) as run:
+        stored = run.write_sorted_out("crawl", lines, F.col("outcome") == "ok")
+        crawl = stored.where(F.col("status") == ACCEPTED)
+        products = codebooks.with_stated_codes(crawl_products(crawl), labels, "product_key")
+        garments = materialize(grouped_garments(crawl, products))
+        ease = run.write("group_ease", learn_group_ease(garments, wearers, min_products))
+        return run.write("size_guide", fitting_bodies(garments, ease))
 
 
 def size_key_inventory(
     spark: SparkSession, charts_csv: str, output: str, json_column: str = "size_detail"
 ) -> DataFrame:
     """Publish the measurement names that size charts use in a JSON column as CSV files."""
+    charts = read_csv(spark, charts_csv, StructType().add(json_column, StringType()))
     with publish(spark, output) as run:
-        return write_csv(key_inventory(read_csv(spark, charts_csv), json_column), run.path("keys"))
+        return write_csv(key_inventory(charts, json_column), run.path("keys"))
 
 
 def _crawl(spark: SparkSession, crawl_csv: str) -> DataFrame:
-    return read_csv(spark, crawl_csv, RAW_GARMENTS)
+    return read_csv_table(spark, crawl_csv, "raw_garments")

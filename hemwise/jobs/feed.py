@@ -15,8 +15,8 @@ from hemwise.catalog.feed import (
 )
 from hemwise.catalog.shop import shop_feed
 from hemwise.fitting.errors import product_fit_errors
-from hemwise.schemas import CLOTH_INFOS, CLOTH_SIZES, CLOTHS, GARMENT_FEED, T_SHIRTS, WEARERS
-from hemwise.sources.csv_files import read_csv
+from hemwise.schemas import CLOTH_INFOS, CLOTH_SIZES, CLOTHS, GARMENT_FEED, T_SHIRTS
+from hemwise.sources.csv_tables import read_csv_table
 from hemwise.sources.feed_json import UNREADABLE_FILE, read_feed_files, write_feed_files
 from hemwise.sources.outputs import ACCEPTED, REJECTED, current_run, publish
 from hemwise.sources.tables import read_parquet
@@ -59,13 +59,14 @@ def fit_errors(
     Unusable feed rows and unreadable files are set aside. :func:`fit_stages` reads them, and
     every stage on the way.
     """
+    wearers = read_csv_table(spark, wearers_csv, "wearers")
     with publish(spark, output) as run:
         records = validate_feed(read_feed_files(spark, feed_json))
         feed = run.write_sorted_out("feed", records, F.col("outcome") == "ok")
         garments = run.write("garments", merge_colors(_normalized(feed)))
         products = run.write("products", assemble_products(garments))
         chosen = select_products(products, categories, genders)
-        errors = product_fit_errors(chosen, read_csv(spark, wearers_csv, WEARERS), sex, size_column)
+        errors = product_fit_errors(chosen, wearers, sex, size_column)
         return run.write("fit_errors", errors.drop("category"))
 
 
@@ -82,14 +83,21 @@ def export_feed(
     spark: SparkSession, cloths: str, cloth_infos: str, cloth_sizes: str, output: str
 ) -> DataFrame:
     """Build the garment feed from the shop's three Parquet tables and publish it as JSON files."""
-    feed = shop_feed(
+    feed = read_shop_feed(spark, cloths, cloth_infos, cloth_sizes)
+    with publish(spark, output) as run:
+        write_feed_files(feed, run.path("feed"))
+        return read_feed_files(spark, run.path("feed")).select(feed.columns)
+
+
+def read_shop_feed(
+    spark: SparkSession, cloths: str, cloth_infos: str, cloth_sizes: str
+) -> DataFrame:
+    """The shop's three Parquet tables as feed rows."""
+    return shop_feed(
         read_parquet(spark, cloths, CLOTHS),
         read_parquet(spark, cloth_infos, CLOTH_INFOS),
         read_parquet(spark, cloth_sizes, CLOTH_SIZES),
     )
-    with publish(spark, output) as run:
-        write_feed_files(feed, run.path("feed"))
-        return read_feed_files(spark, run.path("feed")).select(feed.columns)
 
 
 def _normalized(sorted_out: DataFrame) -> DataFrame:

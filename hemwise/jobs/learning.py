@@ -12,8 +12,8 @@ from hemwise.fitting.recommend import (
     size_offers,
 )
 from hemwise.models import category
-from hemwise.schemas import FIT_REQUESTS, GARMENT_FEED, STUDY_TITLES, USER_SIZES, WEARERS
-from hemwise.sources.csv_files import read_csv
+from hemwise.schemas import FIT_REQUESTS, GARMENT_FEED, USER_SIZES, WEARERS
+from hemwise.sources.csv_tables import read_csv_table
 from hemwise.sources.outputs import Run, publish
 from hemwise.sources.scratch import materialize
 from hemwise.sources.tables import read_parquet
@@ -24,7 +24,7 @@ def train_categories(spark: SparkSession, titles_csv: str, output: str) -> DataF
 
     The summary that is returned comes from the model as it loads again from ``output``.
     """
-    titles = read_csv(spark, titles_csv, STUDY_TITLES)
+    titles = read_csv_table(spark, titles_csv, "study_titles")
     category.save(category.train(titles), spark, output)
     return category.training_summary(titles, category.load(spark, output))
 

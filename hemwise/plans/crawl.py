@@ -7,7 +7,6 @@ from hemwise.catalog import codebooks, crawl, materials
 from hemwise.jobs.incremental import extend_shape_book
 from hemwise.schemas import BODY_MEASURES
 from hemwise.sources.outputs import output_folder, publish, publish_table
-from hemwise.sources.scratch import materialize
 from hemwise.sources.tables import read_table, table_path
 
 
@@ -122,7 +121,8 @@ def group_codes_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     Products with one code share gender, category, shape and number of sizes. Where stated
     categories cannot be trusted, the job ``group_codes`` predicts them from the titles.
     """
-    coded = _with_stated_codes(spark, data_dir, _products(spark, data_dir), "product_key")
+    products, labels = _products(spark, data_dir), _labels(spark, data_dir)
+    coded = codebooks.with_stated_codes(products, labels, "product_key")
     return coded.select("product_key", *codebooks.GROUP_FIELDS, "group_code")
 
 
@@ -132,7 +132,8 @@ def group_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows down to which level a group is still large enough to learn from.
     """
     products = materials.with_material_code(_products(spark, data_dir))
-    coded = _with_stated_codes(spark, data_dir, products, "brand", "material_code")
+    labels = _labels(spark, data_dir)
+    coded = codebooks.with_stated_codes(products, labels, "brand", "material_code")
     return codebooks.roll_up_groups(coded)
 
 
@@ -144,10 +145,5 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.crawl_products(_crawl(spark, data_dir))
 
 
-def _with_stated_codes(
-    spark: SparkSession, data_dir: str, products: DataFrame, *kept: str
-) -> DataFrame:
-    columns = [*kept, "category", "gender", "size_count", *BODY_MEASURES]
-    products = materialize(products.select(columns))
-    labelled = codebooks.with_stated_label(products, read_table(spark, data_dir, "category_labels"))
-    return codebooks.with_group_code(labelled, codebooks.shape_book(products))
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "category_labels")

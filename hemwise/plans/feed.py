@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hemwise.catalog import feed, feed_audit, history, matching, shop, standards
 from hemwise.jobs import incremental
+from hemwise.jobs.catalog import merge_catalog
 from hemwise.jobs.feed import export_feed
 from hemwise.schemas import GARMENT_MEASURES, GENDERS, T_SHIRTS
 from hemwise.sources.outputs import output_folder, publish, publish_table
@@ -28,6 +29,16 @@ def catalog_feed_export_job(
     return export_feed(spark, *paths, output_folder(spark, output))
 
 
+def catalog_merge_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One garment catalogue from the feed, the shop database, the crawl and the size charts.
+
+    Entries with one brand, name, gender and size are merged, and fill each other's gaps.
+    """
+    tables = ("garment_feed", *_SHOP_TABLES, "raw_garments", "size_charts")
+    paths = (table_path(data_dir, name) for name in tables)
+    return merge_catalog(spark, *paths, output_folder(spark, output))
+
+
 def catalog_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broken and unused links of the shop database.
 

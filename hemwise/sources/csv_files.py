@@ -5,14 +5,28 @@ null and a quoted empty cell is empty text. Since cells can span lines, Spark ca
 large inputs should come as many files.
 """
 
+import csv
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from io import StringIO
+from typing import NamedTuple
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hemwise.sources.folders import as_pattern, read_start
 from hemwise.sources.tables import small_table
 
 RAW_RECORD = "raw_record"
+FILE, POSITION = ORIGIN = "_file", "_position"
 
+_MAX_HEADER_BYTES = 2**16
+_HEADERS_AT_ONCE = 32
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 _WRITING = {
     **_DIALECT,
@@ -33,26 +47,97 @@ _KINDS = {"integer": "bigint", "decimal": "double", "text": "string"}
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV files to a folder that must not exist yet, and return them read back."""
     rows.write.options(**_WRITING).csv(path)
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return rows.sparkSession.read.options(**_READING).csv(path, rows.schema)
+
+
+class Header(NamedTuple):
+    """Column names. Spark takes a file's first line break for its ``line_end`` unless told."""
+
+    names: tuple[str, ...]
+    line_end: str | None = None
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """The paths of some CSV files, by their headers."""
+
+    spark: SparkSession
+    by_header: Mapping[Header, Sequence[str]]
+
+    @classmethod
+    def under(cls, spark: SparkSession, path: str) -> "CsvFiles":
+        """The files that a path names, but for empty ones. Only their first bytes are read."""
+        files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+        by_header = defaultdict(list)
+        with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+            for file, header in zip(files, pool.map(partial(_header, spark), files), strict=True):
+                by_header[header].append(file)
+        return cls(spark, {header: files for header, files in by_header.items() if header.names})
+
+    def lacking(self, names: Sequence[str]) -> list[tuple[str, str]]:
+        """Each file with each of these columns that it does not have."""
+        files = ((file, header.names) for header, files in self.by_header.items() for file in files)
+        return [(file, name) for file, present in files for name in names if name not in present]
+
+    def having(self, names: Sequence[str]) -> "CsvFiles":
+        """The files that have all of these columns."""
+        kept = (header for header in self.by_header if set(names) <= set(header.names))
+        return replace(self, by_header={header: self.by_header[header] for header in kept})
+
+    def require(self, names: Sequence[str]) -> None:
+        """Raise a ``ValueError`` unless every file has all of these columns."""
+        for file, name in self.lacking(names):
+            raise ValueError(f"The header of {file} lacks the column {name!r}.")
+
+    def read(
+        self, schema: StructType, *, checked: bool = False, with_origin: bool = False
+    ) -> DataFrame:
+        """The schema's columns, wherever a file has them. Absent and ill-typed cells are null.
+
+        ``checked`` adds ``RAW_RECORD``, the text of each record that has a cell of a wrong type or
+        a wrong number of cells. Spark checks only the columns that a query reads, so store the
+        result before narrowing it. ``with_origin`` adds each record's ``FILE``, and a ``POSITION``
+        that ascends within it.
+        """
+        record = [StructField(RAW_RECORD, StringType())] if checked else []
+        # The path is percent-encoded, but its plus signs do not stand for spaces.
+        file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        origin = {FILE: file, POSITION: F.monotonically_increasing_id()} if with_origin else {}
+
+        def read_alike(header: Header, files: Sequence[str]) -> DataFrame:
+            names, absent = header.names, {}
+            layout = [StructField(f"_{at}", StringType()) for at in range(len(names))]
+            for field in schema:
+                if field.name in names:
+                    layout[names.index(field.name)] = field
+                else:
+                    absent[field.name] = F.lit(None).cast(field.dataType)
+            rows = self.spark.read.options(**_READING).csv(
+                list(map(as_pattern, files)),
+                StructType(layout + record),
+                lineSep=header.line_end,
+                columnNameOfCorruptRecord=RAW_RECORD,
+            )
+            wanted = (f"`{field.name}`" for field in [*schema, *record])
+            return rows.withColumns(absent | origin).select(*wanted, *origin)
+
+        layouts = self.by_header or {Header(tuple(schema.names)): []}
+        return reduce(DataFrame.union, map(read_alike, layouts, layouts.values()))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV files whose columns come in the schema's order; a cell of a wrong type is null.
+    """The schema's columns of CSV files, found by the names in each header, which must have them.
 
-    Without a schema, the columns are named by the header and all hold text.
+    Without a schema, all files must have one header. It names the columns, which all hold text.
     """
-    return spark.read.options(**_READING).csv(path, schema)
-
-
-def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """:func:`read_csv` with the text of each malformed record in ``raw_record``.
-
-    A record is malformed if a cell does not have its column's type or the number of cells is wrong.
-    Spark checks only the columns that a query reads, so store the result before narrowing it.
-    """
-    with_record = StructType([*schema, StructField(RAW_RECORD, StringType())])
-    reader = spark.read.schema(with_record).option("columnNameOfCorruptRecord", RAW_RECORD)
-    return reader.options(**_READING).csv(path)
+    files = CsvFiles.under(spark, path)
+    if schema:
+        files.require(schema.names)
+        return files.read(schema)
+    if len(files.by_header) > 1:
+        first, second, *_ = (paths[0] for paths in files.by_header.values())
+        raise ValueError(f"The headers of {first} and {second} differ.")
+    return spark.read.options(**_READING).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -88,6 +173,15 @@ def describe_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _header(spark: SparkSession, file: str) -> Header:
+    start = read_start(spark, file, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
+    lines = StringIO(start, newline="")
+    names = next(filter(None, csv.reader(lines)), [])
+    # Spreadsheets break lines within a cell by LF, but end their records with CRLF.
+    is_misleading = "\n" in "".join(names) and start[: lines.tell()].endswith("\r\n")
+    return Header(tuple(name.strip() for name in names), "\r\n" if is_misleading else None)
+
+
 def _by_place(table: DataFrame) -> DataFrame:
     """The table under plain column names, since a header can hold dots and backticks."""
     return table.toDF(*(f"cell_{at}" for at in range(len(table.columns))))

@@ -10,8 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from hemwise.schemas import TABLES
-
 TOLERANCE = 1e-7
 
 Rows = DataFrame | Iterable[Sequence]
@@ -25,11 +23,9 @@ def sample_tables(scale: str) -> str:
 def sql_result(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 

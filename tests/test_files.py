@@ -1,13 +1,15 @@
 """CSV and JSON files. The malformed records and files are made up for the tests."""
 
+import gzip
 import json
 import math
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hemwise.sources.csv_files import describe_csv, read_csv_checked, read_csv_inferred, write_csv
+from hemwise.sources.csv_files import CsvFiles, describe_csv, read_csv, read_csv_inferred, write_csv
 from hemwise.sources.feed_json import (
     UNREADABLE_FILE,
     read_feed_files,
@@ -42,13 +44,29 @@ def test_csv_keeps_numbers_and_microseconds(spark, tmp_path):
 def test_malformed_records_keep_their_other_cells(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'id,cm,title\r\n1,n/a,"a,b"\r\n2,,""\r\n3,1.5\r\n')
     schema = StructType.fromDDL("id int, cm double, title string")
-    records = read_csv_checked(spark, str(tmp_path), schema).collect()
+    records = CsvFiles.under(spark, str(tmp_path)).read(schema, checked=True).collect()
     assert_rows(
         [(*record[:3], record.raw_record is not None) for record in records],
         [(1, None, "a,b", True), (2, None, "", False), (3, 1.5, None, True)],
     )
 
 
+def test_each_file_is_read_by_the_names_in_its_own_header(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("id,cm\n1,1.5\n")
+    (tmp_path / "sheet [2].csv").write_text('\ufeffcm,"a,\nnote", id \r\n2.5,x,2\r\n', newline="")
+    (tmp_path / "indexed.csv.gz").write_bytes(gzip.compress(b",id,cm,cm\n0,3,3.5,9\n"))
+    (tmp_path / "empty.csv").touch()
+    schema = StructType.fromDDL("id int, cm double")
+    assert_rows(read_csv(spark, str(tmp_path), schema), [(1, 1.5), (2, 2.5), (3, 3.5)])
+    with pytest.raises(ValueError, match="indexed.csv.gz and .*plain.csv differ"):
+        describe_csv(spark, str(tmp_path))
+
+
+def test_a_folder_without_files_has_no_rows(spark, tmp_path):
+    files = CsvFiles.under(spark, str(tmp_path))
+    assert files.read(StructType.fromDDL("id int"), with_origin=True).collect() == []
+
+
 def test_every_cell_of_every_file_decides_a_column_kind(spark, tmp_path):
     header = "id,cm.flat,size,note,blank\n"
     (tmp_path / "a.csv").write_text(header + "1,52,55,,\n" * 3000)

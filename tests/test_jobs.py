@@ -1,5 +1,6 @@
 """The file jobs from end to end. The corrupted cells and files are made up for the tests."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,14 +9,19 @@ from pyspark.sql import functions as F
 
 from hemwise.catalog.materials import MATERIALS
 from hemwise.jobs import crawl, feed, learning
-from hemwise.plans.feed import feed_color_dedup, feed_validate
+from hemwise.jobs.wearers import ingest_wearers
+from hemwise.plans.crawl import crawl_validate
+from hemwise.plans.feed import feed_color_dedup, feed_validate, listing_measure_history
+from hemwise.plans.purchases import ease_regression
+from hemwise.plans.titles import category_cross_validation
 from hemwise.schemas import T_SHIRTS
 from hemwise.sources.csv_files import write_csv
 from hemwise.sources.feed_json import UNREADABLE_FILE, write_feed_files
 from hemwise.sources.outputs import current_run
 from hemwise.sources.tables import read_table
 from tests.rows import chart, line, pull, table, wearer
-from tests.support import assert_rows
+from tests.statements import STATEMENTS
+from tests.support import assert_matches_sql, assert_rows
 
 JEANS = {"title": "Birch slim jeans", "shoulder_width": 0, "breast_side": 0, "waist_section": 41}
 CRAWL = [
@@ -72,12 +78,96 @@ def test_the_feed_ingest_names_unreadable_files(spark, feed_json, output):
     assert rejected[UNREADABLE_FILE].endswith("/page.json")
 
 
-def test_validation_stores_all_rows_unchanged(spark, odd_dir, output):
-    feed_validate(spark, odd_dir, output)
-    stored = current_run(spark, output).read("feed")
-    pulls = read_table(spark, odd_dir, "garment_feed")
-    assert_rows(stored.select(pulls.columns), pulls)
-    assert stored.where("(status = 'accepted') != (outcome = 'ok')").isEmpty()
+def test_wearers_may_come_reordered_with_extra_columns_and_without_ids(
+    spark, feed_json, tmp_path, output
+):
+    sheet = tmp_path / "team.csv"
+    sheet.write_text(
+        "name,waist,chest,thigh,hip,pelvis,shoulder,top_size,sex\n"
+        "A,70,84,50,90,80,76,55,f\n"
+        "B,80,96,54,94,88,86,95.0,m\n"
+    )
+    assert_rows(
+        feed.fit_errors(spark, feed_json, str(sheet), output),
+        [(1, 2, "Plain tee", "male", "95", 4, 8, 0, 0, 0, 0)],
+    )
+    sheet.write_text(sheet.read_text().replace("chest", "bust"))
+    with pytest.raises(ValueError, match="team.csv lacks the column 'chest'"):
+        feed.fit_errors(spark, feed_json, str(sheet), output)
+
+
+def test_the_wearer_ingest_numbers_rows_and_reports_refused_files(spark, tmp_path, output):
+    folder, required = tmp_path / "teams", "sex,top_size,shoulder,chest,waist,pelvis,hip,thigh"
+    folder.mkdir()
+    (folder / "a+b c.csv").write_text(f"{required}\n" + "m,95.0,1,2,3,4,5,6\n" * 2)
+    (folder / "b.csv").write_text(f'calf,memo,{required}\n36,"a,\nb", f,"",1,0,3,4,5,6\n')
+    (folder / "c.csv").write_text("sex,top_size,shoulder,waist,pelvis,hip\nm,95,1,3,4,5\n")
+    loaded = ingest_wearers(spark, str(folder), output)
+    assert_rows(
+        loaded.select("file_name", "row_no", "sex", "top_size", "chest", "calf"),
+        [
+            ("a+b c.csv", 1, "m", "95.0", 2, None),
+            ("a+b c.csv", 2, "m", "95.0", 2, None),
+            ("b.csv", 1, " f", "", 0, 36),
+        ],
+    )
+    refused = current_run(spark, output).read("refused")
+    assert_rows(refused, [(f"file://{folder}/c.csv", name) for name in ("chest", "thigh")])
+
+
+def test_the_size_guide_takes_the_deepest_group_with_enough_products(spark, as_csv, output):
+    # The wearer's chest is 96. Products 1 and 2 have one size, and eases of 8 and 10.
+    lines = [line(1, breast_side=52), line(2, product_key=2, breast_side=53)]
+    lines += [line(3, product_key=3, size_label=" 95", breast_side=55.5, hip_section=1)]
+    lines += [line(4, product_key=3), line(5, product_key=3, size_label="110", breast_side=60)]
+    lines += [line(6, product_key=4, category="hats"), line(7, product_key=None, category="hats")]
+    inputs = (
+        as_csv("raw_garments", [*lines, line(8, title=None)]),
+        as_csv("category_labels", [{"title": T_SHIRTS, "label_id": 7}]),
+        as_csv("wearers", [wearer(1), wearer(2, sex="f")]),
+    )
+    guide = crawl.size_guide(spark, *inputs, output, min_products=2)
+    assert_rows(
+        guide.where(F.col("measure") != "shoulder"),
+        [
+            (1, "95", "chest", "m-7-001-1", 2, 9, 95),
+            (2, "95", "chest", "m-7-001-1", 2, 9, 97),
+            (3, "95", "chest", "m-7-001", 3, 11, 100),
+            (3, "95", "hip", None, None, None, None),
+            (3, "110", "chest", "m-7-001", 3, 11, 109),
+        ],
+    )
+    run = current_run(spark, output)
+    assert run.read("group_ease").count() == 4 * 2
+    assert_rows(run.read("crawl/status=rejected").select("line_id", "outcome"), [(8, "no_title")])
+
+
+@pytest.mark.parametrize(
+    ("query", "source", "name"),
+    [(feed_validate, "garment_feed", "feed"), (crawl_validate, "raw_garments", "crawl")],
+)
+def test_validation_stores_all_rows_unchanged(spark, odd_dir, output, query, source, name):
+    query(spark, odd_dir, output)
+    stored, rows = current_run(spark, output).read(name), read_table(spark, odd_dir, source)
+    assert_rows(stored.select(rows.columns), rows)
+    kinds = stored.select("status", F.col("outcome") == "ok").distinct()
+    assert_rows(kinds, [("accepted", True), ("rejected", False)])
+
+
+@pytest.mark.parametrize(
+    ("query", "name"), [(ease_regression, "lines"), (listing_measure_history, "history")]
+)
+def test_the_published_table_is_the_result(spark, odd_dir, output, query, name):
+    query(spark, odd_dir, output)
+    assert_matches_sql(current_run(spark, output).read(name), STATEMENTS[query], odd_dir)
+
+
+def test_the_confusion_table_counts_the_predictions(spark, odd_dir, output):
+    predictions = category_cross_validation(spark, odd_dir, output).collect()
+    counts = Counter((row.label_id, row.predicted_label) for row in predictions)
+    expected = [(*labels, count) for labels, count in counts.items()]
+    assert len(expected) > 1
+    assert_rows(current_run(spark, output).read("confusion"), expected)
 
 
 def test_garments_are_written_in_product_order(spark, odd_dir, configure, output):
@@ -98,6 +188,10 @@ def test_the_crawl_ingest_quarantines_malformed_records(spark, tmp_path, output)
     )
     (malformed,) = current_run(spark, output).read("quarantine").collect()
     assert malformed.size_label == "100" and "n/a" in malformed.raw_record
+    assert_rows(
+        current_run(spark, output).read("unusable").select("line_id", "outcome"),
+        [(1, "missing_measure"), (2, "missing_measure"), (4, "bad_gender")],
+    )
 
 
 def test_group_codes_hold_the_predicted_category(spark, as_csv, tmp_path, output):
