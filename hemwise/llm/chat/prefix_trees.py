@@ -7,6 +7,7 @@ one tree at a time from the conversations as they pass.
 
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ from hemwise.llm.batches import map_records, valid_text
 from hemwise.llm.chat import template
 from hemwise.llm.kernels.segments import portions
 from hemwise.llm.kernels.tokenizer import Tokenizer, Vocabulary
+from hemwise.operators.running import find_hot_keys, sum_before, with_running
 
 _TREE = """
     tree_id bigint, token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -25,13 +27,17 @@ _TREE = """
         start: int, end: int, parent: int, conversations: int,
         ancestors: array<struct<start: int, end: int>>
     >>,
-    leaves array<struct<conv_id: bigint, node: int>>
+    leaves array<struct<conv_id: bigint, part: bigint, node: int>>
 """
 _CONVERSATION = """
-    conv_id bigint, tree_id bigint, formatted string,
+    conv_id bigint, part bigint, tree_id bigint, formatted string,
     turns array<struct<role: string, text: string>>, loss_text string
 """
-_BYTES_ENCODED_AT_ONCE = 2**21
+_BYTES_AT_ONCE = 2**21
+_MARKER_BYTES = len("".join(template.MARKERS))
+
+# A conversation's id and the number of its part.
+_Name = tuple[int | None, int | None]
 
 
 def build_prefix_trees(
@@ -41,6 +47,7 @@ def build_prefix_trees(
     loss_roles: Collection[str] = ("assistant",),
     max_tokens: int = 8192,
     max_conversations: int = 256,
+    part_bytes: int = 2**22,
 ) -> DataFrame:
     """One row per tree, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -52,7 +59,9 @@ def build_prefix_trees(
     ``tree_id`` is the id of the first.
 
     A tree ends at ``max_tokens`` or ``max_conversations``, or where a task's range ends, and the
-    next one repeats the shared turns. A longer conversation is never cut, but gets its own tree.
+    next one repeats the shared turns. A longer conversation gets its own tree. Only one beyond
+    ``part_bytes`` is cut, between turns, into parts that stand alone. They are numbered upwards in
+    ``part``, which is null for a whole conversation.
 
     Every row is a turn, also a repeated one. Turns go by ``turn`` with null last, and ties by role
     and text. A null role or text is empty, and rows without ``conv_id`` form one conversation.
@@ -61,15 +70,16 @@ def build_prefix_trees(
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         tree = _Tree()
-        for conv_id, said in _encode(batches, Tokenizer(vocabulary, template.MARKERS), loss_roles):
+        for name, said in _encode(batches, Tokenizer(vocabulary, template.MARKERS), loss_roles):
             if tree.leaves and not tree.takes(said, max_tokens, max_conversations):
                 yield tree.record()
                 tree = _Tree()
-            tree.add(conv_id, said)
+            tree.add(name, said)
         yield tree.record()
 
-    ranges = _conversations(turns).repartitionByRange("path", "conv_id")
-    return map_records(ranges.sortWithinPartitions("path", "conv_id"), grow, _TREE)
+    order = "path", "conv_id", "part"
+    ranges = _conversations(turns, part_bytes).repartitionByRange(*order)
+    return map_records(ranges.sortWithinPartitions(*order), grow, _TREE)
 
 
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -123,7 +133,7 @@ class _Tree:
 
     nodes: list[_Node] = field(default_factory=list)
     path: list[_Node] = field(default_factory=list)
-    leaves: list[tuple[int | None, int]] = field(default_factory=list)
+    leaves: list[tuple] = field(default_factory=list)
 
     def takes(self, said: list[_Turn], max_tokens: int, max_conversations: int) -> bool:
         shared = self._shared_turns(said)
@@ -131,7 +141,7 @@ class _Tree:
         has_room = not added or self.nodes[-1].end + added <= max_tokens
         return shared > 0 and has_room and len(self.leaves) < max_conversations
 
-    def add(self, conv_id: int | None, said: list[_Turn]) -> None:
+    def add(self, name: _Name, said: list[_Turn]) -> None:
         del self.path[self._shared_turns(said) :]
         for turn in said[len(self.path) :]:
             if self.path:
@@ -142,7 +152,7 @@ class _Tree:
             self.path.append(node)
         for node in self.path:
             node.conversations += 1
-        self.leaves.append((conv_id, self.path[-1].number))
+        self.leaves.append((*name, self.path[-1].number))
 
     def record(self) -> dict:
         nodes = self.nodes
@@ -161,26 +171,33 @@ class _Tree:
         return [*(node.turn.content == turn.content for node, turn in pairs), False].index(False)
 
 
-def _conversations(turns: DataFrame) -> DataFrame:
+def _conversations(turns: DataFrame, part_bytes: int) -> DataFrame:
     """Each conversation's ``turns`` in order, their ``bytes``, and their hashes as its ``path``."""
     role, text = (F.coalesce(valid_text(name), F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    grouped = turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(
-        in_order.alias("turns"), F.sum(F.octet_length(text) + 1).alias("bytes")
+    turns = turns.select(
+        F.col("conv_id").cast("bigint"), F.isnull("turn").alias("is_unnumbered"), "turn", role, text
+    )
+    key, *order = turns.columns
+    size = F.octet_length("role") + F.octet_length("text") + _MARKER_BYTES
+    hot_keys = find_hot_keys(turns, [key])
+    placed = with_running(turns, [key], order, {"before": sum_before(size)}, hot_keys)
+    grouped = placed.groupBy(key, F.floor(F.col("before") / part_bytes).alias("part")).agg(
+        F.sort_array(F.collect_list(F.struct(*order))).alias("turns"), F.sum(size).alias("bytes")
     )
+    part = F.when((F.col("part") > 0) | (F.col("bytes") >= part_bytes), F.col("part"))
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    return grouped.withColumn("path", path)
+    return grouped.withColumns({"part": part, "path": path})
 
 
 def _encode(
     batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, loss_roles: Collection[str]
-) -> Iterator[tuple[int | None, list[_Turn]]]:
+) -> Iterator[tuple[_Name, list[_Turn]]]:
     for batch in batches:
-        for part in portions(batch["bytes"].to_numpy(), _BYTES_ENCODED_AT_ONCE):
-            conv_ids, lists = batch["conv_id"][part].to_pylist(), batch["turns"][part]
-            encoded = _encode_turns(lists.flatten(), tokenizer, loss_roles)
-            for conv_id, count in zip(conv_ids, lists.value_lengths().to_pylist(), strict=True):
-                yield conv_id, [next(encoded) for _ in range(count)]
+        for rows in (batch[at] for at in portions(batch["bytes"].to_numpy(), _BYTES_AT_ONCE)):
+            encoded = _encode_turns(rows["turns"].flatten(), tokenizer, loss_roles)
+            columns = rows["conv_id"], rows["part"], rows["turns"].value_lengths()
+            for conv_id, part, count in zip(*(each.tolist() for each in columns), strict=True):
+                yield (conv_id, part), list(islice(encoded, count))
 
 
 def _encode_turns(
@@ -207,6 +224,7 @@ def _read_tree(tree: pa.StructScalar, tokenizer: Tokenizer) -> Iterator[dict]:
         formatted = tokenizer.decode(tokens[seen])
         yield {
             "conv_id": leaf["conv_id"],
+            "part": leaf["part"],
             "tree_id": tree["tree_id"].as_py(),
             "formatted": formatted,
             "turns": template.parse(formatted),
