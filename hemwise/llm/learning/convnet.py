@@ -83,11 +83,10 @@ class ConvNet:
         at_logits[np.arange(len(labels)), labels] -= 1
         at_logits /= len(labels)
         at_peaks = (at_logits @ self.weights["output"].T) * (features > 0)
-        at_patches = at_peaks[:, :, None] * self.weights["filters"].T
-        embedding = np.zeros_like(self.weights["embedding"])
-        np.add.at(embedding, stretches[peak].ravel(), at_patches.reshape(-1, embedding.shape[1]))
+        symbols, count = stretches[peak].ravel(), len(self.weights["embedding"])
+        at_symbols = (at_peaks[:, :, None] * self.weights["filters"].T).reshape(len(symbols), -1)
         return {
-            "embedding": embedding,
+            "embedding": np.stack([np.bincount(symbols, axis, count) for axis in at_symbols.T], 1),
             "filters": np.einsum("wfp,wf->pf", patches[peak], at_peaks) * self.taps,
             "filter_bias": at_peaks.sum(axis=0),
             "output": features.T @ at_logits,

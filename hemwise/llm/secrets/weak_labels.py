@@ -71,8 +71,21 @@ HARMLESS_FORMATS = (
     "{word}{digit 1-2}.{word}.{lower 2-3}",
     "/{word}/{word}{Word}/{word}-{digit 1-6}.{lower 2-4}",
 )
+USER_FORMATS = ("{lower 5-12}.{digit 1-4}", "{word 1-2}{digit 2-4}", "{Word}.{lower 4-9}{digit}")
 # Where a value stands, at the "|".
-ANY_PLACES = (" | ", " | ", " |. ", "\n|\n", " (|) ", ' "|" ', " {word}: | ", ' {word} = "|" ')
+ANY_PLACES = (
+    " | ",
+    " |. ",
+    "\n|\n",
+    " (|) ",
+    " {lower 2-9} | ",
+    " {word} is | ",
+    " --{word} | ",
+    " {lower 2-9}: | ",
+    " {lower 2-9}=|; ",
+    ' {word}: "|" ',
+    ' {word} = "|" ',
+)
 SECRET_PLACES = (
     " {lower 4-8}://{word}:|@{word}.",
     " Authorization: Bearer | ",
@@ -82,7 +95,10 @@ SECRET_PLACES = (
     " the password is | ",
     ' credential = "|" ',
 )
+USER_PLACES = (" |@{lower 4-8}.{lower 2-3} ", " <|@{word}.com> ", " @| ", " user: | ")
 
+# The share of the examples that begin a text, and of those that end one.
+_AT_EDGE = 0.15
 _FIELD = re.compile(r"\{(\w+)(?: (\d+)(?:-(\d+))?)?\}")
 _LABELLED = "before string, value string, after string, is_secret boolean"
 
@@ -123,7 +139,10 @@ def _example(random: Random, before: str, after: str) -> tuple[str, str, str, bo
         (KEY_FORMATS, ANY_PLACES + SECRET_PLACES, True),
         (PASSWORD_FORMATS, SECRET_PLACES, True),
         (HARMLESS_FORMATS, ANY_PLACES, False),
+        (USER_FORMATS, USER_PLACES, False),
     ]
-    formats, places, is_secret = random.choices(kinds, weights=(2, 1, 3))[0]
+    formats, places, is_secret = random.choices(kinds, weights=(4, 2, 5, 1))[0]
     opening, closing = fill(random.choice(places), random).split("|")
-    return before + opening, fill(random.choice(formats), random), closing + after, is_secret
+    before = opening.lstrip() if random.random() < _AT_EDGE else before.rstrip() + opening
+    after = closing.rstrip() if random.random() < _AT_EDGE else closing + after.lstrip()
+    return before, fill(random.choice(formats), random), after, is_secret
