@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns of ``documents``, and leave any others out. An empty
 table stays empty, and texts of any length are processed whole.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,8 @@ from hemwise.llm.queries import read_corpus_table
 from hemwise.llm.secrets.model import fit_secret_model
 from hemwise.llm.secrets.scan import redact_secrets
 from hemwise.llm.secrets.weak_labels import weakly_labelled_findings
+from hemwise.session import get_session
+from hemwise.sources.outputs import publish_table
 from hemwise.sources.scratch import LoopState, scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -89,3 +95,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder under which to publish the table 'sequences'")
+    options = parser.parse_args()
+    with get_session("corpus pipeline") as spark:
+        publish_table(run(spark, options.data_dir), options.output, "sequences")
+
+
+if __name__ == "__main__":
+    main()
