@@ -26,7 +26,8 @@ def size_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def size_key_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size charts as feed rows, with the shops' names mapped onto the standard columns.
 
-    This lets crawled charts go through everything that takes the shop feed.
+    This lets crawled charts go through everything that takes the shop feed. A name that does not
+    say whether it is a width or a girth is read one way throughout a chart.
     """
     return chart_mapping.charts_as_feed(_charts(spark, data_dir))
 
