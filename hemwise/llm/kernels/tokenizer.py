@@ -10,16 +10,19 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
+from hemwise.llm.kernels.segments import as_lists, from_lists
 from hemwise.llm.kernels.words import Texts, byte_class
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The pattern by which these vocabularies split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SPACE = byte_class(rb" ")
+_SPACE, _LINE_FEED = byte_class(rb" "), byte_class(rb"\n")
+_LETTER, _SURELY_NO_LETTER = byte_class(rb"[A-Za-z]"), byte_class(rb"[^A-Za-z\x80-\xFF]")
 # No white space character begins with one of these bytes.
 _SURELY_VISIBLE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
-_MAX_REMEMBERED_WORDS, _MAX_REMEMBERED_BYTES = 500_000, 32
+# Texts would be cut within this string, so none of their pieces can hold it.
+_PIECE_END = "\x00 !"
 
 
 @dataclass(frozen=True)
@@ -41,37 +44,45 @@ class Tokenizer:
         entries = map(bytes.split, vocabulary.ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         first_free = max(ranks.values()) + 1
-        self.marker_ids = {marker: first_free + at for at, marker in enumerate(markers)}
+        special = {marker: at for at, marker in enumerate([*markers, _PIECE_END], first_free)}
+        self.marker_ids = {marker: special[marker] for marker in markers}
         self._encoding = tiktoken.Encoding(
-            "bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.marker_ids
+            "bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
         )
-        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and the offset of each text in them. Null is empty.
 
-        No token reaches back over the space before a word, so the texts are cut there and each
-        distinct word is encoded only once.
+        The texts are cut into words and signs, and each distinct piece is encoded only once.
         """
         text = Texts.of(texts)
-        is_cut = np.zeros(len(text.data) + 1, bool)
-        is_cut[:-2] = text.marks(_SPACE)[:-1] & text.marks(_SURELY_VISIBLE)[1:]
-        is_cut[text.offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(text)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(text.data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        recall = self._remembered.get
-        encoded = [recall(word) or self._encode_word(word) for word in words.dictionary.tolist()]
-        packed = Texts.of(pa.array(encoded, pa.large_binary()).take(words.indices))
-        offsets = packed.offsets[np.searchsorted(cuts, text.offsets)] // np.int32().itemsize
-        return np.frombuffer(packed.data, np.int32), offsets
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+        distinct = pieces.dictionary_encode()
+        tokens, offsets = from_lists(self._encode_each(distinct.dictionary).take(distinct.indices))
+        return tokens, offsets[np.searchsorted(cuts, text.offsets)]
 
     def decode(self, token_ids: np.ndarray) -> str:
         """The text of some tokens, with the markers spelled out."""
         return self._encoding.decode(token_ids.tolist())
 
-    def _encode_word(self, word: bytes) -> bytes:
-        packed = np.array(self._encoding.encode_ordinary(word.decode()), np.int32).tobytes()
-        if len(word) <= _MAX_REMEMBERED_BYTES and len(self._remembered) < _MAX_REMEMBERED_WORDS:
-            self._remembered[word] = packed
-        return packed
+    def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
+        joined = _PIECE_END.join([*pieces.to_numpy(zero_copy_only=False), ""])
+        tokens = self._encoding.encode_to_numpy(
+            joined, allowed_special={_PIECE_END}, disallowed_special=()
+        )
+        ends = np.flatnonzero(tokens == self._encoding.max_token_value)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return as_lists(np.delete(tokens, ends).view(np.int32), offsets)
+
+
+def _cuts(text: Texts) -> np.ndarray:
+    """Places at which ``SPLIT_PATTERN`` is sure to split, and splits both sides as if alone."""
+    is_cut, before_visible = np.zeros(len(text.data) + 1, bool), text.marks(_SURELY_VISIBLE)[1:]
+    is_last_line_feed = text.marks(_LINE_FEED)[:-1] & before_visible
+    is_cut[:-2] = is_last_line_feed | (text.marks(_SPACE)[:-1] & before_visible)
+    is_last_letter = text.marks(_LETTER)[:-1] & text.marks(_SURELY_NO_LETTER)[1:]
+    is_cut[1:-1] |= is_last_line_feed | is_last_letter
+    is_cut[text.offsets] = True
+    return np.flatnonzero(is_cut)
