@@ -83,26 +83,25 @@ def feed_garments(feed: DataFrame) -> DataFrame:
     return merge_colors(normalize_feed(feed))
 
 
-def garment_entry() -> Column:
+def garment_entry(*more: str) -> Column:
     """A garment as an element of its product's list, which sorts in the order of the listings."""
-    return F.struct(*PULL_KEY, "size_label", *GARMENT_MEASURES, *PRODUCT_TEXT)
+    return F.struct(*PULL_KEY, "size_label", *GARMENT_MEASURES, *more)
 
 
-def gather_sizes(garments: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per product, whose ``garments`` lists its garments in the order of their listings.
+def garment_list(*more: str) -> Column:
+    """The aggregate ``garments``: a product's :func:`garment_entry` values in order.
 
     After the colour merge a product has one garment per size label, however many listings it has.
     """
-    gathered = F.sort_array(F.collect_list(garment_entry())).alias("garments")
-    return garments.groupBy("product_id").agg(gathered, *aggregates)
+    return F.sort_array(F.collect_list(garment_entry(*more))).alias("garments")
 
 
-def product_columns() -> list[Column]:
-    """The columns of an assembled product, taken from a row of :func:`gather_sizes`."""
+def product_columns(text: Column) -> list[Column]:
+    """The columns of an assembled product, from its ``garments`` and a struct with its text."""
     garments = F.col("garments")
     return [
         F.col("product_id"),
-        *(garments[0][name].alias(name) for name in PRODUCT_TEXT),
+        *(text[name].alias(name) for name in PRODUCT_TEXT),
         garments["size_label"].alias("sizes"),
         *(garments[measure].alias(measure) for measure in GARMENT_MEASURES),
     ]
@@ -110,7 +109,9 @@ def product_columns() -> list[Column]:
 
 def assemble_products(garments: DataFrame) -> DataFrame:
     """One row per product: its first garment's text, ``sizes``, and an aligned list per measure."""
-    return gather_sizes(garments).select(product_columns())
+    text = F.min_by(F.struct(*PRODUCT_TEXT), F.struct(*PULL_KEY)).alias("text")
+    products = garments.groupBy("product_id").agg(garment_list(), text)
+    return products.select(product_columns(F.col("text")))
 
 
 def select_products(

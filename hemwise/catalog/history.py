@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemwise.catalog.feed import GARMENT_KEY, PULL_KEY, garment_entry, gather_sizes, normalize_feed
+from hemwise.catalog.feed import (
+    GARMENT_KEY,
+    PRODUCT_TEXT,
+    PULL_KEY,
+    garment_entry,
+    garment_list,
+    normalize_feed,
+)
 from hemwise.operators.running import (
     find_hot_keys,
     max_before,
@@ -56,7 +63,7 @@ def as_product_states(feed: DataFrame) -> DataFrame:
     """Usable feed rows in the form that :func:`fold_products` reduces."""
     return normalize_feed(feed).select(
         "product_id",
-        F.array(garment_entry()).alias("garments"),
+        F.array(garment_entry(*PRODUCT_TEXT)).alias("garments"),
         F.col("fetched_at").alias("last_fetched_at"),
     )
 
@@ -70,4 +77,4 @@ def fold_products(states: DataFrame) -> DataFrame:
         .agg(F.min("garment").alias("winner"), latest)
         .select("product_id", "winner.*", "last_fetched_at")
     )
-    return gather_sizes(garments, latest)
+    return garments.groupBy("product_id").agg(garment_list(*PRODUCT_TEXT), latest)

@@ -34,20 +34,16 @@ def with_body(requests: DataFrame, user_sizes: DataFrame) -> DataFrame:
     entries = user_sizes.where(F.col("user_id").isNotNull()).select(
         "user_id",
         F.col("measured_at").alias("at"),
-        F.lit(False).alias("is_request"),
         F.struct("measured_at", "measure_id", body.alias("body")).alias("entry"),
     )
-    asked = requests.distinct().select(
-        "*", F.col("requested_at").alias("at"), F.lit(True).alias("is_request")
-    )
-    timeline = with_running(
-        asked.unionByName(entries, allowMissingColumns=True),
-        user,
-        ["at", "is_request"],
-        {"latest": max_before(F.col("entry"))},
-        hot_users,
-    )
-    return timeline.where("is_request").select(*requests.columns, "latest.body")
+    # Entries have no request id, and so precede the requests of their instant. Copies of a request
+    # follow each other, so they are dropped here without a shuffle of their own.
+    asked, order = requests.withColumn("at", F.col("requested_at")), ["at", "request_id"]
+    before = {"latest": max_before(F.col("entry")), "previous": max_before(F.struct(*order))}
+    events = asked.unionByName(entries, allowMissingColumns=True)
+    timeline = with_running(events, user, order, before, hot_users)
+    is_first = F.isnotnull("request_id") & ~F.equal_null("request_id", "previous.request_id")
+    return timeline.where(is_first).select(*requests.columns, "latest.body")
 
 
 def purchase_histories(requests: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def merge_products(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """Keep the assembled products current without going back to earlier months of the feed."""
     table = product_table(spark, output)
     products = _catch_up(table, feed, GARMENT_FEED, history.as_product_states, "last_fetched_at")
-    return products.select(*product_columns(), "last_fetched_at")
+    return products.select(*product_columns(F.col("garments")[0]), "last_fetched_at")
 
 
 def extend_shape_book(spark: SparkSession, crawl: str, output: str) -> DataFrame:
