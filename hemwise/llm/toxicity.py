@@ -1,4 +1,4 @@
-"""Toxicity by category, from a chain of linear models over hashed words.
+"""Toxicity by category, from a chain of linear models over hashed words and stems.
 
 Categories go together: an insult makes contempt likelier, and either makes a text toxic. Each
 category's model therefore also sees the probabilities of the categories before it.
@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from hemwise.llm.batches import as_struct, text_udf, valid_text, with_fields
 from hemwise.llm.kernels.segments import from_lists
-from hemwise.llm.kernels.words import LETTER_OR_DIGIT, Texts
+from hemwise.llm.kernels.words import LETTER_OR_DIGIT, Texts, Words
 from hemwise.llm.learning.chain import ChainSettings, Link, chain_probabilities, fit_chain
 from hemwise.llm.learning.sampling import collect_examples
 from hemwise.llm.learning.sparse import SPARSE_ROW, SparseRows, word_shares
 
 CHAIN = ChainSettings()
 
-# A word that makes up this share of a text has the value 1.
-_UNIT_SHARE = 0.01
+# Every word also counts as its first bytes, which its inflected forms share.
+_STEM_BYTES = 6
+# A word or stem that makes up this share of those of a text has the value 1.
+_UNIT_SHARE = 0.005
 
 
 @dataclass(frozen=True)
@@ -89,5 +91,7 @@ def score_toxicity(
 
 def _features(texts: pa.Array, buckets: int) -> SparseRows:
     text = Texts.of(texts)
-    shares = word_shares(text, text.words(LETTER_OR_DIGIT), buckets)
+    starts, ends, offsets = text.words(LETTER_OR_DIGIT)
+    both_ends = np.column_stack([ends, np.minimum(ends, starts + _STEM_BYTES)])
+    shares = word_shares(text, Words(starts.repeat(2), both_ends.ravel(), 2 * offsets), buckets)
     return shares._replace(values=np.sqrt(shares.values / np.float32(_UNIT_SHARE)))
