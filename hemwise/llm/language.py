@@ -64,20 +64,15 @@ def fit_language_model(
     window_bytes: int = 128,
     settings: ConvSettings = NETWORK,
 ) -> LanguageModel:
-    """Train on one window per text, from a place that its hash chooses.
+    """Train on windows from places in the texts that their hashes choose.
 
     At most ``max_windows_per_language`` distinct windows are collected for each of at most
     ``MAX_LANGUAGES`` languages. Null labels and windows without a letter are ignored, and copies of
     a text count once. With nothing left, the model knows no language.
     """
-    content = F.encode(valid_text(text), "UTF-8")
-    places = F.greatest(F.length(content) - window_bytes + 1, F.lit(1))
-    start = F.pmod(F.xxhash64(content), places).cast("int") + 1
-    examples = labelled.select(
-        valid_text(label).alias("language"),
-        F.substring(content, start, window_bytes).alias("window"),
-    )
-    sample = _sample(examples, max_windows_per_language).toArrow()
+    content = F.encode(valid_text(text), "UTF-8").alias("content")
+    examples = labelled.select(valid_text(label).alias("language"), content)
+    sample = _sample(examples, max_windows_per_language, window_bytes).toArrow()
     sample = sample.sort_by([("language", "ascending"), ("window", "ascending")])
     languages, labels = np.unique(sample["language"].to_numpy(), return_inverse=True)
     network = ConvNet.untrained(_PADDING + 1, len(languages), settings)
@@ -98,18 +93,26 @@ def identify_language(rows: DataFrame, model: LanguageModel, *, text: str = "tex
     return with_fields(rows, predict(valid_text(text)))
 
 
-def _sample(examples: DataFrame, limit: int) -> DataFrame:
-    """Each language's rows are thinned to about twice the limit before any is shuffled."""
+def _sample(examples: DataFrame, limit: int, window_bytes: int) -> DataFrame:
+    """Each language's texts give a few times the limit of windows, and only those are shuffled."""
     counted = examples.dropna(subset="language").groupBy("language").count()
-    counts = dict(counted.limit(MAX_LANGUAGES + 1).collect())
+    counts = dict(counted.take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-    if not counts:
-        return examples.limit(0)
-    share = literal_map({language: 2 * limit / rows for language, rows in counts.items()})
+    due = {language: 2 * limit / texts for language, texts in counts.items()}
+    per_text = literal_map(due)[F.col("language")] if due else F.lit(0)
+
+    places = F.greatest(F.length("content") - window_bytes + 1, F.lit(1))
+    start = F.pmod(F.xxhash64("chance", "number"), places).cast("int") + 1
+    windows = (
+        examples.withColumn("chance", draw("content"))
+        .where(F.col("chance") < per_text)
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.least(F.ceil(per_text), places))))
+        .select("language", F.substring("content", start, window_bytes).alias("window"))
+    )
     has_letter = F.make_valid_utf8(F.col("window").cast("string")).rlike(_LETTER)
-    drawn = examples.where((draw("window") < share[F.col("language")]) & has_letter).distinct()
-    return top_rows(drawn, ["language"], [draw("window"), "window"], limit)
+    distinct = windows.where(has_letter).distinct()
+    return top_rows(distinct, ["language"], [draw("window"), "window"], limit)
 
 
 def _windows(texts: pa.Array, size: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
