@@ -39,6 +39,8 @@ COMMON_WORDS = {
 }
 
 _SKETCH_BITS = 1024
+# Partitions are this much wider than they need to be, so that rounding cannot part two matches.
+_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -94,13 +96,18 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(F.try_divide(common, F.size(left) + F.size(right) - common), F.lit(1.0))
 
 
+def length_partition(size: Column, similarity: float | Fraction = 0.75) -> Column:
+    """The partition of fingerprints of this length. Their matches are in it or next to it."""
+    return F.floor(F.log(F.greatest(size, F.lit(1))) / (_SLACK - math.log(similarity)))
+
+
 def is_match(left: Column | str, right: Column | str, similarity: float = 0.75) -> Column:
-    """Whether two fingerprints have this :func:`likeness`. Their lengths mostly settle that."""
+    """Whether two fingerprints have this :func:`likeness`. Their partitions mostly settle that."""
     threshold = exact_threshold(similarity)
     sizes = [F.size(side).cast("bigint") for side in (left, right)]
+    first, second = (length_partition(size, threshold) for size in sizes)
     common = F.size(F.array_intersect(left, right)).cast("bigint")
-    could_match = reaches(threshold, F.least(*sizes), *sizes)
-    return F.when(could_match, reaches(threshold, common, *sizes)).otherwise(False)
+    return F.when(F.abs(first - second) <= 1, reaches(threshold, common, *sizes)).otherwise(False)
 
 
 def match_fingerprints(
@@ -170,7 +177,7 @@ def _rarest_spots(threshold: Fraction, summaries: DataFrame) -> DataFrame:
     is_rare = F.col("from_commonest").cast("bigint") * threshold.denominator >= (
         size * threshold.numerator
     )
-    partition = F.floor(F.log(size) / (1e-6 - math.log(threshold)))
+    partition = length_partition(size, threshold)
     keys = F.array(*(F.xxhash64("spot", partition + step) for step in (0, 1)))
     return materialize(ranked.where(is_rare).select(F.explode(keys).alias("key"), "doc_id"))
 
