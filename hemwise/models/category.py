@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemwise.functions.text import WHITE_SPACE_PATTERN
@@ -16,6 +16,8 @@ from hemwise.sources.outputs import current_run, publish
 from hemwise.sources.scratch import materialize_with
 
 FEATURES = 10_000
+# The model holds a weight for every feature and label.
+MAX_LABELS = 5_000
 
 _MODEL_NAME = "category_model"
 _log = logging.getLogger(__name__)
@@ -41,8 +43,7 @@ def labelled(titles: DataFrame) -> DataFrame:
 def train(titles: DataFrame) -> PipelineModel:
     """Fit the classifier. It is a plain MLlib pipeline, and it knows its label ids."""
     examples = labelled(titles)
-    label_ids = sorted(row.label_id for row in examples.select("label_id").distinct().collect())
-    return _fit(examples, label_ids)
+    return _fit(examples, [label_id for label_id, _ in _per_label(examples, F.count("*"))])
 
 
 def save(model: PipelineModel, spark: SparkSession, model_path: str) -> None:
@@ -81,10 +82,10 @@ def cross_validate(titles: DataFrame, folds: int = 5) -> DataFrame:
     """Each labelled title's fold, and its label according to a model fitted on the other folds."""
     fold_no = F.col("fold_no")
     rows = labelled(titles).withColumn("fold_no", F.pmod("title_id", F.lit(folds)).cast("int"))
-    seen = rows.select("fold_no", "label_id").distinct().collect()
+    seen = _per_label(rows, F.collect_set("fold_no"))
 
     def predictions(fold: int) -> DataFrame:
-        label_ids = sorted({row.label_id for row in seen if row.fold_no != fold})
+        label_ids = [label_id for label_id, own_folds in seen if own_folds != [fold]]
         model = _fit(rows.where(fold_no != fold), label_ids)
         return with_predicted_label(rows.where(fold_no == fold), model)
 
@@ -101,6 +102,14 @@ def _featurizers() -> list[Transformer]:
     ]
 
 
+def _per_label(titles: DataFrame, aggregate: Column) -> list[tuple]:
+    """The label ids in order, each with an aggregate of its titles."""
+    found = titles.groupBy("label_id").agg(aggregate).orderBy("label_id").take(MAX_LABELS + 1)
+    if len(found) > MAX_LABELS:
+        raise ValueError(f"The titles have more than {MAX_LABELS} different labels.")
+    return found
+
+
 def _fit(titles: DataFrame, label_ids: list[int]) -> PipelineModel:
     """Classes are numbered in the order of ``label_ids``, and a tie goes to the first."""
     featurizers = _featurizers()

@@ -97,3 +97,10 @@ def test_retraining_replaces_the_saved_model(spark, tmp_path):
         category.save(category.train(examples), spark, str(tmp_path))
     labelled = category.with_predicted_label(examples, category.load(spark, str(tmp_path)))
     assert labelled.first().predicted_label == 2**40
+
+
+def test_too_many_labels_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(category, "MAX_LABELS", 2)
+    examples = table(spark, "study_titles", [{"title": "tee", "label_id": at} for at in range(3)])
+    with pytest.raises(ValueError, match="more than 2 different labels"):
+        category.train(examples)
