@@ -32,13 +32,14 @@ from hemwise.llm.kernels.words import Texts, mix
 from hemwise.operators.components import component_roots
 from hemwise.operators.joins import lookup
 from hemwise.operators.ranking import first_rows
-from hemwise.sources.scratch import materialize
+from hemwise.sources.scratch import materialize, materialize_with
 
 SUMMARY_FIELDS = "size: bigint, digest: binary, sketch: binary"
 # A block holds about this many set elements, and at most about this many documents.
 BLOCK_ELEMENTS, BLOCK_DOCUMENTS = 2**19, 256
 
 _PAIRS_AT_ONCE = 2**14
+_MIN_SUMMARIES_PER_TASK = 4096
 
 
 class Sketched(NamedTuple):
@@ -91,11 +92,12 @@ def group_similar(
     key. ``with_sets`` adds the sorted ``elements`` to a table with ``doc_id``.
     """
     linkable = summaries.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-    distinct = materialize(first_rows(linkable, ["digest"], ["doc_id"]))
+    lowest_ids = first_rows(linkable, ["digest"], ["doc_id"])
+    distinct, counted = materialize_with(lowest_ids, rows=F.count("*"))
     firsts = distinct.select("digest", F.col("doc_id").alias("first"))
     copies = lookup(linkable.select("digest", "doc_id"), firsts, ["digest"]).drop("digest")
 
-    members = _shared_buckets(index(distinct))
+    members = _shared_buckets(index(_spread(distinct, counted["rows"])))
     pivots = materialize(members.groupBy("doc_id").agg(F.min("pivot").alias("pivot")))
     sets = materialize(with_sets(pivots).select("doc_id", "pivot", "elements").distinct())
     labels = materialize(_labels(sets, threshold))
@@ -113,6 +115,12 @@ def group_similar(
     )
 
 
+def _spread(summaries: DataFrame, rows: int) -> DataFrame:
+    """A small summary yields many index entries, so as many tasks make them as receive them."""
+    receiving = int(summaries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return summaries.repartition(min(receiving, rows // _MIN_SUMMARIES_PER_TASK + 1), "doc_id")
+
+
 def _shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries whose key another document has too, with the key's lowest id as ``pivot``."""
     ends = entries.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
