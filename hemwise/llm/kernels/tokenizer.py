@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from hemwise.llm.kernels.segments import as_lists, from_lists
+from hemwise.llm.kernels.segments import as_lists, expand, from_lists
 from hemwise.llm.kernels.words import Texts, byte_class
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -23,6 +23,8 @@ _LETTER, _SURELY_NO_LETTER = byte_class(rb"[A-Za-z]"), byte_class(rb"[^A-Za-z\x8
 _SURELY_VISIBLE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
 # Texts would be cut within this string, so none of their pieces can hold it.
 _PIECE_END = "\x00 !"
+# The matcher of the split pattern runs out of stack on a million spaces.
+_MAX_PIECE_BYTES = 2**16
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class Tokenizer:
         The texts are cut into words and signs, and each distinct piece is encoded only once.
         """
         text = Texts.of(texts)
-        cuts = _cuts(text)
+        cuts = _bounded(text, _cuts(text))
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(text.data)]
         pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
         distinct = pieces.dictionary_encode()
@@ -86,3 +88,12 @@ def _cuts(text: Texts) -> np.ndarray:
     is_cut[1:-1] |= is_last_line_feed | is_last_letter
     is_cut[text.offsets] = True
     return np.flatnonzero(is_cut)
+
+
+def _bounded(text: Texts, cuts: np.ndarray) -> np.ndarray:
+    """The cuts, and further ones between the characters of any piece that is too long."""
+    piece, step = expand((np.diff(cuts) - 1) // _MAX_PIECE_BYTES)
+    further = cuts[piece] + (step + 1) * _MAX_PIECE_BYTES
+    while (is_in_character := np.frombuffer(text.data, np.uint8)[further] >> 6 == 0b10).any():
+        further -= is_in_character
+    return np.insert(cuts, piece + 1, further)

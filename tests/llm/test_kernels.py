@@ -89,3 +89,9 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
     encoded = cut(*tokenizer.encode(pa.array(texts)))
     assert encoded == [plain.encode_ordinary(text or "") for text in texts]
     assert [tokenizer.decode(np.array(ids)) for ids in encoded] == [text or "" for text in texts]
+
+
+@pytest.mark.parametrize("character", " \u3000😀")
+def test_an_endless_run_of_one_character_is_encoded(encoders, character):
+    tokenizer, text = encoders[0], f"x{character * 1_200_000}"
+    assert tokenizer.decode(tokenizer.encode(pa.array([text]))[0]) == text
