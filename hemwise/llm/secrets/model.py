@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemwise.llm.batches import as_struct, text_udf, valid_text
+from hemwise.llm.batches import as_struct, text_portions, text_udf, valid_text
 from hemwise.llm.kernels.segments import expand, offsets_of
 from hemwise.llm.kernels.words import Texts
 from hemwise.llm.learning.convnet import ConvNet, ConvSettings
@@ -48,9 +48,12 @@ class SecretModel:
 
     def logits(self, findings: pa.StructArray) -> np.ndarray:
         """The uncalibrated log-odds. A long value has several windows, and the highest counts."""
-        windows, offsets = _windows(findings)
-        harmless, secret = self.network.logits(windows).astype(np.float64).T
-        return np.maximum.reduceat(secret - harmless, offsets[:-1]).clip(-_MAX_LOGIT, _MAX_LOGIT)
+        logits = np.empty(len(findings))
+        for part in text_portions(findings.field("value")):
+            windows, offsets = _windows(findings[part])
+            harmless, secret = self.network.logits(windows).T
+            logits[part] = np.maximum.reduceat(secret - harmless, offsets[:-1])
+        return logits.clip(-_MAX_LOGIT, _MAX_LOGIT)
 
 
 def fit_secret_model(

@@ -97,8 +97,8 @@ SECRET_PLACES = (
 )
 USER_PLACES = (" |@{lower 4-8}.{lower 2-3} ", " <|@{word}.com> ", " @| ", " user: | ")
 
-# The share of the examples that begin a text, and of those that end one.
-_AT_EDGE = 0.15
+# The shares of the examples that begin or end a text, and that stand among other values.
+_AT_EDGE, _AMONG_VALUES = 0.15, 0.25
 _FIELD = re.compile(r"\{(\w+)(?: (\d+)(?:-(\d+))?)?\}")
 _LABELLED = "before string, value string, after string, is_secret boolean"
 
@@ -143,6 +143,9 @@ def _example(random: Random, before: str, after: str) -> tuple[str, str, str, bo
     ]
     formats, places, is_secret = random.choices(kinds, weights=(4, 2, 5, 1))[0]
     opening, closing = fill(random.choice(places), random).split("|")
+    if random.random() < _AMONG_VALUES:
+        neighbors = random.choices(KEY_FORMATS + HARMLESS_FORMATS, k=2)
+        before, after = (" ".join(fill(each, random) for _ in range(3)) for each in neighbors)
     before = opening.lstrip() if random.random() < _AT_EDGE else before.rstrip() + opening
     after = closing.rstrip() if random.random() < _AT_EDGE else closing + after.lstrip()
     return before, fill(random.choice(formats), random), after, is_secret

@@ -94,6 +94,13 @@ def test_a_secret_at_the_end_of_a_long_token_counts(secret_model):
     assert secret_model.judge(findings)[1].tolist() == [False, True]
 
 
+def test_a_secret_among_very_many_candidates_is_found(spark, secret_model):
+    numbers = " ".join(map(str, range(10**9, 10**9 + 30_000)))
+    text = f"{numbers} {fill('ghp_{base62 36}', Random(7))}"
+    ((found,),) = scanned(spark, secret_model, [text])
+    assert found[:3] == ("learned", len(numbers) + 1, len(text))
+
+
 def test_candidates_are_odd_tokens_with_their_own_context(spark):
     texts = ["An extraordinarily WORDY sentence, 1234.", "né: someValue1. token=12345678", "x"]
     assert_rows(
