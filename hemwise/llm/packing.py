@@ -53,7 +53,7 @@ def pack_sequences(
     *,
     capacity: int = 2048,
     text: str = "text",
-    source: str = "source",
+    source: str | None = "source",
     cluster: str | None = None,
     max_per_source: int = 2,
     shard_bytes: int = 2**23,
@@ -64,17 +64,20 @@ def pack_sequences(
     and ``sources`` describe its pieces in order. Every document ends with ``END_OF_TEXT``, and
     each of its tokens is in exactly one sequence. A sequence holds at most ``max_per_source``
     pieces of one source and one piece of a ``cluster``, which by default is the text itself.
+    With ``source=None``, sources do not matter.
 
     A null or empty text is packed as its end token alone. A null source or cluster conflicts with
     nothing, and a null ``doc_id`` is listed as null. Repeated rows are all packed, and kept apart
     by their cluster. Ties go by the hash of the row, other columns are ignored, and an empty table
     gives no sequences.
     """
+    if min(capacity, max_per_source) < 1:
+        raise ValueError("capacity and max_per_source must be at least 1.")
     content = F.coalesce(valid_text(text), F.lit(""))
     rows = documents.select(
         F.col("doc_id").cast("bigint"),
         content.alias("text"),
-        valid_text(source).alias("source"),
+        (valid_text(source) if source else F.lit(None).cast("string")).alias("source"),
         (valid_text(cluster) if cluster else F.xxhash64(content)).alias("cluster"),
     )
 

@@ -96,6 +96,12 @@ def test_repeated_rows_are_all_packed_apart_and_in_several_shards(spark, vocabul
     assert len({sequence.sequence_id >> 32 for sequence in packed}) > 3
 
 
+@pytest.mark.parametrize("source, sequences", [("source", 5), (None, 1)])
+def test_sources_can_be_ignored(spark, vocabulary, source, sequences):
+    documents = small_table(spark, [(at, str(at), "only", None) for at in range(10)], SCHEMA)
+    assert pack_sequences(documents, vocabulary, source=source).count() == sequences
+
+
 def test_a_text_without_spaces_is_packed_and_an_empty_table_is_not(spark, vocabulary):
     unbroken = small_table(spark, [(1, "w" * 100_000 + " " * 100_000, "a", 1)], SCHEMA)
     packed = pack_sequences(unbroken, vocabulary).orderBy("piece_nos").collect()
