@@ -1,5 +1,7 @@
 """The operators over a folder of corpus tables, each as a function of ``(spark, data_dir)``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from hemwise.llm.secrets.candidates import BASE_RULES, LEARNED
 from hemwise.llm.secrets.model import fit_secret_model
 from hemwise.llm.secrets.scan import find_secrets
 from hemwise.llm.secrets.weak_labels import weakly_labelled_findings
-from hemwise.sources.tables import small_table, table_path
+from hemwise.sources.tables import table_path
 
 QUALITY_THRESHOLD = 0.3
 # The crawl policy: host, path and action.
@@ -58,9 +60,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used: by the crawl policy's ``rule``, else by spam ``pattern``."""
-    sites = small_table(spark, SITE_RULES, "host string, path string, action string")
+    sites = _literal_rows(spark, SITE_RULES).toDF("host", "path", "action")
     spam = [(pattern, url_rules.BLOCK) for pattern in url_rules.SPAM_PATTERNS]
-    patterns = small_table(spark, spam, "pattern string, action string")
+    patterns = _literal_rows(spark, spam).toDF("pattern", "action")
     rules = url_rules.prefix_rules(sites).union(url_rules.pattern_rules(patterns))
 
     def rule_of(kind: str) -> Column:
@@ -115,6 +117,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _literal_rows(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return spark.tvf.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows)))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the document's id falls into this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
