@@ -4,12 +4,14 @@ The result is the same as if every two documents in a bucket were compared, in t
 
 1. Documents with equal sets are linked, and one of them stands for all.
 2. Each document is compared with its *pivot*, the lowest id that it shares a bucket with. That
-   alone ties a large group of near copies together, and its members take the pivot as ``label``.
+   mostly ties a large group of near copies together, and its members take the pivot as ``label``.
+   Where a bucket stays crowded, further pivots are drawn from it for as long as that helps.
 3. Buckets that still hold several labels are cut into blocks of bounded size. Each pair of blocks,
    a *cell*, screens its pairs of different labels by their sketches. Only documents that pass have
    their sets sent to the cell, which returns no more links than it takes to join its labels.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
@@ -37,9 +39,13 @@ from hemwise.sources.scratch import materialize, materialize_with
 SUMMARY_FIELDS = "size: bigint, digest: binary, sketch: binary"
 # A block holds about this many set elements, and at most about this many documents.
 BLOCK_ELEMENTS, BLOCK_DOCUMENTS = 2**19, 256
+# A bucket is crowded if it fills more blocks than this, apart from its largest label.
+CROWDED_BLOCKS = 32
 
 _PAIRS_AT_ONCE = 2**14
 _MIN_SUMMARIES_PER_TASK = 4096
+# Pivots are drawn again if the last ones left at most this share of the crowded blocks.
+_WORTHWHILE_SHARE = 0.9
 
 
 class Sketched(NamedTuple):
@@ -100,8 +106,8 @@ def group_similar(
     members = _shared_buckets(index(_spread(distinct, counted["rows"])))
     pivots = materialize(members.groupBy("doc_id").agg(F.min("pivot").alias("pivot")))
     sets = materialize(with_sets(pivots).select("doc_id", "pivot", "elements").distinct())
-    labels = materialize(_labels(sets, threshold))
-    cells = _cells(members.select("key", "doc_id").join(labels, "doc_id"))
+    labels, mixed = _label_buckets(members.drop("pivot"), sets, threshold)
+    cells = _cells(members.drop("pivot").join(labels, "doc_id").join(mixed, "key"))
     passed = _screened(cells.join(distinct.select("doc_id", "size", "sketch"), "doc_id"), screen)
     bridges = _confirmed(passed.join(sets.drop("pivot"), "doc_id"), threshold)
 
@@ -128,6 +134,36 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
     return materialize(entries.join(shared, "key"))
 
 
+def _label_buckets(
+    members: DataFrame, sets: DataFrame, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' :func:`_labels`, and the :func:`_mixed_buckets` that they leave."""
+    is_crowded = F.col("mixed_blocks") > CROWDED_BLOCKS
+    crowding = F.sum(F.when(is_crowded, F.col("mixed_blocks")))
+    labels, before = materialize(_labels(sets, threshold)), math.inf
+    while True:
+        labelled = members.join(labels, "doc_id")
+        mixed, left = materialize_with(_mixed_buckets(labelled), blocks=crowding)
+        if not left["blocks"] or left["blocks"] > _WORTHWHILE_SHARE * before:
+            return labels, mixed
+        before = left["blocks"]
+        pivots = _drawn_pivots(labelled.join(mixed.where(is_crowded), "key"), seed=before)
+        ties = _labels(sets.drop("pivot").join(materialize(pivots), "doc_id"), threshold)
+        roots = component_roots(labels.union(ties).drop("load")).toDF("doc_id", "root")
+        label = F.coalesce("root", "doc_id").alias("label")
+        labels = materialize(labels.join(roots, "doc_id", "left").select("doc_id", label, "load"))
+
+
+def _drawn_pivots(members: DataFrame, seed: int) -> DataFrame:
+    """For each document, a random member of its buckets that lacks the bucket's largest label."""
+
+    def drawn(column: str) -> Column:
+        return F.min_by(column, F.xxhash64(column, F.lit(seed))).alias("pivot")
+
+    loose = members.where(~F.equal_null("label", "pure_label")).groupBy("key").agg(drawn("doc_id"))
+    return lookup(members, loose, ["key"]).groupBy("doc_id").agg(drawn("pivot"))
+
+
 def _labels(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each document's ``label``, its pivot if that is similar and else itself, and its ``load``."""
 
@@ -143,28 +179,29 @@ def _labels(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return compared.agg(F.min(label).alias("label"), F.sum(load).alias("load"))
 
 
-def _cells(members: DataFrame) -> DataFrame:
-    """A row for each member of a mixed bucket and each ``other`` block that its ``block`` meets.
-
-    A bucket's largest label gets blocks of its own if it fills any, and these need not meet.
-    """
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several labels. The largest label gets *pure* blocks if it fills any."""
     parts = members.groupBy("key", "label").agg(F.sum("load").alias("load"))
     buckets = parts.groupBy("key").agg(
         F.max(F.struct("load", "label")).alias("largest"), F.sum("load").alias("total")
     )
     largest, total = F.col("largest.load"), F.col("total")
     apart = F.when(largest > BLOCK_ELEMENTS, largest).otherwise(0)
-    mixed = buckets.where(largest < total).select(
+    return buckets.where(largest < total).select(
         "key",
         F.when(apart > 0, F.col("largest.label")).alias("pure_label"),
         F.ceil(apart / BLOCK_ELEMENTS).alias("pure_blocks"),
         F.ceil((total - apart) / BLOCK_ELEMENTS).alias("mixed_blocks"),
     )
-    is_pure = F.col("label").eqNullSafe(F.col("pure_label"))
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """A row per member and ``other`` block that its ``block`` meets. No two pure blocks meet."""
+    is_pure = F.equal_null("label", "pure_label")
     pure_blocks, mixed_blocks, spot = F.col("pure_blocks"), F.col("mixed_blocks"), F.hash("doc_id")
     block = F.when(is_pure, mixed_blocks + F.pmod(spot, pure_blocks))
     met = mixed_blocks + F.when(is_pure, 0).otherwise(pure_blocks)
-    visits = lookup(members, mixed, ["key"]).select(
+    visits = members.select(
         "key",
         "doc_id",
         "label",

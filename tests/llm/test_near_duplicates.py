@@ -59,6 +59,7 @@ def test_groups_equal_those_of_all_pairs(spark, tangled_texts, configure, monkey
         configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
         monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
         monkeypatch.setattr(linking, "BLOCK_DOCUMENTS", 20)
+        monkeypatch.setattr(linking, "CROWDED_BLOCKS", 3)
     sets = list(map(shingles, tangled_texts))
     roots = lowest_reachable(sets)
     expected = [(len(sets[at]), root, root == at) for at, root in enumerate(roots)]
@@ -66,6 +67,22 @@ def test_groups_equal_those_of_all_pairs(spark, tangled_texts, configure, monkey
     assert in_order(found, "n_shingles", "component_id", "kept") == expected
 
 
+def test_near_copies_are_not_all_compared_when_an_outsider_has_the_lowest_id(spark, monkeypatch):
+    visits, cells = [], linking._cells
+
+    def counted(members):
+        visits.append(cells(members).groupBy("key", "doc_id").count().agg(F.avg("count")).first())
+        return cells(members)
+
+    monkeypatch.setattr(linking, "_cells", counted)
+    monkeypatch.setattr(linking, "BLOCK_DOCUMENTS", 4)
+    outsider, original = numbered_words("w", 0, 70), numbered_words("w", 0, 100)
+    texts = [outsider, *(f"{original} {at}" for at in range(200))]
+    assert in_order(near_duplicates(documents(spark, texts)), "component_id") == [0] + [1] * 200
+    # Each copy meets the outsider's block alone, and not the 50 blocks of the other copies.
+    assert visits[0][0] < 2
+
+
 def test_pairs_on_the_threshold_are_linked_and_those_just_below_are_not(spark):
     # 70 shingles each, of which the first two texts share 60 and the last two 59.
     texts = [numbered_words(f"w{pair}_", at, at + 74) for pair in range(300) for at in (0, 10, 21)]
