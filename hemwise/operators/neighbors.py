@@ -8,6 +8,7 @@ of candidates that is counted and found small is broadcast instead.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -65,21 +66,32 @@ def nearest(queries: DataFrame, count: int, candidates: DataFrame | None = None)
     """
     is_self_join = candidates is None
     if is_self_join:
-        queries = candidates = materialize(queries)
+        queries, query_rows = _stored(queries)
+        candidates = queries
     excluded_id = F.col("id") if is_self_join else F.lit(None).cast("bigint")
     has_owners = "owner" in candidates.columns
     queries = _owned(queries).withColumns({"excluded_id": excluded_id, "reach": F.lit(math.inf)})
-    candidates, counted = materialize_with(_owned(_thinned(candidates, count)), rows=F.count("*"))
-    if counted["rows"] > (0 if is_self_join else MAX_PANEL_POINTS):
-        stored = queries if is_self_join else materialize(queries)
-        return _nearest_by_cells(stored, candidates, count, counted["rows"], has_owners)
-    panel = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
+    candidates = _stored(_owned(_thinned(candidates, count)))
+    if candidates.size > (0 if is_self_join else MAX_PANEL_POINTS):
+        stored = _Stored(queries, query_rows) if is_self_join else _stored(queries)
+        return _nearest_by_cells(stored, candidates, count, has_owners)
+    panel = queries.sparkSession.sparkContext.broadcast(candidates.rows.toArrow())
     answered = _map_tables(
         queries, lambda rows: point_search.search(rows, panel.value, count), _QUERY, _MATCHES
     )
     return answered.select("id", "label", "matches")
 
 
+class _Stored(NamedTuple):
+    rows: DataFrame
+    size: int
+
+
+def _stored(rows: DataFrame) -> _Stored:
+    stored, counted = materialize_with(rows, size=F.count("*"))
+    return _Stored(stored, counted["size"])
+
+
 def _owned(points: DataFrame) -> DataFrame:
     if "owner" in points.columns:
         return points
@@ -101,13 +113,13 @@ def _thinned(candidates: DataFrame, count: int) -> DataFrame:
 
 
 def _nearest_by_cells(
-    queries: DataFrame, candidates: DataFrame, count: int, candidate_rows: int, has_owners: bool
+    queries: _Stored, candidates: _Stored, count: int, has_owners: bool
 ) -> DataFrame:
-    context = queries.sparkSession.sparkContext
-    per_core = candidate_rows / context.defaultParallelism
+    context, points = queries.rows.sparkSession.sparkContext, candidates.rows
+    per_core = candidates.size / context.defaultParallelism
     cell_points = min(CELL_POINTS, max(MIN_CELL_POINTS, per_core))
-    share = min(1.0, _SAMPLE_POINTS_PER_CELL / cell_points, MAX_SAMPLE_POINTS / candidate_rows)
-    sample = candidates.sample(share, seed=0).toArrow() or candidates.limit(1).toArrow()
+    share = min(1.0, _SAMPLE_POINTS_PER_CELL / cell_points, MAX_SAMPLE_POINTS / candidates.size)
+    sample = points.sample(share, seed=0).toArrow() or points.limit(1).toArrow()
     sampled_per_cell = max(_MIN_SAMPLE_POINTS_PER_CELL, math.ceil(share * cell_points))
     # The tree travels in closures: the plain pickle of a broadcast would need this package.
     cells = point_search.KdTree(point_search.coordinates(sample), sampled_per_cell)
@@ -115,17 +127,17 @@ def _nearest_by_cells(
     def home(rows: pa.Table) -> pa.Table:
         return point_search.in_home_cells(rows, cells)
 
-    placed = materialize(_map_tables(candidates, home, _POINT, _CELL))
+    placed = materialize(_map_tables(points, home, _POINT, _CELL))
     guides = context.broadcast((_sole_owners(placed) if has_owners else {}, sample))
 
     def further(rows: pa.Table) -> pa.Table:
         return point_search.in_further_cells(rows, cells, *guides.value, count)
 
     def visit(rows: DataFrame, route: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        tasks = max(len(cells.members), context.defaultParallelism)
-        return _visit(_map_tables(rows, route, _QUERY, _CELL), placed, count, tasks)
+        sides = _shared_out(_map_tables(rows, route, _QUERY, _CELL), placed, queries.size)
+        return _search(*sides, count, tasks=max(len(cells.members), context.defaultParallelism))
 
-    at_home = materialize(visit(queries, home))
+    at_home = materialize(visit(queries.rows, home))
     away = visit(at_home.drop("matches"), further)
     best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, count)
     return at_home.unionByName(away).groupBy("id", "label").agg(best.alias("matches"))
@@ -138,8 +150,10 @@ def _sole_owners(placed: DataFrame) -> dict[int, str]:
     return dict(owners.dropna().collect())
 
 
-def _visit(visits: DataFrame, placed: DataFrame, count: int, tasks: int) -> DataFrame:
-    """Search each visited cell. A cell with many visitors is copied, and they are shared out."""
+def _shared_out(visits: DataFrame, placed: DataFrame, queries: int) -> tuple[DataFrame, DataFrame]:
+    """Add ``copy`` to both sides. A cell with many visitors is copied, and they are shared out."""
+    if queries <= CELL_QUERIES:
+        return visits.withColumn("copy", F.lit(0)), placed.withColumn("copy", F.lit(0))
     # One row per cell, and there are no more cells than sampled points.
     loads = F.broadcast(
         visits.groupBy("cell").agg(F.ceil(F.count("*") / CELL_QUERIES).alias("copies"))
@@ -150,6 +164,10 @@ def _visit(visits: DataFrame, placed: DataFrame, count: int, tasks: int) -> Data
     copies = placed.join(loads, "cell").select(
         *placed.columns, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
     )
+    return visitors, copies
+
+
+def _search(visitors: DataFrame, copies: DataFrame, count: int, tasks: int) -> DataFrame:
     # Points are small for the work that they take, so adaptive execution would use too few tasks.
     key = "cell", "copy"
     left, right = (side.repartition(tasks, *key).groupBy(*key) for side in (visitors, copies))

@@ -94,7 +94,7 @@ def test_a_self_join_collects_only_a_sample_and_searches_in_several_tasks(spark,
     monkeypatch.setattr(type(rows), "toArrow", watched)
     found = neighbors.nearest(neighbors.as_points(rows, "id", [F.lit(0)], ["x", "y"]), 1)
     assert sum(map(len, collected)) < 400
-    assert re.search(r"hashpartitioning\(cell#\w+, copy#\w+, 8\)", physical_plan(found))
+    assert re.search(r"hashpartitioning\(cell#\w+, [\w#]+, 8\)", physical_plan(found))
 
 
 def test_a_lone_point_has_no_match(spark, points):
