@@ -7,10 +7,11 @@ true earlier labels, or on fitted values, it would trust them far too much.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from hemwise.llm.kernels.segments import owners, segment_sums
+from hemwise.llm.kernels.segments import segment_sums
 from hemwise.llm.learning.descent import Weights, descend, sigmoid
 from hemwise.llm.learning.sparse import SparseRows
 
@@ -41,16 +42,25 @@ class Link:
         return sigmoid(own + earlier @ self.earlier + self.bias)
 
 
+class _Task(NamedTuple):
+    """One label to learn, from ``rows`` with ``width`` features and the ``earlier`` labels."""
+
+    rows: SparseRows
+    width: int
+    earlier: np.ndarray
+    label: np.ndarray
+
+
 def fit_chain(
     rows: SparseRows, labels: np.ndarray, width: int, settings: ChainSettings
 ) -> list[Link]:
     """One link per column of ``labels``, for rows with ``width`` features."""
     links, earlier = [], np.empty((len(labels), 0))
-    for label in labels.T:
-        links.append(fit_link(rows, earlier, label, width, settings))
+    for label in labels.T.astype(bool):
+        task = _Task(rows, width, earlier, label)
+        links.append(_fit_link(task, np.ones(len(label), bool), settings))
         if len(links) < labels.shape[1]:
-            unseen = out_of_fold(rows, earlier, label, width, settings)
-            earlier = np.column_stack([earlier, unseen])
+            earlier = np.column_stack([earlier, _out_of_fold(task, settings)])
     return links
 
 
@@ -62,23 +72,19 @@ def chain_probabilities(links: Sequence[Link], rows: SparseRows) -> np.ndarray:
     return found
 
 
-def out_of_fold(
-    rows: SparseRows, earlier: np.ndarray, label: np.ndarray, width: int, settings: ChainSettings
-) -> np.ndarray:
+def _out_of_fold(task: _Task, settings: ChainSettings) -> np.ndarray:
     """Each row's probability under a link that was fitted without the row's fold."""
-    folds, found = np.arange(len(label)) % settings.folds, np.empty(len(label))
-    for fold in range(settings.folds):
-        seen, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
-        link = fit_link(rows.take(seen), earlier[seen], label[seen], width, settings)
-        found[unseen] = link.probabilities(rows.take(unseen), earlier[unseen])
+    folds, found = np.arange(len(task.label)) % settings.folds, np.empty(len(task.label))
+    for in_fold in (folds == fold for fold in range(settings.folds)):
+        link = _fit_link(task, ~in_fold, settings)
+        found[in_fold] = link.probabilities(task.rows, task.earlier)[in_fold]
     return found
 
 
-def fit_link(
-    rows: SparseRows, earlier: np.ndarray, label: np.ndarray, width: int, settings: ChainSettings
-) -> Link:
-    """Ridge logistic regression on ``earlier`` and the features that go with the label."""
-    chosen = _telling_features(rows, label, width, settings)
+def _fit_link(task: _Task, is_seen: np.ndarray, settings: ChainSettings) -> Link:
+    """Ridge logistic regression of the seen rows, on the earlier labels and telling features."""
+    rows, width, earlier, label = task
+    chosen = _telling_features(task, is_seen, settings)
     places = np.full(width, -1, np.int32)
     places[chosen] = np.arange(len(chosen))
     used = np.flatnonzero(places[rows.columns] >= 0)
@@ -88,7 +94,7 @@ def fit_link(
 
     def gradients() -> Weights:
         logits = np.bincount(row, own[place] * value, len(label)) + earlier @ carried + bias
-        errors = sigmoid(logits) - label
+        errors = (sigmoid(logits) - label) * is_seen
         return {
             "own": np.bincount(place, errors[row] * value, len(own)) + settings.penalty * own,
             "carried": errors @ earlier + settings.penalty * carried,
@@ -102,15 +108,19 @@ def fit_link(
     return Link(features, carried, float(bias[0]))
 
 
-def _telling_features(
-    rows: SparseRows, label: np.ndarray, width: int, settings: ChainSettings
-) -> np.ndarray:
+def _telling_features(task: _Task, is_seen: np.ndarray, settings: ChainSettings) -> np.ndarray:
     """The features that occur in more rows with the label than chance explains."""
-    marked = np.bincount(rows.columns[label.astype(bool)[owners(rows.offsets)]], minlength=width)
-    total, rate = np.bincount(rows.columns, minlength=width), label.sum() / max(len(label), 1)
-    leaning = np.flatnonzero(marked * (1 - rate) > settings.min_lift * (total - marked) * rate)
-    marked, total = marked[leaning], total[leaning]
-    unmarked = total - marked
+
+    def occurrences(is_counted: np.ndarray) -> np.ndarray:
+        counts = np.zeros(task.width, np.int64)
+        np.add.at(counts, task.rows.columns[is_counted.repeat(np.diff(task.rows.offsets))], 1)
+        return counts
+
+    marked, unmarked = occurrences(is_seen & task.label), occurrences(is_seen & ~task.label)
+    rate = task.label[is_seen].sum() / max(is_seen.sum(), 1)
+    leaning = np.flatnonzero(marked * (1 - rate) > settings.min_lift * unmarked * rate)
+    marked, unmarked = marked[leaning], unmarked[leaning]
+    total = marked + unmarked
     evidence = marked * np.log(marked / (total * rate))
     evidence += unmarked * np.log(np.maximum(unmarked, 1) / (total * (1 - rate)))
     return leaning[2 * evidence >= settings.min_evidence]

@@ -99,11 +99,11 @@ def test_later_links_are_trained_on_probabilities_that_have_not_seen_their_rows(
     # Every row has a feature of its own, by which a link can only learn its label by heart.
     rows = sparse(np.eye(80))
     labels = np.random.default_rng(5).integers(2, size=(80, 1)).repeat(2, 1)
-    given, fit_link = [], chain.fit_link
-    monkeypatch.setattr(chain, "fit_link", lambda *args: given.append(args[1]) or fit_link(*args))
+    tasks, fit_link = [], chain._fit_link
+    monkeypatch.setattr(chain, "_fit_link", lambda *args: tasks.append(args[0]) or fit_link(*args))
     first, _ = chain.fit_chain(rows, labels, 80, chain.ChainSettings(min_evidence=0))
     assert ((chain.chain_probabilities([first], rows) > 0.5) == labels[:, :1]).all()
-    assert abs(np.corrcoef(given[-1][:, 0], labels[:, 0])[0, 1]) < 0.4
+    assert abs(np.corrcoef(tasks[-1].earlier[:, 0], labels[:, 0])[0, 1]) < 0.4
 
 
 def test_a_rare_label_is_found_through_the_label_before_it():
