@@ -1,8 +1,8 @@
 """Conversations merged into prefix trees, so that a model computes shared opening turns once.
 
-Sorted by their turns, conversations come in the depth-first order of their prefix tree. They are
-therefore range-partitioned, which also cuts a hot system prompt across tasks, and each task grows
-one tree at a time from the conversations as they pass.
+Sorted by their turns, conversations come in the depth-first order of their prefix tree. Those that
+share their first turn are therefore range-partitioned, which also cuts a hot system prompt across
+tasks. The others stay where they are. Each task grows one tree at a time as conversations pass.
 """
 
 from collections.abc import Collection, Iterable, Iterator
@@ -19,7 +19,10 @@ from hemwise.llm.batches import map_records, valid_text
 from hemwise.llm.chat import template
 from hemwise.llm.kernels.segments import portions
 from hemwise.llm.kernels.tokenizer import Tokenizer, Vocabulary
+from hemwise.operators.joins import lookup_narrow
+from hemwise.operators.ranking import rows_of_lowest
 from hemwise.operators.running import find_hot_keys, sum_before, with_running
+from hemwise.sources.scratch import materialize
 
 _TREE = """
     tree_id bigint, token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -77,9 +80,14 @@ def build_prefix_trees(
             tree.add(name, said)
         yield tree.record()
 
+    turns = _sortable(turns)
+    conversations, shared = _conversations(turns, part_bytes), _shared_openings(turns)
+    alone, sharing = (
+        lookup_narrow(conversations, shared, ["opening"], how) for how in ("left_anti", "left_semi")
+    )
     order = "path", "conv_id", "part"
-    ranges = _conversations(turns, part_bytes).repartitionByRange(*order)
-    return map_records(ranges.sortWithinPartitions(*order), grow, _TREE)
+    ranges = sharing.repartitionByRange(*order).sortWithinPartitions(*order)
+    return map_records(alone.unionByName(ranges), grow, _TREE)
 
 
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -171,12 +179,24 @@ class _Tree:
         return [*(node.turn.content == turn.content for node, turn in pairs), False].index(False)
 
 
-def _conversations(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Each conversation's ``turns`` in order, their ``bytes``, and their hashes as its ``path``."""
+def _sortable(turns: DataFrame) -> DataFrame:
+    """``conv_id``, followed by the columns by which a conversation's turns are ordered."""
     role, text = (F.coalesce(valid_text(name), F.lit("")).alias(name) for name in ("role", "text"))
-    turns = turns.select(
+    return turns.select(
         F.col("conv_id").cast("bigint"), F.isnull("turn").alias("is_unnumbered"), "turn", role, text
     )
+
+
+def _shared_openings(turns: DataFrame) -> DataFrame:
+    """The hashes of the turns that have the lowest number in more than one conversation."""
+    place, opening = F.struct("is_unnumbered", "turn"), F.xxhash64("role", "text")
+    outline = turns.select("conv_id", place.alias("place"), opening.alias("opening"))
+    counts = rows_of_lowest(outline, ["conv_id"], "place", 1).groupBy("opening").count()
+    return materialize(counts.where(F.col("count") > 1).select("opening"))
+
+
+def _conversations(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Each conversation's ``turns`` in order, their ``bytes``, and their hashes as its ``path``."""
     key, *order = turns.columns
     size = F.octet_length("role") + F.octet_length("text") + _MARKER_BYTES
     hot_keys = find_hot_keys(turns, [key])
@@ -186,7 +206,7 @@ def _conversations(turns: DataFrame, part_bytes: int) -> DataFrame:
     )
     part = F.when((F.col("part") > 0) | (F.col("bytes") >= part_bytes), F.col("part"))
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    return grouped.withColumns({"part": part, "path": path})
+    return grouped.withColumns({"part": part, "path": path, "opening": path[0]})
 
 
 def _encode(
