@@ -1,23 +1,24 @@
 """Passages of benchmark items in documents, found by one Aho-Corasick automaton.
 
-Texts are normalized to their words, with A-Z in lower case and one space around each word. The
-automaton holds every window of consecutive words of every item, so one scan of a document finds all
-of their occurrences, and no row is shuffled.
+Texts are normalized to the 64-bit hashes of their words, with A-Z in lower case. The automaton
+holds every window of consecutive words of every item, so one scan of a document finds all of their
+occurrences, and no row is shuffled.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
-from itertools import chain
+from functools import partial
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.llm.batches import as_struct, text_udf, valid_text, with_fields
-from hemwise.llm.kernels.segments import as_lists, offsets_of, owners, segment_sums
+from hemwise.llm.kernels.automaton import Automaton
+from hemwise.llm.kernels.segments import as_lists, expand, owners, segment_sums
 from hemwise.llm.kernels.words import LETTER_OR_DIGIT, Texts, Words, runs
 from hemwise.sources.scratch import LoopState, materialize_with
 
@@ -25,6 +26,21 @@ _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, end_word:
 _FINDINGS = f"struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, spans: {_SPANS}>"
 
 
+class _Windows(NamedTuple):
+    """The sorted final ``states`` of all windows, and the place of each one's item in ``ids``."""
+
+    states: np.ndarray
+    items: np.ndarray
+    ids: np.ndarray
+
+    def item_ids(self, states: np.ndarray) -> np.ndarray:
+        """The ids of the items with any of these windows, however often a window is named."""
+        distinct = np.unique(states)
+        firsts, ends = (self.states.searchsorted(distinct, side) for side in ("left", "right"))
+        window, place = expand(ends - firsts)
+        return self.ids[np.unique(self.items[firsts[window] + place])]
+
+
 def find_contamination(
     rows: DataFrame,
     benchmark: DataFrame,
@@ -33,7 +49,7 @@ def find_contamination(
     item_id: str = "item_id",
     item_texts: Sequence[str] = ("text",),
     window_words: int = 10,
-    automaton_bytes: int = 500_000,
+    automaton_bytes: int = 8_000_000,
 ) -> DataFrame:
     """Add what each text shares with the benchmark, in place of any columns of the same names.
 
@@ -49,9 +65,11 @@ def find_contamination(
     an empty benchmark hits nothing. A repeated item is listed once. One without an id hits words
     but is not listed.
 
-    An automaton needs about 400 bytes per byte of benchmark. A benchmark beyond
-    ``automaton_bytes`` is shared out among several, with one scan each and the same result.
+    An automaton needs about 25 bytes per byte of prose. A benchmark beyond ``automaton_bytes``
+    is shared out among several, with one scan each and the same result.
     """
+    if window_words < 1:
+        raise ValueError(f"A window has at least one word, not {window_words}.")
     spark = rows.sparkSession
     parts = _parts(benchmark, item_id, item_texts, automaton_bytes)
     earlier = F.array().cast("array<string>"), F.array().cast(_SPANS)
@@ -59,8 +77,9 @@ def find_contamination(
     for number, items in enumerate(parts):
         if number:
             rows, earlier = state.advance(rows), ("item_ids", "spans")
-        shared = spark.sparkContext.broadcast(_automaton(items.toArrow(), window_words))
-        scan = text_udf(lambda *columns, of=shared: _scan(of.value, *columns), _FINDINGS)
+        # As plain tuples, the arrays can be loaded by workers that lack this package.
+        arrays = list(map(tuple, _index(items.toArrow(), window_words)))
+        scan = text_udf(partial(_scan, spark.sparkContext.broadcast(arrays)), _FINDINGS)
         rows = with_fields(rows, scan(valid_text(text), *earlier))
     return rows.withColumn("contaminated", F.col("n_hit") > 0)
 
@@ -79,57 +98,35 @@ def _parts(
     return [items.where((part == number) & (F.col("text") != "")) for number in range(count)]
 
 
-def _automaton(items: pa.Table, window_words: int) -> ahocorasick.Automaton | None:
-    """The automaton that gives for each window its number of words and the ids of its items."""
-    automaton = ahocorasick.Automaton()
-    for item_id, content in zip(items["item_id"].to_pylist(), items["text"], strict=True):
-        text = Texts.of(pa.array([content]))
-        words = list(filter(None, _normalize(text, text.words(LETTER_OR_DIGIT))[0].split(" ")))
-        length = min(window_words, len(words))
-        for first in range(len(words) - length + 1 if words else 0):
-            window = f" {' '.join(words[first : first + length])} "
-            if window not in automaton:
-                automaton.add_word(window, (length, set()))
-            automaton.get(window)[1].add(item_id)
-    automaton.make_automaton()
-    return automaton if len(automaton) else None
-
+def _index(items: pa.Table, window_words: int) -> tuple[Automaton, _Windows]:
+    """The automaton of the items' windows, and the way from its states back to the items."""
+    text = Texts.of(items["text"].combine_chunks()).lower()
+    words = text.words(LETTER_OR_DIGIT)
+    totals = np.diff(words.offsets)
+    item, place = expand(np.maximum(totals - window_words + 1, totals > 0))
+    starts, lengths = words.offsets[item] + place, np.minimum(totals[item], window_words)
+    automaton, states = Automaton.of(text.hashes(words), starts, lengths)
+    by_state = np.array([states, item], np.int32).take(np.argsort(states), axis=1)
+    return automaton, _Windows(*by_state, items["item_id"].to_numpy())
 
-def _normalize(text: Texts, words: Words) -> tuple[str, np.ndarray]:
-    """All texts as one string with a character per byte, and the place of each word's last space.
 
-    Two spaces part the texts, so that no window can reach from one into the next.
-    """
-    before = offsets_of(words.ends - words.starts + 1)
-    closing = before[1:] + owners(words.offsets)
-    opening = before[words.offsets[:-1]] + np.arange(len(words.offsets) - 1)
-    in_word = np.ones(before[-1] + len(opening), bool)
-    in_word[closing] = in_word[opening] = False
-    normalized = np.full(len(in_word), ord(" "), np.uint8)
-    normalized[in_word] = np.frombuffer(text.lower().data, np.uint8)[text.marks(LETTER_OR_DIGIT)]
-    return normalized.tobytes().decode("latin-1"), closing
-
-
-def _scan(
-    automaton: ahocorasick.Automaton | None, texts: pa.Array, item_ids: pa.Array, spans: pa.Array
-) -> pa.StructArray:
+def _scan(index: Broadcast, texts: pa.Array, item_ids: pa.Array, spans: pa.Array) -> pa.StructArray:
     """The findings of each text, including the ``item_ids`` and ``spans`` of earlier scans."""
-    text = Texts.of(texts)
+    automaton, windows = Automaton(*index.value[0]), _Windows(*index.value[1])
+    text = Texts.of(texts).lower()
     words = text.words(LETTER_OR_DIGIT)
-    normalized, closing = _normalize(text, words)
-    owner, is_hit = owners(words.offsets), np.zeros(len(closing), bool)
+    starts, ends, states = automaton.matches(text.hashes(words), words.offsets)
+
+    opened, closed = (np.bincount(at, minlength=len(words.starts) + 1) for at in (starts, ends))
+    is_hit = np.cumsum(opened - closed)[:-1] > 0
     for origin, earlier in zip(words.offsets, spans.to_pylist(), strict=False):
         for span in earlier:
             is_hit[origin + span["first_word"] : origin + span["end_word"]] = True
-    # By identity, so that a window's items are read once per text however often it occurs.
-    found = defaultdict(dict)
-    for end, (length, items) in automaton.iter(normalized) if automaton else ():
-        last = closing.searchsorted(end)
-        is_hit[last + 1 - length : last + 1] = True
-        found[owner[last]][id(items)] = items
+
+    per_text = np.split(states, ends.searchsorted(words.offsets[1:-1], "right"))
     listed = [
-        sorted({*earlier, *chain(*found[number].values())} - {None})
-        for number, earlier in enumerate(item_ids.to_pylist())
+        sorted({*earlier, *windows.item_ids(found)} - {None}) if len(found) else earlier
+        for earlier, found in zip(item_ids.to_pylist(), per_text, strict=True)
     ]
     return as_struct(
         n_words=np.diff(words.offsets),

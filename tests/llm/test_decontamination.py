@@ -1,11 +1,17 @@
 """Benchmark passages, compared with a search for each window at each word."""
 
 import re
+from itertools import chain
 from random import Random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hemwise.llm.decontamination import find_contamination
+from hemwise.llm.kernels.automaton import Automaton
+from hemwise.llm.kernels.segments import offsets_of
 from hemwise.sources.tables import small_table
 from tests.llm.corpus import LONG_TEXT, documents, in_order, prose
 from tests.support import physical_plan
@@ -30,6 +36,31 @@ def brute_force(text, items):
     return len(words), len(hit), sorted(map(str, found - {None})), bool(hit)
 
 
+def flattened(segments):
+    return np.array([*chain(*segments)], np.uint64), offsets_of(list(map(len, segments)))
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=7), max_size=12),
+    st.lists(st.lists(st.integers(0, 3)), max_size=4),
+    st.integers(1, 30),
+)
+def test_the_automaton_finds_nested_and_overlapping_patterns(patterns, texts, repeats):
+    texts = [text * repeats for text in [*texts, [*chain(*patterns)]]]
+    symbols, bounds = flattened(patterns)
+    automaton, finals = Automaton.of(symbols, bounds[:-1], np.diff(bounds))
+    words, offsets = flattened(texts)
+    expected = {
+        (origin + at, origin + at + len(pattern), final)
+        for origin, text in zip(offsets, texts, strict=False)
+        for pattern, final in zip(patterns, finals, strict=True)
+        for at in range(len(text))
+        if text[at : at + len(pattern)] == pattern
+    }
+    assert sorted(zip(*automaton.matches(words, offsets), strict=True)) == sorted(expected)
+
+
 @pytest.mark.parametrize("automaton_bytes", [500_000, 600])
 def test_hits_equal_those_of_a_plain_search(spark, automaton_bytes):
     random = Random(1)
@@ -64,6 +95,20 @@ def test_a_passage_at_the_end_of_a_long_text_is_found_without_a_shuffle(spark):
     assert in_order(found, "n_words", "n_hit") == [(200_003, 3), (200_000, 0)]
 
 
+def test_a_benchmark_of_megabytes_takes_one_scan(spark):
+    random = Random(2)
+    items = [(at, prose(random, 60)) for at in range(5_000)]
+    texts = documents(spark, [items[0][1], prose(random, 60), f"so {items[-1][1]} {items[7][1]}"])
+    found = find_contamination(texts, benchmark(spark, items))
+    assert "parquet" not in physical_plan(found)
+    assert in_order(found, "n_hit", "item_ids") == [(60, ["0"]), (0, []), (120, ["4999", "7"])]
+
+
+def test_a_window_without_words_is_refused(spark):
+    with pytest.raises(ValueError, match="at least one word"):
+        find_contamination(documents(spark, ["a"]), benchmark(spark, []), window_words=0)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, ["a b"]), benchmark(spark, []))
     assert in_order(found, "n_words", "contaminated", "spans") == [(2, False, [])]
