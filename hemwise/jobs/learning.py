@@ -49,4 +49,4 @@ def store_offers(run: Run, garments: DataFrame, wearers: DataFrame) -> DataFrame
     """Store the ``ease_profile`` and the ``offers`` that follow from it; return the latter."""
     garments = materialize(garments.select(*CUT_COLUMNS))
     profile = run.write("ease_profile", learn_ease(garments, wearers))
-    return run.write("offers", size_offers(garments, profile))
+    return run.write("offers", size_offers(garments, profile).sortWithinPartitions("product_id"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_LISTED_IDS = 2_000
 SALTS = 256
 
 # Names that no caller's column has.
@@ -39,6 +40,19 @@ def lookup_narrow(
     return lookup(rows, table, on, how)
 
 
+def rows_named_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose integer ``key`` occurs in ``batch``. Null names no row.
+
+    A few ids become a filter that reaches the scan, which then skips most of a table that is stored
+    in the order of the key. More ids take a semi join.
+    """
+    ids = batch.select(key).dropna().distinct()
+    listed = [f"{row[key]:d}" for row in ids.take(MAX_LISTED_IDS + 1)]
+    if len(listed) > MAX_LISTED_IDS:
+        return lookup(table, ids, [key], "left_semi").select(table.columns)
+    return table.where(f"`{key}` IN ({', '.join(listed)})" if listed else "false")
+
+
 def join_panel(rows: DataFrame, panel: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join with a panel of narrow rows on a key with few values, such as sex and size.
 

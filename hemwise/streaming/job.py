@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hemwise.sources.batch_table import BatchTable, Fold
-from hemwise.sources.tables import read_parquet
+from hemwise.sources.tables import read_parquet, small_table
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,8 @@ def merging(
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamJob:
     """Merge each prepared batch into a table that ``fold`` keeps at one row per key, or add it."""
-    schema = (fold(prepare(rows)) if fold else prepare(rows)).schema
+    prepared = prepare(small_table(rows.sparkSession, [], rows.schema))
+    schema = (fold(prepared) if fold else prepared).schema
     table = BatchTable(rows.sparkSession, f"{output}/table", schema, fold)
     return per_batch(rows, output, table, lambda name, batch: table.merge(name, prepare(batch)))
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from hemwise.fitting.bodies import adults
 from hemwise.fitting.recommend import QUESTION_COLUMNS, recommend_sizes
-from hemwise.operators.joins import lookup
+from hemwise.operators.joins import rows_named_in
 from hemwise.schemas import USER_MEASURES, VERDICTS
 from hemwise.sources.batch_table import BatchTable
 from hemwise.sources.scratch import scratch_path, scratch_scope
@@ -30,7 +30,8 @@ def latest_bodies(user_sizes: DataFrame, users: DataFrame, output: str) -> Strea
     def of_adults(entries: DataFrame) -> DataFrame:
         # Folded first, a user with any number of entries takes one row into the join.
         folded = per_user(entries.withColumn("entries", F.lit(1)))
-        return folded.join(adults(users), "user_id").select("user_id", *body, "entries")
+        known = adults(rows_named_in(users, entries, "user_id"))
+        return folded.join(known, "user_id").select("user_id", *body, "entries")
 
     return merging(user_sizes, output, per_user, of_adults)
 
@@ -51,8 +52,8 @@ def size_answers(
             path = scratch_path(spark, "batch")
             deliveries.firsts(batch).write.parquet(path)
             stored = read_parquet(spark, path, questions.schema)
-            bodies = _asked_about(user_sizes, stored, "user_id")
-            products = _asked_about(offers, stored, "product_id")
+            bodies = rows_named_in(user_sizes, stored, "user_id")
+            products = rows_named_in(offers, stored, "product_id")
             table.merge(batch_id, recommend_sizes(stored, bodies, products))
 
     return per_batch(deliveries.stream(), output, table, store)
@@ -93,8 +94,3 @@ def misfit_alerts(
         return raised.select(*key, "direction", F.greatest(*misfits).alias("misfits"), "verdicts")
 
     return StreamJob(job.writer, alerts)
-
-
-def _asked_about(table: DataFrame, questions: DataFrame, key: str) -> DataFrame:
-    """The rows that a batch refers to. For a small batch, the others are never shuffled."""
-    return lookup(table, questions.select(key).distinct(), [key], "left_semi")
