@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.operators.joins import lookup
+from hemwise.operators.running import find_hot_keys, with_totals
 from hemwise.sources.scratch import LoopState, materialize_with
 
 
@@ -30,7 +31,8 @@ def additive_offsets(
     Each table has the side's key, ``rows`` and ``offset``. Every offset is within ``tolerance`` of
     the exact minimum. The side with more levels should be the left one.
     """
-    system = _System(_centred_cells(rows, left, right), left, right)
+    cells = _centred_cells(rows, left, right)
+    system = _System(cells, left, right, find_hot_keys(cells, [left.key]))
     right_offsets = _solve(system, tolerance, max_steps).select(right.key, "rows", "offset")
     return system.left_offsets(right_offsets), right_offsets
 
@@ -41,13 +43,13 @@ class _System(NamedTuple):
     cells: DataFrame
     left: Side
     right: Side
+    hot_left_keys: dict[int, int]
 
     def start(self) -> DataFrame:
         """Each right level's ``residual`` at offset 0 and its ``margin`` of diagonal dominance."""
         n = F.col("n")
-        left_fit = self._fit_left(self.cells, offset=F.col("y"), kept=n)
         return (
-            lookup(self.cells, left_fit, [self.left.key])
+            self._with_left_fit(self.cells, offset=F.col("y"), kept=n)
             .groupBy(self.right.key)
             .agg(
                 F.sum(n).alias("rows"),
@@ -59,12 +61,12 @@ class _System(NamedTuple):
     def with_probe(self, levels: DataFrame) -> DataFrame:
         """Add ``probe``, the preconditioned residual, and its ``image`` under the system."""
         probe = F.col("residual") / (F.col("rows") + self.right.penalty)
-        levels, weighted = levels.withColumn("probe", probe), F.col("n") * F.col("probe")
+        levels, n = levels.withColumn("probe", probe), F.col("n")
         probed = lookup(self.cells, levels.select(self.right.key, "probe"), [self.right.key])
         absorbed = (
-            lookup(self.cells, self._fit_left(probed, probe=weighted), [self.left.key])
+            self._with_left_fit(probed, fitted=n * F.col("probe"))
             .groupBy(self.right.key)
-            .agg(F.sum(weighted).alias("absorbed"))
+            .agg(F.sum(n * F.col("fitted")).alias("absorbed"))
         )
         image = F.col("residual") - F.col("absorbed")
         return levels.join(absorbed, self.right.key).withColumn("image", image).drop("absorbed")
@@ -72,13 +74,15 @@ class _System(NamedTuple):
     def left_offsets(self, right_offsets: DataFrame) -> DataFrame:
         """The left offsets that go best with the given right ones."""
         cells = lookup(self.cells, right_offsets.drop("rows"), [self.right.key])
-        return self._fit_left(cells, offset=F.col("y") - F.col("n") * F.col("offset"))
-
-    def _fit_left(self, cells: DataFrame, **totals: Column) -> DataFrame:
-        """Per left level, the mean per row of each of the cells' totals, shrunk by the penalty."""
-        weight = F.sum("n") + self.left.penalty
-        means = ((F.sum(total) / weight).alias(name) for name, total in totals.items())
-        return cells.groupBy(self.left.key).agg(F.sum("n").alias("rows"), *means)
+        offset = F.sum(F.col("y") - F.col("n") * F.col("offset")) / (F.sum("n") + self.left.penalty)
+        return cells.groupBy(self.left.key).agg(F.sum("n").alias("rows"), offset.alias("offset"))
+
+    def _with_left_fit(self, cells: DataFrame, **totals: Column) -> DataFrame:
+        """Add the left level's mean per row of each of the cells' totals, shrunk by the penalty."""
+        values = {"left_rows": F.col("n"), **totals}
+        summed = with_totals(cells, [self.left.key], values, self.hot_left_keys)
+        weight = F.col("left_rows") + self.left.penalty
+        return summed.withColumns({name: F.col(name) / weight for name in totals})
 
 
 def _centred_cells(rows: DataFrame, left: Side, right: Side) -> DataFrame:

@@ -66,6 +66,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return dict(hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
 
 
+def has_hot_key(keys: Sequence[str], hot_keys: Mapping[int, int]) -> Column:
+    """Whether a row's ``keys`` are among those that :func:`find_hot_keys` found."""
+    return _key_hash(keys).isin(list(hot_keys))
+
+
 def store_with_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[int, int]]:
     """A stored copy of rows that are costly to compute twice, and its :func:`find_hot_keys`."""
     stored, counted = materialize_with(rows, rows=F.count("*"))
@@ -86,7 +91,7 @@ def with_running(
     """
     if not hot_keys:
         return _scan(rows, keys, order, columns)
-    is_hot = _key_hash(keys).isin(list(hot_keys))
+    is_hot = has_hot_key(keys, hot_keys)
     # The id lets slices end amid equal rows. Storing it keeps it the same when a task is retried.
     hot = materialize(rows.where(is_hot).withColumn(_TIE, F.monotonically_increasing_id()))
     slices = min(math.ceil(sum(hot_keys.values()) / HOT_KEY_ROWS), MAX_SLICES)
@@ -94,6 +99,26 @@ def with_running(
     return _scan(rows.where(~is_hot), keys, order, columns).unionByName(hot)
 
 
+def with_totals(
+    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], hot_keys: Mapping[int, int]
+) -> DataFrame:
+    """Add the sum of each of ``values`` over the row's whole group of ``keys``, under a new name.
+
+    That takes one shuffle. Only the groups of ``hot_keys`` are summed apart and joined back.
+    """
+
+    def windowed(part: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        return part.withColumns({name: F.sum(value).over(group) for name, value in values.items()})
+
+    if not hot_keys:
+        return windowed(rows)
+    is_hot = has_hot_key(keys, hot_keys)
+    hot = rows.where(is_hot).withColumn(_KEY, F.struct(F.lit(0), *keys))
+    totals = hot.groupBy(_KEY).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    return windowed(rows.where(~is_hot)).unionByName(lookup(hot, totals, [_KEY]).drop(_KEY))
+
+
 def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number all rows in ascending ``order`` without gaps, in slices if there are many."""
     stored, hot_keys = store_with_hot_keys(rows, [])

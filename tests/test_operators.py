@@ -10,7 +10,7 @@ from hemwise.operators import joins, running
 from hemwise.operators.additive import Side, additive_offsets
 from hemwise.operators.components import component_roots
 from hemwise.operators.quantiles import quantiles
-from hemwise.sources.tables import small_table
+from hemwise.sources.tables import small_table, write_table
 from tests.support import assert_rows, physical_plan
 
 
@@ -47,6 +47,30 @@ def test_a_panel_is_broadcast_only_if_it_is_small(spark, configure, monkeypatch,
     assert ("Broadcast" in physical_plan(joined)) == (limit >= len(panel))
 
 
+@pytest.mark.parametrize("limit", [3, 2])
+def test_a_few_named_ids_reach_the_scan(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_LISTED_IDS", limit)
+    rows = [("a", -(2**63)), ("b", 7), ("c", 7), ("d", 8), ("e", None)]
+    table = write_table(small_table(spark, rows, "name string, id bigint"), str(tmp_path / "table"))
+    batch = small_table(spark, [(7,), (7,), (None,), (-(2**63),), (99,)], "id bigint")
+    named = joins.rows_named_in(table, batch, "id")
+    assert_rows(named, rows[:3])
+    assert ("PushedFilters: [In(id" in physical_plan(named)) == (limit == 3)
+    assert_rows(joins.rows_named_in(table, batch.where("id IS NULL"), "id"), [])
+
+
+@pytest.mark.usefixtures("group_handling")
+def test_group_totals_are_joined_back_only_for_hot_keys(spark):
+    keys = ["hot"] * 100 + [None] * 60 + [str(at % 30) for at in range(140)]
+    rows = [(key, at % 7 or None) for at, key in enumerate(keys)]
+    table = small_table(spark, rows, "key string, value int")
+    hot_keys = running.find_hot_keys(table, ["key"])
+    summed = running.with_totals(table, ["key"], {"total": F.col("value")}, hot_keys)
+    totals = {key: sum(value or 0 for own, value in rows if own == key) for key in keys}
+    assert_rows(summed, [(key, value, totals[key]) for key, value in rows])
+    assert ("Join" in physical_plan(summed)) == (running.HOT_KEY_ROWS < 60)
+
+
 @pytest.mark.usefixtures("group_handling")
 def test_running_aggregates(spark):
     chance = random.Random(1)
@@ -116,7 +140,9 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert_rows(roots, [*expected, (-1, -3), (-2, -3)])
 
 
-def test_offsets_equal_the_direct_ridge_solution(spark):
+@pytest.mark.parametrize("hot_key_rows", [running.HOT_KEY_ROWS, 4])
+def test_offsets_equal_the_direct_ridge_solution(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(running, "HOT_KEY_ROWS", hot_key_rows)
     chance, users, brands = np.random.default_rng(4), 30, 6
     user = np.concatenate([np.arange(users), np.zeros(60, int), chance.integers(users, size=90)])
     brand, y = chance.integers(brands, size=len(user)), chance.normal(8, 4, len(user))
