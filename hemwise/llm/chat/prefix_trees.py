@@ -21,7 +21,7 @@ from hemwise.llm.kernels.segments import portions
 from hemwise.llm.kernels.tokenizer import Tokenizer, Vocabulary
 from hemwise.operators.joins import lookup_narrow
 from hemwise.operators.ranking import rows_of_lowest
-from hemwise.operators.running import find_hot_keys, sum_before, with_running
+from hemwise.operators.running import find_hot_keys, has_hot_key, sum_before, with_running
 from hemwise.sources.scratch import materialize
 
 _TREE = """
@@ -81,7 +81,10 @@ def build_prefix_trees(
         yield tree.record()
 
     turns = _sortable(turns)
-    conversations, shared = _conversations(turns, part_bytes), _shared_openings(turns)
+    endless = find_hot_keys(turns, ["conv_id"])
+    conversations = _conversations(turns, part_bytes, endless)
+    # An endless conversation fills trees by itself, and any number of its turns may tie for first.
+    shared = _shared_openings(turns.where(~has_hot_key(["conv_id"], endless)))
     alone, sharing = (
         lookup_narrow(conversations, shared, ["opening"], how) for how in ("left_anti", "left_semi")
     )
@@ -195,11 +198,10 @@ def _shared_openings(turns: DataFrame) -> DataFrame:
     return materialize(counts.where(F.col("count") > 1).select("opening"))
 
 
-def _conversations(turns: DataFrame, part_bytes: int) -> DataFrame:
+def _conversations(turns: DataFrame, part_bytes: int, hot_keys: dict[int, int]) -> DataFrame:
     """Each conversation's ``turns`` in order, their ``bytes``, and their hashes as its ``path``."""
     key, *order = turns.columns
     size = F.octet_length("role") + F.octet_length("text") + _MARKER_BYTES
-    hot_keys = find_hot_keys(turns, [key])
     placed = with_running(turns, [key], order, {"before": sum_before(size)}, hot_keys)
     grouped = placed.groupBy(key, F.floor(F.col("before") / part_bytes).alias("part")).agg(
         F.sort_array(F.collect_list(F.struct(*order))).alias("turns"), F.sum(size).alias("bytes")

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hemwise.llm.chat import template
+from hemwise.llm.chat import prefix_trees, template
 from hemwise.llm.chat.prefix_trees import build_prefix_trees, read_conversations
 from hemwise.operators import running
 from hemwise.sources.tables import small_table
@@ -121,3 +121,21 @@ def test_an_endless_conversation_is_cut_between_turns(spark, vocabulary, monkeyp
     assert short.part is None and [row.part for row in parts] == list(range(len(parts)))
     assert [turn for row in parts for turn in row.turns] == endless
     assert max(len(row.formatted) for row in parts) < 1050
+
+
+def test_tied_turns_of_an_endless_conversation_are_no_shared_opening(
+    spark, vocabulary, configure, monkeypatch
+):
+    def watched(turns):
+        ranked.append(turns.count())
+        return shared_openings(turns)
+
+    ranked, shared_openings = [], prefix_trees._shared_openings
+    configure("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(prefix_trees, "_shared_openings", watched)
+    monkeypatch.setattr(running, "HOT_KEY_ROWS", 50)
+    rows = [(None, None, "user", "Hi")] * 300 + [(1, 0, "user", "Hello"), (2, 0, "user", "Hello")]
+    trees = build_prefix_trees(small_table(spark, rows, SCHEMA), vocabulary, part_bytes=1000)
+    read = read_conversations(trees, vocabulary).groupBy("conv_id", "tree_id")
+    assert_rows(read.agg(F.sum(F.size("turns"))), [(None, None, 300), (1, 1, 1), (2, 1, 1)])
+    assert ranked == [2]
