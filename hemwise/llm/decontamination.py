@@ -65,7 +65,7 @@ def find_contamination(
     an empty benchmark hits nothing. A repeated item is listed once. One without an id hits words
     but is not listed.
 
-    An automaton needs about 25 bytes per byte of prose. A benchmark beyond ``automaton_bytes``
+    An automaton needs about 20 bytes per byte of prose. A benchmark beyond ``automaton_bytes``
     is shared out among several, with one scan each and the same result.
     """
     if window_words < 1:
