@@ -34,6 +34,11 @@ BASE_RULES = {
 }
 LEARNED = "learned"
 KINDS = (*BASE_RULES, LEARNED)
+# What stands in front of a value that may be a secret by its place alone.
+LEAD_IN = (
+    r"""(?i)(?:(?:=>|[:=])[ \t"'`]*"""
+    r"""|(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|bearer)(?: is)?[ \t"'`]+)"""
+)
 
 _MIN_TOKEN_BYTES = 8
 _TOKEN = byte_class(rb"[A-Za-z0-9+/_.~!#$%^&*-]")

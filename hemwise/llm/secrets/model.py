@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.llm.batches import as_struct, text_portions, text_udf, valid_text
@@ -18,7 +18,7 @@ from hemwise.llm.kernels.words import Texts
 from hemwise.llm.learning.convnet import ConvNet, ConvSettings
 from hemwise.llm.learning.descent import Weights, descend, sigmoid
 from hemwise.llm.learning.sampling import draw
-from hemwise.llm.secrets.candidates import CONTEXT_AFTER, CONTEXT_BEFORE
+from hemwise.llm.secrets.candidates import CONTEXT_AFTER, CONTEXT_BEFORE, LEARNED
 
 NETWORK = ConvSettings(widths=(2, 3, 5), filters_per_width=24, embedding_size=8, steps=700)
 # Short values are harder to judge, so each range of lengths between these has its own threshold.
@@ -69,6 +69,10 @@ def fit_secret_model(
     of the values are held out from that. They calibrate the probabilities, and set each length's
     threshold: even odds, or as much lower as it takes to report ``min_recall`` of their secrets.
 
+    Two columns are optional. Rows with ``is_example`` do not count towards ``max_examples``: all
+    that are not held out are learned from, and together weigh at least as much as the other rows.
+    Secrets whose ``kind`` is a base rule's are reported anyway, so they do not count for recall.
+
     Findings without a value or a label are ignored, and a null context is empty. Unless there are
     examples of both labels, the model reports nothing.
     """
@@ -78,9 +82,11 @@ def fit_secret_model(
         value.alias("value"),
         F.left(after, F.lit(CONTEXT_AFTER)).alias("after"),
         F.col("is_secret").cast("boolean"),
+        _optional(findings, "kind", LEARNED),
+        _optional(findings, "is_example", False),
     )
     is_held_out = draw("value") < _CALIBRATION_SHARE
-    sample = _sample(usable.where(~is_held_out), max_examples)
+    sample = _training_set(usable.where(~is_held_out), max_examples)
     labels = np.asarray(sample.field("is_secret")).astype(np.int64)
     model = SecretModel(ConvNet.untrained(_PADDING + 1, 2, settings))
     if len(np.unique(labels)) < 2:
@@ -99,12 +105,18 @@ def calibrate(model: SecretModel, findings: DataFrame, min_recall: float) -> Sec
         return as_struct(length=_length_classes(value), logit=floors)
 
     bin_of = text_udf(place, "struct<length: bigint, logit: double>")
-    binned = findings.select(bin_of("value", "before", "after").alias("bin"), "is_secret")
-    histogram = binned.groupBy("bin.length", "bin.logit").agg(F.count_if("is_secret"), F.count("*"))
-    lengths, logits, secrets, totals = np.array(sorted(histogram.collect())).reshape(-1, 4).T
+    kind = _optional(findings, "kind", LEARNED)
+    binned = findings.select(bin_of("value", "before", "after").alias("bin"), "is_secret", kind)
+    histogram = binned.groupBy("bin.length", "bin.logit").agg(
+        F.count_if("is_secret"),
+        F.count("*"),
+        F.count_if(F.col("is_secret") & (F.col("kind") == LEARNED)),
+    )
+    bins = np.array(sorted(histogram.collect())).reshape(-1, len(histogram.columns))
+    lengths, logits, secrets, totals, judged = bins.T
     slope, intercept = platt_line(logits, secrets, totals)
     thresholds = (
-        min(-intercept / slope, recall_threshold(logits[own], secrets[own], min_recall))
+        min(-intercept / slope, recall_threshold(logits[own], judged[own], min_recall))
         for own in (lengths == length for length in range(len(LENGTH_BREAKS) + 1))
     )
     return SecretModel(model.network, slope, intercept, tuple(thresholds))
@@ -134,6 +146,22 @@ def recall_threshold(logits: np.ndarray, secrets: np.ndarray, min_recall: float)
     return float(logits[reaching >= min_recall * secrets.sum()][-1])
 
 
+def _optional(findings: DataFrame, name: str, default: str | bool) -> Column:
+    given = F.col(name) if name in findings.columns else F.lit(None)
+    return F.ifnull(given, F.lit(default)).alias(name)
+
+
+def _training_set(findings: DataFrame, limit: int) -> pa.StructArray:
+    """At most ``limit`` of a corpus's findings, and all examples, repeated to be as many."""
+    marked, others = (
+        findings.where(F.col("is_example") == wanted).select(*_PARTS, "is_secret")
+        for wanted in (True, False)
+    )
+    examples, own = _sample(marked, marked.count()), _sample(others, limit)
+    repeats = max(-(-len(own) // len(examples)), 1) if len(examples) else 0
+    return pa.concat_arrays([own, *[examples] * repeats])
+
+
 def _sample(findings: DataFrame, limit: int) -> pa.StructArray:
     """At most ``limit`` findings, each with one window's worth from anywhere in its value."""
     chance, share = draw(*findings.columns), 2 * limit / max(findings.count(), 1)

@@ -3,17 +3,21 @@
 The base rules label the corpus's own candidates. That alone would only teach a network the rules,
 and real credentials must not be gathered for training. So random values in the published formats of
 credentials, and in those of their harmless look-alikes, are set into the corpus's own contexts.
+
+A candidate that no rule matches counts as harmless only if it neither looks like a key nor stands
+where a password would. Otherwise the corpus's real secrets would teach the network to pass them.
 """
 
 import re
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.llm.learning.sampling import draw
-from hemwise.llm.secrets.candidates import LEARNED, list_candidates
+from hemwise.llm.secrets.candidates import KINDS, LEAD_IN, LEARNED, Candidates, list_candidates
 from hemwise.sources.scratch import materialize_with
 from hemwise.sources.tables import small_table
 
@@ -100,18 +104,25 @@ USER_PLACES = (" |@{lower 4-8}.{lower 2-3} ", " <|@{word}.com> ", " @| ", " user
 # The shares of the examples that begin or end a text, and that stand among other values.
 _AT_EDGE, _AMONG_VALUES = 0.15, 0.25
 _FIELD = re.compile(r"\{(\w+)(?: (\d+)(?:-(\d+))?)?\}")
-_LABELLED = "before string, value string, after string, is_secret boolean"
+_LABELLED = "kind string, before string, value string, after string, is_secret boolean"
+# A long stretch of a key's alphabet with a letter, or both cases along with a digit.
+_KEY_LIKE = r"(?=[0-9+/_-]{0,15}[A-Za-z])[A-Za-z0-9+/_-]{16}|^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
 
 
 def weakly_labelled_findings(
     rows: DataFrame, *, text: str = "text", examples: int = 12_000, seed: int = 0
 ) -> DataFrame:
-    """Every candidate of the texts as the base rules label it, and so many format ``examples``."""
+    """Every candidate of the texts, and so many format ``examples``, which have ``is_example``.
+
+    ``is_secret`` is null for a candidate that might be a secret although no base rule matches it.
+    """
     candidates, observed = materialize_with(list_candidates(rows, text=text), rows=F.count("*"))
-    is_secret = F.col("kind") != LEARNED
+    is_matched, is_led_in = F.col("kind") != LEARNED, F.col("before").rlike(rf"{LEAD_IN}\z")
+    is_in_doubt = is_led_in | F.col("value").rlike(_KEY_LIKE)
+    is_secret = F.when(is_matched, True).when(~is_in_doubt, False)
     chance = draw("before", "after")
     contexts = (
-        candidates.where(~is_secret & (chance * observed["rows"] < 2 * examples))
+        candidates.where(~is_matched & ~is_led_in & (chance * observed["rows"] < 2 * examples))
         .select("before", "after")
         .distinct()
         .orderBy(chance)
@@ -119,8 +130,10 @@ def weakly_labelled_findings(
     )
     random, settings = Random(seed), [("", ""), *contexts.collect()]
     drawn = [_example(random, *random.choice(settings)) for _ in range(examples)]
-    own = candidates.select("before", "value", "after", is_secret.alias("is_secret"))
-    return own.union(small_table(rows.sparkSession, drawn, _LABELLED))
+    labelled = [(kind, *example) for kind, example in zip(_kinds(drawn), drawn, strict=True)]
+    made_up = small_table(rows.sparkSession, labelled, _LABELLED)
+    own = candidates.withColumns({"is_secret": is_secret, "is_example": F.lit(False)})
+    return own.unionByName(made_up.withColumn("is_example", F.lit(True)))
 
 
 def fill(template: str, random: Random) -> str:
@@ -134,6 +147,18 @@ def fill(template: str, random: Random) -> str:
     return _FIELD.sub(choose, template)
 
 
+def _kinds(examples: list[tuple[str, str, str, bool]]) -> list[str]:
+    """The kind of candidate that a scan takes each example's value for."""
+    found = Candidates.of(pa.array(["".join(example[:3]) for example in examples], pa.string()))
+    kinds = [KINDS.index(LEARNED)] * len(examples)
+    for owner, start, kind, end in zip(found.owners, *found[1:], strict=True):
+        before, value, *_ = examples[owner]
+        first = found.text.offsets[owner] + len(before.encode())
+        if start <= first and first + len(value) <= end:
+            kinds[owner] = min(kinds[owner], kind)
+    return [KINDS[kind] for kind in kinds]
+
+
 def _example(random: Random, before: str, after: str) -> tuple[str, str, str, bool]:
     kinds = [
         (KEY_FORMATS, ANY_PLACES + SECRET_PLACES, True),

@@ -10,7 +10,12 @@ import pytest
 from hemwise.llm.secrets.candidates import list_candidates
 from hemwise.llm.secrets.model import calibrate, fit_secret_model, platt_line
 from hemwise.llm.secrets.scan import find_secrets, redact_secrets
-from hemwise.llm.secrets.weak_labels import HARMLESS_FORMATS, KEY_FORMATS, fill
+from hemwise.llm.secrets.weak_labels import (
+    HARMLESS_FORMATS,
+    KEY_FORMATS,
+    fill,
+    weakly_labelled_findings,
+)
 from hemwise.sources.tables import small_table
 from tests.llm.corpus import LONG_TEXT, documents, in_order, prose
 from tests.support import assert_rows
@@ -38,6 +43,14 @@ def scanned(spark, model, texts):
     return in_order(find_secrets(documents(spark, texts).coalesce(2), model), "secrets")
 
 
+def in_prose(random, template, count):
+    return [f"{prose(random, 4)} {fill(template, random)} {prose(random, 4)}" for _ in range(count)]
+
+
+def share_reported(spark, model, texts):
+    return sum(map(bool, scanned(spark, model, texts))) / len(texts)
+
+
 def test_the_base_rules_match_like_plain_patterns(spark, secret_model):
     pieces = "Token secret ſecret API_KEY apikey = : ' \" AKIA é😀 . x".split() + [" ", "\n"]
     pieces += ["passwd=", "0123456789abcdef", "ABCDEF", "1234567", "AKIA01234567890"] * 2
@@ -81,6 +94,28 @@ def test_thresholds_fall_until_the_recall_is_met(spark, secret_model):
     assert (recalls >= 0.8).all() and (recalls < 0.95).all()
 
 
+def test_a_corpus_full_of_keys_does_not_teach_the_network_to_pass_them(spark):
+    random = Random(8)
+    leaked = ["ghp_{base62 36}", "sk_live_{base62 24}", "mysql://root:{base62 12}@db"]
+    leaked += ["eyJ{url64 20}.eyJ{url64 40}.{url64 43}"]
+    texts = [text for each in leaked for text in in_prose(random, each, 10_000)]
+    texts += in_prose(random, "token={hex 40}", 40_000) + in_prose(random, "{digit 12}", 40_000)
+    model = fit_secret_model(weakly_labelled_findings(documents(spark, texts)))
+    recalls = [share_reported(spark, model, in_prose(random, each, 200)) for each in leaked]
+    assert min(recalls) >= 0.97
+    harmless = [text for each in HARMLESS_FORMATS for text in in_prose(random, each, 40)]
+    assert share_reported(spark, model, harmless) <= 0.03
+
+
+def test_secrets_that_the_rules_match_do_not_count_for_recall(spark, secret_model):
+    random = Random(9)
+    pins = [("pin ", fill("{digit 10}", random), "", True, "learned") for _ in range(50)]
+    matched = [("passwd=", fill("{base62 12}", random), "", True, "assign") for _ in range(2000)]
+    findings = small_table(spark, pins + matched, f"{LABELLED}, kind string")
+    batch = findings.where("kind = 'learned'").toArrow().to_struct_array().combine_chunks()
+    assert calibrate(secret_model, findings, 0.8).judge(batch)[1].mean() >= 0.8
+
+
 def test_calibration_recovers_the_true_odds():
     logits, totals = np.linspace(-20, 20, 41), np.full(41, 1e6)
     secrets = totals / (1 + np.exp(-(0.4 * logits - 1.5)))
