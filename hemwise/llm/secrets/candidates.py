@@ -1,4 +1,4 @@
-"""What might be a secret: the matches of the base rules, and every token that is not a word."""
+"""What might be a secret: the base rules' matches, odd tokens, and words in a password's place."""
 
 import re
 from collections.abc import Iterator
@@ -34,15 +34,23 @@ BASE_RULES = {
 }
 LEARNED = "learned"
 KINDS = (*BASE_RULES, LEARNED)
+# The kind of a labelled value that is no candidate, so that no scan can report it.
+OVERLOOKED = "overlooked"
+CLOSING_PUNCTUATION = b".!"
 # What stands in front of a value that may be a secret by its place alone.
 LEAD_IN = (
     r"""(?i)(?:(?:=>|[:=])[ \t"'`]*"""
     r"""|(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|bearer)(?: is)?[ \t"'`]+)"""
 )
-
-_MIN_TOKEN_BYTES = 8
+# What prose says about a password, as in "the password is required".
+REMARKS = """
+    accepted available changing compromised considered different displayed encrypted essential
+    forgotten generated important incorrect mandatory necessary optional outdated protected
+    provided rejected required something temporary transmitted typically unchanged verified
+""".split()
+
+_MIN_TOKEN_BYTES, _MIN_CAPITALS = 8, 16
 _TOKEN = byte_class(rb"[A-Za-z0-9+/_.~!#$%^&*-]")
-_CLOSING_PUNCTUATION = b".!"
 _DIGIT, _LOWER, _UPPER = map(byte_class, (rb"[0-9]", rb"[a-z]", rb"[A-Z]"))
 
 
@@ -64,7 +72,7 @@ class Candidates(NamedTuple):
             is_matched[start:end] = True
         others = [
             (start, KINDS.index(LEARNED), end)
-            for start, end in _odd_tokens(text)
+            for start, end in _suspect_tokens(texts, text)
             if not is_matched[start:end].all()
         ]
         return cls(text, *np.array(sorted(matches + others), np.int64).reshape(-1, 3).T)
@@ -110,26 +118,42 @@ def list_candidates(rows: DataFrame, *, text: str = "text") -> DataFrame:
     return rows.select(found.alias("found")).select(F.inline("found"))
 
 
-def _rule_matches(texts: pa.Array, text: Texts) -> Iterator[tuple[int, int, int]]:
+def is_plain(values: pa.Array) -> np.ndarray:
+    """Whether each value is spelled like a word, so that only its place can make it a candidate."""
+    oddity = f"[0-9]|[a-z][A-Z]|[A-Z]{{{_MIN_CAPITALS}}}"
+    return ~np.asarray(pc.match_substring_regex(values, oddity).fill_null(False))
+
+
+def _matches(pattern: str, texts: pa.Array, text: Texts) -> Iterator[re.Match]:
     """Arrow's matcher, which is much faster, picks the texts in which Python's finds the places."""
+    compiled = re.compile(pattern.encode())
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
+        yield from compiled.finditer(text.data, text.offsets[row], text.offsets[row + 1])
+
+
+def _rule_matches(texts: pa.Array, text: Texts) -> Iterator[tuple[int, int, int]]:
     for kind, rule in enumerate(BASE_RULES.values()):
-        pattern = re.compile(rule.pattern.encode())
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, rule.pattern)).to_pylist():
-            for match in pattern.finditer(text.data, text.offsets[row], text.offsets[row + 1]):
-                if len(match[1]) >= rule.min_length:
-                    yield match.start(1), kind, match.end(1)
+        for match in _matches(rule.pattern, texts, text):
+            if len(match[1]) >= rule.min_length:
+                yield match.start(1), kind, match.end(1)
+
 
+def _suspect_tokens(texts: pa.Array, text: Texts) -> Iterator[tuple[int, int]]:
+    """The long tokens that follow a ``LEAD_IN``, or that are not spelled like words.
 
-def _odd_tokens(text: Texts) -> Iterator[tuple[int, int]]:
-    """The long tokens that have a digit, or a capital right after a small letter."""
+    Those have a digit, a capital right after a small letter, or a long run of capitals.
+    """
     tokens = text.words(_TOKEN)
     is_hump = np.zeros(len(text.data) + 1, bool)
     is_hump[1:-1] = text.marks(_LOWER)[:-1] & text.marks(_UPPER)[1:]
     is_hump[text.offsets] = False
-    oddities = np.flatnonzero(text.marks(_DIGIT) | is_hump[:-1])
-    odd = np.unique(np.searchsorted(tokens.starts, oddities, "right") - 1)
+    is_odd, capitals = text.marks(_DIGIT) | is_hump[:-1], text.words(_UPPER)
+    is_odd[capitals.starts[capitals.ends - capitals.starts >= _MIN_CAPITALS]] = True
+    led_in = [match.end() for match in _matches(LEAD_IN, texts, text) if match.end() < match.endpos]
+    is_odd[[at for at in led_in if _TOKEN[text.data[at]]]] = True
+    odd = np.unique(np.searchsorted(tokens.starts, np.flatnonzero(is_odd), "right") - 1)
     odd = odd[tokens.ends[odd] - tokens.starts[odd] >= _MIN_TOKEN_BYTES]
     for start, end in zip(tokens.starts[odd].tolist(), tokens.ends[odd].tolist(), strict=True):
-        length = len(text.data[start:end].rstrip(_CLOSING_PUNCTUATION))
+        length = len(text.data[start:end].rstrip(CLOSING_PUNCTUATION))
         if length >= _MIN_TOKEN_BYTES:
             yield start, start + length

@@ -2,6 +2,9 @@
 
 The network reads a candidate between its contexts. The candidate's bytes are symbols of their own,
 so that filters can tell ``key`` in front of a value from ``key`` within it.
+
+A value that is spelled like a word can only be told by its place, while a key is one wherever it
+stands. One network for both misses more keys, so such words have their own, with its own threshold.
 """
 
 from dataclasses import dataclass, replace
@@ -18,12 +21,20 @@ from hemwise.llm.kernels.words import Texts
 from hemwise.llm.learning.convnet import ConvNet, ConvSettings
 from hemwise.llm.learning.descent import Weights, descend, sigmoid
 from hemwise.llm.learning.sampling import draw
-from hemwise.llm.secrets.candidates import CONTEXT_AFTER, CONTEXT_BEFORE, LEARNED
+from hemwise.llm.secrets.candidates import (
+    CONTEXT_AFTER,
+    CONTEXT_BEFORE,
+    LEARNED,
+    OVERLOOKED,
+    REMARKS,
+    is_plain,
+)
 
 NETWORK = ConvSettings(widths=(2, 3, 5), filters_per_width=24, embedding_size=8, steps=700)
 # Short values are harder to judge, so each range of lengths between these has its own threshold.
 LENGTH_BREAKS = (16, 32)
 
+_WORD_CLASS = len(LENGTH_BREAKS) + 1
 _PARTS = "before", "value", "after"
 _VALUE_BYTES, _VALUE_OVERLAP = 56, 8
 _IN_VALUE, _PADDING = 256, 512
@@ -33,12 +44,13 @@ _BINS_PER_LOGIT, _MAX_LOGIT = 20, 40
 
 @dataclass(frozen=True)
 class SecretModel:
-    """A network, the line that calibrates its log-odds, and the log-odds from which it reports."""
+    """The networks, the line that calibrates their log-odds, and those from which they report."""
 
     network: ConvNet
+    word_network: ConvNet
     slope: float = 1.0
     intercept: float = 0.0
-    thresholds: tuple[float, ...] = (np.inf,) * (len(LENGTH_BREAKS) + 1)
+    thresholds: tuple[float, ...] = (np.inf,) * (_WORD_CLASS + 1)
 
     def judge(self, findings: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
         """Each finding's probability of being a secret, and whether that is enough to report it."""
@@ -48,11 +60,13 @@ class SecretModel:
 
     def logits(self, findings: pa.StructArray) -> np.ndarray:
         """The uncalibrated log-odds. A long value has several windows, and the highest counts."""
-        logits = np.empty(len(findings))
-        for part in text_portions(findings.field("value")):
-            windows, offsets = _windows(findings[part])
-            harmless, secret = self.network.logits(windows).T
-            logits[part] = np.maximum.reduceat(secret - harmless, offsets[:-1])
+        logits, is_word = np.empty(len(findings)), is_plain(findings.field("value"))
+        for network, is_own in ((self.network, ~is_word), (self.word_network, is_word)):
+            own, places = findings.filter(is_own), np.flatnonzero(is_own)
+            for part in text_portions(own.field("value")):
+                windows, offsets = _windows(own[part])
+                harmless, secret = network.logits(windows).T
+                logits[places[part]] = np.maximum.reduceat(secret - harmless, offsets[:-1])
         return logits.clip(-_MAX_LOGIT, _MAX_LOGIT)
 
 
@@ -72,6 +86,7 @@ def fit_secret_model(
     Two columns are optional. Rows with ``is_example`` do not count towards ``max_examples``: all
     that are not held out are learned from, and together weigh at least as much as the other rows.
     Secrets whose ``kind`` is a base rule's are reported anyway, so they do not count for recall.
+    Those of the kind ``OVERLOOKED`` count as missed, however the network would score them.
 
     Findings without a value or a label are ignored, and a null context is empty. Unless there are
     examples of both labels, the model reports nothing.
@@ -88,11 +103,15 @@ def fit_secret_model(
     is_held_out = draw("value") < _CALIBRATION_SHARE
     sample = _training_set(usable.where(~is_held_out), max_examples)
     labels = np.asarray(sample.field("is_secret")).astype(np.int64)
-    model = SecretModel(ConvNet.untrained(_PADDING + 1, 2, settings))
+    model = SecretModel(*(ConvNet.untrained(_PADDING + 1, 2, settings) for _ in range(2)))
     if len(np.unique(labels)) < 2:
         return replace(model, slope=0.0)
-    windows, offsets = _windows(sample)
-    model.network.train(windows, np.repeat(labels, np.diff(offsets)), settings)
+    is_word = is_plain(sample.field("value"))
+    for network, is_own in ((model.network, ~is_word), (model.word_network, is_word)):
+        # A network whose own findings lack one of the labels learns from all findings.
+        is_used = is_own | (len(np.unique(labels[is_own])) < 2)
+        windows, offsets = _windows(sample.filter(is_used))
+        network.train(windows, np.repeat(labels[is_used], np.diff(offsets)), settings)
     return calibrate(model, usable.where(is_held_out), min_recall)
 
 
@@ -111,15 +130,17 @@ def calibrate(model: SecretModel, findings: DataFrame, min_recall: float) -> Sec
         F.count_if("is_secret"),
         F.count("*"),
         F.count_if(F.col("is_secret") & (F.col("kind") == LEARNED)),
+        F.count_if(F.col("is_secret") & (F.col("kind") == OVERLOOKED)),
     )
     bins = np.array(sorted(histogram.collect())).reshape(-1, len(histogram.columns))
-    lengths, logits, secrets, totals, judged = bins.T
+    lengths, logits, secrets, totals, judged, overlooked = bins.T
     slope, intercept = platt_line(logits, secrets, totals)
-    thresholds = (
-        min(-intercept / slope, recall_threshold(logits[own], judged[own], min_recall))
-        for own in (lengths == length for length in range(len(LENGTH_BREAKS) + 1))
+    for_recall = (
+        recall_threshold(logits[own], judged[own], min_recall, overlooked[own].sum())
+        for own in (lengths == length for length in range(_WORD_CLASS + 1))
     )
-    return SecretModel(model.network, slope, intercept, tuple(thresholds))
+    thresholds = (min(-intercept / slope, threshold) for threshold in for_recall)
+    return replace(model, slope=slope, intercept=intercept, thresholds=tuple(thresholds))
 
 
 def platt_line(logits: np.ndarray, secrets: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
@@ -138,12 +159,19 @@ def platt_line(logits: np.ndarray, secrets: np.ndarray, totals: np.ndarray) -> t
     return float(np.exp(log_slope[0])), float(intercept[0])
 
 
-def recall_threshold(logits: np.ndarray, secrets: np.ndarray, min_recall: float) -> float:
-    """The highest of the ascending ``logits`` that ``min_recall`` of the secrets reach."""
+def recall_threshold(
+    logits: np.ndarray, secrets: np.ndarray, min_recall: float, overlooked: float = 0
+) -> float:
+    """The highest of the ascending ``logits`` that ``min_recall`` of the secrets reach.
+
+    So many further secrets are ``overlooked`` and reach none. The others make up for them as far
+    as they can.
+    """
     if not secrets.any():
         return np.inf
     reaching = np.cumsum(secrets[::-1])[::-1]
-    return float(logits[reaching >= min_recall * secrets.sum()][-1])
+    needed = min(min_recall * (secrets.sum() + overlooked), secrets.sum())
+    return float(logits[reaching >= needed][-1])
 
 
 def _optional(findings: DataFrame, name: str, default: str | bool) -> Column:
@@ -173,12 +201,21 @@ def _sample(findings: DataFrame, limit: int) -> pa.StructArray:
 
 
 def _length_classes(values: pa.Array) -> np.ndarray:
-    return np.searchsorted(LENGTH_BREAKS, pc.binary_length(values).to_numpy(), "right")
+    by_length = np.searchsorted(LENGTH_BREAKS, pc.binary_length(values).to_numpy(), "right")
+    return np.where(is_plain(values), _WORD_CLASS, by_length)
+
+
+def _without_spelling(values: pa.Array) -> pa.Array:
+    """Any word can be a password, so a word's letters only show whether it is among ``REMARKS``."""
+    is_remark = pc.is_in(values, pa.array(REMARKS))
+    blank = pc.if_else(is_remark, "r" * 8, pc.replace_substring_regex(values, "[A-Za-z]", "a"))
+    return pc.if_else(is_plain(values), blank, values)
 
 
 def _windows(findings: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     """Stretches of the values between their contexts as rows, and each finding's offset."""
-    before, value, after = (Texts.of(findings.field(part)) for part in _PARTS)
+    before, after = (Texts.of(findings.field(part)) for part in ("before", "after"))
+    value = Texts.of(_without_spelling(findings.field("value")))
     stride = _VALUE_BYTES - _VALUE_OVERLAP
     counts = np.maximum(-(-(np.diff(value.offsets) - _VALUE_OVERLAP) // stride), 1)
     finding, place = expand(counts)

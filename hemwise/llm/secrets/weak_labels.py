@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemwise.llm.learning.sampling import draw
-from hemwise.llm.secrets.candidates import KINDS, LEAD_IN, LEARNED, Candidates, list_candidates
+from hemwise.llm.secrets.candidates import (
+    CLOSING_PUNCTUATION,
+    KINDS,
+    LEAD_IN,
+    LEARNED,
+    OVERLOOKED,
+    REMARKS,
+    Candidates,
+    list_candidates,
+)
 from hemwise.sources.scratch import materialize_with
 from hemwise.sources.tables import small_table
 
@@ -39,7 +48,9 @@ ALPHABETS = {
         report request result search server set size source string table test update user value
         view web window work zone
     """.split(),
+    "remark": REMARKS,
 }
+ALPHABETS["WORD"] = [word.upper() for word in ALPHABETS["word"]]
 ALPHABETS["Word"] = [word.title() for word in ALPHABETS["word"]]
 
 # Values that are secrets wherever they stand.
@@ -60,6 +71,8 @@ KEY_FORMATS = (
 )
 # Values that only their place makes secrets.
 PASSWORD_FORMATS = ("{typed 8-20}", "{base62 8-20}", "{Word 1-2}{digit 4}", "{word 2}{digit 2-4}")
+# Letters alone: a password in a secret's place, and a word anywhere else.
+WORD_FORMATS = ("{lower 8-20}", "{upper}{lower 7-14}", "{word 3-4}", "{Word}{word 2}")
 HARMLESS_FORMATS = (
     "{hex 8}-{hex 4}-{hex 4}-{hex 4}-{hex 12}",
     "{digit 8-19}",
@@ -100,7 +113,25 @@ SECRET_PLACES = (
     ' credential = "|" ',
 )
 USER_PLACES = (" |@{lower 4-8}.{lower 2-3} ", " <|@{word}.com> ", " @| ", " user: | ")
-
+SHOUTED_PLACES = (" {upper 3-12} | {upper 3-12} ", " {upper 3-12}!! |!! {upper 3-12} ")
+PROSE_PLACES = tuple(f" {word} | " for word in "key pass password secret token credentials".split())
+
+# The kinds of examples, each as its weight, its formats, its places and whether it is a secret.
+_ODD_VALUES = (
+    (4, KEY_FORMATS, ANY_PLACES + SECRET_PLACES, True),
+    (2, PASSWORD_FORMATS, SECRET_PLACES, True),
+    (5, HARMLESS_FORMATS, ANY_PLACES, False),
+    (1, USER_FORMATS, USER_PLACES, False),
+)
+_WORDS = (
+    (6, WORD_FORMATS, SECRET_PLACES, True),
+    (2, ("{remark}",), tuple(place for place in SECRET_PLACES if " is " not in place), True),
+    (9, (*WORD_FORMATS, "{remark}"), ANY_PLACES + PROSE_PLACES, False),
+    (1, ("{remark}",), (" the password is | ", " the password is |. "), False),
+    (1, ("{WORD 4-5}",), ANY_PLACES, False),
+    (1, ("{upper 16-19}",), SHOUTED_PLACES, False),
+    (1, ("//{word 1-2}.{lower 2-3}/{word 0-2}",), (" https:| ", " http:| "), False),
+)
 # The shares of the examples that begin or end a text, and that stand among other values.
 _AT_EDGE, _AMONG_VALUES = 0.15, 0.25
 _FIELD = re.compile(r"\{(\w+)(?: (\d+)(?:-(\d+))?)?\}")
@@ -114,6 +145,7 @@ def weakly_labelled_findings(
 ) -> DataFrame:
     """Every candidate of the texts, and so many format ``examples``, which have ``is_example``.
 
+    Half as many examples again show words, as passwords and as prose.
     ``is_secret`` is null for a candidate that might be a secret although no base rule matches it.
     """
     candidates, observed = materialize_with(list_candidates(rows, text=text), rows=F.count("*"))
@@ -129,7 +161,8 @@ def weakly_labelled_findings(
         .limit(examples)
     )
     random, settings = Random(seed), [("", ""), *contexts.collect()]
-    drawn = [_example(random, *random.choice(settings)) for _ in range(examples)]
+    wanted = [_ODD_VALUES] * examples + [_WORDS] * (examples // 2)
+    drawn = [_example(random, kinds, *random.choice(settings)) for kinds in wanted]
     labelled = [(kind, *example) for kind, example in zip(_kinds(drawn), drawn, strict=True)]
     made_up = small_table(rows.sparkSession, labelled, _LABELLED)
     own = candidates.withColumns({"is_secret": is_secret, "is_example": F.lit(False)})
@@ -150,23 +183,18 @@ def fill(template: str, random: Random) -> str:
 def _kinds(examples: list[tuple[str, str, str, bool]]) -> list[str]:
     """The kind of candidate that a scan takes each example's value for."""
     found = Candidates.of(pa.array(["".join(example[:3]) for example in examples], pa.string()))
-    kinds = [KINDS.index(LEARNED)] * len(examples)
+    names = *KINDS, OVERLOOKED
+    kinds = [names.index(OVERLOOKED)] * len(examples)
     for owner, start, kind, end in zip(found.owners, *found[1:], strict=True):
         before, value, *_ = examples[owner]
         first = found.text.offsets[owner] + len(before.encode())
-        if start <= first and first + len(value) <= end:
+        if start <= first and first + len(value.encode().rstrip(CLOSING_PUNCTUATION)) <= end:
             kinds[owner] = min(kinds[owner], kind)
-    return [KINDS[kind] for kind in kinds]
+    return [names[kind] for kind in kinds]
 
 
-def _example(random: Random, before: str, after: str) -> tuple[str, str, str, bool]:
-    kinds = [
-        (KEY_FORMATS, ANY_PLACES + SECRET_PLACES, True),
-        (PASSWORD_FORMATS, SECRET_PLACES, True),
-        (HARMLESS_FORMATS, ANY_PLACES, False),
-        (USER_FORMATS, USER_PLACES, False),
-    ]
-    formats, places, is_secret = random.choices(kinds, weights=(4, 2, 5, 1))[0]
+def _example(random: Random, kinds: tuple, before: str, after: str) -> tuple[str, str, str, bool]:
+    _, formats, places, is_secret = random.choices(kinds, [weight for weight, *_ in kinds])[0]
     opening, closing = fill(random.choice(places), random).split("|")
     if random.random() < _AMONG_VALUES:
         neighbors = random.choices(KEY_FORMATS + HARMLESS_FORMATS, k=2)

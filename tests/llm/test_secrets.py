@@ -116,6 +116,41 @@ def test_secrets_that_the_rules_match_do_not_count_for_recall(spark, secret_mode
     assert calibrate(secret_model, findings, 0.8).judge(batch)[1].mean() >= 0.8
 
 
+def test_secrets_of_letters_alone_are_found(spark, secret_model):
+    random = Random(10)
+    leaked = ["pwd=correcthorsebattery", "mysql://root:Supersecret@db", "ASIA{upper 16}"]
+    leaked += ["--pass {lower 12}"]
+    recalls = [share_reported(spark, secret_model, in_prose(random, each, 200)) for each in leaked]
+    assert min(recalls) >= 0.95
+
+
+@pytest.mark.parametrize(
+    "phrase",
+    [
+        "note: everything",
+        "mode=automatic",
+        "the secret ingredient",
+        "the password is required",
+        "https://example.org/about",
+    ],
+)
+def test_words_in_ordinary_places_stay(spark, secret_model, phrase):
+    assert share_reported(spark, secret_model, in_prose(Random(11), phrase, 200)) <= 0.03
+
+
+def test_a_lead_in_does_not_reach_into_the_next_text(spark):
+    texts = ["pwd=", "extraordinary", "understanding: (x)", "pwd="]
+    assert_rows(list_candidates(documents(spark, texts).coalesce(1)), [])
+
+
+def test_secrets_that_are_no_candidates_count_as_missed(spark, secret_model):
+    random, kinds = Random(12), ["learned"] * 100 + ["overlooked"] * 50
+    rows = [("pin ", fill("{digit 10}", random), "", True, kind) for kind in kinds]
+    findings = small_table(spark, rows, f"{LABELLED}, kind string")
+    batch = findings.where("kind = 'learned'").toArrow().to_struct_array().combine_chunks()
+    assert calibrate(secret_model, findings, 0.6).judge(batch)[1].sum() >= 0.6 * len(rows)
+
+
 def test_calibration_recovers_the_true_odds():
     logits, totals = np.linspace(-20, 20, 41), np.full(41, 1e6)
     secrets = totals / (1 + np.exp(-(0.4 * logits - 1.5)))
