@@ -21,6 +21,7 @@ from hemwise.llm.queries import read_corpus_table
 from hemwise.llm.secrets.model import fit_secret_model
 from hemwise.llm.secrets.scan import redact_secrets
 from hemwise.llm.secrets.weak_labels import weakly_labelled_findings
+from hemwise.llm.spelling import familiar_share, fit_spelling_model
 from hemwise.session import get_session
 from hemwise.sources.outputs import publish_table
 from hemwise.sources.scratch import LoopState, scratch_scope
@@ -33,11 +34,14 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in none of the languages that the network learns from the column ``lang``.
 
+    The network only chooses among those languages, so it is a text's spelling that decides.
+
     Texts that are null, empty or without a letter go. A row whose ``lang`` is null is judged like
     any other, and repeated rows are judged alike. If no row has a language, none is kept.
     """
     identified = identify_language(docs, fit_language_model(docs))
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    familiar = familiar_share(fit_spelling_model(docs), "lang_pred")
+    is_known = (F.col("lang_pred") != UNDETERMINED) & (familiar >= MIN_LANGUAGE_SCORE)
     return identified.where(is_known).select(DOCUMENT_COLUMNS)
 
 

@@ -72,7 +72,7 @@ def fit_language_model(
     """
     content = F.encode(valid_text(text), "UTF-8").alias("content")
     examples = labelled.select(valid_text(label).alias("language"), content)
-    sample = _sample(examples, max_windows_per_language, window_bytes).toArrow()
+    sample = sample_windows(examples, max_windows_per_language, window_bytes).toArrow()
     sample = sample.sort_by([("language", "ascending"), ("window", "ascending")])
     languages, labels = np.unique(sample["language"].to_numpy(), return_inverse=True)
     network = ConvNet.untrained(_PADDING + 1, len(languages), settings)
@@ -93,7 +93,7 @@ def identify_language(rows: DataFrame, model: LanguageModel, *, text: str = "tex
     return with_fields(rows, predict(valid_text(text)))
 
 
-def _sample(examples: DataFrame, limit: int, window_bytes: int) -> DataFrame:
+def sample_windows(examples: DataFrame, limit: int, window_bytes: int) -> DataFrame:
     """Each language's texts give a few times the limit of windows, and only those are shuffled."""
     counted = examples.dropna(subset="language").groupBy("language").count()
     counts = dict(counted.take(MAX_LANGUAGES + 1))

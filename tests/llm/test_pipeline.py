@@ -44,6 +44,26 @@ def test_each_stage_removes_just_its_own_faults(spark, data_dir):
     assert redacted.text.endswith(" token=<REDACTED>") and redacted.n_chars == len(redacted.text)
 
 
+@pytest.mark.parametrize("learned", [["en"], ["en", "de"], ["en", "de", "es"]])
+def test_texts_in_an_unlearned_language_go(spark, learned):
+    random = Random(3)
+    clean = [(prose(random, 100, lang), lang) for lang in learned * 40]
+    clean += [(prose(random, random.randint(2, 80), lang), None) for lang in learned * 40]
+    clean += [(f"{prose(random, 60)} {prose(random, 40, 'es')}", None)]
+    clean += [(prose(random, 40).upper().replace(" ", "!! 😀 "), None)]
+    foreign = [prose(random, 60, lang) for lang in [*LANGUAGES] * 10 if lang not in learned]
+    # These sentences are made up for the test.
+    foreign += [
+        "Сегодня утром мы долго гуляли по старому городу и пили чай.",
+        "今天早上我们在老城区散步了很久。",
+        "Tänä aamuna kävelimme pitkään vanhassa kaupungissa ja joimme teetä.",
+    ]
+    texts = clean + [(text, None) for text in foreign]
+    rows = [(at, text, lang, "a", len(text)) for at, (text, lang) in enumerate(texts)]
+    kept = corpus_pipeline.keep_known_languages(spark, small_table(spark, rows, DOCUMENT), "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
 def test_a_run_packs_what_the_stages_keep(spark, data_dir):
     packed = corpus_pipeline.run(spark, data_dir).select(F.explode("doc_ids")).collect()
     assert {doc_id for (doc_id,) in packed} == {*CLEAN, WITH_SECRET, LONG, None}
