@@ -109,7 +109,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("bigint")
 
     base = F.filter("secrets", lambda span: span["kind"] != LEARNED)
-    return find_secrets(documents, model).select(
+    return find_secrets(documents, model, whole_matches=True).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in BASE_RULES),
         F.sha2(_listed(base, "kind", "start", "end"), 256).alias("base_sha256"),

@@ -55,12 +55,17 @@ _DIGIT, _LOWER, _UPPER = map(byte_class, (rb"[0-9]", rb"[a-z]", rb"[A-Z]"))
 
 
 class Candidates(NamedTuple):
-    """Byte ranges in ``text`` with their places in ``KINDS``, ordered by start and kind."""
+    """Byte ranges in ``text`` with their places in ``KINDS``, ordered by start and kind.
+
+    A range holds the value alone. ``match_starts`` lie before ``starts`` where a rule matches more
+    than the value, such as the name that it is assigned to.
+    """
 
     text: Texts
     starts: np.ndarray
     kinds: np.ndarray
     ends: np.ndarray
+    match_starts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Candidates":
@@ -68,14 +73,14 @@ class Candidates(NamedTuple):
         text = Texts.of(texts)
         matches = list(_rule_matches(texts, text))
         is_matched = np.zeros(len(text.data), bool)
-        for start, _, end in matches:
+        for start, _, end, _ in matches:
             is_matched[start:end] = True
         others = [
-            (start, KINDS.index(LEARNED), end)
+            (start, KINDS.index(LEARNED), end, start)
             for start, end in _suspect_tokens(texts, text)
             if not is_matched[start:end].all()
         ]
-        return cls(text, *np.array(sorted(matches + others), np.int64).reshape(-1, 3).T)
+        return cls(text, *np.array(sorted(matches + others), np.int64).reshape(-1, 4).T)
 
     @property
     def owners(self) -> np.ndarray:
@@ -89,7 +94,7 @@ class Candidates(NamedTuple):
 
     def where(self, is_kept: np.ndarray) -> "Candidates":
         """Some of the candidates."""
-        return Candidates(self.text, self.starts[is_kept], self.kinds[is_kept], self.ends[is_kept])
+        return Candidates(self.text, *(field[is_kept] for field in self[1:]))
 
     def findings(self) -> pa.StructArray:
         """The ``FINDING_FIELDS`` of each candidate."""
@@ -131,11 +136,11 @@ def _matches(pattern: str, texts: pa.Array, text: Texts) -> Iterator[re.Match]:
         yield from compiled.finditer(text.data, text.offsets[row], text.offsets[row + 1])
 
 
-def _rule_matches(texts: pa.Array, text: Texts) -> Iterator[tuple[int, int, int]]:
+def _rule_matches(texts: pa.Array, text: Texts) -> Iterator[tuple[int, int, int, int]]:
     for kind, rule in enumerate(BASE_RULES.values()):
         for match in _matches(rule.pattern, texts, text):
             if len(match[1]) >= rule.min_length:
-                yield match.start(1), kind, match.end(1)
+                yield match.start(1), kind, match.end(1), match.start()
 
 
 def _suspect_tokens(texts: pa.Array, text: Texts) -> Iterator[tuple[int, int]]:

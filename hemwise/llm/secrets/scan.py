@@ -16,16 +16,22 @@ from hemwise.llm.secrets.model import SecretModel
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
 
 
-def find_secrets(rows: DataFrame, model: SecretModel, *, text: str = "text") -> DataFrame:
+def find_secrets(
+    rows: DataFrame, model: SecretModel, *, text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``, in place of any such column: ``kind``, ``start``, ``end``, ``probability``.
 
     Each base rule's leftmost matches that do not overlap are always reported. Any other candidate
     is reported, as ``learned``, if it reaches the model's threshold. Spans are in code points from
     0, without their end, and ordered by start, with ties in the order of ``KINDS``.
 
+    A span covers the secret value. With ``whole_matches`` it covers all that its rule matches, so
+    that an assignment's span begins at its name, such as ``token``.
+
     Every row stays, repeated or not, and is scanned whole. A null or empty text has no secrets.
     """
-    return rows.withColumn("secrets", text_udf(partial(_spans, model), _SPANS)(valid_text(text)))
+    scan = text_udf(partial(_spans, model, whole_matches=whole_matches), _SPANS)
+    return rows.withColumn("secrets", scan(valid_text(text)))
 
 
 def redact_secrets(
@@ -39,15 +45,16 @@ def redact_secrets(
     return rows.withColumn(text, F.coalesce(redacted, text))
 
 
-def _spans(model: SecretModel, texts: pa.Array) -> pa.ListArray:
+def _spans(model: SecretModel, texts: pa.Array, *, whole_matches: bool = False) -> pa.ListArray:
     candidates = Candidates.of(texts)
     probabilities, is_reported = model.judge(candidates.findings())
     is_reported |= candidates.kinds != KINDS.index(LEARNED)
     found = candidates.where(is_reported)
-    start, end = found.text.code_points(found.owners, np.stack([found.starts, found.ends]))
+    starts = found.match_starts if whole_matches else found.starts
+    start, end = found.text.code_points(found.owners, np.stack([starts, found.ends]))
     kind = pa.array(KINDS).take(found.kinds)
     spans = as_struct(kind=kind, start=start, end=end, probability=probabilities[is_reported])
-    return as_lists(spans, found.offsets)
+    return as_lists(spans.take(np.lexsort((found.kinds, starts))), found.offsets)
 
 
 def _redacted(model: SecretModel, placeholder: str, texts: pa.Array) -> pa.Array:

@@ -185,7 +185,7 @@ def _kinds(examples: list[tuple[str, str, str, bool]]) -> list[str]:
     found = Candidates.of(pa.array(["".join(example[:3]) for example in examples], pa.string()))
     names = *KINDS, OVERLOOKED
     kinds = [names.index(OVERLOOKED)] * len(examples)
-    for owner, start, kind, end in zip(found.owners, *found[1:], strict=True):
+    for owner, start, kind, end, _ in zip(found.owners, *found[1:], strict=True):
         before, value, *_ = examples[owner]
         first = found.text.offsets[owner] + len(before.encode())
         if start <= first and first + len(value.encode().rstrip(CLOSING_PUNCTUATION)) <= end:

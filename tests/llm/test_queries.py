@@ -7,6 +7,7 @@ import pytest
 
 from hemwise.llm import queries, queries_sql
 from hemwise.llm.queries import read_corpus_table
+from tests.llm.corpus import documents, in_order
 from tests.llm.test_secrets import base_spans
 from tests.support import assert_matches_sql, sample_tables
 
@@ -49,8 +50,21 @@ def test_held_out_rows_are_judged_well(spark, data_dir, query, table, truth, gue
 def test_secret_digests_are_those_of_the_plain_patterns(spark, data_dir):
     rows = with_table(spark, data_dir, queries.secret_spans, "documents")
     for row in rows:
-        spans = [":".join(map(str, span)) for span in base_spans(row.text)]
+        spans = [":".join(map(str, span)) for span in base_spans(row.text, group=0)]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert set(spans) <= set(row.spans.split(","))
     assert 0 < sum(bool(row.spans) for row in rows) < 0.03 * len(rows)
+
+
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = {
+        f'é😀 Token = "{"0a" * 16}"': (1, 0, 1, "assign:3:44,hex:12:44"),
+        "passwd=short API_KEY:AKIAABCDEFGHIJKL": (1, 1, 0, "assign:13:37,access:21:37"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path))
+    expected = [(*row, hashlib.sha256(row[-1].encode()).hexdigest()) for row in texts.values()]
+    assert in_order(found, "n_assign", "n_access", "n_hex", "spans", "base_sha256") == expected

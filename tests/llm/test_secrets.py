@@ -29,9 +29,9 @@ PLAIN_RULES = (
 )
 
 
-def base_spans(text):
+def base_spans(text, group=2):
     spans = sorted(
-        (match.start(2), place, kind, match.end(2))
+        (match.start(group), place, kind, match.end(2))
         for place, (kind, pattern, shortest) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[2]) >= shortest
@@ -65,6 +65,14 @@ def test_the_base_rules_match_like_plain_patterns(spark, secret_model):
     assert {span[0] for spans in found for span in spans} == {"assign", "access", "hex"}
 
 
+def test_whole_matches_are_ordered_by_their_own_starts(spark, secret_model):
+    text = f"token=AKIA{'B' * 16} {'0' * 31}api_key=12345678"
+    found = find_secrets(documents(spark, [text]), secret_model, whole_matches=True)
+    (spans,) = in_order(found, "secrets")
+    expected = [("assign", 0, 26), ("access", 6, 26), ("hex", 27, 59), ("assign", 58, 74)]
+    assert [span[:3] for span in spans if span.kind != "learned"] == expected
+
+
 @pytest.mark.parametrize(
     "formats, fewest, most",
     [
