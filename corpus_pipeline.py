@@ -21,7 +21,7 @@ from hemwise.llm.queries import read_corpus_table
 from hemwise.llm.secrets.model import fit_secret_model
 from hemwise.llm.secrets.scan import redact_secrets
 from hemwise.llm.secrets.weak_labels import weakly_labelled_findings
-from hemwise.llm.spelling import familiar_share, fit_spelling_model
+from hemwise.llm.spelling import fit_spelling_model
 from hemwise.session import get_session
 from hemwise.sources.outputs import publish_table
 from hemwise.sources.scratch import LoopState, scratch_scope
@@ -39,9 +39,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null, empty or without a letter go. A row whose ``lang`` is null is judged like
     any other, and repeated rows are judged alike. If no row has a language, none is kept.
     """
-    identified = identify_language(docs, fit_language_model(docs))
-    familiar = familiar_share(fit_spelling_model(docs), "lang_pred")
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (familiar >= MIN_LANGUAGE_SCORE)
+    ratings = {"familiar": fit_spelling_model(docs).familiar_shares}
+    identified = identify_language(docs, fit_language_model(docs), ratings=ratings)
+    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("familiar") >= MIN_LANGUAGE_SCORE)
     return identified.where(is_known).select(DOCUMENT_COLUMNS)
 
 

@@ -4,7 +4,9 @@ A text is cut into overlapping windows of a fixed number of bytes. The network c
 windows in batches, and the text gets the mean of their probabilities, weighted by their lengths.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,9 @@ NETWORK = ConvSettings()
 _LETTER = r"\p{L}"
 _PADDING = 256
 
+# From texts and their predicted languages to a number for each.
+Rating = Callable[[pa.Array, pa.Array], pa.Array]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -82,14 +87,25 @@ def fit_language_model(
     return LanguageModel(tuple(languages), network, window_bytes)
 
 
-def identify_language(rows: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
+def identify_language(
+    rows: DataFrame,
+    model: LanguageModel,
+    *,
+    text: str = "text",
+    ratings: Mapping[str, Rating] | None = None,
+) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, replacing columns of these names.
 
     Every row stays, repeated or not, and every byte of a text counts, however long it is. A text
     that is null, empty or without a letter is ``und`` with score 0, as are all texts for a model
     that knows no language. A tie goes to the language that sorts first.
+
+    Each of the ``ratings`` adds a column of its name in the same pass. As a UDF of its own that
+    reads ``lang_pred``, it would take a second Python worker per task, which executors then keep.
     """
-    predict = text_udf(model.predict, "struct<lang_pred: string, score: double>")
+    ratings = dict(ratings or {})
+    numbers = ", ".join(f"`{name}`: double" for name in ("score", *ratings))
+    predict = text_udf(partial(_rated, model, ratings), f"struct<lang_pred: string, {numbers}>")
     return with_fields(rows, predict(valid_text(text)))
 
 
@@ -115,6 +131,12 @@ def sample_windows(examples: DataFrame, limit: int, window_bytes: int) -> DataFr
     return top_rows(distinct, ["language"], [draw("window"), "window"], limit)
 
 
+def _rated(model: LanguageModel, ratings: dict[str, Rating], texts: pa.Array) -> pa.StructArray:
+    languages, scores = model.predict(texts).flatten()
+    rated = {name: rate(texts, languages) for name, rate in ratings.items()}
+    return as_struct(lang_pred=languages, score=scores, **rated)
+
+
 def _windows(texts: pa.Array, size: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The padded windows of all texts, how many bytes each stands for, and each text's offset.
 

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from hemwise.llm.language import identify_language
+from hemwise.llm.spelling import familiar_share, fit_spelling_model
 from hemwise.sources.scratch import materialize
 from hemwise.sources.tables import small_table
 from tests.llm.corpus import DOCUMENT, LANGUAGES, LONG_TEXT, edited, prose
+from tests.support import assert_rows, physical_plan
 
 ITEM = prose(Random(1), 30)
 CLEAN = range(90)
@@ -64,6 +67,23 @@ def test_texts_in_an_unlearned_language_go(spark, learned):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
 
 
+def test_the_language_stage_takes_one_python_worker_per_task(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    plan = physical_plan(corpus_pipeline.keep_known_languages(spark, docs, data_dir), "simple")
+    assert plan.count("EvalPython") == 1
+
+
+def test_spelling_is_rated_alike_in_one_pass_and_in_two(spark, data_dir, language_model):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    spelling = fit_spelling_model(docs.where("lang != 'de'"))
+    docs = docs.withColumn("text", F.expr("if(doc_id % 2 = 0, text, reverse(text))"))
+    at_once = identify_language(docs, language_model, ratings={"share": spelling.familiar_shares})
+    share = familiar_share(spelling, "lang_pred")
+    expected = identify_language(docs, language_model).withColumn("share", share).collect()
+    assert_rows(at_once, expected)
+    assert min(row.share for row in expected) < 0.4 < max(row.share for row in expected)
+
+
 def test_a_run_packs_what_the_stages_keep(spark, data_dir):
     packed = corpus_pipeline.run(spark, data_dir).select(F.explode("doc_ids")).collect()
     assert {doc_id for (doc_id,) in packed} == {*CLEAN, WITH_SECRET, LONG, None}
