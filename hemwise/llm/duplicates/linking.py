@@ -91,11 +91,14 @@ def group_similar(
     index: Callable[[DataFrame], DataFrame],
     screen: Screen,
     with_sets: Callable[[DataFrame], DataFrame],
+    *,
+    repeats_pairs: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``size``, ``component_id`` and ``kept`` for each of the stored summaries.
 
     ``index`` turns summaries into rows of ``key`` and ``doc_id``, such that similar sets share a
-    key. ``with_sets`` adds the sorted ``elements`` to a table with ``doc_id``.
+    key. ``with_sets`` adds the sorted ``elements`` to a table with ``doc_id``. ``repeats_pairs`` is
+    for a ``screen`` that passes a pair under every key it shares: it is then still compared once.
     """
     linkable = summaries.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
     lowest_ids = first_rows(linkable, ["digest"], ["doc_id"])
@@ -109,6 +112,8 @@ def group_similar(
     labels, mixed = _label_buckets(members.drop("pivot"), sets, threshold)
     cells = _cells(members.drop("pivot").join(labels, "doc_id").join(mixed, "key"))
     passed = _screened(cells.join(distinct.select("doc_id", "size", "sketch"), "doc_id"), screen)
+    if repeats_pairs:
+        passed = _each_pair_once(passed).join(labels.drop("load"), "doc_id")
     bridges = _confirmed(passed.join(sets.drop("pivot"), "doc_id"), threshold)
 
     links = copies.union(labels.select("doc_id", "label")).union(bridges)
@@ -245,6 +250,15 @@ def _passing_pairs(
         yield left[passed], right[passed]
 
 
+def _each_pair_once(passed: DataFrame) -> DataFrame:
+    """Leave each pair in its lowest cell, so that its sets are not sent once per shared key."""
+    pairs = passed.select("cell", "doc_id", F.explode("partners").alias("partner"))
+    once = pairs.groupBy("doc_id", "partner").agg(F.min("cell").alias("cell"))
+    listed = F.struct(F.col("partner").alias("doc_id"), F.lit(None).alias("partner"))
+    members = once.select("cell", F.inline(F.array(F.struct("doc_id", "partner"), listed)))
+    return members.groupBy("cell", "doc_id").agg(F.collect_list("partner").alias("partners"))
+
+
 def _confirmed(cells: DataFrame, threshold: Fraction) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):

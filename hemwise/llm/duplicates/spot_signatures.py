@@ -28,6 +28,7 @@ from hemwise.llm.duplicates.linking import (
 from hemwise.llm.kernels.segments import as_lists, offsets_of, owners, tally
 from hemwise.llm.kernels.words import LETTER_OR_DIGIT, Texts, hash_chains, mix
 from hemwise.operators.joins import lookup, lookup_narrow
+from hemwise.operators.ranking import first_rows
 from hemwise.sources.scratch import materialize, materialize_result
 
 # Articles, conjunctions, prepositions and forms of "to be" and "to have", by language.
@@ -135,11 +136,12 @@ def match_fingerprints(
     def groups() -> DataFrame:
         summaries = materialize(with_fields(texts, describe("text")).drop("text"))
         found = group_similar(
-            summaries,
+            summaries.drop("elements"),
             threshold,
-            index=partial(_rarest_spots, threshold),
+            index=partial(_rarest_spots, threshold, summaries.drop("sketch")),
             screen=partial(_overlap_screen, threshold),
             with_sets=lambda wanted: lookup_narrow(summaries, wanted, ["doc_id"]),
+            repeats_pairs=True,
         )
         return found.withColumnRenamed("size", "n_spots")
 
@@ -161,15 +163,47 @@ def _summaries(scheme: SpotScheme, texts: pa.Array) -> pa.Array:
     return summarize(spots, offsets, np.packbits(flips % 2, axis=1), elements=elements)
 
 
-def _rarest_spots(threshold: Fraction, summaries: DataFrame) -> DataFrame:
-    """Index each fingerprint, within partitions by length, under its rarest spots.
+def _spot_counts(sets: DataFrame, distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``count`` of each shared ``spot``, and each document's ``count`` of unshared ones.
+
+    Documents that only have copies of the ``distinct`` fingerprints are not counted.
+    """
+    sets = sets.dropna(subset="doc_id")
+    copies = lookup(sets.select("doc_id"), distinct.select("doc_id"), ["doc_id"], "left_anti")
+    counted = lookup_narrow(sets, materialize(copies), ["doc_id"], "left_anti")
+    spots = counted.select("doc_id", F.explode("elements").alias("spot"))
+    by_spot = spots.groupBy("spot").agg(F.count("*").alias("count"), F.min("doc_id").alias("owner"))
+    is_shared = F.col("count") > 1
+    by_spot_or_owner = by_spot.groupBy(
+        F.when(is_shared, F.col("spot")).alias("spot"),
+        F.when(~is_shared, F.col("owner")).alias("doc_id"),
+    )
+    counts = materialize(by_spot_or_owner.agg(F.sum("count").alias("count")))
+    return counts.drop("doc_id").dropna(), counts.drop("spot").dropna()
+
+
+def _matchable(threshold: Fraction, distinct: DataFrame, unshared: DataFrame) -> DataFrame:
+    """The ids with enough shared spots for at least their shortest fingerprint to have a match."""
+    sizes = distinct.groupBy("doc_id").agg(F.sum("size").alias("all"), F.min("size").alias("least"))
+    shared = F.col("all") - F.ifnull("count", F.lit(0))
+    is_enough = shared * threshold.denominator >= F.col("least") * threshold.numerator
+    return materialize(sizes.join(unshared, "doc_id", "left").where(is_enough).select("doc_id"))
+
+
+def _rarest_spots(threshold: Fraction, sets: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Index each distinct fingerprint, within partitions by length, under its rarest spots.
 
     Similar sets differ in length by at most the threshold's ratio, so they are in the same
     partition or in adjacent ones. And a set can lack only so many of another's spots: with all
     spots ordered by frequency, the two must have one of their first few in common.
+
+    All spots are shuffled once, to be counted. Only those of :func:`_matchable` sets are ranked.
     """
-    spots = summaries.select("doc_id", "digest", "size", F.explode("elements").alias("spot"))
-    shared = spots.groupBy("spot").count().where(F.col("count") > 1)
+    shared, unshared = _spot_counts(sets, distinct)
+    wanted = lookup_narrow(sets, _matchable(threshold, distinct, unshared), ["doc_id"])
+    spots = first_rows(wanted, ["digest"], ["doc_id"]).select(
+        "doc_id", "digest", "size", F.explode("elements").alias("spot")
+    )
     size, own = F.col("size"), Window.partitionBy("digest")
     # Spots that no other set has come first in the order, and need not be listed to be counted.
     from_commonest = F.row_number().over(own.orderBy(F.desc("count"), F.desc("spot")))

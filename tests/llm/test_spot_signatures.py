@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hemwise.llm.duplicates import linking, spot_signatures
 from hemwise.llm.duplicates.spot_signatures import (
     SCHEME,
     SpotScheme,
@@ -80,6 +81,46 @@ def test_pruning_loses_no_match(spark, similarity):
     assert in_order(found, "n_spots", "component_id") == list(expected)
 
 
+def test_only_sets_that_can_match_have_their_spots_ranked(spark, monkeypatch):
+    random, ranked, lookup = Random(4), set(), spot_signatures.lookup
+
+    def watched(rows, table, on, how="inner"):
+        if "spot" in on:
+            ranked.update(row.doc_id for row in rows.collect())
+        return lookup(rows, table, on, how)
+
+    monkeypatch.setattr(spot_signatures, "lookup", watched)
+    footer = prose(random, 40)
+    texts = [f"{prose(random, 200)} {footer}" for _ in range(30)]
+    found = match_fingerprints(documents(spark, [*texts, edited(random, texts[0], 3), texts[1]]))
+    assert in_order(found, "component_id") == [*range(30), 0, 1]
+    assert ranked == {0, 30}
+
+
+def test_a_pair_with_many_common_keys_is_compared_once(spark, monkeypatch):
+    random, sent, confirmed = Random(5), [], linking._confirmed
+
+    def watched(cells, threshold):
+        sent.extend(cells.select("doc_id", "partners").collect())
+        return confirmed(cells, threshold)
+
+    monkeypatch.setattr(linking, "_confirmed", watched)
+    # Sets this long fill their sketches, so only a full comparison tells them apart.
+    parts = [prose(random, 5000) for _ in range(3)]
+    found = match_fingerprints(documents(spark, [parts[at] + parts[at - 1] for at in range(3)]))
+    assert in_order(found, "component_id") == [0, 1, 2]
+    pairs = [(doc_id, partner) for doc_id, partners in sent for partner in partners]
+    assert len(sent) <= 6 and sorted(pairs) == [(0, 1), (0, 2), (1, 2)]
+
+
+def test_an_unshared_text_does_not_hide_the_match_of_another_with_its_id(spark):
+    random = Random(6)
+    story = prose(random, 200)
+    rows = [(1, edited(random, story, 3)), (2, story), (2, prose(random, 2000))]
+    found = match_fingerprints(small_table(spark, rows, "doc_id bigint, text string"))
+    assert in_order(found, "component_id") == [1, 1, 1]
+
+
 def test_odd_ids_clashing_columns_and_no_rows(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A, b"), (None, "a b"), (3, None)]
     texts = small_table(spark, rows, "doc_id bigint, text string").withColumn("size", F.lit(-1))
